@@ -1,0 +1,54 @@
+"""Gold tables of distinct members that follow the change feed instead of reading the serving table again."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rosterdock.functions.changes import change_sign
+from rosterdock.jobs.tallies import Tally
+from rosterdock.sources.store import TableStore, Transaction
+
+
+class MemberTotals:
+    """The table of ``total_members`` per non-null value of the column ``by``.
+
+    Distinct counts cannot be added up: an id can be stored under several names, and deleting one keeps the member.
+    So a second table counts each member's rows, and the total moves when such a count starts or stops being positive.
+    """
+
+    def __init__(self, store: TableStore, by: str) -> None:
+        self.store = store
+        self.by = by
+        self._memberships = Tally(f"member_rows_by_{by}", (by, "member_id"), {"copies": "sum"}, keep="copies != 0")
+        self._totals = Tally(f"members_by_{by}", (by,), {"total_members": "sum"}, keep="total_members > 0")
+        self._applied = f"last version in {self._totals.table}"
+
+    def read(self) -> DataFrame:
+        return self.store.read(self._totals.table)
+
+    def start_from(self, snapshot: DataFrame, version: int = 0) -> None:
+        """Build the tables from the serving table as it stood at ``version``, unless they exist."""
+        if self._applied not in self.store.snapshot().marks:
+            with self.store.transaction("build gold table") as transaction:
+                self._add(transaction, snapshot.withColumn("copies", F.lit(1)))
+                transaction.marks[self._applied] = version
+
+    def refresh(self, changes: DataFrame, up_to: int | None = None) -> None:
+        """Apply the commits of a change feed that follow the last one applied. Without any, nothing is written."""
+        version = F.col("commit_version")
+        fresh = changes.where(version > self.store.snapshot().marks[self._applied])
+        fresh = fresh if up_to is None else fresh.where(version <= up_to)
+        newest = fresh.agg(F.max(version)).first()[0]
+        if newest is not None:
+            with self.store.transaction("refresh gold table") as transaction:
+                self.apply(transaction, fresh)
+                transaction.marks[self._applied] = newest
+
+    def apply(self, transaction: Transaction, changes: DataFrame) -> None:
+        """Apply change rows of any commits. The caller sees to it that each row comes once."""
+        self._add(transaction, changes.withColumn("copies", change_sign()))
+
+    def _add(self, transaction: Transaction, rows: DataFrame) -> None:
+        moved = self._memberships.add(transaction, rows.where(F.col(self.by).isNotNull()))
+        self._totals.add(transaction, moved.where("copies > 0").withColumn("total_members", change_sign()))
