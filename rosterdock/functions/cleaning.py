@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -18,8 +19,15 @@ class DateFormat(NamedTuple):
     pattern: str
     shape: str
 
+    def fits(self, text: Column) -> Column:
+        """Whether the text has this shape. A look at its first separator spares most rows the regular expression."""
+        separator = re.search(r"\W", self.pattern)
+        return (F.instr(text, separator.group()) == separator.end()) & matches(text, self.shape)
+
     def as_iso(self, text: Column) -> Column:
         """Text of this shape rearranged to year-month-day, which casts without a formatter or a time zone."""
+        if self.shape == ISO_DATE_SHAPE:
+            return text
 
         def piece(letters: str) -> Column:
             return F.substring(text, self.pattern.index(letters) + 1, len(letters))
@@ -41,7 +49,7 @@ DOB_FORMATS = (
 # Text that a strict parser would hand to one of the formats: it holds a space or one of the digit shapes.
 DOB_CLAIM = r" |\d{2}/\d{2}/\d{4}|\d{4}/\d{2}/\d{2}|\d{4}-\d{2}-\d{2}"
 # The characters that only lay a phone number out: parentheses, hyphens and white space.
-PHONE_PUNCTUATION = r"[()\-\s]"
+PHONE_PUNCTUATION = "()- \t\n\x0b\f\r"
 
 
 def member_id(text: Column) -> Column:
@@ -55,8 +63,10 @@ def gender(text: Column) -> Column:
 
 
 def phone(text: Column) -> Column:
-    """The number without its punctuation."""
-    return F.regexp_replace(text, PHONE_PUNCTUATION, "")
+    """The number without its punctuation. Plain replacements work on the bytes and beat one regular expression."""
+    for character in PHONE_PUNCTUATION:
+        text = F.replace(text, F.lit(character))
+    return text
 
 
 def zip5(text: Column) -> Column:
@@ -71,13 +81,13 @@ def zip_text(number: Column) -> Column:
 
 def dob(text: Column) -> Column:
     """The birth date if the whole text is a real date in one of the formats, else null."""
-    candidates = [F.when(matches(text, form.shape), form.as_iso(text)) for form in DOB_FORMATS]
+    candidates = [F.when(form.fits(text), form.as_iso(text)) for form in DOB_FORMATS]
     return F.coalesce(*candidates).try_cast("date")
 
 
 def dob_format(text: Column) -> Column:
     """The pattern of the format whose shape the text has, whether or not it is a real date; null without one."""
-    return F.coalesce(*[F.when(matches(text, form.shape), form.pattern) for form in DOB_FORMATS])
+    return F.coalesce(*[F.when(form.fits(text), form.pattern) for form in DOB_FORMATS])
 
 
 def claims_dob_format(text: Column) -> Column:

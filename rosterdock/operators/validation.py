@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterdock.functions import cleaning, lineage
+from rosterdock.functions.evaluation import computed_once
 from rosterdock.functions.text import to_iso_date
 from rosterdock.operators.joins import lookup
 from rosterdock.schema import MEMBER_FIELDS, RECORD_COLUMNS
@@ -79,14 +80,14 @@ def validate(raw: DataFrame, checks: Sequence[Check] = STANDARD_CHECKS) -> DataF
     fields as they were sent.
     """
     rows = raw if "creation_date" in raw.columns else with_lineage(raw)
-    rejected = F.expr("(" + " OR ".join(f"({check.fails})" for check in checks) + ") IS TRUE")
+    passes = " AND ".join(f"({check.fails}) IS NOT TRUE" for check in checks)
     reasons = [F.when(F.expr(check.fails), check.reason).otherwise("") for check in checks]
-    return standardize(rows.withColumn("raw", F.struct(*MEMBER_FIELDS))).withColumns(
-        {
-            "quarantine_reason": F.array_remove(F.array(*reasons), ""),
-            "is_accepted": ~rejected,
-            "raw": F.when(rejected, F.col("raw")),
-        }
+    return (
+        standardize(rows.withColumn("raw", F.struct(*MEMBER_FIELDS)))
+        .withColumn("is_accepted", computed_once(F.expr(passes)))
+        .withColumns(
+            {"quarantine_reason": F.array_remove(F.array(*reasons), ""), "raw": F.expr("if(is_accepted, NULL, raw)")}
+        )
     )
 
 

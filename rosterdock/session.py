@@ -1,4 +1,4 @@
-"""The Spark session, its shared working folder, and two helpers for running actions on it."""
+"""The Spark session, its shared working folder, and helpers for running actions on it."""
 
 from __future__ import annotations
 
@@ -54,10 +54,25 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached inside the block. Blocks lost with an executor are computed again from their source."""
-    rows.persist()
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Use another default for a SQL setting inside the block. A value that the session was given stays in force."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
     try:
-        yield rows
+        yield
     finally:
-        rows.unpersist()
+        spark.conf.unset(name)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` cached inside the block. Blocks lost with an executor are computed again from their source."""
+    # Compressing a cache that is read two or three times costs more than computing its rows that often.
+    with session_setting(rows.sparkSession, "spark.sql.inMemoryColumnarStorage.compressed", "false"):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()

@@ -19,10 +19,10 @@ MAX_PICKED_FILES = 50_000
 # Larger files are hashed block by block instead of being loaded as one value.
 MAX_WHOLE_FILE_BYTES = 256 * 2**20
 
-# Hadoop hides names that start with "_" or "." and cannot open those with ":". ``deliver`` stores such files
-# percent-encoded behind this prefix, and the readers give them their names back.
+# Hadoop hides names that start with "_" or ".", cannot open those with ":", and takes some endings for compression.
+# ``deliver`` stores such files percent-encoded behind this prefix, and the readers give them their names back.
 _ENCODED = "encoded~"
-_UNLISTABLE = rf"^[_.]|^{_ENCODED}|[:/]|\._COPYING_\z"
+_UNLISTABLE = rf"^[_.]|^{_ENCODED}|[:/]|(?i)\.(_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 
 def _plain_name(stored: Column) -> Column:
@@ -130,9 +130,6 @@ def deliver(drops: DataFrame, folder: str) -> None:
             yield batch.select(["stored_name"])
 
     name = F.col("file_name")
-    stored_name = F.when(name.rlike(_UNLISTABLE), F.concat(F.lit(_ENCODED), _percent_encoded(name))).otherwise(name)
+    encoded = F.concat(F.lit(_ENCODED), F.replace(F.url_encode(name), F.lit("."), F.lit("%2E")))
+    stored_name = F.when(name.rlike(_UNLISTABLE), encoded).otherwise(name)
     drops.select(stored_name.alias("stored_name"), "csv_text").mapInArrow(write_files, "stored_name string").count()
-
-
-def _percent_encoded(name: Column) -> Column:
-    return F.replace(F.url_encode(name), F.lit("._"), F.lit(".%5F"))

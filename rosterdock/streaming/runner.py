@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from rosterdock.session import session_setting
 from rosterdock.sources.store import TableStore, Transaction, new_run_id
 
 
@@ -41,8 +42,11 @@ def run_stream(
 
     writer = stream.writeStream.queryName(f"{name} {run_id}").option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    # A file stream looks up every file of a batch once more, by default with a task for each.
+    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     try:
-        writer.foreachBatch(commit_batch).start().awaitTermination()
+        with session_setting(store.spark, listing_tasks, str(store.spark.sparkContext.defaultParallelism)):
+            writer.foreachBatch(commit_batch).start().awaitTermination()
     except StreamingQueryException as wrapped:
         # Spark reduces an error in a batch to text; callers get the original, which they can tell apart.
         if failures:
