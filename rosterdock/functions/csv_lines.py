@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD_AND_COMMA = r'(?s)("[^"]*+"|[^,]*+),'
-_WRAPPING_QUOTES = r'^"([^"]*+)"\z'
+# A field's text is the group. An opening quote is skipped only if its closing one ends the field.
+_FIELD_AND_COMMA = r'(?:"(?=[^"]*+",))?+((?<=")[^"]*+|[^,]*+)"?,'
 
 
 def lines(text: Column) -> Column:
@@ -21,8 +21,7 @@ def has_content(line: Column) -> Column:
 
 def fields(line: Column) -> Column:
     """All fields of a line. A field wrapped in double quotes loses them and may hold commas."""
-    wrapped = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    unwrapped = F.transform(wrapped, lambda field: F.regexp_replace(field, _WRAPPING_QUOTES, "$1"))
+    unwrapped = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return F.when(line.contains('"'), unwrapped).otherwise(F.split(line, ","))
 
 

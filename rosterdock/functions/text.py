@@ -31,6 +31,22 @@ def to_iso_date(text: Column) -> Column:
     return F.when(matches(text, ISO_DATE_SHAPE), text.try_cast("date"))
 
 
+# The types of the schema registry, narrowest first, each with the test that its values pass. All text fits "string".
+TYPE_TESTS = {
+    "boolean": lambda text: matches(text, "(?i)true|false"),
+    "int": lambda text: matches(text, r"-?\d{1,9}"),
+    "double": lambda text: matches(text, r"-?\d++(\.\d++)?"),
+    "date": lambda text: to_iso_date(text).isNotNull(),
+}
+
+
+def to_type(text: Column, kind: str) -> Column:
+    """The text as a value of one of the registry's types; null if it is unreadable."""
+    if kind == "int":
+        return to_int(text)
+    return F.when(TYPE_TESTS[kind](text), text.try_cast(kind)) if kind in TYPE_TESTS else text
+
+
 def folder_label(text: Column) -> Column:
     """A name for a partition folder: the text itself where every file system takes it, else a digest of it."""
     return F.when(matches(text, r"[\w.-]{1,100}"), text).otherwise(F.concat(F.lit("~"), F.sha2(text, 256)))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from rosterdock.jobs.load import LoadSettings, load_batch
+from rosterdock.jobs.load import LoadSettings, columns_by_header, load_batch
 from rosterdock.operators.deliveries import unprocessed_files
 from rosterdock.operators.validation import LENIENT_CHECKS
-from rosterdock.sources.landing import folder_manifest, read_chosen_csv
+from rosterdock.schema import MEMBER_FIELDS
+from rosterdock.sources.csv_text import read_columns, read_pieces
+from rosterdock.sources.landing import folder_manifest, read_csv
 from rosterdock.sources.tables import materialize
 from rosterdock.sources.warehouse import AUDIT, Warehouse
 
@@ -23,7 +25,10 @@ def run_batch(
     manifest = folder_manifest(warehouse.spark, landing)
     # Written down, so that the audit gets the checksums that were compared even if a file changes during the run.
     new_files = materialize(unprocessed_files(manifest, warehouse.read(AUDIT)), "new-files")
-    raw = read_chosen_csv(landing, new_files)
+    if by_header := columns_by_header(warehouse, settings):
+        raw = read_columns(read_pieces(warehouse.spark, landing, new_files), by_header, MEMBER_FIELDS)
+    else:
+        raw = read_csv(warehouse.spark, [landing], new_files)
     if raw.isEmpty():
         return None
     with warehouse.transaction("batch load", run_id) as transaction:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from rosterdock.functions.lineage import client_of_path
 from rosterdock.operators.erasure import covered, spared
 from rosterdock.schema import DELETE
-from rosterdock.session import concurrently
 from rosterdock.sources.store import TableStore
 from rosterdock.sources.warehouse import MEMBERS, Warehouse
 
@@ -40,7 +39,7 @@ def purge_tables(tables: Mapping[str, DataFrame], requests: DataFrame, target: T
         raise ValueError(f"{target.root} has earlier versions, which could hold erased rows; purge into a new store.")
     purged = {name: spared(_with_client(rows), requests).select(*rows.columns) for name, rows in tables.items()}
     with target.transaction("purge") as transaction:
-        concurrently(target.spark, *[partial(transaction.replace, name, rows) for name, rows in purged.items()])
+        transaction.replace_all(purged)
 
 
 def purge_report(tables: Mapping[str, DataFrame], purged: TableStore) -> DataFrame:

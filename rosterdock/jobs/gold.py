@@ -50,5 +50,6 @@ class MemberTotals:
         self._add(transaction, changes.withColumn("copies", change_sign()))
 
     def _add(self, transaction: Transaction, rows: DataFrame) -> None:
-        moved = self._memberships.add(transaction, rows.where(F.col(self.by).isNotNull()))
+        written = self._memberships.add(transaction, rows.where(F.col(self.by).isNotNull()))
+        moved = transaction.read_changes(self._memberships.table, [written])
         self._totals.add(transaction, moved.where("copies > 0").withColumn("total_members", change_sign()))

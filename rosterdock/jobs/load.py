@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterdock.functions.text import to_type
 from rosterdock.operators import client_rules, erasure
 from rosterdock.operators.audit import audit_files, require_no_member_fields
 from rosterdock.operators.joins import lookup
@@ -21,10 +22,18 @@ from rosterdock.operators.merge import (
     merge_changes,
     reduce_batch,
 )
-from rosterdock.operators.validation import STANDARD_CHECKS, Check, accepted, rejected, validate, with_lineage
+from rosterdock.operators.validation import (
+    STANDARD_CHECKS,
+    Check,
+    accepted,
+    rejected,
+    validate,
+    with_lineage,
+    with_raw_text,
+)
 from rosterdock.session import cached, concurrently
 from rosterdock.sources.store import Transaction
-from rosterdock.sources.warehouse import AUDIT, MEMBERS, QUARANTINE, Warehouse
+from rosterdock.sources.warehouse import AUDIT, MEMBERS, QUARANTINE, Warehouse, added_columns
 
 # Accepted rows that are audited but wait to be merged together.
 PENDING = "pending"
@@ -35,6 +44,7 @@ CLIENT_RULES = Check("Failed client rules", "size(failed_rules) > 0")
 class LoadSettings:
     """How raw rows become members.
 
+    gates: tests of a whole raw batch, which raise to keep all of it out; see ``jobs.gates``.
     checks, merge_rule: what is rejected, and how the rest is merged.
     keep_rejected: whether rejected rows go to the quarantine table. The audit counts them either way.
     date_column, recover_names: how a row's client and date are found; see ``with_lineage``.
@@ -42,6 +52,7 @@ class LoadSettings:
     erasure_requests: a table of persons and clients whose rows are audited but stored nowhere.
     """
 
+    gates: Sequence[Callable[[DataFrame], None]] = ()
     checks: Sequence[Check] = STANDARD_CHECKS
     merge_rule: MergeRule = STANDARD_RULE
     keep_rejected: bool = True
@@ -54,6 +65,12 @@ class LoadSettings:
 STANDARD_LOAD = LoadSettings()
 
 
+def columns_by_header(warehouse: Warehouse, settings: LoadSettings) -> list[str]:
+    """The columns beyond the nine that a load needs from the files: the serving table's added ones, and the date."""
+    dated_by = [settings.date_column] if settings.date_column else []
+    return list(dict.fromkeys([*added_columns(warehouse.snapshot()), *dated_by]))
+
+
 def run_load(
     warehouse: Warehouse, raw: DataFrame, settings: LoadSettings = STANDARD_LOAD, run_id: str | None = None
 ) -> int:
@@ -79,23 +96,39 @@ def load_batch(
 ) -> None:
     """Quarantine, audit and merge a batch, reading and cleaning it once.
 
-    ``manifest`` gives the audit each file's checksum. With ``defer_merge`` the accepted rows wait for ``merge_pending``.
+    Text columns that the serving table has gained are read as their types and merged too. ``manifest`` gives the audit
+    each file's checksum. With ``defer_merge`` the accepted rows wait for ``merge_pending``.
     """
-    rule = settings.merge_rule
-    with cached(check_rows(with_lineage(raw, settings.date_column, settings.recover_names), settings)) as checked:
+    for gate in settings.gates:
+        gate(raw)
+    added = _added_in(raw, transaction)
+    rows = with_lineage(raw, settings.date_column, settings.recover_names)
+    rows = rows.withColumns({name: to_type(F.col(name), kind) for name, kind in added.items()})
+    with cached(check_rows(rows, settings)) as checked:
         storable = checked if settings.erasure_requests is None else erasure.spared(checked, settings.erasure_requests)
         # Whichever action comes first fills the cache, so it runs alone.
         if settings.keep_rejected:
             append_quarantine(transaction, storable)
         else:
             checked.count()
+        members = accepted(storable).select(*settings.merge_rule.columns, *added)
         if defer_merge:
-            store_members = partial(transaction.append, PENDING, accepted(storable).select(*rule.columns))
+            store_members = partial(_hold_back, transaction, members)
         else:
-            store_members = partial(merge_into, transaction, accepted(storable), rule)
+            store_members = partial(merge_into, transaction, members, settings.merge_rule)
         concurrently(transaction.spark, store_members, partial(append_audit, transaction, checked, manifest))
 
 
+def _added_in(rows: DataFrame, transaction: Transaction) -> dict[str, str]:
+    return {name: kind for name, kind in added_columns(transaction).items() if name in rows.columns}
+
+
+def _hold_back(transaction: Transaction, members: DataFrame) -> None:
+    if PENDING in transaction.tables:
+        transaction.add_columns(PENDING, members.schema)
+    transaction.append(PENDING, members)
+
+
 def _stamp(transaction: Transaction) -> dict[str, Column]:
     return {"ingestion_time": F.lit(transaction.time), "run_id": F.lit(transaction.run_id)}
 
@@ -117,12 +150,13 @@ def check_rows(rows: DataFrame, settings: LoadSettings) -> DataFrame:
     """Validate raw rows by the settings' checks, after their client's own rules if there are any."""
     if settings.client_rules is None:
         return validate(rows, settings.checks)
-    rows = client_rules.apply_transforms(rows, settings.client_rules)
+    rows = client_rules.apply_transforms(with_raw_text(rows), settings.client_rules)
     return validate(client_rules.with_failed_rules(rows, settings.client_rules), (*settings.checks, CLIENT_RULES))
 
 
 def merge_into(transaction: Transaction, rows: DataFrame, rule: MergeRule = STANDARD_RULE) -> None:
     """Upsert accepted rows into the serving table. Only the rows that change are written and stamped."""
+    rule = rule.also_refreshing(*_added_in(rows, transaction))
     reduced = reduce_batch(rows, rule)
     if rule.arrival:
         transaction.add_columns(MEMBERS, reduced.select(INSERTED_BY, REFRESHED_BY).schema)

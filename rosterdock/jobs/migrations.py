@@ -2,44 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
+import re
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterdock.functions.text import to_int, to_iso_date
-from rosterdock.session import concurrently
+from rosterdock.functions.text import TYPE_TESTS
+from rosterdock.operators.layouts import registered_columns
+from rosterdock.schema import SERVING_COLUMNS, WORKING_COLUMNS
 from rosterdock.sources.store import TableStore
-from rosterdock.sources.warehouse import MEMBERS, Warehouse
+from rosterdock.sources.warehouse import MEMBERS, Warehouse, added_columns
 
 
-@dataclass(frozen=True)
-class AddedColumn:
-    """A column beyond the standard nine that was approved for the serving table, with its type in the registry."""
+def _objection(name: str, kind: str, stored: Mapping[str, str]) -> str | None:
+    """Why the serving table cannot simply gain a column, if it cannot."""
+    if not re.fullmatch(r"[a-z][a-z0-9_]*", name) or name in (*SERVING_COLUMNS, *WORKING_COLUMNS):
+        return "the name is reserved or no plain lower-case word"
+    if kind not in (*TYPE_TESTS, "string"):
+        return f"{kind} is no type of the registry"
+    if stored.get(name, kind) != kind:
+        return f"it is stored as {stored[name]} and needs a migration to {kind}"
+    return None
 
-    name: str
-    type: str
 
-    def parsed(self) -> Column:
-        """The column's raw text as its type; null if it is unreadable."""
-        text = F.col(self.name)
-        strict_readers = {"int": to_int, "date": to_iso_date}
-        return strict_readers[self.type](text) if self.type in strict_readers else text.try_cast(self.type)
+def add_member_columns(warehouse: Warehouse, approved: Mapping[str, str]) -> None:
+    """Give the serving table those of the approved columns, a type by name, that it lacks.
 
+    Existing rows read them as null and are not rewritten. Later loads fill them from the files' columns of that name.
+    """
+    stored = added_columns(warehouse.snapshot())
+    for name, kind in approved.items():
+        if objection := _objection(name, kind, stored):
+            raise ValueError(f"Cannot add column {name!r}: {objection}.")
+    if missing := [f"`{name}` {kind}" for name, kind in approved.items() if name not in stored]:
+        with warehouse.transaction("add columns") as transaction:
+            transaction.add_columns(MEMBERS, StructType.fromDDL(", ".join(missing)))
 
-def add_member_columns(warehouse: Warehouse, approved: Sequence[AddedColumn]) -> None:
-    """Give the serving table the approved columns. Existing rows read them as null and are not rewritten."""
-    with warehouse.transaction("add columns") as transaction:
-        columns = ", ".join(f"`{column.name}` {column.type}" for column in approved)
-        transaction.add_columns(MEMBERS, StructType.fromDDL(columns))
 
+def reconcile_with_registry(warehouse: Warehouse, sources: DataFrame, registry: DataFrame) -> dict[str, str]:
+    """Give the serving table every column that an active client is registered for.
 
-def parse_added_columns(raw: DataFrame, approved: Sequence[AddedColumn]) -> DataFrame:
-    """The rows with the approved columns turned from text into their types."""
-    return raw.withColumns({column.name: column.parsed() for column in approved})
+    Returns the columns that need a person instead, each with the reason. One row per column is fetched for this.
+    """
+    wanted, stored = dict(sorted(registered_columns(sources, registry).collect())), added_columns(warehouse.snapshot())
+    refused = {name: reason for name, kind in wanted.items() if (reason := _objection(name, kind, stored))}
+    add_member_columns(warehouse, {name: kind for name, kind in wanted.items() if name not in refused})
+    return refused
 
 
 def retype_column(
@@ -48,7 +58,7 @@ def retype_column(
     """Give a column a new type in three commits, so that readers of the old one work until the last.
 
     The first adds the new column under ``interim_name``, the second fills it for all rows, and the third retires the
-    old column and hands its name over. Only the second writes data.
+    old column and hands its name over.
     """
     converted = convert(F.col(column)).alias(interim_name)
     with store.transaction(f"add {interim_name}") as transaction:
@@ -56,7 +66,10 @@ def retype_column(
             transaction.add_columns(table, transaction.read(table).select(converted).schema)
     with store.transaction(f"backfill {interim_name}") as transaction:
         filled = {table: transaction.read(table).withColumn(interim_name, converted) for table in tables}
-        concurrently(store.spark, *[partial(transaction.replace, table, rows) for table, rows in filled.items()])
+        transaction.replace_all(filled)
     with store.transaction(f"retire the old {column}") as transaction:
+        migrated = {}
         for table in tables:
-            transaction.supersede_column(table, column, interim_name)
+            migrated[table] = transaction.read(table).withColumn(column, F.col(interim_name)).drop(interim_name)
+            transaction.forget(table)
+        transaction.replace_all(migrated)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rosterdock.operators.joins import lookup
 from rosterdock.schema import DELETE, INSERT, POSTIMAGE, PREIMAGE
-from rosterdock.sources.store import ROW_ID, Transaction
+from rosterdock.sources.store import ROW_ID, Part, Transaction
 
 # How the stored value of an aggregate combines with that of a batch; either may be null.
 _COMBINE = {"sum": "zeroifnull(stored.{0}) + {0}", "min": "least(stored.{0}, {0})", "max": "greatest(stored.{0}, {0})"}
@@ -35,9 +35,10 @@ class Tally:
     derived: Mapping[str, str] = field(default_factory=dict)
     keep: str = "true"
 
-    def add(self, transaction: Transaction, rows: DataFrame) -> DataFrame:
-        """Take the rows into account, writing only the keys that they change. Returns the table's change rows."""
-        batch = rows.groupBy(*self.key).agg(*[F.expr(f"{how}({name}) AS {name}") for name, how in self.measures.items()])
+    def add(self, transaction: Transaction, rows: DataFrame) -> Part:
+        """Take the rows into account, writing only the keys that they change. Returns the folder of change rows."""
+        aggregates = [F.expr(f"{how}({name}) AS {name}") for name, how in self.measures.items()]
+        batch = rows.groupBy(*self.key).agg(*aggregates)
         if transaction.has_rows(self.table):
             changes = self._changes(transaction.read_for_update(self.table, rows, self.key), batch)
         else:
@@ -61,7 +62,7 @@ class Tally:
             .selectExpr(
                 *self.key,
                 *[f"if({is_new}, {name}, stored.{name}) AS {name}" for name in self.measures],
-                f"if({is_new}, NULL, stored.{ROW_ID}) AS {ROW_ID}",
+                f"stored.{ROW_ID}",
                 "change_type",
             )
         )

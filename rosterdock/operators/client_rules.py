@@ -28,7 +28,7 @@ def _attach(raw: DataFrame, per_client: DataFrame) -> DataFrame:
 
 
 def _client_checks(rules: DataFrame) -> DataFrame:
-    """Each client's distinct usable ``checks``. One that is listed under several ids is evaluated once."""
+    """Each client's distinct usable checks. One that is listed under several ids is evaluated once."""
     kind, argument = F.col("rule_kind"), F.col("rule_arg")
     usable = (
         kind.isin("required", "digits")
@@ -48,7 +48,7 @@ def _client_checks(rules: DataFrame) -> DataFrame:
         .groupBy("client_id", "field_name", "rule_kind", "rule_arg")
         .agg(F.collect_list("rule_id").alias("rule_ids"))
         .groupBy("client_id")
-        .agg(F.collect_list(check).alias("checks"))
+        .agg(F.collect_list(check).alias("_checks"))
     )
 
 
@@ -66,8 +66,8 @@ def _fails(check: Column) -> Column:
 
 def with_failed_rules(raw: DataFrame, rules: DataFrame) -> DataFrame:
     """Adds ``failed_rules``: the ascending ids of the checks of the row's client that its raw text fails."""
-    failed = F.sort_array(F.flatten(F.filter("checks", _fails)["rule_ids"]))
-    return _attach(raw, _client_checks(rules)).withColumn("failed_rules", F.coalesce(failed, F.array())).drop("checks")
+    failed = F.coalesce(F.sort_array(F.flatten(F.filter("_checks", _fails)["rule_ids"])), F.array())
+    return _attach(raw, _client_checks(rules)).withColumn("failed_rules", failed).drop("_checks")
 
 
 def _apply_step(value: Column, step: Column) -> Column:

@@ -1,140 +1,145 @@
-"""Files whose columns differ from the standard nine: reading them, and comparing them with the registry."""
+"""Files whose columns differ from the standard nine, compared with their own header and with the registry.
 
-from __future__ import annotations
+All operators take the files as the pieces that ``sources.csv_text`` makes of them.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterdock.functions import csv_lines, lineage
-from rosterdock.functions.text import matches, to_iso_date
+from rosterdock.functions.text import TYPE_TESTS
 from rosterdock.operators.joins import lookup
 from rosterdock.schema import MEMBER_FIELDS
-from rosterdock.sources.csv_text import CsvText
 
-# The types of the registry, narrowest first, each with the test that its values pass. All text fits "string".
-TYPE_TESTS = {
-    "boolean": lambda value: matches(value, "(?i)true|false"),
-    "int": lambda value: matches(value, r"-?\d{1,9}"),
-    "double": lambda value: matches(value, r"-?\d++(\.\d++)?"),
-    "date": lambda value: to_iso_date(value).isNotNull(),
-}
 
-
-def ragged_lines(text: CsvText) -> DataFrame:
-    """Per file, the rows with fewer or more fields than the header, and those that repeat the header."""
-    files = text.headers.withColumn("header_fields", F.zeroifnull(F.array_size(csv_lines.fields(F.col("header")))))
-    counts = (
-        text.rows(files)
-        .groupBy("file_name")
-        .agg(
-            F.count("*").alias("total_rows"),
-            F.expr("count_if(size(fields) < header_fields)").alias("short_rows"),
-            F.expr("count_if(size(fields) > header_fields)").alias("long_rows"),
-            F.expr("count_if(line = header)").alias("header_repeats"),
-        )
-    )
-    return files.select("file_name", "header_fields").join(counts, "file_name", "left").fillna(0)
+def _file_name() -> Column:
+    return lineage.file_name(F.col("file_path")).alias("file_name")
 
 
-def read_columns(text: CsvText, by_name: Sequence[str], by_position: Sequence[str] = ()) -> DataFrame:
-    """The rows of files of any layout as one table of text columns, with their ``file_name``.
+def _lines(pieces: DataFrame) -> DataFrame:
+    """Each ``line`` with its ``fields``. A piece without lines gives one null line, so that its file stays in view.
 
-    ``by_position`` names the leading fields of every line. Each of ``by_name`` is looked for in the file's own header,
-    and is null in files that lack it.
+    One row of every file ``opens_file``.
     """
-    found = F.array(*[csv_lines.position_of(F.col("names"), name) for name in by_name])
-    positions = {name: F.lit(index) for index, name in enumerate(by_position, start=1)}
-    positions |= {name: F.get("positions", index) for index, name in enumerate(by_name)}
-    rows = text.rows(text.layouts().select("file_name", "header_at", found.alias("positions")))
-    fields = F.col("fields")
-    return rows.select("file_name", *[csv_lines.field_at(fields, at).alias(name) for name, at in positions.items()])
+    lines = pieces.select("*", F.posexplode_outer("body").alias("line_no", "line"))
+    opens_file = F.col("is_first") & (F.zeroifnull("line_no") == 0)
+    return lines.withColumns({"fields": csv_lines.fields(F.col("line")), "opens_file": opens_file})
 
 
-def _with_registry(layouts: DataFrame, sources: DataFrame, registry: DataFrame) -> DataFrame:
-    """Adds the ``registered`` names and ``registered_types`` of each file's client; by default the standard names."""
-    schemas = registry.select(
+def ragged_lines(pieces: DataFrame) -> DataFrame:
+    """Per file, the rows with fewer or more fields than the header, and those that repeat the header."""
+    width = F.array_size("fields")
+    counts = {
+        "total_rows": F.count("line"),
+        "short_rows": F.count_if(width < F.col("header_fields")),
+        "long_rows": F.count_if(width > F.col("header_fields")),
+        "header_repeats": F.count_if(F.col("line") == F.col("header")),
+    }
+    return (
+        _lines(pieces.withColumn("header_fields", F.zeroifnull(F.array_size("names"))))
+        .groupBy("file_path", "header_fields")
+        .agg(*[count.alias(name) for name, count in counts.items()])
+        .select(_file_name(), "header_fields", *counts)
+    )
+
+
+def registered_layouts(sources: DataFrame, registry: DataFrame) -> DataFrame:
+    """The clients that have a layout in the registry, with its ``registered`` names and ``registered_types``."""
+    layouts = registry.select(
         "schema_id",
         csv_lines.column_names(F.col("field_list.field_name")).alias("registered"),
         F.col("field_list.field_type").alias("registered_types"),
     )
-    clients = sources.select("client_id", "schema_id").join(schemas, "schema_id")
-    files = layouts.withColumn("client_id", lineage.client_id(F.col("file_name")))
-    return lookup(files, clients, ["client_id"]).withColumn(
+    return sources.select("client_id", "schema_id").join(layouts, "schema_id").drop("schema_id")
+
+
+def _with_registry(pieces: DataFrame, sources: DataFrame, registry: DataFrame) -> DataFrame:
+    """Adds the layout of each file's client; by default the standard names."""
+    files = pieces.withColumn("client_id", lineage.client_of_path(F.col("file_path")))
+    return lookup(files, registered_layouts(sources, registry), ["client_id"]).withColumn(
         "registered", F.coalesce("registered", F.lit(list(MEMBER_FIELDS)))
     )
 
 
-def schema_drift(text: CsvText, sources: DataFrame, registry: DataFrame) -> DataFrame:
+def _registered_type(name: Column) -> Column:
+    return F.element_at("registered_types", csv_lines.position_of(F.col("registered"), name))
+
+
+def _beyond_standard(names: str) -> Column:
+    return F.array_except(names, F.lit([*MEMBER_FIELDS, "", None]))
+
+
+def schema_drift(pieces: DataFrame, sources: DataFrame, registry: DataFrame) -> DataFrame:
     """Every column that a file's header lacks, adds, repeats or moves against its client's registered layout."""
     name = F.col("field_name")
     drift = """
         CASE WHEN file_position IS NULL THEN 'missing'
              WHEN registered_position IS NULL THEN 'added'
              WHEN size(array_remove(names, field_name)) < size(names) - 1 THEN 'repeated'
-             WHEN file_position != registered_position THEN 'moved' END AS drift
+             WHEN file_position != registered_position THEN 'moved' END
     """
     return (
-        _with_registry(text.layouts(), sources, registry)
+        _with_registry(pieces.where("is_first"), sources, registry)
         .withColumn("field_name", F.explode(F.array_union("names", "registered")))
         .where(name != "")
         .withColumn("file_position", csv_lines.position_of(F.col("names"), name))
         .withColumn("registered_position", csv_lines.position_of(F.col("registered"), name))
-        .selectExpr("file_name", "field_name", drift, "file_position", "registered_position")
+        .select(_file_name(), name, F.expr(drift).alias("drift"), "file_position", "registered_position")
         .where("drift IS NOT NULL")
     )
 
 
-def _added_names() -> Column:
-    return F.array_except("names", F.lit([*MEMBER_FIELDS, ""]))
-
-
-def _column_values(text: CsvText, layouts: DataFrame, columns: Column) -> DataFrame:
-    """Every ``value`` of the given columns, an array of structs that have a ``position``, with the struct's fields.
-
-    One null value per file and column, marked ``is_header``, keeps the columns of files without rows in view.
-    """
-    files = layouts.select("file_name", "header_at", columns.alias("columns"))
-    values = text.rows(files).select("file_name", "fields", F.inline("columns"))
-    values = values.withColumn("value", csv_lines.field_at(F.col("fields"), F.col("position"))).drop("fields")
-    headers = files.select("file_name", F.inline("columns"), F.lit(True).alias("is_header"))
-    return values.unionByName(headers, allowMissingColumns=True)
+def _added_values(pieces: DataFrame) -> DataFrame:
+    """Every ``value`` in a column beyond the standard nine, with the column's ``field_name``."""
+    columns = pieces.withColumn("field_name", F.explode(_beyond_standard("names")))
+    columns = columns.withColumn("position", csv_lines.position_of(F.col("names"), F.col("field_name")))
+    return _lines(columns).withColumn("value", csv_lines.field_at(F.col("fields"), F.col("position")))
 
 
-def infer_added_columns(text: CsvText) -> DataFrame:
+def infer_added_columns(pieces: DataFrame) -> DataFrame:
     """Per client and non-standard column, the narrowest type that fits every value it has sent."""
-
-    def describe(name: Column) -> Column:
-        return F.struct(name.alias("field_name"), csv_lines.position_of(F.col("names"), name).alias("position"))
-
     value = F.col("value")
     fitting = [F.when(F.min(F.when(value.isNotNull(), test(value))), name) for name, test in TYPE_TESTS.items()]
     return (
-        _column_values(text, text.layouts(), F.transform(_added_names(), describe))
-        .groupBy(lineage.client_id(F.col("file_name")).alias("client_id"), "field_name")
+        _added_values(pieces)
+        .groupBy(lineage.client_of_path(F.col("file_path")).alias("client_id"), "field_name")
         .agg(
-            F.count("is_header").alias("file_count"),
+            F.count_if("opens_file").alias("file_count"),
             F.count(value).alias("filled_values"),
             F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
         )
     )
 
 
-def type_violations(text: CsvText, sources: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per file and registered non-standard column, the values that do not fit the registered type."""
+def type_violations(pieces: DataFrame, sources: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per file and registered non-standard column, the values that do not fit the registered type.
 
-    def describe(name: Column) -> Column:
-        field_type = F.element_at("registered_types", csv_lines.position_of(F.col("registered"), name))
-        position = csv_lines.position_of(F.col("names"), name)
-        return F.struct(name.alias("field_name"), position.alias("position"), field_type.alias("field_type"))
-
-    value = F.col("value")
-    fits = F.coalesce(*[F.when(F.col("field_type") == name, test(value)) for name, test in TYPE_TESTS.items()])
-    columns = F.transform(F.array_intersect(_added_names(), "registered"), describe)
+    Values are tested against every type first. Only those counts, not the files, are then joined with the registry.
+    """
+    value, name, kind = F.col("value"), F.col("field_name"), F.col("field_type")
+    misfits = {type_name: F.when(~test(value), value) for type_name, test in TYPE_TESTS.items()}
+    findings = [
+        F.struct(F.count(misfit).alias("count"), F.min(misfit).alias("first")).alias(type_name)
+        for type_name, misfit in misfits.items()
+    ]
+    tested = _added_values(pieces).groupBy("file_path", name).agg(F.count(value).alias("filled_values"), *findings)
+    bad = F.coalesce(*[F.when(kind == type_name, F.col(type_name)) for type_name in TYPE_TESTS])
     return (
-        _column_values(text, _with_registry(text.layouts(), sources, registry), columns)
-        .withColumn("bad", F.when(~fits, value))
-        .groupBy("file_name", "field_name", "field_type")
-        .agg(F.count(value).alias("filled_values"), F.count("bad").alias("bad_values"), F.min("bad").alias("first_bad"))
+        _with_registry(tested, sources, registry)
+        .where(F.array_contains("registered", name))
+        .withColumn("field_type", _registered_type(name))
+        .withColumns({"bad_values": F.zeroifnull(bad["count"]), "first_bad": bad["first"]})
+        .select(_file_name(), name, kind, "filled_values", "bad_values", "first_bad")
     )
+
+
+def registered_columns(sources: DataFrame, registry: DataFrame) -> DataFrame:
+    """The non-standard columns that active clients are registered for, each with a type that holds all their values."""
+    columns = registered_layouts(sources.where("is_active"), registry)
+    columns = columns.withColumn("field_name", F.explode(_beyond_standard("registered")))
+    kind = F.coalesce(_registered_type(F.col("field_name")), F.lit("string"))
+    holds = {name: kind == name for name in TYPE_TESTS} | {"double": kind.isin("int", "double")}
+    narrowest = F.coalesce(*[F.when(F.bool_and(test), name) for name, test in holds.items()], F.lit("string"))
+    return columns.groupBy("field_name").agg(narrowest.alias("field_type"))

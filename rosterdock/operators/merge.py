@@ -18,8 +18,8 @@ from rosterdock.operators.joins import lookup
 from rosterdock.schema import INSERT, MEMBER_KEY, POSTIMAGE, PREIMAGE, RECORD_COLUMNS
 
 # With an arrival clock, stored rows remember the rank of the rows that their values came from.
-INSERTED_BY = "inserted_by"
-REFRESHED_BY = "refreshed_by"
+INSERTED_BY = "_inserted_by"
+REFRESHED_BY = "_refreshed_by"
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ def reduce_batch(rows: DataFrame, rule: MergeRule = STANDARD_RULE, count_as: str
     # Ties beyond the last frozen column cannot alter the frozen values, so the first row's rank stops there.
     deciding = rule.order[: rule.order.index(rule.frozen[-1]) + 1] if rule.frozen else ()
     first = F.struct(*clock, "creation_date", *deciding)
-    newest = F.struct(F.expr("-unix_date(creation_date) AS age"), *clock, "creation_date", *rule.order)
+    newest = F.struct(F.expr("-unix_date(creation_date) AS _age"), *clock, "creation_date", *rule.order)
     ranked = rows.groupBy(*rule.key).agg(
         F.min(first).alias(INSERTED_BY), F.min(newest).alias(REFRESHED_BY), F.count("*").alias("_rows")
     )

@@ -62,10 +62,9 @@ def top_zips_per_client(members: DataFrame, count: int = TOP_ZIPS) -> DataFrame:
 
 def file_error_rates(audit: DataFrame) -> DataFrame:
     """Each audit entry's invalid rows in percent, to two decimals with halves away from zero; null for empty files."""
-    # Whole-number arithmetic, because a binary quotient can fall on the wrong side of an exact half.
-    invalid, total = "CAST(invalid_count AS decimal(20))", "CAST(total_rows AS decimal(20))"
-    hundredths = f"(20000 * {invalid} + int(sign(invalid_count)) * abs({total})) DIV (2 * nullif({total}, 0))"
-    return audit.selectExpr("file_name", "client_id", f"({hundredths}) / 100 AS ingestion_error_rate")
+    # Decimals, because a binary quotient can fall on the wrong side of an exact half.
+    rate = F.round(F.try_divide(F.col("invalid_count").cast("decimal(20)") * 100, F.col("total_rows")), 2)
+    return audit.select("file_name", "client_id", rate.cast("double").alias("ingestion_error_rate"))
 
 
 def stacked_reports(members: DataFrame, audit: DataFrame) -> DataFrame:

@@ -73,17 +73,22 @@ def with_lineage(rows: DataFrame, date_column: str | None = None, recover_names:
     return named.withColumns({"client_id": client, "creation_date": day})
 
 
+def with_raw_text(rows: DataFrame) -> DataFrame:
+    """Sets the nine fields aside in ``raw``, unless an earlier step has done so before changing them."""
+    return rows if "raw" in rows.columns else rows.withColumn("raw", F.struct(*MEMBER_FIELDS))
+
+
 def validate(raw: DataFrame, checks: Sequence[Check] = STANDARD_CHECKS) -> DataFrame:
     """Standardize and check raw rows, deriving their lineage unless they have it.
 
     Adds ``quarantine_reason``, the failed checks in order; ``is_accepted``; and for rejected rows ``raw``, the nine
     fields as they were sent.
     """
-    rows = raw if "creation_date" in raw.columns else with_lineage(raw)
+    rows = with_raw_text(raw if "creation_date" in raw.columns else with_lineage(raw))
     passes = " AND ".join(f"({check.fails}) IS NOT TRUE" for check in checks)
     reasons = [F.when(F.expr(check.fails), check.reason).otherwise("") for check in checks]
     return (
-        standardize(rows.withColumn("raw", F.struct(*MEMBER_FIELDS)))
+        standardize(rows)
         .withColumn("is_accepted", computed_once(F.expr(passes)))
         .withColumns(
             {"quarantine_reason": F.array_remove(F.array(*reasons), ""), "raw": F.expr("if(is_accepted, NULL, raw)")}

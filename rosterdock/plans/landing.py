@@ -11,13 +11,17 @@ from rosterdock.operators.joins import lookup
 from rosterdock.operators.validation import LENIENT_CHECKS, valid_members
 from rosterdock.plans.inputs import landing_folder
 from rosterdock.schema import MEMBER_FIELDS
-from rosterdock.sources.csv_text import CsvText
-from rosterdock.sources.landing import folder_manifest, read_chosen_csv, read_csv
+from rosterdock.sources.csv_text import pieces_of_files, read_columns, read_pieces
+from rosterdock.sources.landing import folder_manifest, read_csv
 from rosterdock.sources.tables import read_table
 
 
-def _dropped_text(spark: SparkSession, data_dir: str) -> CsvText:
-    return CsvText.of_drops(deliveries.latest_drops(read_table(spark, data_dir, "landing_files")))
+def _dropped_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pieces_of_files(deliveries.latest_drops(read_table(spark, data_dir, "landing_files")), "file_name")
+
+
+def _by_file_name(rows: DataFrame) -> DataFrame:
+    return rows.select(lineage.file_name(F.col("file_path")).alias("file_name"), *MEMBER_FIELDS)
 
 
 def _registry(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -27,13 +31,12 @@ def _registry(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 def read_landing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the dropped files, read by position with the fixed nine-field schema and tagged with its file."""
     names = read_table(spark, data_dir, "landing_files").select("file_name")
-    rows = read_chosen_csv(landing_folder(spark, data_dir), names)
-    return rows.select(lineage.file_name(F.col("file_path")).alias("file_name"), *MEMBER_FIELDS)
+    return _by_file_name(read_csv(spark, [landing_folder(spark, data_dir)], chosen=names))
 
 
 def read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the dropped files, with the nine fields found by their names in each file's own header."""
-    return layouts.read_columns(CsvText.of_folder(spark, landing_folder(spark, data_dir)), by_name=MEMBER_FIELDS)
+    return _by_file_name(read_columns(read_pieces(spark, landing_folder(spark, data_dir)), by_name=MEMBER_FIELDS))
 
 
 def ragged_lines(spark: SparkSession, data_dir: str) -> DataFrame:

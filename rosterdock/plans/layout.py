@@ -9,25 +9,17 @@ from pyspark.sql import functions as F
 
 from rosterdock.functions.cleaning import zip_text
 from rosterdock.jobs import migrations, publishing
-from rosterdock.jobs.load import run_merge
 from rosterdock.operators.deliveries import latest_drops
-from rosterdock.operators.layouts import read_columns
-from rosterdock.operators.merge import STANDARD_RULE
-from rosterdock.operators.validation import accepted, validate
-from rosterdock.plans.inputs import FIRST_RUN_AT, new_store, new_warehouse, roster_and_changes
-from rosterdock.schema import MEMBER_FIELDS, SERVING_COLUMNS
+from rosterdock.plans.inputs import FIRST_RUN_AT, landing_folder, new_store, new_warehouse, roster_and_changes
+from rosterdock.schema import SERVING_COLUMNS
 from rosterdock.session import work_folder
-from rosterdock.sources.csv_text import CsvText
-from rosterdock.sources.landing import deliver, read_csv
+from rosterdock.sources.landing import deliver
 from rosterdock.sources.tables import read_table
 from rosterdock.sources.warehouse import MEMBERS
+from rosterdock.streaming.ingest import ingest_folder
 
 PUBLISHED_WEEK = (date(2025, 12, 1), date(2025, 12, 7))
-APPROVED_COLUMNS = (
-    migrations.AddedColumn("middle_initial", "string"),
-    migrations.AddedColumn("dependents", "int"),
-    migrations.AddedColumn("coverage_start", "date"),
-)
+APPROVED_COLUMNS = {"middle_initial": "string", "dependents": "int", "coverage_start": "date"}
 
 
 def publish_partitioned(spark: SparkSession, data_dir: str, by_client: bool = False) -> DataFrame:
@@ -47,16 +39,22 @@ def route_to_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_evolution_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the early files, add three approved columns, merge the later files with them, and return the table."""
     drops, is_early = latest_drops(read_table(spark, data_dir, "landing_files")), F.col("landed_at") < FIRST_RUN_AT
-    warehouse, early, late = new_warehouse(spark), work_folder(spark, "landing"), work_folder(spark, "landing")
-    deliver(drops.where(is_early), early)
-    run_merge(warehouse, accepted(validate(read_csv(spark, [early]))))
-
+    warehouse = new_warehouse(spark)
+    folder, checkpoint = work_folder(spark, "landing"), work_folder(spark, "checkpoint")
+    deliver(drops.where(is_early), folder)
+    ingest_folder(warehouse, folder, checkpoint)
     migrations.add_member_columns(warehouse, APPROVED_COLUMNS)
-    added = [column.name for column in APPROVED_COLUMNS]
-    deliver(drops.where(~is_early), late)
-    raw = read_columns(CsvText.of_folder(spark, late), by_name=added, by_position=MEMBER_FIELDS)
-    raw = migrations.parse_added_columns(raw.withColumnRenamed("file_name", "file_path"), APPROVED_COLUMNS)
-    run_merge(warehouse, accepted(validate(raw)), STANDARD_RULE.also_refreshing(*added))
+    deliver(drops.where(~is_early), folder)
+    ingest_folder(warehouse, folder, checkpoint)
+    return warehouse.read(MEMBERS).drop("ingestion_time")
+
+
+def registry_driven_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the serving table the columns that clients are registered for, stream the files in, and return it."""
+    sources, registry = read_table(spark, data_dir, "feed_sources"), read_table(spark, data_dir, "schema_versions")
+    warehouse = new_warehouse(spark)
+    migrations.reconcile_with_registry(warehouse, sources, registry)
+    ingest_folder(warehouse, landing_folder(spark, data_dir), work_folder(spark, "checkpoint"))
     return warehouse.read(MEMBERS).drop("ingestion_time")
 
 

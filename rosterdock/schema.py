@@ -7,6 +7,11 @@ MEMBER_KEY = ("member_id", "first_name", "last_name")
 LINEAGE_COLUMNS = ("file_name", "client_id", "creation_date")
 RECORD_COLUMNS = (*MEMBER_FIELDS, *LINEAGE_COLUMNS)
 SERVING_COLUMNS = (*RECORD_COLUMNS, "ingestion_time")
+# Names that a load gives to columns of its own, and that the serving table therefore cannot gain.
+WORKING_COLUMNS = (
+    *("file_path", "landed_at", "raw", "is_accepted", "quarantine_reason", "failed_rules", "erased_at"),
+    *("sent", "change_type", "commit_version", "commit_time"),
+)
 
 # The id that clients send for people who have none yet; many different people share it.
 PLACEHOLDER_ID = 999999

@@ -1,57 +1,89 @@
-"""CSV files as headers and lines, for work that cannot assume the standard layout."""
+"""CSV files as headers and lines, for work that cannot assume the standard layout.
+
+Files are handed on as *pieces*: rows with a ``file_path``, the file's ``header`` line and its column ``names``, both
+null if it has no line, and some of its other lines as ``body``. Exactly one piece of each file ``is_first``. A file
+that is read whole is one piece, so its lines meet their header without a shuffle.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterdock.functions import csv_lines
 from rosterdock.operators.joins import lookup
-from rosterdock.sources.files import escape_glob
-from rosterdock.sources.landing import source_name
+from rosterdock.sources.files import escape_glob, file_stream
+from rosterdock.sources.landing import keep_files, with_source_path
 
+# Larger files are split among tasks, and their headers joined on.
+MAX_PIECE_BYTES = 16 * 2**20
 
-@dataclass(frozen=True)
-class CsvText:
-    """A set of CSV files, without their blank lines.
 
-    ``headers`` has one row per file: ``file_name``, its first line as ``header`` and that line's place as
-    ``header_at``, both null if it has no line. ``lines`` has ``file_name``, ``line`` and ``line_at`` for every line.
-    """
+def _with_names(headers: DataFrame) -> DataFrame:
+    return headers.withColumn("names", csv_lines.column_names(csv_lines.fields(F.col("header"))))
 
-    headers: DataFrame
-    lines: DataFrame
-
-    @classmethod
-    def of_drops(cls, drops: DataFrame) -> CsvText:
-        """From a table that holds each file whole, as ``file_name`` and ``csv_text``."""
-        content = F.filter(csv_lines.lines(F.col("csv_text")), csv_lines.has_content)
-        header = F.get(content, 0)
-        return cls(
-            headers=drops.select("file_name", header.alias("header"), F.lit(0).alias("header_at")),
-            lines=drops.select("file_name", F.posexplode(content).alias("line_at", "line")),
+
+def pieces_of_files(files: DataFrame, path_column: str = "file_path") -> DataFrame:
+    """One piece for each row of a table that holds whole files as ``csv_text``."""
+    content = F.filter(csv_lines.lines(F.col("csv_text")), csv_lines.has_content)
+    split = files.select(F.col(path_column).alias("file_path"), content.alias("lines"))
+    return _with_names(
+        split.selectExpr(
+            "file_path", "get(lines, 0) AS header", "slice(lines, 2, size(lines)) AS body", "true AS is_first"
         )
+    )
+
+
+def pieces_of_lines(lines: DataFrame) -> DataFrame:
+    """One piece for each ``line`` of a scan that is still in file order within each ``block`` of a ``file_path``."""
+    place = F.struct("block", F.monotonically_increasing_id())
+    placed = lines.where(csv_lines.has_content(F.col("line"))).select("file_path", place.alias("place"), "line")
+    first = placed.groupBy("file_path").agg(F.min(F.struct("place", "line")).alias("first"))
+    headers = _with_names(first.selectExpr("file_path", "first.line AS header", "first.place AS header_place"))
+    return lookup(placed, headers, ["file_path"], "inner").selectExpr(
+        "file_path", "header", "names", "place = header_place AS is_first", "if(is_first, array(), array(line)) AS body"
+    )
+
+
+def _located_lines(scan: DataFrame) -> DataFrame:
+    return scan.selectExpr("file_path", "_metadata.file_block_start AS block", "value AS line")
+
 
-    @classmethod
-    def of_folder(cls, spark: SparkSession, folder: str) -> CsvText:
-        """From the files with content in a folder. Large files are read by many tasks."""
-        place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id())
-        scan = spark.read.text(escape_glob(folder)).where(csv_lines.has_content(F.col("value")))
-        lines = scan.select(source_name().alias("file_name"), place.alias("line_at"), F.col("value").alias("line"))
-        first = lines.groupBy("file_name").agg(F.min(F.struct("line_at", "line")).alias("first"))
-        return cls(first.selectExpr("file_name", "first.line AS header", "first.line_at AS header_at"), lines)
-
-    def layouts(self) -> DataFrame:
-        """The headers of the files that have one, with the list of their column ``names``."""
-        names = csv_lines.column_names(csv_lines.fields(F.col("header")))
-        return self.headers.where(F.col("header").isNotNull()).withColumn("names", names)
-
-    def rows(self, files: DataFrame) -> DataFrame:
-        """Every ``line`` after the header, with its ``fields`` and the columns that ``files`` has for its file.
-
-        ``files`` derives from ``headers``, so that whatever depends on the header is worked out once per file.
-        """
-        joined = lookup(self.lines, files, ["file_name"], "inner").where(F.col("line_at") != F.col("header_at"))
-        return joined.drop("line_at", "header_at").withColumn("fields", csv_lines.fields(F.col("line")))
+def read_pieces(
+    spark: SparkSession, folder: str, chosen: DataFrame | None = None, piece_bytes: int = MAX_PIECE_BYTES
+) -> DataFrame:
+    """The pieces of a folder's files that are not empty; with ``chosen``, only of those whose name it lists."""
+
+    def scan(whole: bool) -> DataFrame:
+        is_small = F.col("_metadata.file_size") <= piece_bytes
+        text = spark.read.text(escape_glob(folder), wholetext=whole).where(is_small if whole else ~is_small)
+        return with_source_path(text if chosen is None else keep_files(text, chosen))
+
+    small = pieces_of_files(scan(whole=True).withColumnRenamed("value", "csv_text"))
+    return small.unionByName(pieces_of_lines(_located_lines(scan(whole=False))))
+
+
+def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of the files that appear in a folder, as a stream whose micro-batches suit ``pieces_of_lines``."""
+    return _located_lines(with_source_path(file_stream(spark, files_per_batch).text(escape_glob(folder))))
+
+
+def read_columns(pieces: DataFrame, by_name: Sequence[str], by_position: Sequence[str] = ()) -> DataFrame:
+    """The rows of files of any layout as one table of text columns, with their ``file_path``.
+
+    ``by_position`` names the leading fields of every line. Each of ``by_name`` is looked for in the file's own header,
+    and is null in files that lack it.
+    """
+    found = F.array(*[csv_lines.position_of(F.col("names"), name) for name in by_name])
+    positions = {name: F.lit(index) for index, name in enumerate(by_position, start=1)}
+    positions |= {name: F.get("positions", index) for index, name in enumerate(by_name)}
+    # Before a plain explode Spark would test for an empty list, and so split every file twice.
+    return (
+        pieces.withColumn("positions", found)
+        .withColumn("line", F.explode_outer("body"))
+        .where("line IS NOT NULL")
+        .withColumn("fields", csv_lines.fields(F.col("line")))
+        .select("file_path", *[csv_lines.field_at(F.col("fields"), at).alias(name) for name, at in positions.items()])
+    )

@@ -6,6 +6,7 @@ import re
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def escape_glob(path: str) -> str:
@@ -13,6 +14,15 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every file under a folder exactly once, whatever its name and age."""
+    # By default a stream ignores files that were last modified a week before its newest one. And for each name that
+    # looks like a pattern, such as "a[1].csv", it lists all files of the batch again; only the recursive lookup drops
+    # those repeats.
+    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup="true")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 class Folder:
     """A folder of small text files, reached through the Hadoop file system that Spark itself uses for it."""
 

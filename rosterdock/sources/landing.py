@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rosterdock.functions import lineage
 from rosterdock.operators.joins import lookup
 from rosterdock.schema import RAW_SCHEMA
-from rosterdock.sources.files import Folder, escape_glob
+from rosterdock.sources.files import Folder, escape_glob, file_stream
 
 # The first line is dropped, short lines are padded with nulls and long ones cut.
 CSV_OPTIONS = {"header": "true", "mode": "PERMISSIVE"}
@@ -35,45 +35,45 @@ def _from_uri(uri: Column) -> Column:
     return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
 
 
-def source_name() -> Column:
-    """The plain name of the file that a scanned row comes from."""
+def _source_name() -> Column:
     return _plain_name(_from_uri(F.col("_metadata.file_name")))
 
 
-def _with_source_path(rows: DataFrame) -> DataFrame:
+def with_source_path(scan: DataFrame) -> DataFrame:
+    """Adds ``file_path``: the plain, never URL-encoded path of the file that a scanned row comes from."""
     path = _from_uri(F.col("_metadata.file_path"))
-    decoded = F.concat(F.regexp_replace(path, r"[^/]*\z", ""), source_name())
+    decoded = F.concat(F.regexp_replace(path, r"[^/]*\z", ""), _source_name())
     is_encoded = F.col("_metadata.file_name").startswith(_ENCODED)
-    return rows.withColumn("file_path", F.when(is_encoded, decoded).otherwise(path))
+    return scan.withColumn("file_path", F.when(is_encoded, decoded).otherwise(path))
 
 
-def read_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The nine text fields and the ``file_path`` of every row in the given files or folders; none without paths."""
-    scan = spark.read.schema(RAW_SCHEMA).options(**CSV_OPTIONS).csv([escape_glob(path) for path in paths])
-    return _with_source_path(scan)
-
-
-def read_chosen_csv(folder: str, chosen: DataFrame, limit: int = MAX_PICKED_FILES) -> DataFrame:
-    """As ``read_csv``, for those files of a folder whose ``file_name`` is listed in ``chosen``.
+def keep_files(scan: DataFrame, chosen: DataFrame, limit: int = MAX_PICKED_FILES) -> DataFrame:
+    """The scanned rows of those files whose ``file_name`` is listed in ``chosen``.
 
     A filter on the file name keeps the other files unopened. Passing paths instead would cost a task per path.
     """
-    rows = read_csv(chosen.sparkSession, [folder])
     names = chosen.select(F.hex("file_name")).take(limit + 1)
     if len(names) > limit:
-        named = rows.withColumn("file_name", source_name())
+        named = scan.select("*", "_metadata", _source_name().alias("file_name"))
         return lookup(named, chosen.select("file_name"), ["file_name"], "left_semi").drop("file_name")
+    # One SQL text, because ``isin`` would make a call to the JVM for every name.
     listed = ", ".join(f"CAST(X'{name}' AS string)" for (name,) in names) or "NULL"
-    return rows.withColumn("file_name", source_name()).where(f"file_name IN ({listed})").drop("file_name")
+    return scan.withColumn("file_name", _source_name()).where(f"file_name IN ({listed})").drop("file_name")
+
+
+def read_csv(spark: SparkSession, paths: Sequence[str], chosen: DataFrame | None = None) -> DataFrame:
+    """The nine text fields and the ``file_path`` of every row in the given files or folders; none without paths.
+
+    With ``chosen``, only the files whose ``file_name`` it lists are read.
+    """
+    scan = spark.read.schema(RAW_SCHEMA).options(**CSV_OPTIONS).csv([escape_glob(path) for path in paths])
+    return with_source_path(scan if chosen is None else keep_files(scan, chosen)).drop("_metadata")
 
 
 def stream_csv(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """As ``read_csv``, as a stream of the files that appear in a folder. A path is read once, even if rewritten."""
-    # By default a stream ignores files that were last modified a week before its newest one.
-    reader = spark.readStream.schema(RAW_SCHEMA).options(**CSV_OPTIONS, maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_source_path(reader.csv(escape_glob(folder)))
+    """As ``read_csv``, as a stream of the files that appear under a folder. A path is read once, even if rewritten."""
+    reader = file_stream(spark, files_per_batch).schema(RAW_SCHEMA).options(**CSV_OPTIONS)
+    return with_source_path(reader.csv(escape_glob(folder)))
 
 
 def folder_manifest(spark: SparkSession, folder: str, whole_file_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:

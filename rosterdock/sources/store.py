@@ -1,11 +1,11 @@
 """Parquet tables that change together, in numbered versions.
 
-Every write goes to a new folder and nothing is ever overwritten or deleted. A version is one small JSON file, written
-last, that lists the folders of each table. So readers see all of a commit or none of it, the files of a failed attempt
-are never read, and earlier versions stay readable. A store takes one writer at a time.
+Every write goes to a new folder, and nothing is overwritten or deleted. A commit is one small JSON file, written last,
+that names the folders of each table. So readers see all of a commit or none of it, the files of a failed attempt are
+never read, and earlier versions stay readable. A store takes one writer at a time.
 
-An upsert writes only its change rows. They double as the change feed: added images are read as part of the table, and
-removed images name, by file and row number, the stored rows that readers leave out until the table is compacted.
+An upsert writes only its change rows, which double as the change feed. A table is the rows that its folders add,
+anti-joined with the ids of the rows that they remove.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -28,21 +28,20 @@ from rosterdock.session import concurrently
 from rosterdock.sources.files import Folder, escape_glob
 
 ROW_ID = "_row_id"
-# A row id takes about 100 bytes, so at most 50 MB of them are broadcast.
-MAX_BROADCAST_ROW_IDS = 500_000
+# A row id takes eight bytes, so at most 8 MB of them are broadcast.
+MAX_BROADCAST_ROW_IDS = 1_000_000
 # Below this size, shuffling a whole table costs less than finding out which of its rows a batch touches.
 LARGE_TABLE_ROWS = 5_000_000
 
 _CHANGE = "_change_type"
-# What the files of change rows hold besides the table's own columns.
-_CHANGE_COLUMNS = (
+# What the files hold besides a table's own columns. Only change rows have the last three.
+_BOOKKEEPING = (
     StructType()
+    .add(ROW_ID, "long")
     .add("_commit_version", "long")
     .add("_commit_time", "timestamp")
     .add(_CHANGE, "string")
-    .add(ROW_ID, StructType().add("file", "string").add("number", "long"))
 )
-_STORED_AS = "stored_as"
 _HISTORY_SCHEMA = (
     "commit_version bigint, commit_time timestamp, operation string, run_id string, run_user string, "
     "table_name string, inserted bigint, updated bigint, deleted bigint"
@@ -54,16 +53,22 @@ def new_run_id() -> str:
     return str(uuid.uuid4())
 
 
+def _columns_beyond(schema: StructType, known: StructType) -> list[str]:
+    """The names and types in ``schema`` that ``known`` lacks."""
+    return sorted({column.simpleString() for column in schema} - {column.simpleString() for column in known})
+
+
 @dataclass(frozen=True)
 class Part:
     """One written folder of a table, and what it did to the table."""
 
     folder: str
+    last_row_id: int
     inserted: int
     updated: int = 0
     deleted: int = 0
     holds_changes: bool = False
-    partition_levels: int = 0
+    is_partitioned: bool = False
 
 
 @dataclass
@@ -75,18 +80,15 @@ class Table:
 
     @property
     def live_rows(self) -> int:
+        """The rows that a reader sees."""
         return sum(part.inserted - part.deleted for part in self.parts)
 
     @property
     def dead_rows(self) -> int:
-        """Rows that are still in the files although they were updated or deleted."""
+        """The rows that are still in the files although they were updated or deleted."""
         return sum(part.updated + part.deleted for part in self.parts)
 
 
-def _stored_name(column: StructField) -> str:
-    return column.metadata.get(_STORED_AS, column.name)
-
-
 class Snapshot:
     """The tables of a store as one version left them. ``marks`` holds the progress that jobs have recorded."""
 
@@ -100,6 +102,7 @@ class Snapshot:
             self.tables[name] = Table(StructType.fromJson(table["schema"]), [Part(**part) for part in table["parts"]])
 
     def has_rows(self, name: str) -> bool:
+        """Whether a table exists and is not empty. No data is read."""
         return name in self.tables and self.tables[name].live_rows > 0
 
     def read(self, name: str) -> DataFrame:
@@ -108,16 +111,14 @@ class Snapshot:
 
     def read_with_row_ids(self, name: str) -> DataFrame:
         """The rows of a table, each with the id under which a change row can remove it."""
-        table = self.tables[name]
-        kind, columns = F.col(_CHANGE), [*table.schema.names, F.col("_place").alias(ROW_ID)]
-        rows = self._scan(table.schema, table.parts)
-        if not table.dead_rows:
-            return rows.select(*columns)
-        removing = self._scan(table.schema, [part for part in table.parts if part.updated or part.deleted])
-        dead = removing.where(kind.isin(*REMOVING_CHANGES)).select(F.col(ROW_ID).alias("_dead"))
-        dead = dead.hint("broadcast" if table.dead_rows <= MAX_BROADCAST_ROW_IDS else "merge")
-        is_dead = F.expr(f"{ROW_ID}.number = _dead.number AND {ROW_ID}.file = _dead.file")
-        return rows.where(kind.isNull() | kind.isin(*ADDING_CHANGES)).select(*columns).join(dead, is_dead, "left_anti")
+        table, kind = self.tables[name], F.col(_CHANGE)
+        rows = self._scan(name, table.parts)
+        if table.dead_rows:
+            removing = self._scan(name, [part for part in table.parts if part.updated or part.deleted])
+            dead = removing.where(kind.isin(*REMOVING_CHANGES)).select(ROW_ID)
+            dead = dead.hint("broadcast" if table.dead_rows <= MAX_BROADCAST_ROW_IDS else "merge")
+            rows = rows.where(kind.isNull() | kind.isin(*ADDING_CHANGES)).join(dead, ROW_ID, "left_anti")
+        return rows.select(*table.schema.names, ROW_ID)
 
     def read_for_update(self, name: str, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
         """With their ids, at least those rows of a table whose keys occur in ``incoming``.
@@ -129,25 +130,18 @@ class Snapshot:
 
     def read_changes(self, name: str, parts: Sequence[Part]) -> DataFrame:
         """The change rows in the given folders of a table."""
-        schema = self.tables[name].schema
-        commit = ("commit_version", "commit_time", "change_type")
-        return self._scan(schema, parts).selectExpr(*[f"_{name} AS {name}" for name in commit], *schema.names)
-
-    def _scan(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
-        """Every row in the folders, with its place. Columns that a file is too old to hold read as null."""
-        stored = StructType([*[StructField(_stored_name(own), own.dataType) for own in schema], *_CHANGE_COLUMNS])
-        columns = [*[f"`{_stored_name(own)}` AS `{own.name}`" for own in schema], *_CHANGE_COLUMNS.names]
-
-        def scan(group: Sequence[Part], levels: int) -> DataFrame:
-            folders = [escape_glob(f"{self.root}/{part.folder}") for part in group]
-            file = f"substring_index(_metadata.file_path, '/', {-levels - 1})" if levels else "_metadata.file_name"
-            place = f"named_struct('file', {file}, 'number', _metadata.row_index) AS _place"
-            return self.spark.read.schema(stored).parquet(*folders).selectExpr(*columns, place)
-
-        scans = [scan([part], part.partition_levels) for part in parts if part.partition_levels]
-        flat = [part for part in parts if not part.partition_levels]
-        if flat or not scans:
-            scans.append(scan(flat, 0))
+        commit = [f"_{column} AS {column}" for column in ("commit_version", "commit_time", "change_type")]
+        return self._scan(name, parts).selectExpr(*commit, *self.tables[name].schema.names)
+
+    def _scan(self, name: str, parts: Sequence[Part]) -> DataFrame:
+        """Every row in the folders. Columns that a file is too old to hold read as null."""
+        reader = self.spark.read.schema(StructType([*self.tables[name].schema, *_BOOKKEEPING]))
+        # Spark finds partitions under only one folder at a time.
+        groups = [[part] for part in parts if part.is_partitioned]
+        flat = [part for part in parts if not part.is_partitioned]
+        if flat or not groups:
+            groups.append(flat)
+        scans = [reader.parquet(*[escape_glob(f"{self.root}/{part.folder}") for part in group]) for group in groups]
         return reduce(DataFrame.unionByName, scans)
 
 
@@ -165,7 +159,7 @@ class Transaction(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, which takes their columns if it is new."""
-        part = self._write(name, rows, {"inserted": F.count("*")})
+        part = self._write(name, rows)
         self.tables[name].parts.append(part)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -173,21 +167,19 @@ class Transaction(Snapshot):
         if partition_by:
             # Gathers each value's rows into few files, yet splits a value that is too large for one task.
             rows = rows.hint("rebalance", *partition_by)
-        part = self._write(name, rows, {"inserted": F.count("*")}, partition_by)
+        part = self._write(name, rows, partition_by)
         self.tables[name].parts = [part]
 
-    def change(self, name: str, changes: DataFrame) -> DataFrame:
-        """Apply rows that have a ``change_type``, and return them as written. Removed images carry their row id."""
-        kinds = {"inserted": INSERT, "updated": POSTIMAGE, "deleted": DELETE}
-        counts = {label: F.expr(f"count_if({_CHANGE} = '{kind}')") for label, kind in kinds.items()}
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """As ``replace``, for several tables side by side."""
+        concurrently(self.spark, *[partial(self.replace, name, rows) for name, rows in tables.items()])
+
+    def change(self, name: str, changes: DataFrame) -> Part:
+        """Apply rows that have a ``change_type``. Those that remove a stored row carry its id."""
         stamp = {"_commit_version": F.lit(self.version).cast("bigint"), "_commit_time": F.lit(self.time)}
-        part = self._write(name, changes.withColumnRenamed("change_type", _CHANGE).withColumns(stamp), counts)
+        part = self._write(name, changes.withColumnRenamed("change_type", _CHANGE).withColumns(stamp))
         self.tables[name].parts.append(part)
-        return self.read_changes(name, [part])
-
-    def compact(self, name: str) -> None:
-        """Rewrite a table into one folder without dead rows. Its content and its change feed stay the same."""
-        self.replace(name, self.read(name))
+        return part
 
     def forget(self, name: str) -> None:
         """Leave a table out from this version on. Its files stay, for the earlier versions."""
@@ -197,18 +189,10 @@ class Transaction(Snapshot):
         """Give a table the columns that it lacks, null in the existing rows. No data is rewritten."""
         table = self.tables[name]
         added = [StructField(new.name, new.dataType) for new in columns if new.name not in table.schema.names]
-        if taken := {new.name for new in added} & {_stored_name(column) for column in table.schema}:
-            raise ValueError(f"The files of {name} already hold other columns named {sorted(taken)}.")
         table.schema = StructType([*table.schema, *added])
 
-    def supersede_column(self, name: str, old: str, new: str) -> None:
-        """Retire column ``old`` and give its name and place to column ``new``. No data is rewritten."""
-        table = self.tables[name]
-        heir = StructField(old, table.schema[new].dataType, metadata={_STORED_AS: _stored_name(table.schema[new])})
-        table.schema = StructType([heir if kept.name == old else kept for kept in table.schema if kept.name != new])
-
     def as_record(self) -> dict:
-        """What the version's file holds."""
+        """What the commit's file holds."""
         return {
             "version": self.version,
             "time": self.time.isoformat(),
@@ -223,29 +207,31 @@ class Transaction(Snapshot):
             },
         }
 
-    def _write(
-        self, name: str, rows: DataFrame, counts: Mapping[str, Column], partition_by: Sequence[str] = ()
-    ) -> Part:
-        folder = f"{name}/v{self.version}-{uuid.uuid4().hex[:12]}"
-        observation = Observation()
-        counted = self._conform(name, rows).observe(observation, *[how.alias(label) for label, how in counts.items()])
-        stored_partitions = [_stored_name(self.tables[name].schema[column]) for column in partition_by]
-        counted.write.partitionBy(*stored_partitions).parquet(f"{self.root}/{folder}")
-        layout = {"holds_changes": _CHANGE in rows.columns, "partition_levels": len(partition_by)}
-        part = Part(folder, **observation.get, **layout)
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Part:
+        """Write rows to a new folder, counting them on the way. They may lack columns, but not add or retype any."""
+        own = [column for column in rows.schema if column.name not in _BOOKKEEPING.names]
+        given = StructType([StructField(column.name, column.dataType) for column in own])
+        table = self.tables.setdefault(name, Table(given))
+        if unknown := _columns_beyond(given, table.schema):
+            raise ValueError(f"Table {name} has no columns {unknown}; add or migrate them first.")
+
+        row_id = f"monotonically_increasing_id() + {max((part.last_row_id for part in table.parts), default=0) + 1}"
+        if ROW_ID in rows.columns:
+            row_id = f"if({_CHANGE} IN {REMOVING_CHANGES}, {ROW_ID}, {row_id})"
+        holds_changes = _CHANGE in rows.columns
+        counts = ["count(*) AS inserted"]
+        if holds_changes:
+            kinds = {"inserted": INSERT, "updated": POSTIMAGE, "deleted": DELETE}
+            counts = [f"count_if({_CHANGE} = '{kind}') AS {label}" for label, kind in kinds.items()]
+
+        folder, seen = f"{name}/v{self.version}-{uuid.uuid4().hex[:12]}", Observation()
+        numbered = rows.withColumn(ROW_ID, F.expr(row_id))
+        counted = numbered.observe(seen, F.expr(f"coalesce(max({ROW_ID}), 0) AS last_row_id"), *map(F.expr, counts))
+        counted.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        part = Part(folder, **seen.get, holds_changes=holds_changes, is_partitioned=bool(partition_by))
         self._written.append((name, part))
         return part
 
-    def _conform(self, name: str, rows: DataFrame) -> DataFrame:
-        """The rows under the table's stored column names. They may lack columns, but not add or retype any."""
-        given = [StructField(new.name, new.dataType) for new in rows.schema if new.name not in _CHANGE_COLUMNS.names]
-        schema = self.tables.setdefault(name, Table(StructType(given))).schema
-        known = {column.simpleString() for column in schema}
-        if unknown := [column.simpleString() for column in given if column.simpleString() not in known]:
-            raise ValueError(f"Table {name} has no columns {unknown}; add or migrate them first.")
-        stored_names = {column.name: _stored_name(column) for column in schema}
-        return rows.toDF(*[stored_names.get(column, column) for column in rows.columns])
-
 
 class TableStore:
     """The tables under one folder. Those in ``declared``, a schema by name, exist empty before the first commit."""
@@ -264,7 +250,10 @@ class TableStore:
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """All tables at a version, by default the latest."""
-        return Snapshot(self, self._record(self.latest_version() if version is None else version))
+        latest = self.latest_version()
+        if version is not None and not 0 <= version <= latest:
+            raise ValueError(f"{self.root} has no version {version}; the latest is {latest}.")
+        return Snapshot(self, self._record(latest if version is None else version))
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """A table at a version, by default the latest."""
@@ -281,26 +270,26 @@ class TableStore:
     def import_tables(self, **tables: DataFrame) -> None:
         """Take over tables that were kept elsewhere, as they are and in one commit."""
         with self.transaction("import") as transaction:
-            concurrently(self.spark, *[partial(transaction.replace, name, rows) for name, rows in tables.items()])
+            transaction.replace_all(tables)
 
     def changes(self, name: str, first: int = 1, last: int | None = None) -> DataFrame:
         """The change feed of a table from version ``first`` to ``last``. Only those commits' files are read."""
-        snapshot = self.snapshot(last)
-        records = map(self._record, range(max(first, 1), snapshot.version + 1))
-        parts = [Part(**part) for record in records for table, part in record["written"] if table == name]
-        return snapshot.read_changes(name, [part for part in parts if part.holds_changes])
+        snapshot, parts = self.snapshot(last), []
+        for record in map(self._record, range(max(first, 1), snapshot.version + 1)):
+            written = [Part(**part) for table, part in record["written"] if table == name and part["holds_changes"]]
+            if written and _columns_beyond(Snapshot(self, record).tables[name].schema, snapshot.tables[name].schema):
+                raise ValueError(f"Table {name} was migrated after version {record['version']}; read up to there.")
+            parts += written
+        return snapshot.read_changes(name, parts)
 
     def history(self) -> DataFrame:
         """One row per commit and table that it wrote: when, by whom, in which run, and how many rows."""
-        entries = [
-            (
-                *(record["version"], datetime.fromisoformat(record["time"])),
-                *(record["operation"], record["run_id"], record["user"]),
-                *(table, part["inserted"], part["updated"], part["deleted"]),
-            )
-            for record in map(self._record, range(1, self.latest_version() + 1))
-            for table, part in record["written"]
-        ]
+        entries = []
+        for record in map(self._record, range(1, self.latest_version() + 1)):
+            time = datetime.fromisoformat(record["time"])
+            commit = (record["version"], time, record["operation"], record["run_id"], record["user"])
+            for table, part in record["written"]:
+                entries.append((*commit, table, part["inserted"], part["updated"], part["deleted"]))
         return self.spark.createDataFrame(entries, _HISTORY_SCHEMA)
 
     def _record(self, version: int) -> dict:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterdock.session import work_folder
-from rosterdock.sources.files import escape_glob
+from rosterdock.sources.files import escape_glob, file_stream
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,7 +31,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The whole table as a stream, read where it lies."""
     # A file stream refuses the path of a single file but takes a pattern that matches it.
     pattern = f"{escape_glob(data_dir)}/{{{name}.parquet}}"
-    return spark.readStream.schema(read_table(spark, data_dir, name).schema).parquet(pattern)
+    return file_stream(spark).schema(read_table(spark, data_dir, name).schema).parquet(pattern)
 
 
 def periods(rows: DataFrame, clock: str, cuts: Sequence) -> Iterator[DataFrame]:
@@ -52,4 +52,4 @@ def replay(rows: DataFrame, clock: str, cuts: Sequence) -> Iterator[DataFrame]:
     inbox = work_folder(rows.sparkSession, "inbox")
     for period in periods(rows, clock, cuts):
         period.write.mode("append").parquet(inbox)
-        yield rows.sparkSession.readStream.schema(rows.schema).parquet(escape_glob(inbox))
+        yield file_stream(rows.sparkSession).schema(rows.schema).parquet(escape_glob(inbox))

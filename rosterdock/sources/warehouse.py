@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from rosterdock.schema import AUDIT_SCHEMA, QUARANTINE_SCHEMA, SERVING_SCHEMA
-from rosterdock.sources.store import TableStore
+from rosterdock.schema import AUDIT_SCHEMA, QUARANTINE_SCHEMA, SERVING_COLUMNS, SERVING_SCHEMA
+from rosterdock.sources.store import Snapshot, TableStore
 
 MEMBERS = "members"
 QUARANTINE = "quarantine"
@@ -23,3 +23,12 @@ class Warehouse(TableStore):
         snapshot = self.snapshot(version)
         for name in self.declared:
             snapshot.read(name).createOrReplaceTempView(name)
+
+
+def added_columns(snapshot: Snapshot) -> dict[str, str]:
+    """The approved columns that the serving table has gained, as a type by name."""
+    return {
+        column.name: column.dataType.simpleString()
+        for column in snapshot.tables[MEMBERS].schema
+        if column.name not in SERVING_COLUMNS and not column.name.startswith("_")
+    }

@@ -7,9 +7,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from rosterdock.jobs.load import PENDING, STANDARD_LOAD, LoadSettings, load_batch, merge_pending
+from rosterdock.jobs.load import PENDING, STANDARD_LOAD, LoadSettings, columns_by_header, load_batch, merge_pending
+from rosterdock.schema import MEMBER_FIELDS
+from rosterdock.sources.csv_text import pieces_of_lines, read_columns, stream_lines
 from rosterdock.sources.landing import stream_csv
-from rosterdock.sources.store import new_run_id
+from rosterdock.sources.store import Transaction, new_run_id
 from rosterdock.sources.warehouse import Warehouse
 from rosterdock.streaming.runner import run_stream
 
@@ -29,8 +31,13 @@ def ingest_folder(
     """
     run_id = run_id or new_run_id()
     defer_merge = files_per_batch is not None or warehouse.snapshot().has_rows(PENDING)
-    files = stream_csv(warehouse.spark, landing, files_per_batch)
-    load = partial(load_batch, settings=settings, defer_merge=defer_merge)
+    by_header = columns_by_header(warehouse, settings)
+
+    def load(transaction: Transaction, batch: DataFrame) -> None:
+        raw = read_columns(pieces_of_lines(batch), by_header, MEMBER_FIELDS) if by_header else batch
+        load_batch(transaction, raw, settings, defer_merge=defer_merge)
+
+    files = (stream_lines if by_header else stream_csv)(warehouse.spark, landing, files_per_batch)
     run_stream("ingest", files, warehouse, checkpoint, load, run_id)
     merge_pending(warehouse, settings.merge_rule, run_id)
 
