@@ -12,17 +12,19 @@ from rosterdock.functions.lineage import client_of_path
 from rosterdock.operators.erasure import covered, spared
 from rosterdock.schema import DELETE
 from rosterdock.sources.store import TableStore
-from rosterdock.sources.warehouse import MEMBERS, Warehouse
+from rosterdock.sources.warehouse import MEMBERS, PENDING, QUARANTINE, RELEASED, Warehouse
 
 
 def erase_members(warehouse: Warehouse, requests: DataFrame) -> int:
     """Delete the covered rows from the serving table, with a change row for each. Returns the committed version.
 
-    Earlier versions still hold them; ``purge_tables`` makes the copy that does not.
+    They also leave the quarantine, from which a replay could bring them back. Earlier versions still hold them;
+    ``purge_tables`` makes the copy that does not.
     """
     with warehouse.transaction("erase") as transaction:
-        erased = covered(transaction.read_with_row_ids(MEMBERS), requests)
-        transaction.change(MEMBERS, erased.withColumn("change_type", F.lit(DELETE)))
+        for table in filter(transaction.has_rows, (MEMBERS, QUARANTINE, RELEASED, PENDING)):
+            erased = covered(transaction.read_with_row_ids(table), requests)
+            transaction.change(table, erased.withColumn("change_type", F.lit(DELETE)))
     return transaction.version
 
 

@@ -33,10 +33,8 @@ from rosterdock.operators.validation import (
 )
 from rosterdock.session import cached, concurrently
 from rosterdock.sources.store import Transaction
-from rosterdock.sources.warehouse import AUDIT, MEMBERS, QUARANTINE, Warehouse, added_columns
+from rosterdock.sources.warehouse import AUDIT, MEMBERS, PENDING, QUARANTINE, Warehouse, added_columns
 
-# Accepted rows that are audited but wait to be merged together.
-PENDING = "pending"
 CLIENT_RULES = Check("Failed client rules", "size(failed_rules) > 0")
 
 
@@ -105,7 +103,7 @@ def load_batch(
     rows = with_lineage(raw, settings.date_column, settings.recover_names)
     rows = rows.withColumns({name: to_type(F.col(name), kind) for name, kind in added.items()})
     with cached(check_rows(rows, settings)) as checked:
-        storable = checked if settings.erasure_requests is None else erasure.spared(checked, settings.erasure_requests)
+        storable = without_erased(checked, settings)
         # Whichever action comes first fills the cache, so it runs alone.
         if settings.keep_rejected:
             append_quarantine(transaction, storable)
@@ -154,6 +152,11 @@ def check_rows(rows: DataFrame, settings: LoadSettings) -> DataFrame:
     return validate(client_rules.with_failed_rules(rows, settings.client_rules), (*settings.checks, CLIENT_RULES))
 
 
+def without_erased(rows: DataFrame, settings: LoadSettings) -> DataFrame:
+    """The cleaned rows that none of the settings' erasure requests covers."""
+    return rows if settings.erasure_requests is None else erasure.spared(rows, settings.erasure_requests)
+
+
 def merge_into(transaction: Transaction, rows: DataFrame, rule: MergeRule = STANDARD_RULE) -> None:
     """Upsert accepted rows into the serving table. Only the rows that change are written and stamped."""
     rule = rule.also_refreshing(*_added_in(rows, transaction))

@@ -7,17 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterdock.jobs.load import STANDARD_LOAD, LoadSettings, check_rows, merge_into
+from rosterdock.jobs.load import STANDARD_LOAD, LoadSettings, check_rows, merge_into, without_erased
 from rosterdock.operators.joins import lookup
 from rosterdock.operators.merge import collapse_repeated_keys
 from rosterdock.operators.validation import accepted, repair_common_faults
 from rosterdock.schema import DELETE, INSERT, LINEAGE_COLUMNS, MEMBER_KEY, RECORD_COLUMNS
 from rosterdock.session import cached, concurrently
 from rosterdock.sources.store import ROW_ID
-from rosterdock.sources.warehouse import MEMBERS, QUARANTINE, Warehouse
-
-# The rows that replays took out of quarantine, as repaired, with the reasons they had been held for.
-RELEASED = "released"
+from rosterdock.sources.warehouse import MEMBERS, QUARANTINE, RELEASED, Warehouse
 
 
 def replay_quarantine(
@@ -29,7 +26,7 @@ def replay_quarantine(
     with warehouse.transaction("replay quarantine") as transaction:
         held = transaction.read_with_row_ids(QUARANTINE)
         raw = held.select("raw.*", "file_path", *LINEAGE_COLUMNS, F.struct(*held.columns).alias("held"))
-        with cached(accepted(check_rows(repair(raw), settings))) as released:
+        with cached(without_erased(accepted(check_rows(repair(raw), settings)), settings)) as released:
             record = released.selectExpr(*RECORD_COLUMNS, "file_path", "held.quarantine_reason AS former_reason")
             concurrently(
                 warehouse.spark,
@@ -45,5 +42,6 @@ def repair_repeated_keys(warehouse: Warehouse) -> None:
         stored = transaction.read_with_row_ids(MEMBERS)
         repeats = lookup(stored, stored.groupBy(*MEMBER_KEY).count().where("count > 1"), MEMBER_KEY, "left_semi")
         removed = repeats.withColumn("change_type", F.lit(DELETE))
-        added = collapse_repeated_keys(repeats.drop(ROW_ID)).drop("stored_rows").withColumn("change_type", F.lit(INSERT))
+        collapsed = collapse_repeated_keys(repeats.drop(ROW_ID)).drop("stored_rows")
+        added = collapsed.withColumn("change_type", F.lit(INSERT))
         transaction.change(MEMBERS, removed.unionByName(added, allowMissingColumns=True))

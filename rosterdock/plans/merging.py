@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from rosterdock.functions.times import midnight
 from rosterdock.jobs.load import LoadSettings, run_load, run_merge
-from rosterdock.jobs.repairs import RELEASED, replay_quarantine
+from rosterdock.jobs.maintenance import compact_tables, restore_table
+from rosterdock.jobs.repairs import replay_quarantine
 from rosterdock.operators import conflicts
 from rosterdock.operators.merge import STANDARD_RULE, collapse_repeated_keys
 from rosterdock.plans.inputs import accepted_feed, new_warehouse, roster_warehouse
 from rosterdock.schema import MEMBER_FIELDS, RECORD_COLUMNS
 from rosterdock.sources.tables import materialize, periods, read_table
-from rosterdock.sources.warehouse import MEMBERS
+from rosterdock.sources.warehouse import MEMBERS, RELEASED
 
 WEEKLY_CUTS = tuple(midnight(date(2026, 3, day)) for day in (8, 15, 22))
 READ_BACK_VERSIONS = (2, 4)
@@ -28,6 +29,14 @@ def merge_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(MEMBERS).select(*RECORD_COLUMNS)
 
 
+def configured_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed under each client's own rules, without erased members, and return the serving table."""
+    rules, requests = read_table(spark, data_dir, "feed_rules"), read_table(spark, data_dir, "erasure_requests")
+    warehouse, settings = new_warehouse(spark), LoadSettings(client_rules=rules, erasure_requests=requests)
+    run_load(warehouse, read_table(spark, data_dir, "member_feed"), settings)
+    return warehouse.read(MEMBERS).select(*RECORD_COLUMNS)
+
+
 def merge_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed week by week as versions 1 to 4, then read versions 2 and 4 back."""
     warehouse = new_warehouse(spark)
@@ -54,6 +63,22 @@ def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.changes(MEMBERS, version, version).select("change_type", *RECORD_COLUMNS)
 
 
+def undo_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed into the roster, restore the version before, and return the change rows that undo the merge."""
+    warehouse = roster_warehouse(spark, data_dir)
+    merged = run_merge(warehouse, accepted_feed(spark, data_dir))
+    restored = restore_table(warehouse, MEMBERS, merged - 1)
+    return warehouse.changes(MEMBERS, restored).select("change_type", *RECORD_COLUMNS)
+
+
+def compact_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed into the roster, fold the change rows into one folder, and return the serving table."""
+    warehouse = roster_warehouse(spark, data_dir)
+    run_merge(warehouse, accepted_feed(spark, data_dir))
+    compact_tables(warehouse, max_dead_share=0)
+    return warehouse.read(MEMBERS).select(*RECORD_COLUMNS)
+
+
 def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the regular rows, then the historic ones under their ``record_date``, and return the serving table."""
     warehouse, feed = roster_warehouse(spark, data_dir), read_table(spark, data_dir, "member_feed")

@@ -17,9 +17,20 @@ from rosterdock.plans.inputs_sql import (
     reduced,
     same,
 )
+from rosterdock.plans.privacy_sql import is_covered
+from rosterdock.plans.validation_sql import RULE_DRIVEN_TRANSFORMS, numbered, rule_failures
 
 MERGE_MEMBERS = f"SELECT * FROM {merged('member_roster', reduced(ACCEPTED_FEED))}"
 
+COMPACT_SERVING_TABLE = MERGE_MEMBERS
+
+CONFIGURED_INGEST = f"""
+WITH transformed AS MATERIALIZED {numbered(f"({RULE_DRIVEN_TRANSFORMS})")},
+     passing AS (SELECT * FROM transformed ANTI JOIN {rule_failures("transformed")} USING (line)),
+     storable AS (SELECT * FROM {accepted("passing")} a WHERE NOT {is_covered("a")})
+SELECT {RECORD} FROM {reduced("storable")}
+"""
+
 
 def _week(number: int) -> str:
     return reduced(f"(SELECT * FROM feed WHERE week = {number})")
@@ -50,6 +61,11 @@ UNION ALL SELECT 'update_postimage', s.* REPLACE ({each("b.{0} AS {0}", REFRESHE
           FROM s JOIN b ON {same("s", "b")} AND b.creation_date > s.creation_date
 """
 
+UNDO_MERGE = f"""
+SELECT * REPLACE (CASE change_type WHEN 'update_preimage' THEN 'insert' ELSE 'delete' END AS change_type)
+FROM ({MERGE_CHANGE_FEED})
+"""
+
 _REGULAR_ROWS = accepted("(SELECT * FROM member_feed WHERE record_date IS NULL)")
 _HISTORIC_ROWS = accepted(
     "(SELECT * FROM member_feed WHERE record_date IS NOT NULL)", f"coalesce({iso_date('record_date')}, {NAME_DATE})"

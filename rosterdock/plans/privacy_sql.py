@@ -7,7 +7,8 @@ _ZIP3 = "CASE WHEN zip5 BETWEEN 0 AND 99999 THEN printf('%03d', zip5 // 100) END
 _DECADE = "CAST(floor(year(dob) / 10) * 10 AS INTEGER)"
 
 
-def _is_covered(row: str, in_time: str = "true") -> str:
+def is_covered(row: str, in_time: str = "true") -> str:
+    """A condition that an erasure request ``e``, made ``in_time``, covers the row."""
     return f"""(EXISTS (SELECT 1 FROM erasure_requests e WHERE e.member_id = {row}.member_id AND {in_time})
              OR EXISTS (SELECT 1 FROM erasure_requests e
                         WHERE e.member_id IS NULL AND e.client_id = {row}.client_id AND {in_time}))"""
@@ -65,12 +66,12 @@ WHERE run IN (SELECT CAST(member_id AS VARCHAR) FROM member_roster UNION SELECT
 GROUP BY client_id, file_name, audit_entries
 """
 
-ERASE_MEMBERS = f"SELECT * FROM member_roster r WHERE NOT {_is_covered('r')}"
+ERASE_MEMBERS = f"SELECT * FROM member_roster r WHERE NOT {is_covered('r')}"
 
 ERASE_HISTORY = f"""
 SELECT source_table, client_id, count(*) AS rows_before, count(*) FILTER (NOT is_covered) AS rows_after,
        count(*) FILTER (is_covered) AS rows_erased
-FROM (SELECT *, {_is_covered("r")} AS is_covered
+FROM (SELECT *, {is_covered("r")} AS is_covered
       FROM (SELECT 'member_roster' AS source_table, member_id, client_id FROM member_roster
             UNION ALL SELECT 'roster_changes', member_id, client_id FROM roster_changes
             UNION ALL SELECT 'quarantine_log', member_id, {CLIENT} FROM quarantine_log) r)
@@ -80,6 +81,6 @@ GROUP BY ALL
 ERASURE_SUPPRESSION = f"""
 SELECT file_path, count(*) FILTER (NOT is_blocked) AS passed_rows, count(*) FILTER (is_blocked) AS blocked_rows,
        count(DISTINCT member_id) FILTER (is_blocked) AS blocked_members
-FROM (SELECT *, {_is_covered("f", "e.requested_at <= f.landed_at")} AS is_blocked FROM {ACCEPTED_FEED} f)
+FROM (SELECT *, {is_covered("f", "e.requested_at <= f.landed_at")} AS is_blocked FROM {ACCEPTED_FEED} f)
 GROUP BY file_path
 """

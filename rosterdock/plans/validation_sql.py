@@ -71,19 +71,29 @@ FROM {checked("(SELECT *, dob AS written FROM member_feed)")}
 GROUP BY ALL
 """
 
+
+def numbered(raw: str) -> str:
+    """Raw rows with a ``line`` number that tells repeats apart."""
+    return f"(SELECT *, row_number() OVER () AS line FROM {raw})"
+
+
+def rule_failures(numbered_rows: str) -> str:
+    """Each numbered raw row once for every ``rule_id`` of its client that it fails."""
+    return f"""(
+        SELECT *, [{FIELDS}][list_position({FIELD_NAMES}, field_name)] AS value
+        FROM (SELECT *, {CLIENT} AS client_id FROM {numbered_rows}) JOIN feed_rules USING (client_id)
+        WHERE is_enabled AND list_contains({FIELD_NAMES}, field_name) AND CASE rule_kind
+              WHEN 'required' THEN value IS NULL OR trim(value, ' ') = ''
+              WHEN 'prefix' THEN NOT starts_with(value, rule_arg)
+              WHEN 'one_of' THEN NOT list_contains(string_split(rule_arg, '|'), value)
+              WHEN 'max_length' THEN regexp_full_match(rule_arg, '[0-9]{{1,9}}')
+                                     AND length(value) > TRY_CAST(rule_arg AS INT)
+              WHEN 'digits' THEN NOT regexp_full_match(value, '[0-9]+') END)"""
+
+
 RULE_DRIVEN_VALIDATION = f"""
 SELECT file_path, member_id, list(rule_id ORDER BY rule_id) AS failed_rules
-FROM (SELECT *, [{FIELDS}][list_position({FIELD_NAMES}, field_name)] AS value
-      FROM (SELECT *, {CLIENT} AS client_id, row_number() OVER () AS line FROM member_feed)
-      JOIN feed_rules USING (client_id)
-      WHERE is_enabled AND list_contains({FIELD_NAMES}, field_name))
-WHERE CASE rule_kind
-      WHEN 'required' THEN value IS NULL OR trim(value, ' ') = ''
-      WHEN 'prefix' THEN NOT starts_with(value, rule_arg)
-      WHEN 'one_of' THEN NOT list_contains(string_split(rule_arg, '|'), value)
-      WHEN 'max_length' THEN regexp_full_match(rule_arg, '[0-9]{{1,9}}') AND length(value) > TRY_CAST(rule_arg AS INT)
-      WHEN 'digits' THEN NOT regexp_full_match(value, '[0-9]+') END
-GROUP BY line, file_path, member_id
+FROM {rule_failures(numbered("member_feed"))} GROUP BY line, file_path, member_id
 """
 
 _TRANSFORMED_FIELD = """

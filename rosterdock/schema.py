@@ -41,3 +41,17 @@ AUDIT_SCHEMA = (
     "invalid_count bigint, quarantined_count bigint, duplicate_count bigint, ingestion_time timestamp, "
     "run_id string, run_user string"
 )
+
+# The tables that configure the jobs.
+SOURCE_SCHEMA = (
+    "client_id string, is_active boolean, schema_id bigint, max_error_pct int, max_delay_hours int, "
+    "target_table string, partition_key string"
+)
+RULE_SCHEMA = (
+    "rule_id bigint, client_id string, field_name string, rule_kind string, rule_arg string, is_enabled boolean"
+)
+REGISTRY_SCHEMA = (
+    "schema_id bigint, layout_name string, version_no int, "
+    "field_list array<struct<field_name string, field_type string>>"
+)
+ERASURE_REQUEST_SCHEMA = "request_id bigint, member_id bigint, client_id string, requested_at timestamp"

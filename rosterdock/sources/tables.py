@@ -16,6 +16,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_configuration(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table of settings from Parquet or, if the path ends in ``.json``, from files that each hold a list of objects.
+
+    The path may be a pattern, so that a client is onboarded by adding a file. A malformed file fails the job.
+    """
+    reader = spark.read.schema(schema)
+    return reader.json(path, multiLine=True, mode="FAILFAST") if path.endswith(".json") else reader.parquet(path)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows to a folder that does not exist yet, and return them as read from there."""
     rows.write.parquet(path)

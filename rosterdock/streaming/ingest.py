@@ -7,12 +7,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from rosterdock.jobs.load import PENDING, STANDARD_LOAD, LoadSettings, columns_by_header, load_batch, merge_pending
+from rosterdock.jobs.load import STANDARD_LOAD, LoadSettings, columns_by_header, load_batch, merge_pending
 from rosterdock.schema import MEMBER_FIELDS
 from rosterdock.sources.csv_text import pieces_of_lines, read_columns, stream_lines
 from rosterdock.sources.landing import stream_csv
 from rosterdock.sources.store import Transaction, new_run_id
-from rosterdock.sources.warehouse import Warehouse
+from rosterdock.sources.warehouse import PENDING, Warehouse
 from rosterdock.streaming.runner import run_stream
 
 
