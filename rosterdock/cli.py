@@ -4,21 +4,24 @@ from __future__ import annotations
 
 import argparse
 import importlib
-from collections.abc import Callable, Sequence
+import os
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterdock.jobs import erasure, gates, maintenance, migrations, repairs
+from rosterdock.jobs import erasure, gates, maintenance, migrations, publishing, repairs
 from rosterdock.jobs.batch import BATCH_LOAD, run_batch
 from rosterdock.jobs.failures import FailureLog
+from rosterdock.jobs.followers import MemberTotals
 from rosterdock.jobs.load import STANDARD_LOAD, LoadSettings
-from rosterdock.operators import layouts, monitoring, reports
+from rosterdock.operators import layouts, monitoring, privacy, reports
 from rosterdock.operators.quarantine import reasons_daily
 from rosterdock.schema import ERASURE_REQUEST_SCHEMA, REGISTRY_SCHEMA, RULE_SCHEMA, SOURCE_SCHEMA
 from rosterdock.session import build_session
 from rosterdock.sources.csv_text import read_pieces
+from rosterdock.sources.store import TableStore
 from rosterdock.sources.tables import read_configuration
 from rosterdock.sources.warehouse import AUDIT, MEMBERS, QUARANTINE, Warehouse
 from rosterdock.streaming.ingest import ingest_folder
@@ -26,6 +29,8 @@ from rosterdock.streaming.ingest import ingest_folder
 Results = dict[str, DataFrame]
 
 SHOWN_ROWS = 50
+# The salt comes from the environment, because other users of a machine can read a command line.
+SALT_VARIABLE = "ROSTERDOCK_SALT"
 OPTIONS = {
     "--warehouse": {"required": True, "help": "folder of the serving, quarantine and audit tables"},
     "--landing": {"required": True, "help": "folder into which clients drop their files"},
@@ -34,6 +39,14 @@ OPTIONS = {
     "--requests": {"required": True, "help": "table of erasure requests"},
     "--data": {"required": True, "help": "folder with one <table>.parquet per input table"},
     "--to-version": {"required": True, "type": int, "help": "the version to go back to"},
+    "--to": {"required": True, "help": "folder of the tables to write"},
+    "--members": {"required": True, "help": "the serving table to take over"},
+    "--audit": {"help": "the audit table to take over"},
+    "--format": {"default": "parquet", "help": "the Spark data source that reads them (default: parquet)"},
+    "--by": {"default": "client_id", "choices": ("client_id", "plan_id", "zip5"), "help": "what members are counted by"},
+    "--by-client": {"action": "store_true", "help": "partition by client within each date"},
+    "--since-version": {"type": int, "default": 1, "help": "the first commit to read (default: 1)"},
+    "--add-new-columns": {"action": "store_true", "help": "give the serving table every column that the files bring"},
     "--checkpoint": {"help": "the stream's memory of files taken (default: _checkpoint in the warehouse)"},
     "--files-per-batch": {"type": int, "help": "cut a large backlog into micro-batches of this many files"},
     "--rules": {"help": "table of per-client checks and transformations"},
@@ -43,6 +56,7 @@ OPTIONS = {
     "--strict-dob": {"action": "store_true", "help": "fail, and load nothing, on an impossible birth date"},
     "--version": {"type": int, "help": "read this version instead of the latest"},
     "--out": {"help": "new folder for the whole results as Parquet (default: print their first rows)"},
+    "statement": {"help": "a Spark SQL query on the views members, quarantine and audit"},
     "name": {"help": "module and function in rosterdock.plans, such as reports.top_zip_codes"},
 }
 LOAD_OPTIONS = ("--warehouse", "--landing", "--rules", "--erased", "--date-column", "--recover-names", "--strict-dob")
@@ -72,11 +86,25 @@ def _sources_and_registry(spark: SparkSession, options: argparse.Namespace) -> t
     return sources, read_configuration(spark, options.registry, REGISTRY_SCHEMA)
 
 
+def _print_refusals(refused: Mapping[str, str]) -> None:
+    for column, reason in refused.items():
+        print(f"Column {column!r} was not added: {reason}.")
+
+
+def adopt(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Start a warehouse from serving and audit tables that another system kept."""
+    paths = {name: path for name, path in ((MEMBERS, options.members), (AUDIT, options.audit)) if path}
+    tables = {name: spark.read.format(options.format).load(path) for name, path in paths.items()}
+    Warehouse(spark, options.warehouse).adopt(**tables)
+
+
 def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stream all files that the checkpoint has not seen into the tables, then stop."""
     warehouse, settings = Warehouse(spark, options.warehouse), _settings(spark, options, STANDARD_LOAD)
     checkpoint = options.checkpoint or f"{warehouse.root}/_checkpoint"
     with _failure_log(warehouse).watching("ingest") as run_id:
+        if options.add_new_columns:
+            _print_refusals(migrations.add_sent_columns(warehouse, read_pieces(spark, options.landing)))
         ingest_folder(warehouse, options.landing, checkpoint, settings, options.files_per_batch, run_id)
 
 
@@ -97,6 +125,46 @@ def report(spark: SparkSession, options: argparse.Namespace) -> Results:
     }
 
 
+def sql(spark: SparkSession, options: argparse.Namespace) -> Results:
+    """Query the serving, quarantine and audit tables by name."""
+    Warehouse(spark, options.warehouse).register_views(options.version)
+    return {"result": spark.sql(options.statement)}
+
+
+def changes(spark: SparkSession, options: argparse.Namespace) -> Results:
+    """Read the change feed of the serving table."""
+    return {"changes": Warehouse(spark, options.warehouse).changes(MEMBERS, options.since_version, options.version)}
+
+
+def gold(spark: SparkSession, options: argparse.Namespace) -> Results:
+    """Bring a gold table of distinct members up to date from the commits that it has not seen."""
+    totals = MemberTotals(TableStore(spark, options.to), options.by)
+    totals.catch_up(Warehouse(spark, options.warehouse))
+    return {totals.table: totals.read()}
+
+
+def publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace a copy of the serving table that is partitioned by creation date."""
+    members = Warehouse(spark, options.warehouse).read(MEMBERS)
+    publishing.publish_members(TableStore(spark, options.to), members, options.by_client)
+
+
+def pseudonymize(spark: SparkSession, options: argparse.Namespace) -> Results:
+    """Copy the serving table with salted hashes for identifiers. The salt is read from ROSTERDOCK_SALT."""
+    if not (salt := os.environ.get(SALT_VARIABLE)):
+        raise SystemExit(f"Set {SALT_VARIABLE} to a secret text.")
+    return {"pseudonymized_members": privacy.pseudonymize(Warehouse(spark, options.warehouse).read(MEMBERS), salt)}
+
+
+def anonymize(spark: SparkSession, options: argparse.Namespace) -> Results:
+    """Copy the serving table without identifiers, and measure who would stay identifiable with more detail."""
+    members = Warehouse(spark, options.warehouse).read(MEMBERS)
+    return {
+        "anonymized_members": privacy.anonymize(members),
+        "reidentification_risk": privacy.reidentification_risk(members),
+    }
+
+
 def monitor(spark: SparkSession, options: argparse.Namespace) -> Results:
     """List the files of poor quality, the silent clients, the reasons for rejections and the failed runs."""
     warehouse, sources = Warehouse(spark, options.warehouse), read_configuration(spark, options.sources, SOURCE_SCHEMA)
@@ -128,8 +196,7 @@ def inspect(spark: SparkSession, options: argparse.Namespace) -> Results:
 def evolve(spark: SparkSession, options: argparse.Namespace) -> None:
     """Give the serving table the columns that active clients are registered for."""
     warehouse = Warehouse(spark, options.warehouse)
-    for column, reason in migrations.reconcile_with_registry(warehouse, *_sources_and_registry(spark, options)).items():
-        print(f"Column {column!r} was not added: {reason}.")
+    _print_refusals(migrations.reconcile_with_registry(warehouse, *_sources_and_registry(spark, options)))
 
 
 def replay(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -148,6 +215,12 @@ def erase(spark: SparkSession, options: argparse.Namespace) -> None:
     erasure.erase_members(Warehouse(spark, options.warehouse), requests)
 
 
+def purge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Start a new warehouse in which no file, of any version, holds the requested persons and clients."""
+    requests = read_configuration(spark, options.requests, ERASURE_REQUEST_SCHEMA)
+    erasure.purge_warehouse(Warehouse(spark, options.warehouse), requests, Warehouse(spark, options.to))
+
+
 def restore(spark: SparkSession, options: argparse.Namespace) -> None:
     """Put the serving table back to an earlier version, as a new commit."""
     maintenance.restore_table(Warehouse(spark, options.warehouse), MEMBERS, options.to_version)
@@ -166,9 +239,16 @@ def plan(spark: SparkSession, options: argparse.Namespace) -> Results:
 
 
 COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], Results | None], tuple[str, ...]] = {
-    ingest: (*LOAD_OPTIONS, "--checkpoint", "--files-per-batch"),
+    adopt: ("--warehouse", "--members", "--audit", "--format"),
+    ingest: (*LOAD_OPTIONS, "--checkpoint", "--files-per-batch", "--add-new-columns"),
     batch: LOAD_OPTIONS,
     report: ("--warehouse", "--version", "--out"),
+    sql: ("statement", "--warehouse", "--version", "--out"),
+    changes: ("--warehouse", "--since-version", "--version", "--out"),
+    gold: ("--warehouse", "--to", "--by", "--out"),
+    publish: ("--warehouse", "--to", "--by-client"),
+    pseudonymize: ("--warehouse", "--out"),
+    anonymize: ("--warehouse", "--out"),
     monitor: ("--warehouse", "--sources", "--out"),
     history: ("--warehouse", "--out"),
     inspect: ("--landing", "--sources", "--registry", "--out"),
@@ -176,6 +256,7 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], Results | None], tup
     replay: ("--warehouse", "--rules", "--erased"),
     deduplicate: ("--warehouse",),
     erase: ("--warehouse", "--requests"),
+    purge: ("--warehouse", "--requests", "--to"),
     restore: ("--warehouse", "--to-version"),
     compact: ("--warehouse",),
     plan: ("name", "--data", "--out"),

@@ -12,17 +12,19 @@ from rosterdock.functions.lineage import client_of_path
 from rosterdock.operators.erasure import covered, spared
 from rosterdock.schema import DELETE
 from rosterdock.sources.store import TableStore
-from rosterdock.sources.warehouse import MEMBERS, PENDING, QUARANTINE, RELEASED, Warehouse
+from rosterdock.sources.warehouse import AUDIT, MEMBERS, PENDING, QUARANTINE, RELEASED, Warehouse
+
+PERSONAL_TABLES = (MEMBERS, QUARANTINE, RELEASED, PENDING)
 
 
 def erase_members(warehouse: Warehouse, requests: DataFrame) -> int:
     """Delete the covered rows from the serving table, with a change row for each. Returns the committed version.
 
     They also leave the quarantine, from which a replay could bring them back. Earlier versions still hold them;
-    ``purge_tables`` makes the copy that does not.
+    ``purge_warehouse`` makes the copy that does not.
     """
     with warehouse.transaction("erase") as transaction:
-        for table in filter(transaction.has_rows, (MEMBERS, QUARANTINE, RELEASED, PENDING)):
+        for table in filter(transaction.has_rows, PERSONAL_TABLES):
             erased = covered(transaction.read_with_row_ids(table), requests)
             transaction.change(table, erased.withColumn("change_type", F.lit(DELETE)))
     return transaction.version
@@ -32,16 +34,28 @@ def _with_client(rows: DataFrame) -> DataFrame:
     return rows if "client_id" in rows.columns else rows.withColumn("client_id", client_of_path(F.col("file_path")))
 
 
+def _without_covered(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    return spared(_with_client(rows), requests).select(*rows.columns) if "member_id" in rows.columns else rows
+
+
 def purge_tables(tables: Mapping[str, DataFrame], requests: DataFrame, target: TableStore) -> None:
     """Write the tables without their covered rows into a new store, no file of which ever held such a row.
 
-    The originals are left for their owner to destroy once the readers have moved.
+    Tables that hold no members are copied whole. The originals are left for their owner to destroy once the readers
+    have moved.
     """
     if target.latest_version():
         raise ValueError(f"{target.root} has earlier versions, which could hold erased rows; purge into a new store.")
-    purged = {name: spared(_with_client(rows), requests).select(*rows.columns) for name, rows in tables.items()}
     with target.transaction("purge") as transaction:
-        transaction.replace_all(purged)
+        transaction.replace_all({name: _without_covered(rows, requests) for name, rows in tables.items()})
+
+
+def purge_warehouse(warehouse: Warehouse, requests: DataFrame, target: Warehouse) -> None:
+    """Start a new warehouse from the current tables of another, without the covered rows and without its history."""
+    current = warehouse.snapshot()
+    tables = {name: current.read(name) for name in (*PERSONAL_TABLES, AUDIT) if name in current.tables}
+    # Without declared tables, the new store takes over the columns that the serving table has gained.
+    purge_tables(tables, requests, TableStore(target.spark, target.root))
 
 
 def purge_report(tables: Mapping[str, DataFrame], purged: TableStore) -> DataFrame:

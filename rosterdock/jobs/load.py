@@ -31,7 +31,7 @@ from rosterdock.operators.validation import (
     with_lineage,
     with_raw_text,
 )
-from rosterdock.session import cached, concurrently
+from rosterdock.session import cached, concurrently, spread
 from rosterdock.sources.store import Transaction
 from rosterdock.sources.warehouse import AUDIT, MEMBERS, PENDING, QUARANTINE, Warehouse, added_columns
 
@@ -100,7 +100,7 @@ def load_batch(
     for gate in settings.gates:
         gate(raw)
     added = _added_in(raw, transaction)
-    rows = with_lineage(raw, settings.date_column, settings.recover_names)
+    rows = with_lineage(spread(raw), settings.date_column, settings.recover_names)
     rows = rows.withColumns({name: to_type(F.col(name), kind) for name, kind in added.items()})
     with cached(check_rows(rows, settings)) as checked:
         storable = without_erased(checked, settings)

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterdock.functions.text import TYPE_TESTS
-from rosterdock.operators.layouts import registered_columns
+from rosterdock.operators.layouts import registered_columns, sent_columns
 from rosterdock.schema import SERVING_COLUMNS, WORKING_COLUMNS
 from rosterdock.sources.store import TableStore
 from rosterdock.sources.warehouse import MEMBERS, Warehouse, added_columns
 
+# A table's columns are planned in one place. More candidates than this mean broken headers or a broken registry.
+MAX_ADDED_COLUMNS = 1_000
+
 
 def _objection(name: str, kind: str, stored: Mapping[str, str]) -> str | None:
     """Why the serving table cannot simply gain a column, if it cannot."""
@@ -41,15 +44,29 @@ def add_member_columns(warehouse: Warehouse, approved: Mapping[str, str]) -> Non
             transaction.add_columns(MEMBERS, StructType.fromDDL(", ".join(missing)))
 
 
+def _add_unobjectionable(warehouse: Warehouse, columns: DataFrame) -> dict[str, str]:
+    wanted, stored = dict(sorted(columns.take(MAX_ADDED_COLUMNS + 1))), added_columns(warehouse.snapshot())
+    if len(wanted) > MAX_ADDED_COLUMNS:
+        raise ValueError(f"More than {MAX_ADDED_COLUMNS:,} columns are asked for; none was added.")
+    refused = {name: reason for name, kind in wanted.items() if (reason := _objection(name, kind, stored))}
+    add_member_columns(warehouse, {name: kind for name, kind in wanted.items() if name not in refused})
+    return refused
+
+
 def reconcile_with_registry(warehouse: Warehouse, sources: DataFrame, registry: DataFrame) -> dict[str, str]:
     """Give the serving table every column that an active client is registered for.
 
-    Returns the columns that need a person instead, each with the reason. One row per column is fetched for this.
+    Returns the columns that need a person instead, each with the reason.
     """
-    wanted, stored = dict(sorted(registered_columns(sources, registry).collect())), added_columns(warehouse.snapshot())
-    refused = {name: reason for name, kind in wanted.items() if (reason := _objection(name, kind, stored))}
-    add_member_columns(warehouse, {name: kind for name, kind in wanted.items() if name not in refused})
-    return refused
+    return _add_unobjectionable(warehouse, registered_columns(sources, registry))
+
+
+def add_sent_columns(warehouse: Warehouse, pieces: DataFrame) -> dict[str, str]:
+    """As ``reconcile_with_registry``, for every column that the files bring, with the type inferred from its values.
+
+    Nobody approves these columns, so a sender's typo becomes one too. That suits development, not production.
+    """
+    return _add_unobjectionable(warehouse, sent_columns(pieces))
 
 
 def retype_column(

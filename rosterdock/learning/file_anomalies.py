@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rosterdock.functions import cleaning
 from rosterdock.operators.joins import lookup
 from rosterdock.operators.validation import accepted, validate
+from rosterdock.session import spread
 from rosterdock.sources.tables import materialize
 
 # Scores are standard deviations above what chance explains.
@@ -75,9 +76,20 @@ def _with_usual_shares(counts: DataFrame) -> DataFrame:
     )
 
 
+def _with_places(files: DataFrame) -> DataFrame:
+    """Adds each file's ``place`` within its client, which equal scores share.
+
+    The window goes over a client's distinct rounded scores, of which there are few however many files it has.
+    """
+    higher = Window.partitionBy("client_id").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+    place = (F.zeroifnull(F.sum("count").over(higher)) + 1).alias("place")
+    places = files.groupBy("client_id", "score").count().select("client_id", "score", place)
+    return lookup(files, places, ["client_id", "score"])
+
+
 def rank_unusual_files(raw: DataFrame) -> DataFrame:
     """Each file with accepted rows, ranked within its client, with the trait and value in which it departs most."""
-    values = _with_usual_shares(materialize(trait_counts(raw), "trait-counts")).withColumns(
+    values = _with_usual_shares(materialize(trait_counts(spread(raw)), "trait-counts")).withColumns(
         {
             "file_share": F.expr("in_file / accepted_rows"),
             "surprise": F.expr("2 * in_file * ln(in_file / accepted_rows / usual_share)"),
@@ -90,12 +102,7 @@ def rank_unusual_files(raw: DataFrame) -> DataFrame:
         F.max(F.struct("surprise", "value", "file_share", "usual_share")).alias("most"),
     )
     # Wilson and Hilferty's cube root turns a chi-squared statistic into a standard normal one.
-    score = F.expr("round((cbrt(statistic / freedom) - 1 + 2 / (9 * freedom)) / sqrt(2 / (9 * freedom)), 3)")
+    score = F.expr("round((cbrt(statistic / freedom) - 1 + 2 / (9 * freedom)) / sqrt(2 / (9 * freedom)), 2)")
     finding = F.struct(score.alias("score"), "trait", "most.value", "most.file_share", "most.usual_share")
-    most_unusual_first = Window.partitionBy("client_id").orderBy(F.desc("score"), "file_path")
-    return (
-        traits.groupBy(*file)
-        .agg(F.max(finding).alias("finding"))
-        .select(*file, "finding.*")
-        .withColumns({"place": F.row_number().over(most_unusual_first), "is_anomalous": F.col("score") > ANOMALY_SCORE})
-    )
+    files = materialize(traits.groupBy(*file).agg(F.max(finding).alias("finding")).select(*file, "finding.*"), "scores")
+    return _with_places(files).withColumn("is_anomalous", F.col("score") > ANOMALY_SCORE)

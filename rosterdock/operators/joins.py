@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,18 +28,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), null_safe_on(keys, "_on_"), how).drop(*renamed.values())
 
 
-def narrow_to_keys(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], limit: int = MAX_BROADCAST_HASHES
-) -> DataFrame:
-    """Thin ``rows`` out during their scan, ahead of a join with ``wanted``, so that few of them are shuffled.
+def key_filter(wanted: DataFrame, limit: int = MAX_BROADCAST_HASHES) -> Callable[[DataFrame], DataFrame]:
+    """A step that thins a table out during its scan, ahead of a join on the columns of ``wanted``.
 
-    Every row whose key is wanted stays. With more than ``limit`` wanted keys nothing is broadcast and all rows stay.
+    Every row with a wanted key stays, and few others are left to shuffle. The table's key columns must have the same
+    names and types. With more than ``limit`` wanted keys nothing is broadcast and all rows stay.
     """
-    typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
-    hashes = wanted.select(F.xxhash64(*typed_keys).alias("_key_hash")).distinct()
+    key_hash = F.xxhash64(*wanted.columns)
+    hashes = wanted.select(key_hash.alias("_key_hash")).distinct()
     if hashes.count() > limit:
-        return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+        return lambda rows: rows
+    return lambda rows: rows.join(F.broadcast(hashes), key_hash == F.col("_key_hash"), "left_semi")
 
 
 def replicate(rows: DataFrame, count: str, piece: int = COPIES_PER_PIECE) -> DataFrame:

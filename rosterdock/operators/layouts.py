@@ -135,11 +135,24 @@ def type_violations(pieces: DataFrame, sources: DataFrame, registry: DataFrame)
     )
 
 
+def _common_types(columns: DataFrame, kind: Column) -> DataFrame:
+    """Per ``field_name``, the narrowest ``field_type`` that holds every type among its non-null ``kind``."""
+    holds = {name: kind == name for name in TYPE_TESTS} | {"double": kind.isin("int", "double")}
+    narrowest = F.coalesce(*[F.when(F.bool_and(test), name) for name, test in holds.items()], F.lit("string"))
+    return columns.groupBy("field_name").agg(narrowest.alias("field_type"))
+
+
 def registered_columns(sources: DataFrame, registry: DataFrame) -> DataFrame:
     """The non-standard columns that active clients are registered for, each with a type that holds all their values."""
     columns = registered_layouts(sources.where("is_active"), registry)
     columns = columns.withColumn("field_name", F.explode(_beyond_standard("registered")))
-    kind = F.coalesce(_registered_type(F.col("field_name")), F.lit("string"))
-    holds = {name: kind == name for name in TYPE_TESTS} | {"double": kind.isin("int", "double")}
-    narrowest = F.coalesce(*[F.when(F.bool_and(test), name) for name, test in holds.items()], F.lit("string"))
-    return columns.groupBy("field_name").agg(narrowest.alias("field_type"))
+    return _common_types(columns, F.coalesce(_registered_type(F.col("field_name")), F.lit("string")))
+
+
+def sent_columns(pieces: DataFrame) -> DataFrame:
+    """The non-standard columns that any client sends, each with a type that holds all their values.
+
+    A first line that does not name ``member_id`` may be a person's row instead of a header, and so names no columns.
+    """
+    inferred = infer_added_columns(pieces.where(F.array_contains("names", "member_id")))
+    return _common_types(inferred, F.when(F.col("filled_values") > 0, F.col("inferred_type")))

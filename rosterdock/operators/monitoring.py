@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterdock.functions.lineage import daily_file_name
 from rosterdock.functions.text import to_iso_date
-from rosterdock.functions.times import each_day, more_hours_apart
+from rosterdock.functions.times import MICROS_PER_HOUR, each_day, more_hours_apart
 from rosterdock.operators.joins import lookup
 
 DEFAULT_ERROR_PCT = 5
@@ -53,6 +53,41 @@ def freshness_alerts(audit: DataFrame, sources: DataFrame, at: datetime) -> Data
     )
 
 
+def active_stretches(audit: DataFrame, delays: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each client's longest runs of audit entries without a pause beyond its delay, and when the next run starts.
+
+    The result can come back as ``earlier``, in place of the entries that it was made of. No pause that counts fits
+    within an hour, so entries are first reduced to their hours, and the calendar bounds the window over a client.
+    """
+    micros, hours = F.unix_micros("ingestion_time"), F.col("allowed_hours")
+    slot = F.when(hours > 0, micros - F.pmod(micros, F.lit(MICROS_PER_HOUR))).otherwise(micros)
+    spans = (
+        lookup(audit, delays, ["client_id"], "inner")
+        .groupBy("client_id", hours, slot.alias("slot"))
+        .agg(F.min("ingestion_time").alias("first_seen"), F.max("ingestion_time").alias("last_seen"))
+        .drop("slot")
+    )
+    if earlier is not None:
+        known = earlier.select("client_id", "first_seen", "last_seen")
+        spans = spans.unionByName(lookup(known, delays, ["client_id"], "inner"))
+    in_order, start = Window.partitionBy("client_id").orderBy("first_seen"), F.col("first_seen")
+    reached = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("after_pause", (start > reached) & more_hours_apart(reached, start, hours))
+        .withColumn("stretch", F.count_if("after_pause").over(in_order))
+        .groupBy("client_id", hours, "stretch")
+        .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+        .withColumn("next_seen", F.lead("first_seen").over(in_order))
+        .drop("stretch")
+    )
+
+
+def silences(stretches: DataFrame, now: Column) -> DataFrame:
+    """The pauses between active stretches; ``silent_until`` is null for one that is already too long at ``now``."""
+    too_long = more_hours_apart(F.col("last_seen"), F.coalesce("next_seen", now), F.col("allowed_hours"))
+    return stretches.where(too_long).selectExpr("client_id", "last_seen AS silent_from", "next_seen AS silent_until")
+
+
 def delivery_gaps(audit: DataFrame, sources: DataFrame, first: date, last: date) -> DataFrame:
     """The days from ``first`` to ``last`` on which an active client did not deliver both of its two daily files."""
     client, name, day = F.col("client_id"), F.col("file_name"), F.col("file_date")

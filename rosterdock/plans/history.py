@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterdock.jobs.gold import MemberTotals
+from rosterdock.jobs.followers import MemberTotals
 from rosterdock.operators import history
 from rosterdock.plans.inputs import new_store, roster_and_changes
 from rosterdock.sources.tables import materialize, read_table
@@ -22,14 +23,14 @@ def roster_as_of_version(spark: SparkSession, data_dir: str, version: int = MIDW
     return history.table_at_version(*roster_and_changes(spark, data_dir), version)
 
 
-def members_as_of_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members-per-client report as it would have read on each of five earlier days."""
-    return history.members_as_of(*roster_and_changes(spark, data_dir), REPORT_DAYS)
+def members_as_of_dates(spark: SparkSession, data_dir: str, days: Sequence[date] = REPORT_DAYS) -> DataFrame:
+    """The members-per-client report as it would have read at the start of each of the days."""
+    return history.members_as_of(*roster_and_changes(spark, data_dir), days)
 
 
-def net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_changes(spark: SparkSession, data_dir: str, versions: tuple[int, int] = COMPARED_VERSIONS) -> DataFrame:
     """The net difference between two versions, as change rows for a downstream consumer."""
-    return history.net_changes(*roster_and_changes(spark, data_dir), *COMPARED_VERSIONS)
+    return history.net_changes(*roster_and_changes(spark, data_dir), *versions)
 
 
 def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,9 @@ def gold_members_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.read()
 
 
-def gold_plan_enrollment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a gold table of each plan's enrollment on every day of January and February 2026."""
-    series = history.daily_plan_enrollment(*roster_and_changes(spark, data_dir), *ENROLLMENT_PERIOD)
+def gold_plan_enrollment_daily(
+    spark: SparkSession, data_dir: str, period: tuple[date, date] = ENROLLMENT_PERIOD
+) -> DataFrame:
+    """Write a gold table of each plan's enrollment on every day of the period."""
+    series = history.daily_plan_enrollment(*roster_and_changes(spark, data_dir), *period)
     return materialize(series, "plan-enrollment")

@@ -13,6 +13,7 @@ from rosterdock.operators.deliveries import latest_drops
 from rosterdock.plans.inputs import FIRST_RUN_AT, landing_folder, new_store, new_warehouse, roster_and_changes
 from rosterdock.schema import SERVING_COLUMNS
 from rosterdock.session import work_folder
+from rosterdock.sources.csv_text import read_pieces
 from rosterdock.sources.landing import deliver
 from rosterdock.sources.tables import read_table
 from rosterdock.sources.warehouse import MEMBERS
@@ -22,11 +23,13 @@ PUBLISHED_WEEK = (date(2025, 12, 1), date(2025, 12, 7))
 APPROVED_COLUMNS = {"middle_initial": "string", "dependents": "int", "coverage_start": "date"}
 
 
-def publish_partitioned(spark: SparkSession, data_dir: str, by_client: bool = False) -> DataFrame:
-    """Write the roster partitioned by creation date, and read one week of it back."""
+def publish_partitioned(
+    spark: SparkSession, data_dir: str, by_client: bool = False, period: tuple[date, date] = PUBLISHED_WEEK
+) -> DataFrame:
+    """Write the roster partitioned by creation date, and read the rows of one period back."""
     store = new_store(spark, "published")
     publishing.publish_members(store, read_table(spark, data_dir, "member_roster"), by_client)
-    return publishing.read_published(store, *PUBLISHED_WEEK)
+    return publishing.read_published(store, *period)
 
 
 def route_to_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +61,14 @@ def registry_driven_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(MEMBERS).drop("ingestion_time")
 
 
+def auto_evolving_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the serving table every column that the files bring, unapproved, stream them in, and return it."""
+    warehouse, folder = new_warehouse(spark), landing_folder(spark, data_dir)
+    migrations.add_sent_columns(warehouse, read_pieces(spark, folder))
+    ingest_folder(warehouse, folder, work_folder(spark, "checkpoint"))
+    return warehouse.read(MEMBERS).drop("ingestion_time")
+
+
 def retype_zip_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate ``zip5`` from a number to five characters in the roster and its change feed, and return both."""
     snapshot, changes = roster_and_changes(spark, data_dir)

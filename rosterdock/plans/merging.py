@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterdock.functions.times import midnight
+from rosterdock.jobs.followers import MemberTotals
 from rosterdock.jobs.load import LoadSettings, run_load, run_merge
 from rosterdock.jobs.maintenance import compact_tables, restore_table
 from rosterdock.jobs.repairs import replay_quarantine
 from rosterdock.operators import conflicts
 from rosterdock.operators.merge import STANDARD_RULE, collapse_repeated_keys
-from rosterdock.plans.inputs import accepted_feed, new_warehouse, roster_warehouse
+from rosterdock.plans.inputs import accepted_feed, new_store, new_warehouse, roster_warehouse
 from rosterdock.schema import MEMBER_FIELDS, RECORD_COLUMNS
 from rosterdock.sources.tables import materialize, periods, read_table
 from rosterdock.sources.warehouse import MEMBERS, RELEASED
@@ -63,6 +64,15 @@ def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.changes(MEMBERS, version, version).select("change_type", *RECORD_COLUMNS)
 
 
+def merge_to_gold(spark: SparkSession, data_dir: str, by: str = "plan_id") -> DataFrame:
+    """Build a gold table of members per plan, merge the feed, and bring the table up to date from that commit alone."""
+    warehouse, totals = roster_warehouse(spark, data_dir), MemberTotals(new_store(spark, "gold"), by)
+    totals.catch_up(warehouse)
+    run_merge(warehouse, accepted_feed(spark, data_dir))
+    totals.catch_up(warehouse)
+    return totals.read()
+
+
 def undo_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the roster, restore the version before, and return the change rows that undo the merge."""
     warehouse = roster_warehouse(spark, data_dir)

@@ -24,6 +24,8 @@ MERGE_MEMBERS = f"SELECT * FROM {merged('member_roster', reduced(ACCEPTED_FEED))
 
 COMPACT_SERVING_TABLE = MERGE_MEMBERS
 
+MERGE_TO_GOLD = f"SELECT plan_id, count(DISTINCT member_id) AS total_members FROM ({MERGE_MEMBERS}) GROUP BY plan_id"
+
 CONFIGURED_INGEST = f"""
 WITH transformed AS MATERIALIZED {numbered(f"({RULE_DRIVEN_TRANSFORMS})")},
      passing AS (SELECT * FROM transformed ANTI JOIN {rule_failures("transformed")} USING (line)),

@@ -30,9 +30,9 @@ def freshness_alerts(spark: SparkSession, data_dir: str, at: datetime = FRESHNES
     return materialize(monitoring.freshness_alerts(*_audit_and_sources(spark, data_dir), at), "freshness-alerts")
 
 
-def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days of January and February 2026 on which an active client did not deliver both files."""
-    return monitoring.delivery_gaps(*_audit_and_sources(spark, data_dir), *DELIVERY_PERIOD)
+def delivery_gaps(spark: SparkSession, data_dir: str, period: tuple[date, date] = DELIVERY_PERIOD) -> DataFrame:
+    """The days of the period on which an active client did not deliver both files."""
+    return monitoring.delivery_gaps(*_audit_and_sources(spark, data_dir), *period)
 
 
 def error_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +45,10 @@ def quarantine_reasons_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.reasons_daily(read_table(spark, data_dir, "quarantine_log"))
 
 
-def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_reconciliation(spark: SparkSession, data_dir: str, since: datetime = QUARANTINE_KEPT_SINCE) -> DataFrame:
     """The audit set against the quarantine table, to expose lost writes and batches appended twice."""
     logged, held = read_table(spark, data_dir, "ingest_audit"), read_table(spark, data_dir, "quarantine_log")
-    return audit.reconcile(logged, held, QUARANTINE_KEPT_SINCE)
+    return audit.reconcile(logged, held, since)
 
 
 def unresolved_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

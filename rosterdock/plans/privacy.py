@@ -15,6 +15,7 @@ from rosterdock.operators.dummy_identities import with_dummy_identities
 from rosterdock.operators.erasure import blocking_summary, with_blocking
 from rosterdock.plans.inputs import accepted_feed, new_store, roster_and_changes, roster_warehouse
 from rosterdock.schema import MEMBER_FIELDS
+from rosterdock.session import spread
 from rosterdock.sources.tables import materialize, read_table
 from rosterdock.sources.warehouse import MEMBERS
 
@@ -53,7 +54,7 @@ def anonymized_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dummy_identity_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a raw feed of invented people that loads just as the real one does. Its secret is not kept."""
-    dummies = with_dummy_identities(read_table(spark, data_dir, "member_feed"), secrets.token_hex())
+    dummies = with_dummy_identities(spread(read_table(spark, data_dir, "member_feed")), secrets.token_hex())
     return materialize(dummies, "dummy-feed")
 
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterdock.functions.times import midnight
-from rosterdock.jobs.gold import MemberTotals
+from rosterdock.jobs.followers import MemberTotals, Replica
 from rosterdock.operators.reports import leading_zips
 from rosterdock.plans.inputs import new_store, roster_and_changes, roster_warehouse
 from rosterdock.schema import RECORD_COLUMNS
@@ -15,7 +15,7 @@ from rosterdock.session import work_folder
 from rosterdock.sources.tables import read_table, replay
 from rosterdock.sources.warehouse import MEMBERS
 from rosterdock.streaming import monitors
-from rosterdock.streaming.consumers import Replica, follow_member_totals
+from rosterdock.streaming.consumers import follow_changes
 from rosterdock.streaming.ingest import ingest_in_arrival_order
 
 # Where the playback of each table pauses. No result depends on these.
@@ -38,7 +38,7 @@ def stream_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     replica, checkpoint = Replica(new_store(spark, "replica")), work_folder(spark, "checkpoint")
     replica.start_from(snapshot)
     for stream in replay(changes, "commit_version", CHANGE_FEED_PAUSES):
-        replica.follow(stream, checkpoint)
+        follow_changes(replica, stream, checkpoint)
     return replica.read()
 
 
@@ -49,7 +49,7 @@ def stream_gold_top_zips(spark: SparkSession, data_dir: str) -> DataFrame:
     totals.start_from(snapshot)
     moves = changes.select("commit_version", "change_type", "member_id", "zip5")
     for stream in replay(moves, "commit_version", CHANGE_FEED_PAUSES):
-        follow_member_totals(totals, stream, checkpoint)
+        follow_changes(totals, stream, checkpoint)
     return leading_zips(totals.read())
 
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterdock.jobs import screening
 from rosterdock.jobs.load import append_audit, append_quarantine
 from rosterdock.operators import client_rules, profiling, validation
 from rosterdock.plans.inputs import new_store, new_warehouse
 from rosterdock.schema import MEMBER_FIELDS
-from rosterdock.session import concurrently
 from rosterdock.sources.tables import read_table
 from rosterdock.sources.warehouse import AUDIT, QUARANTINE
 
@@ -70,15 +70,9 @@ def birth_date_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_driven_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feed into two tables by each client's configured checks, and return the rows that failed."""
-    checked = client_rules.with_failed_rules(_feed(spark, data_dir), read_table(spark, data_dir, "feed_rules"))
     store = new_store(spark, "rule-checks")
-    with store.transaction("check client rules") as transaction:
-        concurrently(
-            spark,
-            lambda: transaction.append(QUARANTINE, checked.where("size(failed_rules) > 0")),
-            lambda: transaction.append("passed", checked.where("size(failed_rules) = 0").drop("failed_rules")),
-        )
-    return store.read(QUARANTINE).select("file_path", "member_id", "failed_rules")
+    screening.split_by_client_rules(store, _feed(spark, data_dir), read_table(spark, data_dir, "feed_rules"))
+    return store.read(screening.FAILED).select("file_path", "member_id", "failed_rules")
 
 
 def rule_driven_transforms(spark: SparkSession, data_dir: str) -> DataFrame:

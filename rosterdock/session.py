@@ -17,9 +17,16 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column costs several JVM round trips per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_CACHE_SETTINGS = {
+    # Compressing a cache that is read two or three times costs more than computing its rows that often.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Otherwise a small batch keeps every shuffle partition, and is written as that many tiny files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -53,24 +60,32 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [future.result() for future in futures]
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """The rows of a scan, dealt out to all cores if its files have too few splits, as a gzip file has.
+
+    This pays off ahead of costly work on every row. A scan that can keep half the cores busy is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 0 < 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
 @contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Use another default for a SQL setting inside the block. A value that the session was given stays in force."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use other defaults for SQL settings inside the block. Values that the session was given stay in force."""
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside the block. Blocks lost with an executor are computed again from their source."""
-    # Compressing a cache that is read two or three times costs more than computing its rows that often.
-    with session_setting(rows.sparkSession, "spark.sql.inMemoryColumnarStorage.compressed", "false"):
+    with session_defaults(rows.sparkSession, _CACHE_SETTINGS):
         rows.persist()
         try:
             yield rows

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from rosterdock.operators.joins import narrow_to_keys
+from rosterdock.operators.joins import key_filter
 from rosterdock.schema import ADDING_CHANGES, DELETE, INSERT, POSTIMAGE, REMOVING_CHANGES
 from rosterdock.session import concurrently
 from rosterdock.sources.files import Folder, escape_glob
@@ -111,28 +111,36 @@ class Snapshot:
 
     def read_with_row_ids(self, name: str) -> DataFrame:
         """The rows of a table, each with the id under which a change row can remove it."""
-        table, kind = self.tables[name], F.col(_CHANGE)
-        rows = self._scan(name, table.parts)
-        if table.dead_rows:
-            removing = self._scan(name, [part for part in table.parts if part.updated or part.deleted])
-            dead = removing.where(kind.isin(*REMOVING_CHANGES)).select(ROW_ID)
-            dead = dead.hint("broadcast" if table.dead_rows <= MAX_BROADCAST_ROW_IDS else "merge")
-            rows = rows.where(kind.isNull() | kind.isin(*ADDING_CHANGES)).join(dead, ROW_ID, "left_anti")
-        return rows.select(*table.schema.names, ROW_ID)
+        return self._live_rows(name, lambda rows: rows)
 
     def read_for_update(self, name: str, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
         """With their ids, at least those rows of a table whose keys occur in ``incoming``.
 
         A large table is thinned out during its scan, so that a small batch does not shuffle all of it.
         """
-        rows = self.read_with_row_ids(name)
-        return narrow_to_keys(rows, incoming, keys) if self.tables[name].live_rows > LARGE_TABLE_ROWS else rows
+        table = self.tables[name]
+        if table.live_rows + table.dead_rows <= LARGE_TABLE_ROWS:
+            return self.read_with_row_ids(name)
+        wanted = incoming.select(*[F.col(key).cast(table.schema[key].dataType) for key in keys])
+        return self._live_rows(name, key_filter(wanted))
 
     def read_changes(self, name: str, parts: Sequence[Part]) -> DataFrame:
         """The change rows in the given folders of a table."""
         commit = [f"_{column} AS {column}" for column in ("commit_version", "commit_time", "change_type")]
         return self._scan(name, parts).selectExpr(*commit, *self.tables[name].schema.names)
 
+    def _live_rows(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that were added and not removed since. Both kinds go through ``narrow`` before they are joined."""
+        table, kind = self.tables[name], F.col(_CHANGE)
+        rows = self._scan(name, table.parts)
+        if not table.dead_rows:
+            return narrow(rows).select(*table.schema.names, ROW_ID)
+        removing = self._scan(name, [part for part in table.parts if part.updated or part.deleted])
+        added = narrow(rows.where(kind.isNull() | kind.isin(*ADDING_CHANGES)))
+        removed = narrow(removing.where(kind.isin(*REMOVING_CHANGES))).select(ROW_ID)
+        strategy = "broadcast" if table.dead_rows <= MAX_BROADCAST_ROW_IDS else "merge"
+        return added.join(removed.hint(strategy), ROW_ID, "left_anti").select(*table.schema.names, ROW_ID)
+
     def _scan(self, name: str, parts: Sequence[Part]) -> DataFrame:
         """Every row in the folders. Columns that a file is too old to hold read as null."""
         reader = self.spark.read.schema(StructType([*self.tables[name].schema, *_BOOKKEEPING]))
@@ -159,16 +167,16 @@ class Transaction(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, which takes their columns if it is new."""
-        part = self._write(name, rows)
-        self.tables[name].parts.append(part)
+        self._write(name, rows)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the table's whole content, in one folder per value of the ``partition_by`` columns."""
         if partition_by:
             # Gathers each value's rows into few files, yet splits a value that is too large for one task.
             rows = rows.hint("rebalance", *partition_by)
-        part = self._write(name, rows, partition_by)
-        self.tables[name].parts = [part]
+        if name in self.tables:
+            self.tables[name].parts = []
+        self._write(name, rows, partition_by)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """As ``replace``, for several tables side by side."""
@@ -177,9 +185,7 @@ class Transaction(Snapshot):
     def change(self, name: str, changes: DataFrame) -> Part:
         """Apply rows that have a ``change_type``. Those that remove a stored row carry its id."""
         stamp = {"_commit_version": F.lit(self.version).cast("bigint"), "_commit_time": F.lit(self.time)}
-        part = self._write(name, changes.withColumnRenamed("change_type", _CHANGE).withColumns(stamp))
-        self.tables[name].parts.append(part)
-        return part
+        return self._write(name, changes.withColumnRenamed("change_type", _CHANGE).withColumns(stamp))
 
     def forget(self, name: str) -> None:
         """Leave a table out from this version on. Its files stay, for the earlier versions."""
@@ -208,7 +214,7 @@ class Transaction(Snapshot):
         }
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Part:
-        """Write rows to a new folder, counting them on the way. They may lack columns, but not add or retype any."""
+        """Give a table a new folder of rows, counted on the way. They may lack columns, but not add or retype any."""
         own = [column for column in rows.schema if column.name not in _BOOKKEEPING.names]
         given = StructType([StructField(column.name, column.dataType) for column in own])
         table = self.tables.setdefault(name, Table(given))
@@ -229,6 +235,7 @@ class Transaction(Snapshot):
         counted = numbered.observe(seen, F.expr(f"coalesce(max({ROW_ID}), 0) AS last_row_id"), *map(F.expr, counts))
         counted.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
         part = Part(folder, **seen.get, holds_changes=holds_changes, is_partitioned=bool(partition_by))
+        table.parts.append(part)
         self._written.append((name, part))
         return part
 
@@ -268,8 +275,13 @@ class TableStore:
         self._log.publish(f"{transaction.version:010d}.json", json.dumps(transaction.as_record()))
 
     def import_tables(self, **tables: DataFrame) -> None:
-        """Take over tables that were kept elsewhere, as they are and in one commit."""
+        """Take over tables that were kept elsewhere, as they are and in one commit.
+
+        An import is where a table's change feed starts, so it cannot take the place of stored rows.
+        """
         with self.transaction("import") as transaction:
+            if occupied := list(filter(transaction.has_rows, tables)):
+                raise ValueError(f"The tables {occupied} of {self.root} already have rows.")
             transaction.replace_all(tables)
 
     def changes(self, name: str, first: int = 1, last: int | None = None) -> DataFrame:

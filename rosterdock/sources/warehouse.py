@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rosterdock.schema import AUDIT_SCHEMA, QUARANTINE_SCHEMA, SERVING_COLUMNS, SERVING_SCHEMA
 from rosterdock.sources.store import Snapshot, TableStore
@@ -22,6 +22,13 @@ class Warehouse(TableStore):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root, {MEMBERS: SERVING_SCHEMA, QUARANTINE: QUARANTINE_SCHEMA, AUDIT: AUDIT_SCHEMA})
 
+    def adopt(self, **tables: DataFrame) -> None:
+        """Import serving, quarantine or audit tables from another system.
+
+        Their columns are matched by name and widened where needed; missing ones become null, and others are dropped.
+        """
+        self.import_tables(**{name: rows.to(self.declared[name]) for name, rows in tables.items()})
+
     def register_views(self, version: int | None = None) -> None:
         """Make the three tables available to SQL under their names, all at the same version."""
         snapshot = self.snapshot(version)

@@ -1,48 +1,17 @@
-"""Downstream tables that follow the serving table's change feed, in whatever order its rows arrive."""
+"""Consuming the serving table's change feed as a stream."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rosterdock.functions.changes import change_sign
-from rosterdock.jobs.gold import MemberTotals
-from rosterdock.jobs.tallies import Tally
-from rosterdock.operators.joins import replicate
-from rosterdock.schema import SERVING_COLUMNS
-from rosterdock.sources.store import TableStore, Transaction
+from rosterdock.jobs.followers import Follower
 from rosterdock.streaming.runner import run_stream
 
 
-class Replica:
-    """A copy of the serving table, kept as a count per distinct row.
+def follow_changes(follower: Follower, changes: DataFrame, checkpoint: str, every: str | None = None) -> None:
+    """Refresh a replica or gold table with every micro-batch of a stream of change rows.
 
-    A count goes below zero when a removal overtakes the row that it removes, and is made up when that row comes.
+    The stream may cut through commits and deliver them out of order. The checkpoint, and not the follower's last
+    version, then records the progress, so a table that follows a stream is not refreshed in any other way.
     """
-
-    _rows = Tally("replica", SERVING_COLUMNS, {"copies": "sum"}, keep="copies != 0")
-
-    def __init__(self, store: TableStore) -> None:
-        self.store = store
-
-    def start_from(self, snapshot: DataFrame) -> None:
-        """Fill the replica with the snapshot that the change feed starts from, unless it exists."""
-        if self._rows.table not in self.store.snapshot().tables:
-            with self.store.transaction("start replica") as transaction:
-                self._rows.add(transaction, snapshot.withColumn("copies", F.lit(1)))
-
-    def follow(self, changes: DataFrame, checkpoint: str, every: str | None = None) -> None:
-        """Apply a stream of change rows."""
-        run_stream("replicate", changes, self.store, checkpoint, self._apply, every=every)
-
-    def read(self) -> DataFrame:
-        """The rows of the serving table, repeats included."""
-        return replicate(self.store.read(self._rows.table), "copies")
-
-    def _apply(self, transaction: Transaction, changes: DataFrame) -> None:
-        self._rows.add(transaction, changes.withColumn("copies", change_sign()))
-
-
-def follow_member_totals(totals: MemberTotals, changes: DataFrame, checkpoint: str, every: str | None = None) -> None:
-    """Refresh a gold table of distinct members with every micro-batch of a stream of change rows."""
-    run_stream("refresh gold table", changes, totals.store, checkpoint, totals.apply, every=every)
+    run_stream(f"refresh {follower.table}", changes, follower.store, checkpoint, follower.apply, every=every)

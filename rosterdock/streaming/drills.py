@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rosterdock.sources.store import Transaction
+from rosterdock.sources.store import Part, Transaction
 from rosterdock.sources.warehouse import Warehouse
 
 
@@ -13,7 +13,7 @@ class DrillCrash(Exception):
 
 
 class _CrashingTransaction(Transaction):
-    def change(self, name: str, changes: DataFrame) -> DataFrame:
+    def change(self, name: str, changes: DataFrame) -> Part:
         raise DrillCrash(f"Recovery drill: stopped on purpose before upserting {name}.")
 
 

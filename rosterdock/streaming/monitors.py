@@ -5,14 +5,12 @@ None sets a watermark: files land days or months late, and every row has to coun
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterdock.functions.lineage import daily_file_name
-from rosterdock.functions.times import MICROS_PER_HOUR, more_hours_apart
 from rosterdock.jobs.tallies import Tally
-from rosterdock.operators.joins import lookup
-from rosterdock.operators.monitoring import DEFAULT_ERROR_PCT, allowed_delays
+from rosterdock.operators.monitoring import DEFAULT_ERROR_PCT, active_stretches, allowed_delays, silences
 from rosterdock.operators.validation import validate, with_lineage
 from rosterdock.sources.store import TableStore, Transaction
 from rosterdock.streaming.runner import run_stream
@@ -21,7 +19,7 @@ QUALITY_WINDOWS = "quality_windows"
 DELIVERY_PAIRS = "delivery_pairs"
 SILENCES = "silences"
 
-_ACTIVITY = Tally("client_activity", ("client_id", "slot"), {"first_seen": "min", "last_seen": "max"})
+_STRETCHES = "active_stretches"
 _LATEST_ENTRY = "latest audit entry in microseconds"
 
 
@@ -79,31 +77,19 @@ def watch_silences(
 ) -> None:
     """Record every period without an audit entry that is longer than an active client is allowed.
 
-    A late entry can split or end a recorded silence, so the table is derived anew with every micro-batch. It is
-    derived from each client's first and last entry per hour, since no reportable silence fits within an hour.
+    A late entry can split or end a recorded silence. What is kept for that are the stretches between the silences, so
+    the state grows with the alerts and not with the audit.
     """
     delays = allowed_delays(sources)
-    time, micros = F.col("ingestion_time"), F.unix_micros("ingestion_time")
-    slot = F.when(F.col("allowed_hours") > 0, micros - F.pmod(micros, F.lit(MICROS_PER_HOUR))).otherwise(micros)
 
     def add_entries(transaction: Transaction, entries: DataFrame) -> None:
-        times = [entries.agg(F.max(micros)).first()[0], transaction.marks.get(_LATEST_ENTRY)]
-        now = max((seen for seen in times if seen is not None), default=None)
+        newest = entries.agg(F.max(F.unix_micros("ingestion_time"))).first()[0]
+        now = max((seen for seen in (newest, transaction.marks.get(_LATEST_ENTRY)) if seen is not None), default=None)
         transaction.marks[_LATEST_ENTRY] = now
-        watched = lookup(entries, delays, ["client_id"], "inner")
-        _ACTIVITY.add(transaction, watched.withColumns({"slot": slot, "first_seen": time, "last_seen": time}))
-        transaction.replace(SILENCES, _silences(transaction.read(_ACTIVITY.table), delays, now))
+        earlier = transaction.read(_STRETCHES) if transaction.has_rows(_STRETCHES) else None
+        transaction.replace(_STRETCHES, active_stretches(entries, delays, earlier))
+        at = F.timestamp_micros(F.lit(now).cast("bigint"))
+        transaction.replace(SILENCES, silences(transaction.read(_STRETCHES), at))
 
     entries = audit.select("client_id", "ingestion_time")
     run_stream("watch silences", entries, store, checkpoint, add_entries, every=every)
-
-
-def _silences(activity: DataFrame, delays: DataFrame, now_micros: int | None) -> DataFrame:
-    next_entry = F.lead("first_seen").over(Window.partitionBy("client_id").orderBy("slot"))
-    pauses = activity.select("client_id", F.col("last_seen").alias("silent_from"), next_entry.alias("silent_until"))
-    end = F.coalesce("silent_until", F.timestamp_micros(F.lit(now_micros).cast("bigint")))
-    return (
-        lookup(pauses, delays, ["client_id"], "inner")
-        .where(more_hours_apart(F.col("silent_from"), end, F.col("allowed_hours")))
-        .drop("allowed_hours")
-    )
