@@ -12,11 +12,15 @@ from rosterdock.operators.joins import lookup
 
 
 def with_erasure_time(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """Adds ``erased_at``: when the earliest request that covers the row was made; null if none does."""
+    """Adds ``erased_at``: when the earliest request that covers the row was made; null if none does.
+
+    A request without a time has always been in force.
+    """
+    made = F.min(F.coalesce("requested_at", F.timestamp_seconds(F.lit(0))))
     scopes = {"member_id": "member_id IS NOT NULL", "client_id": "member_id IS NULL AND client_id IS NOT NULL"}
     times = [f"_erased_by_{key}" for key in scopes]
     for (key, scope), time in zip(scopes.items(), times, strict=True):
-        rows = lookup(rows, requests.where(scope).groupBy(key).agg(F.min("requested_at").alias(time)), [key])
+        rows = lookup(rows, requests.where(scope).groupBy(key).agg(made.alias(time)), [key])
     return rows.withColumn("erased_at", F.least(*times)).drop(*times)
 
 

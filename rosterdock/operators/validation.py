@@ -85,7 +85,7 @@ def validate(raw: DataFrame, checks: Sequence[Check] = STANDARD_CHECKS) -> DataF
     fields as they were sent.
     """
     rows = with_raw_text(raw if "creation_date" in raw.columns else with_lineage(raw))
-    passes = " AND ".join(f"({check.fails}) IS NOT TRUE" for check in checks)
+    passes = " AND ".join(f"({check.fails}) IS NOT TRUE" for check in checks) or "true"
     reasons = [F.when(F.expr(check.fails), check.reason).otherwise("") for check in checks]
     return (
         standardize(rows)

@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load generates about seventy classes; room for more spares each micro-batch from compiling them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several JVM round trips per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -61,12 +63,12 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """The rows of a scan, dealt out to all cores if its files have too few splits, as a gzip file has.
+    """The rows of a scan in as many tasks as their size deserves, even if its files have few splits, as gzip has.
 
     This pays off ahead of costly work on every row. A scan that can keep half the cores busy is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < 2 * rows.rdd.getNumPartitions() < cores else rows
+    is_narrow = 2 * rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
+    return rows.hint("rebalance") if is_narrow else rows
 
 
 @contextmanager

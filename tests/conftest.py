@@ -1,4 +1,4 @@
-"""The session and the folders of tables that the tests share."""
+"""The session and the folders that the tests share."""
 
 import os
 from pathlib import Path
@@ -15,6 +15,8 @@ from tests.odd_tables import write_odd_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # On inputs this small, the JVM's optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -2,12 +2,16 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from rosterdock.schema import MEMBER_FIELDS, RAW_SCHEMA
+from rosterdock.schema import MEMBER_FIELDS, RAW_SCHEMA, SERVING_SCHEMA
 
 HEADER = ",".join(MEMBER_FIELDS)
 VALID_ROW = {
@@ -22,12 +26,46 @@ VALID_ROW = {
     "plan_id": "PLN1",
     "file_path": "/drop/acme_2026-03-02_1.csv",
 }
+STORED_ROW = {
+    "member_id": 501,
+    "first_name": "Ada",
+    "last_name": "Quill",
+    "dob": date(1984, 7, 23),
+    "gender": "FEMALE",
+    "phone": "1005550101",
+    "email": "ada@mail.example",
+    "zip5": 4101,
+    "plan_id": "PLN1",
+    "file_name": "acme_2026-03-02_1.csv",
+    "client_id": "acme",
+    "creation_date": date(2026, 3, 2),
+    "ingestion_time": datetime(2026, 3, 2, 6, tzinfo=UTC),
+}
+
+
+def frame(spark, schema, rows):
+    """A DataFrame of the given tuples, in one partition."""
+    columns = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(columns.names, row, strict=True)) for row in rows], to_arrow_schema(columns))
+    return spark.createDataFrame(table, columns).coalesce(1)
 
 
-def raw_rows(spark, *differences):
-    """One raw row per dictionary of the values in which it differs from a valid one."""
+def raw_rows(spark, *differences, extra=""):
+    """One raw row per dictionary of the values in which it differs from a valid one; ``extra`` declares more columns."""
     rows = [tuple({**VALID_ROW, **difference}.values()) for difference in differences]
-    return spark.createDataFrame(rows, f"{RAW_SCHEMA}, file_path string").coalesce(1)
+    return frame(spark, f"{RAW_SCHEMA}, file_path string{extra and ', '}{extra}", rows)
+
+
+def stored_rows(spark, *differences, extra=""):
+    """As ``raw_rows``, for rows of the serving table."""
+    rows = [tuple({**STORED_ROW, **difference}.values()) for difference in differences]
+    return frame(spark, f"{SERVING_SCHEMA}{extra and ', '}{extra}", rows)
+
+
+def evaluate(spark, function, inputs, kind="string"):
+    """What a column function gives for each of the inputs, by input."""
+    rows = frame(spark, f"value {kind}", [(value,) for value in inputs])
+    return dict(rows.select("value", function(rows["value"])).collect())
 
 
 def csv_text(*differences):
@@ -43,10 +81,10 @@ def bag(result):
     return Counter(zip(*columns, strict=True))
 
 
-def values(frame, *columns):
+def values(rows, *columns):
     """The sorted values of one column, or tuples of several; nulls come first."""
-    rows = sorted(bag(frame.select(*columns)).elements(), key=lambda row: [(cell is not None, cell) for cell in row])
-    return [row[0] for row in rows] if len(columns) == 1 else rows
+    found = sorted(bag(rows.select(*columns)).elements(), key=lambda row: [(cell is not None, cell) for cell in row])
+    return [row[0] for row in found] if len(columns) == 1 else found
 
 
 def run_sql(data_dir, sql):
@@ -57,10 +95,19 @@ def run_sql(data_dir, sql):
         return connection.sql(sql).to_arrow_table()
 
 
-def executed_plan(frame):
+def executed_plan(rows):
     """Run a DataFrame and return the text of the physical plan that it ended up with."""
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def stored_text(folder):
+    """Every value in the Parquet files under a folder, and the content of its other files, as one text."""
+    files = [path for path in Path(folder).rglob("*") if path.is_file()]
+    return "".join(
+        str(pq.ParquetFile(path).read().to_pydict()) if path.suffix == ".parquet" else path.read_text("latin-1")
+        for path in files
+    )
 
 
 @contextmanager

@@ -66,7 +66,7 @@ ADDED_VALUES = {
 
 def _instants(*days):
     """Each midnight in UTC, the microseconds next to it, and some hours later."""
-    steps = [timedelta(), timedelta(microseconds=1), -timedelta(microseconds=1), timedelta(hours=4), timedelta(hours=25)]
+    steps = [*(timedelta(microseconds=step) for step in (0, 1, -1)), timedelta(hours=4), timedelta(hours=25)]
     return [datetime(2026, month, day, tzinfo=UTC) + step for month, day in days for step in steps]
 
 
@@ -228,7 +228,8 @@ def odd_tables(seed=7):
     entries, audit_schema = _audit(chance)
     for drop in drops.slice(0, 25).to_pylist():
         digest = hashlib.md5(drop["csv_text"].encode()).hexdigest()
-        entries.append({**entries[0], "file_name": drop["file_name"], "checksum": chance.choice([digest, digest, None])})
+        checksum = chance.choice([digest, digest, None])
+        entries.append({**entries[0], "file_name": drop["file_name"], "checksum": checksum})
     requests = _numbered(_draw(chance, 6, request), "request_id")
     return {
         "member_feed": _draw(chance, 1500, feed, repeats=150),
