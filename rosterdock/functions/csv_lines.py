@@ -19,6 +19,12 @@ def has_content(line: Column) -> Column:
     return line.rlike(r"[^\x00-\x20]")
 
 
+def header(text: Column) -> Column:
+    """The first line with content of a whole file, found without splitting the rest; null if it has none."""
+    line = F.regexp_extract(text, r"^\x{FEFF}?+(?:[\x00-\x20]*[\r\n])?([^\r\n]*)", 1)
+    return F.when(has_content(line), line)
+
+
 def fields(line: Column) -> Column:
     """All fields of a line. A field wrapped in double quotes loses them and may hold commas."""
     unwrapped = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)

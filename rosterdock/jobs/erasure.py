@@ -46,8 +46,7 @@ def purge_tables(tables: Mapping[str, DataFrame], requests: DataFrame, target: T
     """
     if target.latest_version():
         raise ValueError(f"{target.root} has earlier versions, which could hold erased rows; purge into a new store.")
-    with target.transaction("purge") as transaction:
-        transaction.replace_all({name: _without_covered(rows, requests) for name, rows in tables.items()})
+    target.import_tables(**{name: _without_covered(rows, requests) for name, rows in tables.items()})
 
 
 def purge_warehouse(warehouse: Warehouse, requests: DataFrame, target: Warehouse) -> None:

@@ -148,8 +148,8 @@ def check_rows(rows: DataFrame, settings: LoadSettings) -> DataFrame:
     """Validate raw rows by the settings' checks, after their client's own rules if there are any."""
     if settings.client_rules is None:
         return validate(rows, settings.checks)
-    rows = client_rules.apply_transforms(with_raw_text(rows), settings.client_rules)
-    return validate(client_rules.with_failed_rules(rows, settings.client_rules), (*settings.checks, CLIENT_RULES))
+    rows = client_rules.transform_and_check(with_raw_text(rows), settings.client_rules)
+    return validate(rows, (*settings.checks, CLIENT_RULES))
 
 
 def without_erased(rows: DataFrame, settings: LoadSettings) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import functions as F
 
-from rosterdock.operators.joins import lookup
+from rosterdock.functions.changes import change_sign
+from rosterdock.operators.joins import broadcast_if_small, lookup
 from rosterdock.schema import DELETE, INSERT
+from rosterdock.session import concurrently
 from rosterdock.sources.store import TableStore
 
 MAX_DEAD_SHARE = 0.25
@@ -26,21 +30,22 @@ def compact_tables(
     ]
     if worn:
         with store.transaction("compact") as transaction:
-            transaction.replace_all({name: transaction.read(name) for name in worn})
+            concurrently(store.spark, *[partial(transaction.compact, name) for name in worn])
     return worn
 
 
 def restore_table(store: TableStore, name: str, version: int) -> int:
     """Give a table the content that it had at ``version`` again. Returns the committed version.
 
-    Only the rows that differ are written, as deletes and inserts, so the change feed's consumers follow the restore.
+    The change feed tells which rows differ. Only those are written, as deletes of their present copies and inserts of
+    their earlier ones, so the feed's consumers follow the restore.
     """
     with store.transaction(f"restore version {version}") as transaction:
         current, columns = transaction.read_with_row_ids(name), transaction.tables[name].schema.names
         images = current.withColumn("change_type", F.lit(DELETE)).unionByName(
             store.read(name, version).withColumn("change_type", F.lit(INSERT)), allowMissingColumns=True
         )
-        surplus = F.sum(F.when(F.col("change_type") == DELETE, 1).otherwise(-1)).alias("_surplus")
-        differing = images.groupBy(*columns).agg(surplus).where("_surplus != 0")
+        net = store.changes(name, version + 1).groupBy(*columns).agg(F.sum(change_sign()).alias("_gained"))
+        differing = broadcast_if_small(net.where("_gained != 0").drop("_gained"))
         transaction.change(name, lookup(images, differing, columns, "left_semi"))
     return transaction.version

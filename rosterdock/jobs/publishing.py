@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterdock.functions.text import folder_label
-from rosterdock.operators.joins import lookup
+from rosterdock.operators.joins import broadcast_if_small, lookup
 from rosterdock.schema import SERVING_COLUMNS, SERVING_SCHEMA
 from rosterdock.sources.files import escape_glob
 from rosterdock.sources.store import TableStore
@@ -38,7 +38,7 @@ def route_members(members: DataFrame, sources: DataFrame, root: str) -> None:
 
     A destination is the table ``root/target=<name>/partition_key=<column>``, with one folder per value of that column.
     """
-    routes = sources.select("client_id", "target_table", "partition_key")
+    routes = broadcast_if_small(sources.select("client_id", "target_table", "partition_key"))
     layout = {
         "target": folder_label(F.coalesce("target_table", F.lit(DEFAULT_TARGET))),
         "partition_key": F.expr("if(partition_key = 'plan_id', 'plan_id', 'creation_date')"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterdock.jobs.load import STANDARD_LOAD, LoadSettings, check_rows, merge_into, without_erased
-from rosterdock.operators.joins import lookup
+from rosterdock.operators.joins import broadcast_if_small, lookup
 from rosterdock.operators.merge import collapse_repeated_keys
 from rosterdock.operators.validation import accepted, repair_common_faults
 from rosterdock.schema import DELETE, INSERT, LINEAGE_COLUMNS, MEMBER_KEY, RECORD_COLUMNS
@@ -40,7 +40,8 @@ def repair_repeated_keys(warehouse: Warehouse) -> None:
     """Leave one row per key in the serving table, by deletes and inserts that the change feed's consumers follow."""
     with warehouse.transaction("repair repeated keys") as transaction:
         stored = transaction.read_with_row_ids(MEMBERS)
-        repeats = lookup(stored, stored.groupBy(*MEMBER_KEY).count().where("count > 1"), MEMBER_KEY, "left_semi")
+        repeated_keys = stored.groupBy(*MEMBER_KEY).count().where("count > 1").drop("count")
+        repeats = lookup(stored, broadcast_if_small(repeated_keys), MEMBER_KEY, "left_semi")
         removed = repeats.withColumn("change_type", F.lit(DELETE))
         collapsed = collapse_repeated_keys(repeats.drop(ROW_ID)).drop("stored_rows")
         added = collapsed.withColumn("change_type", F.lit(INSERT))

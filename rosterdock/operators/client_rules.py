@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from rosterdock.functions.lineage import client_of_path
 from rosterdock.functions.text import is_blank, matches
-from rosterdock.operators.joins import lookup
+from rosterdock.operators.joins import broadcast_if_small, lookup
 from rosterdock.schema import MEMBER_FIELDS
 
-TRANSFORM_KINDS = ("trim", "upper", "lower", "fill")
+_STEPS = {field: f"_steps_{field}" for field in MEMBER_FIELDS}
 
 
 def _enabled(rules: DataFrame) -> DataFrame:
@@ -23,15 +23,16 @@ def _enabled(rules: DataFrame) -> DataFrame:
 
 def _attach(raw: DataFrame, per_client: DataFrame) -> DataFrame:
     if "client_id" in raw.columns:
-        return lookup(raw, per_client, ["client_id"])
+        return lookup(raw, broadcast_if_small(per_client), ["client_id"])
     return _attach(raw.withColumn("client_id", client_of_path(F.col("file_path"))), per_client).drop("client_id")
 
 
 def _client_checks(rules: DataFrame) -> DataFrame:
     """Each client's distinct usable checks. One that is listed under several ids is evaluated once."""
     kind, argument = F.col("rule_kind"), F.col("rule_arg")
+    needs_no_argument = kind.isin("required", "digits")
     usable = (
-        kind.isin("required", "digits")
+        needs_no_argument
         | (kind.isin("prefix", "one_of") & argument.isNotNull())
         | ((kind == "max_length") & matches(argument, r"\d{1,9}"))
     )
@@ -45,6 +46,7 @@ def _client_checks(rules: DataFrame) -> DataFrame:
     return (
         _enabled(rules)
         .where(usable)
+        .withColumn("rule_arg", F.when(~needs_no_argument, argument))
         .groupBy("client_id", "field_name", "rule_kind", "rule_arg")
         .agg(F.collect_list("rule_id").alias("rule_ids"))
         .groupBy("client_id")
@@ -64,10 +66,31 @@ def _fails(check: Column) -> Column:
     )
 
 
-def with_failed_rules(raw: DataFrame, rules: DataFrame) -> DataFrame:
-    """Adds ``failed_rules``: the ascending ids of the checks of the row's client that its raw text fails."""
+def _checked(rows: DataFrame) -> DataFrame:
     failed = F.coalesce(F.sort_array(F.flatten(F.filter("_checks", _fails)["rule_ids"])), F.array())
-    return _attach(raw, _client_checks(rules)).withColumn("failed_rules", failed).drop("_checks")
+    return rows.withColumn("failed_rules", failed).drop("_checks")
+
+
+def _client_steps(rules: DataFrame) -> DataFrame:
+    """For each client and field, the transformations that have an effect: 13 at most, however many are configured.
+
+    Only the first fill meets a null. Trimming twice is trimming once, and changing case back and forth settles after
+    three steps. So on either side of that fill, the first and the last rule of each kind do what all of them would.
+    """
+    field, step = ["client_id", "field_name"], F.struct("rule_id", "rule_kind", "rule_arg").alias("step")
+    fills = _enabled(rules).where("rule_kind = 'fill' AND rule_arg IS NOT NULL")
+    first_fills = fills.groupBy(*field).agg(F.min(step).alias("step"))
+    edits = (
+        lookup(_enabled(rules).where("rule_kind IN ('trim', 'upper', 'lower')"), first_fills, field)
+        .groupBy(*field, "rule_kind", F.expr("rule_id > step.rule_id AS after_fill"))
+        .agg(F.array_distinct(F.array(F.min("rule_id"), F.max("rule_id"))).alias("rule_ids"))
+        .selectExpr(*field, "explode(rule_ids) AS rule_id", "rule_kind", "string(NULL) AS rule_arg")
+    )
+    in_order = [
+        F.expr(f"sort_array(collect_list(step) FILTER (WHERE field_name = '{name}')) AS {column}")
+        for name, column in _STEPS.items()
+    ]
+    return first_fills.union(edits.select(*field, step)).groupBy("client_id").agg(*in_order)
 
 
 def _apply_step(value: Column, step: Column) -> Column:
@@ -80,15 +103,22 @@ def _apply_step(value: Column, step: Column) -> Column:
     )
 
 
+def _transformed(rows: DataFrame) -> DataFrame:
+    # No step turns text into null, so a null result on a client without rules can fall back to the field itself.
+    results = {field: F.coalesce(F.aggregate(column, field, _apply_step), field) for field, column in _STEPS.items()}
+    return rows.withColumns(results).drop(*_STEPS.values())
+
+
+def with_failed_rules(raw: DataFrame, rules: DataFrame) -> DataFrame:
+    """Adds ``failed_rules``: the ascending ids of the checks of the row's client that its raw text fails."""
+    return _checked(_attach(raw, _client_checks(rules)))
+
+
 def apply_transforms(raw: DataFrame, rules: DataFrame) -> DataFrame:
     """The raw rows after their client's transformations, applied to each field in the order of the rule ids."""
-    step = F.struct("rule_id", "rule_kind", "rule_arg")
-    steps = {field: f"_steps_{field}" for field in MEMBER_FIELDS}
-    in_order = [
-        F.sort_array(F.collect_list(F.when(F.col("field_name") == field, step))).alias(column)
-        for field, column in steps.items()
-    ]
-    per_client = _enabled(rules).where(F.col("rule_kind").isin(*TRANSFORM_KINDS)).groupBy("client_id").agg(*in_order)
-    # No step turns text into null, so a null result on a client without rules can fall back to the field itself.
-    results = {field: F.coalesce(F.aggregate(column, field, _apply_step), field) for field, column in steps.items()}
-    return _attach(raw, per_client).withColumns(results).drop(*steps.values())
+    return _transformed(_attach(raw, _client_steps(rules)))
+
+
+def transform_and_check(raw: DataFrame, rules: DataFrame) -> DataFrame:
+    """Both in turn, with one join. A second join on the client would undo the splitting of a large client."""
+    return _checked(_transformed(_attach(raw, _client_steps(rules).join(_client_checks(rules), "client_id", "full"))))

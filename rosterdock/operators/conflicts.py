@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterdock.operators.joins import lookup
+from rosterdock.operators.joins import broadcast_if_small, lookup
 from rosterdock.operators.merge import STANDARD_RULE
 from rosterdock.schema import MEMBER_KEY
 
@@ -67,7 +67,7 @@ def same_date_conflicts(sent: DataFrame) -> DataFrame:
     repeated = sent.groupBy(*_KEY_AND_DATE).count().where("count > 1").drop("count")
     # Three distinct counts triple every row, so they run on the few groups that can conflict at all.
     return (
-        lookup(sent, repeated, _KEY_AND_DATE, "left_semi")
+        lookup(sent, broadcast_if_small(repeated), _KEY_AND_DATE, "left_semi")
         .groupBy(*_KEY_AND_DATE)
         .agg(
             F.count_distinct(F.struct(*STANDARD_RULE.refreshed)).alias("variants"),

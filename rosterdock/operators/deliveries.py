@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterdock.functions.text import is_blank
-from rosterdock.operators.joins import lookup
+from rosterdock.operators.joins import broadcast_if_small, lookup
 from rosterdock.sources.tables import materialize
 
 
 def latest_drops(drops: DataFrame) -> DataFrame:
-    """The drop that landed last under each ``file_name``, which is what a landing folder would hold."""
-    newest_first = Window.partitionBy("file_name").orderBy(F.desc("landed_at"), F.desc("drop_id"))
-    return drops.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1").drop("_place")
+    """The drop that landed last under each ``file_name``, which is what a landing folder would hold.
+
+    The others are found by their names and times alone, so that the files' contents need not be shuffled.
+    """
+    last = drops.groupBy("file_name").agg(F.max(F.struct("landed_at", "drop_id"))["drop_id"].alias("drop_id"))
+    superseded = drops.select("drop_id").join(last, "drop_id", "left_anti")
+    return drops.join(broadcast_if_small(superseded), "drop_id", "left_anti")
 
 
 def with_checksums(drops: DataFrame) -> DataFrame:

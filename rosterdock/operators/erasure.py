@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterdock.operators.joins import lookup
+from rosterdock.operators.joins import broadcast_if_small, lookup
 
 
 def with_erasure_time(rows: DataFrame, requests: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def with_erasure_time(rows: DataFrame, requests: DataFrame) -> DataFrame:
     scopes = {"member_id": "member_id IS NOT NULL", "client_id": "member_id IS NULL AND client_id IS NOT NULL"}
     times = [f"_erased_by_{key}" for key in scopes]
     for (key, scope), time in zip(scopes.items(), times, strict=True):
-        rows = lookup(rows, requests.where(scope).groupBy(key).agg(made.alias(time)), [key])
+        rows = lookup(rows, broadcast_if_small(requests.where(scope).groupBy(key).agg(made.alias(time))), [key])
     return rows.withColumn("erased_at", F.least(*times)).drop(*times)
 
 

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from rosterdock.sources.tables import materialize
+
+# The largest table that is broadcast after measuring it, and the estimate up to which that is left to Spark.
+MAX_BROADCAST_BYTES = 128 * 2**20
+UNMEASURED_BYTES = 10 * 2**20
 # At eight bytes a hash, the largest key filter that is broadcast holds 32 MB.
 MAX_BROADCAST_HASHES = 4_000_000
 COPIES_PER_PIECE = 10_000
@@ -28,6 +33,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), null_safe_on(keys, "_on_"), how).drop(*renamed.values())
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A join side that is broadcast if its measured size allows, and shuffled otherwise.
+
+    Spark takes a summary of a large table for large too, and starts to shuffle the other side before it learns better.
+    Such a summary is therefore written down first, and measured on the way by the length of its rows as JSON.
+    """
+    if int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= UNMEASURED_BYTES:
+        return table
+    seen, size = Observation(), F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    written = materialize(table.observe(seen, size.alias("bytes")), "join-side")
+    return written.hint("broadcast" if seen.get["bytes"] <= MAX_BROADCAST_BYTES else "merge")
+
+
 def key_filter(wanted: DataFrame, limit: int = MAX_BROADCAST_HASHES) -> Callable[[DataFrame], DataFrame]:
     """A step that thins a table out during its scan, ahead of a join on the columns of ``wanted``.
 

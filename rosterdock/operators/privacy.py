@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterdock.functions.masking import birth_decade, token, zip3
-from rosterdock.operators.joins import lookup
+from rosterdock.operators.joins import broadcast_if_small, lookup
 from rosterdock.operators.reports import member_counts
 
 MIN_GROUP_SIZE = 5
@@ -37,7 +37,7 @@ def anonymize(members: DataFrame, min_group_size: int = MIN_GROUP_SIZE) -> DataF
     coarse = members.withColumns({"birth_decade": birth_decade(F.col("dob")), "zip3": zip3(F.col("zip5"))})
     groups = member_counts(coarse, *traits).selectExpr(*traits, f"total_members < {min_group_size} AS suppressed")
     shown = [f"if(suppressed, NULL, {trait}) AS {trait}" for trait in traits]
-    return lookup(coarse, groups, traits).selectExpr(*shown, "plan_id", "suppressed")
+    return lookup(coarse, broadcast_if_small(groups), traits).selectExpr(*shown, "plan_id", "suppressed")
 
 
 def reidentification_risk(members: DataFrame, min_group_size: int = MIN_GROUP_SIZE) -> DataFrame:

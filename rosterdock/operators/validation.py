@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rosterdock.functions import cleaning, lineage
 from rosterdock.functions.evaluation import computed_once
 from rosterdock.functions.text import to_iso_date
-from rosterdock.operators.joins import lookup
+from rosterdock.operators.joins import broadcast_if_small, lookup
 from rosterdock.schema import MEMBER_FIELDS, RECORD_COLUMNS
 
 
@@ -116,7 +116,7 @@ def valid_members(raw: DataFrame, checks: Sequence[Check] = STANDARD_CHECKS) ->
 
     The counts are joined on, since a window by file would put each file through a single task.
     """
-    counted = lookup(accepted(validate(raw, checks)), file_row_counts(raw), ["file_path"])
+    counted = lookup(accepted(validate(raw, checks)), broadcast_if_small(file_row_counts(raw)), ["file_path"])
     return counted.select(*RECORD_COLUMNS, "total_rows").distinct()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterdock.functions import lineage
 from rosterdock.operators import deliveries, layouts
-from rosterdock.operators.joins import lookup
+from rosterdock.operators.joins import broadcast_if_small, lookup
 from rosterdock.operators.validation import LENIENT_CHECKS, valid_members
 from rosterdock.plans.inputs import landing_folder
 from rosterdock.schema import MEMBER_FIELDS
@@ -61,7 +61,7 @@ def batch_valid_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct rows that the batch job's laxer checks accept, with their file's row count and checksum."""
     folder = landing_folder(spark, data_dir)
     members = valid_members(read_csv(spark, [folder]), LENIENT_CHECKS)
-    return lookup(members, folder_manifest(spark, folder).drop("size_bytes"), ["file_name"])
+    return lookup(members, broadcast_if_small(folder_manifest(spark, folder).drop("size_bytes")), ["file_name"])
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,13 +27,11 @@ def _with_names(headers: DataFrame) -> DataFrame:
 
 def pieces_of_files(files: DataFrame, path_column: str = "file_path") -> DataFrame:
     """One piece for each row of a table that holds whole files as ``csv_text``."""
-    content = F.filter(csv_lines.lines(F.col("csv_text")), csv_lines.has_content)
-    split = files.select(F.col(path_column).alias("file_path"), content.alias("lines"))
-    return _with_names(
-        split.selectExpr(
-            "file_path", "get(lines, 0) AS header", "slice(lines, 2, size(lines)) AS body", "true AS is_first"
-        )
-    )
+    text = F.col("csv_text")
+    content = F.filter(csv_lines.lines(text), csv_lines.has_content).alias("lines")
+    split = files.select(F.col(path_column).alias("file_path"), csv_lines.header(text).alias("header"), content)
+    body = "slice(lines, 2, size(lines)) AS body"
+    return _with_names(split.selectExpr("file_path", "header", body, "true AS is_first"))
 
 
 def pieces_of_lines(lines: DataFrame) -> DataFrame:

@@ -34,8 +34,9 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._to_path(self._path))
 
-    def exists(self) -> bool:
-        return self._system.exists(self._to_path(self._path))
+    def exists(self, name: str = ".") -> bool:
+        """Whether the folder has a file of that name or, without one, exists itself."""
+        return self._system.exists(self._to_path(self._path, name))
 
     def arrow_uri(self) -> str:
         """The folder's address in the form that ``pyarrow.fs`` takes inside a task."""

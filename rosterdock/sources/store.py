@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
+from enum import StrEnum
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -34,7 +35,7 @@ MAX_BROADCAST_ROW_IDS = 1_000_000
 LARGE_TABLE_ROWS = 5_000_000
 
 _CHANGE = "_change_type"
-# What the files hold besides a table's own columns. Only change rows have the last three.
+# What the files hold besides a table's own columns. Rows without a change type were plainly inserted.
 _BOOKKEEPING = (
     StructType()
     .add(ROW_ID, "long")
@@ -53,21 +54,33 @@ def new_run_id() -> str:
     return str(uuid.uuid4())
 
 
+def _record_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _columns_beyond(schema: StructType, known: StructType) -> list[str]:
     """The names and types in ``schema`` that ``known`` lacks."""
     return sorted({column.simpleString() for column in schema} - {column.simpleString() for column in known})
 
 
+class Origin(StrEnum):
+    """Why a folder was written, which decides what it means for the change feed."""
+
+    CHANGE = "change"
+    COMPACTION = "compaction"
+    REPLACEMENT = "replacement"
+
+
 @dataclass(frozen=True)
 class Part:
     """One written folder of a table, and what it did to the table."""
 
     folder: str
+    origin: Origin
     last_row_id: int
     inserted: int
     updated: int = 0
     deleted: int = 0
-    holds_changes: bool = False
     is_partitioned: bool = False
 
 
@@ -126,8 +139,9 @@ class Snapshot:
 
     def read_changes(self, name: str, parts: Sequence[Part]) -> DataFrame:
         """The change rows in the given folders of a table."""
-        commit = [f"_{column} AS {column}" for column in ("commit_version", "commit_time", "change_type")]
-        return self._scan(name, parts).selectExpr(*commit, *self.tables[name].schema.names)
+        commit = [f"_{column} AS {column}" for column in ("commit_version", "commit_time")]
+        kind = f"coalesce({_CHANGE}, '{INSERT}') AS change_type"
+        return self._scan(name, parts).selectExpr(*commit, kind, *self.tables[name].schema.names)
 
     def _live_rows(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The rows that were added and not removed since. Both kinds go through ``narrow`` before they are joined."""
@@ -167,25 +181,29 @@ class Transaction(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, which takes their columns if it is new."""
-        self._write(name, rows)
+        self._write(name, rows, Origin.CHANGE)
+
+    def change(self, name: str, changes: DataFrame) -> Part:
+        """Apply rows that have a ``change_type``. Those that remove a stored row carry its id."""
+        return self._write(name, changes.withColumnRenamed("change_type", _CHANGE), Origin.CHANGE)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the table's whole content, in one folder per value of the ``partition_by`` columns."""
+        """Make ``rows`` the table's whole content, in one folder per value of the ``partition_by`` columns.
+
+        The change feed does not lead across a replacement.
+        """
         if partition_by:
             # Gathers each value's rows into few files, yet splits a value that is too large for one task.
             rows = rows.hint("rebalance", *partition_by)
-        if name in self.tables:
-            self.tables[name].parts = []
-        self._write(name, rows, partition_by)
+        self._write(name, rows, Origin.REPLACEMENT, partition_by)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """As ``replace``, for several tables side by side."""
         concurrently(self.spark, *[partial(self.replace, name, rows) for name, rows in tables.items()])
 
-    def change(self, name: str, changes: DataFrame) -> Part:
-        """Apply rows that have a ``change_type``. Those that remove a stored row carry its id."""
-        stamp = {"_commit_version": F.lit(self.version).cast("bigint"), "_commit_time": F.lit(self.time)}
-        return self._write(name, changes.withColumnRenamed("change_type", _CHANGE).withColumns(stamp))
+    def compact(self, name: str) -> None:
+        """Rewrite a table's rows, unchanged, into one folder."""
+        self._write(name, self.read(name), Origin.COMPACTION)
 
     def forget(self, name: str) -> None:
         """Leave a table out from this version on. Its files stay, for the earlier versions."""
@@ -213,7 +231,7 @@ class Transaction(Snapshot):
             },
         }
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Part:
+    def _write(self, name: str, rows: DataFrame, origin: Origin, partition_by: Sequence[str] = ()) -> Part:
         """Give a table a new folder of rows, counted on the way. They may lack columns, but not add or retype any."""
         own = [column for column in rows.schema if column.name not in _BOOKKEEPING.names]
         given = StructType([StructField(column.name, column.dataType) for column in own])
@@ -221,21 +239,23 @@ class Transaction(Snapshot):
         if unknown := _columns_beyond(given, table.schema):
             raise ValueError(f"Table {name} has no columns {unknown}; add or migrate them first.")
 
-        row_id = f"monotonically_increasing_id() + {max((part.last_row_id for part in table.parts), default=0) + 1}"
+        kept = table.parts if origin == Origin.CHANGE else []
+        row_id = f"monotonically_increasing_id() + {max((part.last_row_id for part in kept), default=0) + 1}"
         if ROW_ID in rows.columns:
             row_id = f"if({_CHANGE} IN {REMOVING_CHANGES}, {ROW_ID}, {row_id})"
-        holds_changes = _CHANGE in rows.columns
         counts = ["count(*) AS inserted"]
-        if holds_changes:
+        if _CHANGE in rows.columns:
             kinds = {"inserted": INSERT, "updated": POSTIMAGE, "deleted": DELETE}
             counts = [f"count_if({_CHANGE} = '{kind}') AS {label}" for label, kind in kinds.items()]
 
         folder, seen = f"{name}/v{self.version}-{uuid.uuid4().hex[:12]}", Observation()
-        numbered = rows.withColumn(ROW_ID, F.expr(row_id))
-        counted = numbered.observe(seen, F.expr(f"coalesce(max({ROW_ID}), 0) AS last_row_id"), *map(F.expr, counts))
+        stamped = rows.withColumns(
+            {ROW_ID: F.expr(row_id), "_commit_version": F.expr(f"{self.version}L"), "_commit_time": F.lit(self.time)}
+        )
+        counted = stamped.observe(seen, F.expr(f"coalesce(max({ROW_ID}), 0) AS last_row_id"), *map(F.expr, counts))
         counted.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
-        part = Part(folder, **seen.get, holds_changes=holds_changes, is_partitioned=bool(partition_by))
-        table.parts.append(part)
+        part = Part(folder, origin, **seen.get, is_partitioned=bool(partition_by))
+        table.parts = [*kept, part]
         self._written.append((name, part))
         return part
 
@@ -250,10 +270,15 @@ class TableStore:
         self.root = root.rstrip("/")
         self.declared = {name: StructType.fromDDL(schema) for name, schema in (declared or {}).items()}
         self._log = Folder(spark, f"{self.root}/_versions")
+        self._latest = 0
 
     def latest_version(self) -> int:
-        """The number of the last commit; 0 before the first."""
-        return self._log.count("*.json")
+        """The number of the last commit; 0 before the first. All commits are listed only once."""
+        latest = self._latest or self._log.count("*.json")
+        while self._log.exists(_record_name(latest + 1)):
+            latest += 1
+        self._latest = latest
+        return latest
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """All tables at a version, by default the latest."""
@@ -272,26 +297,23 @@ class TableStore:
         latest = self._record(self.latest_version())
         transaction = self.transaction_type(self, latest, operation, run_id or new_run_id())
         yield transaction
-        self._log.publish(f"{transaction.version:010d}.json", json.dumps(transaction.as_record()))
+        self._log.publish(_record_name(transaction.version), json.dumps(transaction.as_record()))
 
     def import_tables(self, **tables: DataFrame) -> None:
-        """Take over tables that were kept elsewhere, as they are and in one commit.
-
-        An import is where a table's change feed starts, so it cannot take the place of stored rows.
-        """
+        """Take over tables that were kept elsewhere, as they are and in one commit. They must not have rows yet."""
         with self.transaction("import") as transaction:
             if occupied := list(filter(transaction.has_rows, tables)):
                 raise ValueError(f"The tables {occupied} of {self.root} already have rows.")
-            transaction.replace_all(tables)
+            concurrently(self.spark, *[partial(transaction.append, name, rows) for name, rows in tables.items()])
 
     def changes(self, name: str, first: int = 1, last: int | None = None) -> DataFrame:
         """The change feed of a table from version ``first`` to ``last``. Only those commits' files are read."""
         snapshot, parts = self.snapshot(last), []
         for record in map(self._record, range(max(first, 1), snapshot.version + 1)):
-            written = [Part(**part) for table, part in record["written"] if table == name and part["holds_changes"]]
-            if written and _columns_beyond(Snapshot(self, record).tables[name].schema, snapshot.tables[name].schema):
-                raise ValueError(f"Table {name} was migrated after version {record['version']}; read up to there.")
-            parts += written
+            written = [Part(**part) for table, part in record["written"] if table == name]
+            if any(part.origin == Origin.REPLACEMENT for part in written):
+                raise ValueError(f"Table {name} was replaced in version {record['version']}; start anew from there.")
+            parts += [part for part in written if part.origin == Origin.CHANGE]
         return snapshot.read_changes(name, parts)
 
     def history(self) -> DataFrame:
@@ -305,4 +327,4 @@ class TableStore:
         return self.spark.createDataFrame(entries, _HISTORY_SCHEMA)
 
     def _record(self, version: int) -> dict:
-        return json.loads(self._log.read(f"{version:010d}.json")) if version else {}
+        return json.loads(self._log.read(_record_name(version))) if version else {}

@@ -38,10 +38,11 @@ def test_a_member_counts_until_its_last_spelling_is_deleted(spark, store):
     assert totals.read().isEmpty() and (totals.last_version(), store.latest_version()) == (2, commits)
 
 
-def test_a_replica_catches_up_with_merges_and_erasures(spark, store, warehouse):
-    warehouse.import_tables(members=stored_rows(spark, {}, {}, {"member_id": 502}))
+def test_a_replica_catches_up_with_imports_merges_and_erasures(spark, store, warehouse):
     replica = Replica(store)
     replica.catch_up(warehouse)
+    warehouse.import_tables(members=stored_rows(spark, {}, {}, {"member_id": 502}))
+    replica.catch_up(warehouse)
     run_merge(warehouse, stored_rows(spark, {"creation_date": date(2026, 3, 3), "phone": None}, {"member_id": 503}))
     erase_members(warehouse, frame(spark, ERASURE_REQUEST_SCHEMA, [(1, 502, None, NOON)]))
     replica.catch_up(warehouse)

@@ -62,7 +62,7 @@ def test_every_version_equals_the_loop_and_follows_from_the_change_feed(spark, w
         expected[version] = merged_one_by_one(expected[version - 1], batch)
     for version, table in expected.items():
         assert served(warehouse, version) == records(table)
-    replayed = table_at_version(warehouse.read(MEMBERS, 1), warehouse.changes(MEMBERS), 3)
+    replayed = table_at_version(warehouse.read(MEMBERS, 0), warehouse.changes(MEMBERS), 3)
     assert bag(replayed) == bag(warehouse.read(MEMBERS))
 
 

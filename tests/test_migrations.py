@@ -85,3 +85,6 @@ def test_the_old_column_is_retired_only_after_the_backfill(spark, store):
     migrations.retype_column(store, [MEMBERS], "zip5", zip_text, "zip5_text")
     states = [store.read(MEMBERS, version).first().asDict() for version in (2, 3, 4)]
     assert states == [{"zip5": 4101, "zip5_text": None}, {"zip5": 4101, "zip5_text": "04101"}, {"zip5": "04101"}]
+    assert values(store.changes(MEMBERS, last=2), "change_type", "zip5") == [("insert", 4101)]
+    with pytest.raises(ValueError, match="replaced in version 3"):
+        store.changes(MEMBERS)

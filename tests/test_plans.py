@@ -40,7 +40,7 @@ def results(request, spark):
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
-@pytest.mark.parametrize(("plan", "statement"), stated_plans())
+@pytest.mark.parametrize(("plan", "statement"), list(stated_plans()))
 def test_plan_equals_its_sql(request, results, plan, statement, tables):
     found, expected = results[plan, tables].result(), run_sql(request.getfixturevalue(tables), statement)
     assert found.column_names == expected.column_names

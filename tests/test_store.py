@@ -76,7 +76,7 @@ def test_compacting_and_restoring_keep_the_history(spark, tmp_path):
     restored = restore_table(store, "left", 1)
     contents = [values(store.read("left", version), "n") for version in range(1, restored + 1)]
     assert contents == [[None, 1, 1, 2, 3], [None, 2, 3], [None, 2, 3], [2, 3], [None, 1, 1, 2, 3]]
-    assert bag(store.changes("left").select("commit_version", "change_type", "n")) == {
+    assert bag(store.changes("left", 2).select("commit_version", "change_type", "n")) == {
         (2, "delete", 1): 2,
         (4, "delete", None): 1,
         (5, "insert", 1): 2,

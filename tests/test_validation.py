@@ -1,5 +1,6 @@
 """Which rows are accepted, why the others are not, and how files are counted."""
 
+import random
 from datetime import date
 
 from rosterdock.operators import client_rules, validation
@@ -74,6 +75,24 @@ def test_a_filled_value_is_changed_only_by_later_rules(spark):
     assert values(client_rules.apply_transforms(raw, rules), "email") == [" a@b ", "A@B", "None Given"]
 
 
+def test_long_lists_of_transformations_equal_applying_each_in_turn(spark):
+    chance, edits = random.Random(4), {"trim": lambda text: text.strip(" "), "upper": str.upper, "lower": str.lower}
+    # Letters whose case does not come back after one change.
+    awkward = " ẞ ß İ ı ǅ ſ \u212a ΑΣ "
+    rules, rows, expected = [], [], []
+    for client in map(str, range(200)):
+        kinds = chance.choices([*edits, "upper", "lower", "fill"], k=chance.choice([1, 2, 3, 4, 6, 9, 40]))
+        steps = [(kind, chance.choice([awkward, awkward * 2, None])) for kind in kinds]
+        rules += [(len(rules) + number, client, "email", *step, True) for number, step in enumerate(steps)]
+        for value in (awkward, None):
+            rows.append({"email": value, "file_path": f"{client}_{len(rows)}"})
+            for kind, argument in steps:
+                value = (value or argument) if kind == "fill" else value and edits[kind](value)
+            expected.append((rows[-1]["file_path"], value))
+    transformed = client_rules.apply_transforms(raw_rows(spark, *rows), frame(spark, RULE_SCHEMA, rules))
+    assert values(transformed, "file_path", "email") == sorted(expected)
+
+
 def test_a_row_lists_every_usable_rule_that_it_fails(spark):
     rules = [
         (9, "acme", "zip5", "digits", None, True),
