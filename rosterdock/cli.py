@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import argparse
-import importlib
 import os
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +16,9 @@ from rosterdock.jobs.failures import FailureLog
 from rosterdock.jobs.followers import MemberTotals
 from rosterdock.jobs.load import STANDARD_LOAD, LoadSettings
 from rosterdock.operators import layouts, monitoring, privacy, reports
+from rosterdock.operators.erasure import request_reach
 from rosterdock.operators.quarantine import reasons_daily
+from rosterdock.plans import catalog
 from rosterdock.schema import ERASURE_REQUEST_SCHEMA, REGISTRY_SCHEMA, RULE_SCHEMA, SOURCE_SCHEMA
 from rosterdock.session import build_session
 from rosterdock.sources.csv_text import read_pieces
@@ -43,29 +44,30 @@ OPTIONS = {
     "--members": {"required": True, "help": "the serving table to take over"},
     "--audit": {"help": "the audit table to take over"},
     "--format": {"default": "parquet", "help": "the Spark data source that reads them (default: parquet)"},
-    "--by": {"default": "client_id", "choices": ("client_id", "plan_id", "zip5"), "help": "what members are counted by"},
+    "--by": {"default": "client_id", "choices": ("client_id", "plan_id", "zip5"), "help": "what to count members by"},
     "--by-client": {"action": "store_true", "help": "partition by client within each date"},
     "--since-version": {"type": int, "default": 1, "help": "the first commit to read (default: 1)"},
     "--add-new-columns": {"action": "store_true", "help": "give the serving table every column that the files bring"},
     "--checkpoint": {"help": "the stream's memory of files taken (default: _checkpoint in the warehouse)"},
     "--files-per-batch": {"type": int, "help": "cut a large backlog into micro-batches of this many files"},
+    "--every": {"help": "keep running, and look for new files at this interval, such as '5 minutes'"},
     "--rules": {"help": "table of per-client checks and transformations"},
-    "--erased": {"help": "table of erasure requests; their persons and clients are not loaded"},
     "--date-column": {"help": "for a backfill: the column whose date goes before the one in the file name"},
     "--recover-names": {"action": "store_true", "help": "admit client ids that hold underscores"},
     "--strict-dob": {"action": "store_true", "help": "fail, and load nothing, on an impossible birth date"},
+    "--dead-share": {"type": float, "default": maintenance.MAX_DEAD_SHARE, "help": "tolerated share of replaced rows"},
+    "--dry-run": {"action": "store_true", "help": "change nothing"},
     "--version": {"type": int, "help": "read this version instead of the latest"},
     "--out": {"help": "new folder for the whole results as Parquet (default: print their first rows)"},
     "statement": {"help": "a Spark SQL query on the views members, quarantine and audit"},
-    "name": {"help": "module and function in rosterdock.plans, such as reports.top_zip_codes"},
+    "name": {"choices": catalog(), "metavar": "name", "help": "a name that the command 'plans' lists"},
 }
-LOAD_OPTIONS = ("--warehouse", "--landing", "--rules", "--erased", "--date-column", "--recover-names", "--strict-dob")
+LOAD_OPTIONS = ("--warehouse", "--landing", "--rules", "--date-column", "--recover-names", "--strict-dob")
 
 
 def _with_rules(spark: SparkSession, options: argparse.Namespace, standard: LoadSettings) -> LoadSettings:
     rules = read_configuration(spark, options.rules, RULE_SCHEMA) if options.rules else None
-    erased = read_configuration(spark, options.erased, ERASURE_REQUEST_SCHEMA) if options.erased else None
-    return replace(standard, client_rules=rules, erasure_requests=erased)
+    return replace(standard, client_rules=rules)
 
 
 def _settings(spark: SparkSession, options: argparse.Namespace, standard: LoadSettings) -> LoadSettings:
@@ -105,7 +107,7 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     with _failure_log(warehouse).watching("ingest") as run_id:
         if options.add_new_columns:
             _print_refusals(migrations.add_sent_columns(warehouse, read_pieces(spark, options.landing)))
-        ingest_folder(warehouse, options.landing, checkpoint, settings, options.files_per_batch, run_id)
+        ingest_folder(warehouse, options.landing, checkpoint, settings, options.files_per_batch, run_id, options.every)
 
 
 def batch(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -166,12 +168,14 @@ def anonymize(spark: SparkSession, options: argparse.Namespace) -> Results:
 
 
 def monitor(spark: SparkSession, options: argparse.Namespace) -> Results:
-    """List the files of poor quality, the silent clients, the reasons for rejections and the failed runs."""
+    """List poor files, silent clients, last week's missing files, the reasons for rejections and failed runs."""
     warehouse, sources = Warehouse(spark, options.warehouse), read_configuration(spark, options.sources, SOURCE_SCHEMA)
-    tables = warehouse.snapshot()
+    tables, now = warehouse.snapshot(), datetime.now(UTC)
+    last_week = (now.date() - timedelta(days=7), now.date() - timedelta(days=1))
     return {
         "quality_alerts": monitoring.quality_alerts(tables.read(AUDIT), sources),
-        "freshness_alerts": monitoring.freshness_alerts(tables.read(AUDIT), sources, datetime.now(UTC)),
+        "freshness_alerts": monitoring.freshness_alerts(tables.read(AUDIT), sources, now),
+        "delivery_gaps": monitoring.delivery_gaps(tables.read(AUDIT), sources, *last_week),
         "quarantine_reasons": reasons_daily(tables.read(QUARANTINE)),
         "failed_runs": _failure_log(warehouse).read(),
     }
@@ -209,16 +213,19 @@ def deduplicate(spark: SparkSession, options: argparse.Namespace) -> None:
     repairs.repair_repeated_keys(Warehouse(spark, options.warehouse))
 
 
-def erase(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Delete the requested persons and clients from the serving and quarantine tables."""
+def erase(spark: SparkSession, options: argparse.Namespace) -> Results:
+    """Delete the requested persons and clients from the serving and quarantine tables, and list what each covered."""
     requests = read_configuration(spark, options.requests, ERASURE_REQUEST_SCHEMA)
-    erasure.erase_members(Warehouse(spark, options.warehouse), requests)
+    warehouse = Warehouse(spark, options.warehouse)
+    reach = request_reach(warehouse.read(MEMBERS), requests)
+    if not options.dry_run:
+        erasure.erase_members(warehouse, requests)
+    return {"requests": reach}
 
 
 def purge(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Start a new warehouse in which no file, of any version, holds the requested persons and clients."""
-    requests = read_configuration(spark, options.requests, ERASURE_REQUEST_SCHEMA)
-    erasure.purge_warehouse(Warehouse(spark, options.warehouse), requests, Warehouse(spark, options.to))
+    """Start a new warehouse from the current tables, without the earlier versions that still hold erased rows."""
+    erasure.purge_warehouse(Warehouse(spark, options.warehouse), Warehouse(spark, options.to))
 
 
 def restore(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -228,19 +235,24 @@ def restore(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite the tables that many commits have made slow to read."""
-    for table in maintenance.compact_tables(Warehouse(spark, options.warehouse)):
+    for table in maintenance.compact_tables(Warehouse(spark, options.warehouse), options.dead_share):
         print(f"Compacted {table}.")
 
 
+def plans(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the ready-made plans and what each does."""
+    for name, function in catalog().items():
+        print(f"{name:34}{function.__doc__}")
+
+
 def plan(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Run one of the ready-made plans on a folder of Parquet tables."""
-    module, _, function = options.name.partition(".")
-    return {function: getattr(importlib.import_module(f"rosterdock.plans.{module}"), function)(spark, options.data)}
+    return {options.name: catalog()[options.name](spark, options.data)}
 
 
 COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], Results | None], tuple[str, ...]] = {
     adopt: ("--warehouse", "--members", "--audit", "--format"),
-    ingest: (*LOAD_OPTIONS, "--checkpoint", "--files-per-batch", "--add-new-columns"),
+    ingest: (*LOAD_OPTIONS, "--checkpoint", "--files-per-batch", "--every", "--add-new-columns"),
     batch: LOAD_OPTIONS,
     report: ("--warehouse", "--version", "--out"),
     sql: ("statement", "--warehouse", "--version", "--out"),
@@ -253,12 +265,13 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], Results | None], tup
     history: ("--warehouse", "--out"),
     inspect: ("--landing", "--sources", "--registry", "--out"),
     evolve: ("--warehouse", "--sources", "--registry"),
-    replay: ("--warehouse", "--rules", "--erased"),
+    replay: ("--warehouse", "--rules"),
     deduplicate: ("--warehouse",),
-    erase: ("--warehouse", "--requests"),
-    purge: ("--warehouse", "--requests", "--to"),
+    erase: ("--warehouse", "--requests", "--dry-run", "--out"),
+    purge: ("--warehouse", "--to"),
     restore: ("--warehouse", "--to-version"),
-    compact: ("--warehouse",),
+    compact: ("--warehouse", "--dead-share"),
+    plans: (),
     plan: ("name", "--data", "--out"),
 }
 

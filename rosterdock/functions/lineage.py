@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rosterdock.functions.text import ISO_DATE_SHAPE, matches, to_iso_date
+from rosterdock.functions.text import matches, to_iso_date
 
 _UP_TO_LAST_DATE = r"(?s)^(.*)_(\d{4}-\d{2}-\d{2})"
 
@@ -27,8 +27,7 @@ def client_of_path(path: Column) -> Column:
 
 def creation_date(name: Column) -> Column:
     """The date right after the first underscore; null if there is none."""
-    second_piece = F.substring_index(F.substring_index(name, "_", 2), "_", -1)
-    return F.when(name.contains("_"), F.regexp_substr(second_piece, F.lit(f"^{ISO_DATE_SHAPE}")).try_cast("date"))
+    return F.when(name.contains("_"), to_iso_date(F.substring(name, F.instr(name, "_") + 1, 10)))
 
 
 def is_proper_name(name: Column) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,22 +11,41 @@ from pyspark.sql import functions as F
 from rosterdock.functions.lineage import client_of_path
 from rosterdock.operators.erasure import covered, spared
 from rosterdock.schema import DELETE
-from rosterdock.sources.store import TableStore
-from rosterdock.sources.warehouse import AUDIT, MEMBERS, PENDING, QUARANTINE, RELEASED, Warehouse
+from rosterdock.session import concurrently
+from rosterdock.sources.store import Snapshot, TableStore, Transaction
+from rosterdock.sources.warehouse import ERASED, MEMBERS, PENDING, QUARANTINE, RELEASED, Warehouse
 
 PERSONAL_TABLES = (MEMBERS, QUARANTINE, RELEASED, PENDING)
 
+_REQUEST_COLUMNS = ("request_id", "member_id", "client_id", "requested_at")
+
+
+def without_erased(rows: DataFrame, tables: Snapshot, requests: DataFrame | None = None) -> DataFrame:
+    """The cleaned rows that neither an erasure carried out on the tables nor one of further ``requests`` covers."""
+    if tables.has_rows(ERASED):
+        rows = spared(rows, tables.read(ERASED))
+    return rows if requests is None else spared(rows, requests)
+
+
+def _remember(transaction: Transaction, requests: DataFrame) -> None:
+    new = requests.select(*_REQUEST_COLUMNS)
+    transaction.append(ERASED, new.subtract(transaction.read(ERASED)) if transaction.has_rows(ERASED) else new)
+
 
 def erase_members(warehouse: Warehouse, requests: DataFrame) -> int:
     """Delete the covered rows from the serving table, with a change row for each. Returns the committed version.
 
-    They also leave the quarantine, from which a replay could bring them back. Earlier versions still hold them;
+    They also leave the quarantine, and the warehouse keeps them out from now on. Earlier versions still hold them;
     ``purge_warehouse`` makes the copy that does not.
     """
     with warehouse.transaction("erase") as transaction:
-        for table in filter(transaction.has_rows, PERSONAL_TABLES):
+
+        def erase_from(table: str) -> None:
             erased = covered(transaction.read_with_row_ids(table), requests)
             transaction.change(table, erased.withColumn("change_type", F.lit(DELETE)))
+
+        deletions = [partial(erase_from, table) for table in PERSONAL_TABLES if transaction.has_rows(table)]
+        concurrently(warehouse.spark, *deletions, partial(_remember, transaction, requests))
     return transaction.version
 
 
@@ -35,26 +54,29 @@ def _with_client(rows: DataFrame) -> DataFrame:
 
 
 def _without_covered(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    return spared(_with_client(rows), requests).select(*rows.columns) if "member_id" in rows.columns else rows
+    return spared(_with_client(rows), requests).select(*rows.columns)
+
+
+def _import_into_new_store(target: TableStore, tables: Mapping[str, DataFrame]) -> None:
+    if target.latest_version():
+        raise ValueError(f"{target.root} has earlier versions, which could hold erased rows; purge into a new store.")
+    target.import_tables(**tables)
 
 
 def purge_tables(tables: Mapping[str, DataFrame], requests: DataFrame, target: TableStore) -> None:
     """Write the tables without their covered rows into a new store, no file of which ever held such a row.
 
-    Tables that hold no members are copied whole. The originals are left for their owner to destroy once the readers
-    have moved.
+    The originals are left for their owner to destroy once the readers have moved.
     """
-    if target.latest_version():
-        raise ValueError(f"{target.root} has earlier versions, which could hold erased rows; purge into a new store.")
-    target.import_tables(**{name: _without_covered(rows, requests) for name, rows in tables.items()})
+    _import_into_new_store(target, {name: _without_covered(rows, requests) for name, rows in tables.items()})
 
 
-def purge_warehouse(warehouse: Warehouse, requests: DataFrame, target: Warehouse) -> None:
-    """Start a new warehouse from the current tables of another, without the covered rows and without its history."""
+def purge_warehouse(warehouse: Warehouse, target: Warehouse) -> None:
+    """Start a new warehouse from the current tables of another, without the history in which erased rows linger."""
     current = warehouse.snapshot()
-    tables = {name: current.read(name) for name in (*PERSONAL_TABLES, AUDIT) if name in current.tables}
     # Without declared tables, the new store takes over the columns that the serving table has gained.
-    purge_tables(tables, requests, TableStore(target.spark, target.root))
+    undeclared = TableStore(target.spark, target.root)
+    _import_into_new_store(undeclared, {name: current.read(name) for name in current.tables})
 
 
 def purge_report(tables: Mapping[str, DataFrame], purged: TableStore) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterdock.functions.text import to_type
-from rosterdock.operators import client_rules, erasure
+from rosterdock.jobs.erasure import without_erased
+from rosterdock.operators import client_rules
 from rosterdock.operators.audit import audit_files, require_no_member_fields
 from rosterdock.operators.joins import lookup
 from rosterdock.operators.merge import (
@@ -47,7 +48,7 @@ class LoadSettings:
     keep_rejected: whether rejected rows go to the quarantine table. The audit counts them either way.
     date_column, recover_names: how a row's client and date are found; see ``with_lineage``.
     client_rules: a table of per-client transformations and checks, which apply before the standard ones.
-    erasure_requests: a table of persons and clients whose rows are audited but stored nowhere.
+    erasure_requests: persons and clients whose rows are audited but stored nowhere, besides those already erased.
     """
 
     gates: Sequence[Callable[[DataFrame], None]] = ()
@@ -103,7 +104,7 @@ def load_batch(
     rows = with_lineage(spread(raw), settings.date_column, settings.recover_names)
     rows = rows.withColumns({name: to_type(F.col(name), kind) for name, kind in added.items()})
     with cached(check_rows(rows, settings)) as checked:
-        storable = without_erased(checked, settings)
+        storable = without_erased(checked, transaction, settings.erasure_requests)
         # Whichever action comes first fills the cache, so it runs alone.
         if settings.keep_rejected:
             append_quarantine(transaction, storable)
@@ -133,7 +134,8 @@ def _stamp(transaction: Transaction) -> dict[str, Column]:
 
 def append_quarantine(transaction: Transaction, checked: DataFrame) -> None:
     """Append the rejected ones among validated rows to the quarantine table."""
-    transaction.append(QUARANTINE, rejected(checked).withColumns(_stamp(transaction)))
+    # Each task rejects only a few of its rows, and would otherwise write them as a tiny file of its own.
+    transaction.append(QUARANTINE, rejected(checked).hint("rebalance").withColumns(_stamp(transaction)))
 
 
 def append_audit(transaction: Transaction, checked: DataFrame, manifest: DataFrame | None = None) -> None:
@@ -152,11 +154,6 @@ def check_rows(rows: DataFrame, settings: LoadSettings) -> DataFrame:
     return validate(rows, (*settings.checks, CLIENT_RULES))
 
 
-def without_erased(rows: DataFrame, settings: LoadSettings) -> DataFrame:
-    """The cleaned rows that none of the settings' erasure requests covers."""
-    return rows if settings.erasure_requests is None else erasure.spared(rows, settings.erasure_requests)
-
-
 def merge_into(transaction: Transaction, rows: DataFrame, rule: MergeRule = STANDARD_RULE) -> None:
     """Upsert accepted rows into the serving table. Only the rows that change are written and stamped."""
     rule = rule.also_refreshing(*_added_in(rows, transaction))

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from rosterdock.functions.changes import change_sign
+from rosterdock.jobs.erasure import without_erased
 from rosterdock.operators.joins import broadcast_if_small, lookup
 from rosterdock.schema import DELETE, INSERT
 from rosterdock.session import concurrently
@@ -35,15 +36,16 @@ def compact_tables(
 
 
 def restore_table(store: TableStore, name: str, version: int) -> int:
-    """Give a table the content that it had at ``version`` again. Returns the committed version.
+    """Give a table the content that it had at ``version`` again, but for erased members. Returns the committed version.
 
     The change feed tells which rows differ. Only those are written, as deletes of their present copies and inserts of
     their earlier ones, so the feed's consumers follow the restore.
     """
     with store.transaction(f"restore version {version}") as transaction:
         current, columns = transaction.read_with_row_ids(name), transaction.tables[name].schema.names
+        earlier = without_erased(store.read(name, version), transaction)
         images = current.withColumn("change_type", F.lit(DELETE)).unionByName(
-            store.read(name, version).withColumn("change_type", F.lit(INSERT)), allowMissingColumns=True
+            earlier.withColumn("change_type", F.lit(INSERT)), allowMissingColumns=True
         )
         net = store.changes(name, version + 1).groupBy(*columns).agg(F.sum(change_sign()).alias("_gained"))
         differing = broadcast_if_small(net.where("_gained != 0").drop("_gained"))

@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterdock.jobs.load import STANDARD_LOAD, LoadSettings, check_rows, merge_into, without_erased
+from rosterdock.jobs.erasure import without_erased
+from rosterdock.jobs.load import STANDARD_LOAD, LoadSettings, check_rows, merge_into
 from rosterdock.operators.joins import broadcast_if_small, lookup
 from rosterdock.operators.merge import collapse_repeated_keys
 from rosterdock.operators.validation import accepted, repair_common_faults
@@ -26,7 +27,8 @@ def replay_quarantine(
     with warehouse.transaction("replay quarantine") as transaction:
         held = transaction.read_with_row_ids(QUARANTINE)
         raw = held.select("raw.*", "file_path", *LINEAGE_COLUMNS, F.struct(*held.columns).alias("held"))
-        with cached(without_erased(accepted(check_rows(repair(raw), settings)), settings)) as released:
+        passing = accepted(check_rows(repair(raw), settings))
+        with cached(without_erased(passing, transaction, settings.erasure_requests)) as released:
             record = released.selectExpr(*RECORD_COLUMNS, "file_path", "held.quarantine_reason AS former_reason")
             concurrently(
                 warehouse.spark,

@@ -14,13 +14,12 @@ from rosterdock.schema import MEMBER_FIELDS
 
 # What a role can be granted on a field, from the most to the least revealing. Anything else hides the field.
 GRANTS = ("show", "mask", "hash")
+# Every role becomes a view in the session. Policies with more roles are refused rather than fetched.
+MAX_ROLES = 10_000
 
 
 def grants_by_role(policies: DataFrame) -> dict[str, dict[str, str]]:
-    """For each role, the treatment of the fields that it may see. The strictest policy on a field wins.
-
-    Views are defined in the session, so this fetches one short row per role.
-    """
+    """For each role, the treatment of the fields that it may see. The strictest policy on a field wins."""
     grants = F.lit(list(GRANTS))
     position = F.array_position(grants, F.col("treatment")).cast("int")
     strictness = F.when(position > 0, position).otherwise(len(GRANTS) + 1)
@@ -28,7 +27,9 @@ def grants_by_role(policies: DataFrame) -> dict[str, dict[str, str]]:
         F.try_element_at(grants, F.max(F.when(F.col("field_name") == field, strictness))).alias(field)
         for field in MEMBER_FIELDS
     ]
-    roles = policies.groupBy("role_name").agg(*strictest).collect()
+    roles = policies.groupBy("role_name").agg(*strictest).take(MAX_ROLES + 1)
+    if len(roles) > MAX_ROLES:
+        raise ValueError(f"The policies name more than {MAX_ROLES:,} roles.")
     return {role["role_name"]: {field: role[field] for field in MEMBER_FIELDS if role[field]} for role in roles}
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterdock.functions.text import is_blank
 from rosterdock.operators.joins import broadcast_if_small, lookup
+from rosterdock.schema import MEMBER_FIELDS
 from rosterdock.sources.tables import materialize
 
 
@@ -53,3 +54,24 @@ def verify_checksums(drops: DataFrame) -> DataFrame:
     return lookup(hashed, first, ["checksum"]).select(
         "drop_id", "file_name", "checksum", checksum_status().alias("status"), "first_drop_id"
     )
+
+
+def resent_files(raw: DataFrame) -> DataFrame:
+    """Files whose rows, in any order, are those of a file that landed earlier under another path.
+
+    A checksum of the bytes misses a copy that was sorted anew or got other line ends. Here the SHA-256 of every row is
+    added up instead, which any number of tasks can do for one file, and which shuffles no row.
+    """
+    digest = F.sha2(F.to_json(F.struct(*MEMBER_FIELDS)), 256).alias("digest")
+    # Seven hex digits a word leave each sum room for 2**35 rows.
+    sums = [F.expr(f"sum(bigint(conv(substr(digest, {start}, 7), 16, 10)))") for start in range(1, 36, 7)]
+    content = {"sums": F.array(*sums), "total_rows": F.count("*")}
+    files = materialize(
+        raw.select("file_path", "landed_at", digest)
+        .groupBy("file_path")
+        .agg(*[value.alias(name) for name, value in content.items()], F.min("landed_at").alias("landed_at")),
+        "file-contents",
+    )
+    first = files.groupBy(*content).agg(F.min(F.struct("landed_at", "file_path"))["file_path"].alias("first_path"))
+    repeats = lookup(files, first, list(content)).where("file_path != first_path")
+    return repeats.select("file_path", "first_path", "total_rows")

@@ -34,6 +34,27 @@ def spared(rows: DataFrame, requests: DataFrame) -> DataFrame:
     return with_erasure_time(rows, requests).where("erased_at IS NULL").drop("erased_at")
 
 
+def request_reach(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each request once, with its ``scope`` and how many rows, distinct names and clients it covers.
+
+    Many names under one id are a warning: the id is a placeholder, and erasing it would take other people along.
+    """
+    scope = "CASE WHEN member_id IS NOT NULL THEN 'person' WHEN client_id IS NOT NULL THEN 'client' ELSE 'nothing' END"
+    asked = requests.selectExpr("request_id", f"{scope} AS scope", "coalesce(string(member_id), client_id) AS subject")
+    asked, subject = asked.distinct(), ["scope", "subject"]
+    offered = rows.selectExpr("*", "stack(2, 'person', string(member_id), 'client', client_id) AS (scope, subject)")
+    counts = (
+        lookup(offered, broadcast_if_small(asked.select(*subject).distinct()), subject, "left_semi")
+        .groupBy(*subject)
+        .agg(
+            F.count("*").alias("covered_rows"),
+            F.count_distinct(F.struct("first_name", "last_name")).alias("name_count"),
+            F.count_distinct("client_id").alias("client_count"),
+        )
+    )
+    return lookup(asked, counts, subject).drop("subject").fillna(0, counts.columns[len(subject) :])
+
+
 def with_blocking(rows: DataFrame, requests: DataFrame, clock: str = "landed_at") -> DataFrame:
     """Adds ``is_blocked``: whether the row arrived after a request that covers it, and would undo the erasure."""
     is_blocked = F.expr(f"(erased_at <= {clock}) IS TRUE")

@@ -76,22 +76,24 @@ def members_as_of(snapshot: DataFrame, changes: DataFrame, days: Sequence[date])
     )
 
 
-def validity_periods(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each state of a member with the unbroken run of versions that held it; the end is null while it is current.
+def _balances(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per distinct row and commit that touched it: the copies that it ``added``, and those ``held`` afterwards.
 
-    The windows see at most one row per commit, because the copies of a row are summed first.
+    The window sees at most one row per commit, because the copies of a row are summed first.
     """
-    columns = snapshot.columns
-    by_version = Window.partitionBy(*columns).orderBy("commit_version")
+    added = _ledger(snapshot, changes).groupBy(*snapshot.columns, "commit_version").agg(F.sum("copies").alias("added"))
+    return added.withColumn("held", F.sum("added").over(Window.partitionBy(snapshot.columns).orderBy("commit_version")))
+
+
+def validity_periods(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each state of a member with the unbroken run of versions that held it; the end is null while it is current."""
+    next_turn = F.lead("commit_version").over(Window.partitionBy(snapshot.columns).orderBy("commit_version"))
     return (
-        _ledger(snapshot, changes)
-        .groupBy(*columns, "commit_version")
-        .agg(F.sum("copies").alias("added"))
-        .withColumn("held", F.sum("added").over(by_version))
+        _balances(snapshot, changes)
         .where("(held > 0) != (held - added > 0)")
-        .withColumn("valid_to_version", F.lead("commit_version").over(by_version))
+        .withColumn("valid_to_version", next_turn)
         .where("held > 0")
-        .selectExpr(*columns, "commit_version AS valid_from_version", "valid_to_version")
+        .selectExpr(*snapshot.columns, "commit_version AS valid_from_version", "valid_to_version")
     )
 
 
@@ -108,6 +110,30 @@ def commit_history(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     return commits.withColumn("rows_after", snapshot.agg(F.count("*")).scalar() + growth)
 
 
+def change_feed_faults(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per commit, the change rows that no table could have produced, and that would lead its consumers astray.
+
+    ``unknown_types`` have no meaning. ``unpaired_images`` are a key's before or after images without their other
+    half. ``absent_removals`` take away copies of a row that the table did not hold.
+    """
+    kind = F.col("change_type")
+    halves = F.count_if(kind == PREIMAGE) - F.count_if(kind == POSTIMAGE)
+    by_key = changes.groupBy("commit_version", *MEMBER_KEY).agg(
+        F.count("*").alias("change_rows"),
+        F.count_if(change_sign() == 0).alias("unknown_types"),
+        F.abs(halves).alias("unpaired_images"),
+    )
+    by_row = _balances(snapshot, changes).where("held < 0 AND added < 0")
+    by_row = by_row.selectExpr("commit_version", "-greatest(held, added) AS absent_removals")
+    counts = ("change_rows", "unknown_types", "unpaired_images", "absent_removals")
+    return (
+        by_key.unionByName(by_row, allowMissingColumns=True)
+        .groupBy("commit_version")
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts])
+        .withColumn("is_sound", F.expr("unknown_types + unpaired_images + absent_removals = 0"))
+    )
+
+
 def plan_switches(changes: DataFrame) -> DataFrame:
     """How often, and for how many members, an update replaced one plan by another."""
     update = ["commit_version", *MEMBER_KEY]

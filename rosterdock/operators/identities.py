@@ -59,7 +59,7 @@ def _compare_directly(people: DataFrame) -> DataFrame:
 def _compare_by_signature(people: DataFrame) -> DataFrame:
     # Each name is about to become hundreds of rows, so the partitions must not be merged for being small.
     tasks = people.sparkSession.sparkContext.defaultParallelism
-    names = people.select(*_BLOCK, "name").distinct().repartition(tasks, *_BLOCK, "name")
+    names = people.select(*_BLOCK, "name").distinct().repartition(tasks)
     alike = similar_names(names, _BLOCK).union(names.selectExpr("*", "name", "0"))
     named = lookup(people, alike, [*_BLOCK, "name"], "inner")
     paired = lookup(named, _as_other(people), [*_BLOCK, "other_name"], "inner")

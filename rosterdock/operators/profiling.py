@@ -1,4 +1,4 @@
-"""Profiles of a raw feed, to judge its quality before choosing rules for it."""
+"""Profiles of a raw feed, to assess its quality before choosing rules for it."""
 
 from __future__ import annotations
 

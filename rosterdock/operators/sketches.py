@@ -72,8 +72,10 @@ def frequent_member_ids(rows: DataFrame, share: float = 0.005) -> DataFrame:
         .agg(F.expr(f"approx_top_k_accumulate(member_id, {tracked})").alias("sketch"), F.count("*").alias("id_rows"))
     )
     combined = F.expr(f"approx_top_k_combine(sketch, {tracked})")
+    # Spark cannot combine no sketches at all, and would try that for an empty input unless there is a grouping.
     return (
-        partial.agg(combined.alias("sketch"), F.sum("id_rows").alias("id_rows"))
+        partial.groupBy(F.lit("all"))
+        .agg(combined.alias("sketch"), F.sum("id_rows").alias("id_rows"))
         .selectExpr("id_rows", f"inline(approx_top_k_estimate(sketch, {reported})) AS (member_id, approx_rows)")
         .where(F.col("approx_rows") >= F.col("id_rows") * (0.75 * share))
         .drop("id_rows")

@@ -4,3 +4,26 @@ Every plan is a function of ``(spark, data_dir)`` that returns a DataFrame. A pl
 a new folder under ``spark.checkpoint.dir`` and returns what it reads back from there. Beside each module lies a
 ``*_sql`` module that states the same results in DuckDB's SQL, for the tests to compare with.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def catalog() -> dict[str, Plan]:
+    """Every plan by its name: the public functions of this package, but for the shared inputs and the SQL."""
+    names = [module.name for module in pkgutil.iter_modules(__path__, f"{__name__}.")]
+    modules = [importlib.import_module(name) for name in names if not name.endswith((".inputs", "_sql"))]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

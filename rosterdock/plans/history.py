@@ -43,6 +43,11 @@ def commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.commit_history(*roster_and_changes(spark, data_dir))
 
 
+def change_feed_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per commit, whether its change rows are sound enough for a replica or gold table to follow."""
+    return history.change_feed_faults(*roster_and_changes(spark, data_dir))
+
+
 def plan_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves between plans that the before and after images show."""
     return history.plan_switches(read_table(spark, data_dir, "roster_changes"))

@@ -84,3 +84,20 @@ FROM (SELECT *, DATE '2026-01-01' + CAST(unnest(range(59)) AS INTEGER) AS report
             UNION ALL SELECT plan_id, {utc_day("commit_time")}, {SIGN} FROM roster_changes))
 GROUP BY plan_id, report_date
 """
+
+CHANGE_FEED_FAULTS = f"""
+WITH steps AS (SELECT {SERVING}, commit_version, sum(step) AS added
+               FROM (SELECT {SERVING}, 0 AS commit_version, 1 AS step FROM member_roster
+                     UNION ALL SELECT {SERVING}, commit_version, {SIGN} FROM roster_changes) GROUP BY ALL),
+     absent AS (SELECT commit_version, sum(greatest(-added - greatest(before, 0), 0)) AS copies
+                FROM (SELECT *, sum(added) OVER (PARTITION BY {SERVING} ORDER BY commit_version) - added AS before
+                      FROM steps) GROUP BY 1),
+     unpaired AS (SELECT commit_version, sum(abs(balance)) AS images
+                  FROM (SELECT commit_version, sum({SIGN}) AS balance FROM roster_changes
+                        WHERE change_type NOT IN ('insert', 'delete') GROUP BY commit_version, {KEY}) GROUP BY 1)
+SELECT commit_version, change_rows, unknown_types, coalesce(images, 0)::BIGINT AS unpaired_images,
+       copies::BIGINT AS absent_removals, unknown_types + unpaired_images + absent_removals = 0 AS is_sound
+FROM (SELECT commit_version, count(*) AS change_rows, count(*) FILTER ({SIGN} = 0) AS unknown_types
+      FROM roster_changes GROUP BY 1)
+JOIN absent USING (commit_version) LEFT JOIN unpaired USING (commit_version)
+"""

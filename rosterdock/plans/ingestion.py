@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from rosterdock.jobs import gates
 from rosterdock.jobs.batch import run_batch
 from rosterdock.jobs.failures import FailureLog
-from rosterdock.jobs.load import run_load
+from rosterdock.jobs.load import LoadSettings, run_load
 from rosterdock.operators.deliveries import latest_drops
 from rosterdock.operators.reports import stacked_reports
 from rosterdock.plans.inputs import FIRST_RUN_AT, landing_folder, new_warehouse
 from rosterdock.schema import ADDING_CHANGES, RECORD_COLUMNS
 from rosterdock.session import work_folder
-from rosterdock.sources.landing import deliver, read_csv
+from rosterdock.sources.landing import deliver
 from rosterdock.sources.store import new_run_id
 from rosterdock.sources.tables import read_table, stream_table
 from rosterdock.sources.warehouse import AUDIT, MEMBERS, QUARANTINE
@@ -113,15 +113,14 @@ def ingest_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream job behind each of the strict gates, and return the record of the runs that failed."""
     drops, sources = read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "feed_sources")
-    warehouse, checkpoint = new_warehouse(spark), work_folder(spark, "checkpoint")
     folder, log = landing_folder(spark, data_dir), FailureLog(spark, work_folder(spark, "failures"))
     strict_runs = {
-        "ingest verified files": lambda: gates.require_matching_checksums(latest_drops(drops)),
-        "ingest active clients": lambda: gates.require_active_clients(read_csv(spark, [folder]), sources),
-        "ingest with strict birth dates": lambda: gates.require_parsable_dobs(read_csv(spark, [folder])),
+        "ingest verified files": lambda _: gates.require_matching_checksums(latest_drops(drops)),
+        "ingest active clients": lambda raw: gates.require_active_clients(raw, sources),
+        "ingest with strict birth dates": gates.require_parsable_dobs,
     }
     for job, gate in strict_runs.items():
+        warehouse, checkpoint = new_warehouse(spark), work_folder(spark, "checkpoint")
         with suppress(gates.DeliveryRefused), log.watching(job) as run_id:
-            gate()
-            ingest_folder(warehouse, folder, checkpoint, run_id=run_id)
+            ingest_folder(warehouse, folder, checkpoint, LoadSettings(gates=[gate]), run_id=run_id)
     return log.read()

@@ -1,4 +1,4 @@
-"""Models that learn from the tables' past and judge the rest."""
+"""Models that learn from the tables' past and score the rest."""
 
 from __future__ import annotations
 

@@ -12,7 +12,7 @@ from rosterdock.operators import privacy
 from rosterdock.operators.access import register_role_views
 from rosterdock.operators.audit import identifiers_in_file_names
 from rosterdock.operators.dummy_identities import with_dummy_identities
-from rosterdock.operators.erasure import blocking_summary, with_blocking
+from rosterdock.operators.erasure import blocking_summary, request_reach, with_blocking
 from rosterdock.plans.inputs import accepted_feed, new_store, roster_and_changes, roster_warehouse
 from rosterdock.schema import MEMBER_FIELDS
 from rosterdock.session import spread
@@ -78,6 +78,11 @@ def audit_pii_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return identifiers_in_file_names(read_table(spark, data_dir, "ingest_audit"), _roster(spark, data_dir))
 
 
+def erasure_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each erasure request would delete from the roster, to be looked over before it is carried out."""
+    return request_reach(_roster(spark, data_dir), _requests(spark, data_dir))
+
+
 def erase_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the requested persons and clients from the serving table, and return what is left."""
     warehouse = roster_warehouse(spark, data_dir)

@@ -84,3 +84,14 @@ SELECT file_path, count(*) FILTER (NOT is_blocked) AS passed_rows, count(*) FILT
 FROM (SELECT *, {is_covered("f", "e.requested_at <= f.landed_at")} AS is_blocked FROM {ACCEPTED_FEED} f)
 GROUP BY file_path
 """
+
+ERASURE_PREVIEW = """
+SELECT request_id,
+       CASE WHEN r.member_id NOT NULL THEN 'person' WHEN r.client_id NOT NULL THEN 'client' ELSE 'nothing' END AS scope,
+       count(m.member_id) AS covered_rows,
+       count(DISTINCT row(first_name, last_name)) FILTER (m.member_id NOT NULL) AS name_count,
+       count(DISTINCT m.client_id) AS client_count
+FROM (SELECT DISTINCT * FROM erasure_requests) r
+LEFT JOIN member_roster m ON coalesce(m.member_id = r.member_id, m.client_id = r.client_id)
+GROUP BY 1, 2
+"""

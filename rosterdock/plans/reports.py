@@ -13,6 +13,11 @@ def members_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.members_by_client(read_table(spark, data_dir, "member_roster"))
 
 
+def member_id_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's distinct member ids in lists of bounded length, for clients too large to list in one row."""
+    return reports.member_id_blocks(read_table(spark, data_dir, "member_roster"))
+
+
 def top_zip_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five zip codes with the most distinct members."""
     return reports.top_zip_codes(read_table(spark, data_dir, "member_roster"))

@@ -18,6 +18,12 @@ SELECT client_id, count(DISTINCT member_id) AS total_members, list_sort(list(DIS
 FROM member_roster GROUP BY client_id
 """
 
+MEMBER_ID_BLOCKS = """
+SELECT client_id, member_id - (member_id % 65536 + 65536) % 65536 AS block_start,
+       list_sort(list(DISTINCT member_id)) AS member_ids
+FROM member_roster GROUP BY 1, 2
+"""
+
 TOP_ZIP_CODES = top_zips("member_roster")
 
 TOP_ZIPS_PER_CLIENT = """

@@ -19,9 +19,9 @@ from rosterdock.streaming.consumers import follow_changes
 from rosterdock.streaming.ingest import ingest_in_arrival_order
 
 # Where the playback of each table pauses. No result depends on these.
-FEED_PAUSES = (midnight(date(2026, 3, 15)),)
+FEED_PAUSES = (midnight(date(2026, 3, 10)), midnight(date(2026, 3, 20)))
 AUDIT_PAUSES = (midnight(date(2026, 2, 1)),)
-CHANGE_FEED_PAUSES = (180,)
+CHANGE_FEED_PAUSES = (120, 240)
 
 
 def stream_upsert_late_files(spark: SparkSession, data_dir: str) -> DataFrame:

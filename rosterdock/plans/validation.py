@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterdock.jobs import screening
 from rosterdock.jobs.load import append_audit, append_quarantine
-from rosterdock.operators import client_rules, profiling, validation
+from rosterdock.operators import client_rules, deliveries, profiling, validation
 from rosterdock.plans.inputs import new_store, new_warehouse
 from rosterdock.schema import MEMBER_FIELDS
 from rosterdock.sources.tables import read_table
@@ -58,6 +58,11 @@ def misnamed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.misnamed_files(_feed(spark, data_dir), read_table(spark, data_dir, "feed_sources"))
 
 
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that only repeat the rows of an earlier file, with the path under which those first came."""
+    return deliveries.resent_files(_feed(spark, data_dir))
+
+
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values and lengths of every raw field, per client."""
     return profiling.field_profile(_feed(spark, data_dir))

@@ -35,7 +35,8 @@ STRICT_DOB_GATE = rf"""
 SELECT file_path, count(*) FILTER (is_fatal) AS fatal_rows, count(*) FILTER (NOT claims) AS missing_rows,
        min(dob) FILTER (is_fatal) AS first_fatal, fatal_rows = 0 AS loadable
 FROM (SELECT file_path, dob,
-             coalesce(regexp_matches(dob, ' |\d\d/\d\d/\d\d\d\d|\d\d\d\d/\d\d/\d\d|\d\d\d\d-\d\d-\d\d'), false) AS claims,
+             coalesce(regexp_matches(dob, ' |\d\d/\d\d/\d\d\d\d|\d\d\d\d/\d\d/\d\d|\d\d\d\d-\d\d-\d\d'), false)
+                 AS claims,
              claims AND {BIRTH_DATE} IS NULL AS is_fatal
       FROM member_feed)
 GROUP BY file_path
@@ -111,3 +112,10 @@ FROM member_feed
 LEFT JOIN (SELECT client_id, list([field_name, rule_kind, rule_arg] ORDER BY rule_id) AS steps
            FROM feed_rules WHERE is_enabled GROUP BY client_id) ON client_id = {CLIENT}
 """
+
+RESENT_FILES = f"""
+SELECT file_path, first(file_path) OVER (PARTITION BY content ORDER BY landed, file_path) AS first_path,
+       len(content) AS total_rows
+FROM (SELECT file_path, min(landed_at) AS landed, list_sort(list([{FIELDS}])) AS content FROM member_feed GROUP BY 1)
+QUALIFY file_path != first_path
+"""

@@ -20,9 +20,12 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load generates about seventy classes; room for more spares each micro-batch from compiling them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column costs several JVM round trips per expression.
+    # Recording the Python call site of every column costs several calls to the JVM per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Up to this size a file may well be one row group or one gzip stream, which only a single task can read.
+MAX_SPREAD_BYTES = 256 * 2**20
+
 _CACHE_SETTINGS = {
     # Compressing a cache that is read two or three times costs more than computing its rows that often.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
@@ -34,7 +37,28 @@ _CACHE_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("rosterdock").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_on_one_machine(spark):
+        # Spark's defaults expect a cluster and remote files. Here, files are cheap to list and to open.
+        on_one_machine = {
+            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.files.openCostInBytes": "256k",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+        }
+        _set_unless_given(spark, on_one_machine)
+    return spark
+
+
+def _is_on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def _set_unless_given(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Set those of the SQL settings that the session has no value for, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -45,7 +69,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not _is_on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="rosterdock-"))
         shared = context.getCheckpointDir()
@@ -62,21 +86,24 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [future.result() for future in futures]
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """The rows of a scan in as many tasks as their size deserves, even if its files have few splits, as gzip has.
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes for the rows, from the sizes of their files. No data is read."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    This pays off ahead of costly work on every row. A scan that can keep half the cores busy is not shuffled.
-    """
-    is_narrow = 2 * rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
-    return rows.hint("rebalance") if is_narrow else rows
+
+def spread(rows: DataFrame, by: str = "member_id") -> DataFrame:
+    """The rows of a few small files dealt out to more tasks, ahead of costly work on each. Others are not shuffled."""
+    if estimated_bytes(rows) > MAX_SPREAD_BYTES:
+        return rows
+    # A micro-batch does not tell its files.
+    sources = len(rows.inputFiles()) or rows.rdd.getNumPartitions()
+    return rows.hint("rebalance", by) if 2 * sources < rows.sparkSession.sparkContext.defaultParallelism else rows
 
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Use other defaults for SQL settings inside the block. Values that the session was given stay in force."""
-    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
+    unset = _set_unless_given(spark, settings)
     try:
         yield
     finally:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterdock.functions import csv_lines
-from rosterdock.operators.joins import lookup
+from rosterdock.operators.joins import broadcast_if_small, lookup
 from rosterdock.sources.files import escape_glob, file_stream
 from rosterdock.sources.landing import keep_files, with_source_path
 
@@ -40,7 +40,7 @@ def pieces_of_lines(lines: DataFrame) -> DataFrame:
     placed = lines.where(csv_lines.has_content(F.col("line"))).select("file_path", place.alias("place"), "line")
     first = placed.groupBy("file_path").agg(F.min(F.struct("place", "line")).alias("first"))
     headers = _with_names(first.selectExpr("file_path", "first.line AS header", "first.place AS header_place"))
-    return lookup(placed, headers, ["file_path"], "inner").selectExpr(
+    return lookup(placed, broadcast_if_small(headers), ["file_path"], "inner").selectExpr(
         "file_path", "header", "names", "place = header_place AS is_first", "if(is_first, array(), array(line)) AS body"
     )
 

@@ -80,8 +80,9 @@ def folder_manifest(spark: SparkSession, folder: str, whole_file_bytes: int = MA
     """``file_name``, MD5 ``checksum`` and ``size_bytes`` of every file with content, computed on the executors."""
     files = spark.read.format("binaryFile").load(escape_glob(folder))
     files = files.withColumn("stored_name", lineage.file_name(F.col("path")))
-    hashed = files.where(F.col("length") <= whole_file_bytes).select("stored_name", "length", F.md5("content"))
-    large = files.where(F.col("length") > whole_file_bytes).select("stored_name", "length")
+    is_large = F.col("_metadata.file_size") > whole_file_bytes
+    hashed = files.where(~is_large).select("stored_name", "length", F.md5("content"))
+    large = files.where(is_large).select("stored_name", "length")
     if not large.isEmpty():
         hashed = hashed.union(_hash_in_blocks(large, Folder(spark, folder).arrow_uri()))
     hashed = hashed.toDF("stored_name", "size_bytes", "checksum")

@@ -14,6 +14,8 @@ AUDIT = "audit"
 PENDING = "pending"
 # The rows that replays took out of quarantine, as repaired, with the reasons they had been held for.
 RELEASED = "released"
+# The erasure requests that were carried out. No later load, replay or restore brings their rows back.
+ERASED = "erased"
 
 
 class Warehouse(TableStore):

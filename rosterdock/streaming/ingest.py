@@ -23,14 +23,19 @@ def ingest_folder(
     settings: LoadSettings = STANDARD_LOAD,
     files_per_batch: int | None = None,
     run_id: str | None = None,
+    every: str | None = None,
 ) -> None:
     """Load every file of the landing folder that the checkpoint has not seen, then stop.
 
     A run merges as one batch. ``files_per_batch`` cuts a large backlog into micro-batches, so that a crash repeats
     little work; their accepted rows then wait and are merged together at the end, with the same result.
+
+    With ``every``, such as "5 minutes", the run goes on looking for files, and merges each micro-batch at once.
     """
     run_id = run_id or new_run_id()
-    defer_merge = files_per_batch is not None or warehouse.snapshot().has_rows(PENDING)
+    if every:
+        merge_pending(warehouse, settings.merge_rule, run_id)
+    defer_merge = not every and (files_per_batch is not None or warehouse.snapshot().has_rows(PENDING))
     by_header = columns_by_header(warehouse, settings)
 
     def load(transaction: Transaction, batch: DataFrame) -> None:
@@ -38,7 +43,7 @@ def ingest_folder(
         load_batch(transaction, raw, settings, defer_merge=defer_merge)
 
     files = (stream_lines if by_header else stream_csv)(warehouse.spark, landing, files_per_batch)
-    run_stream("ingest", files, warehouse, checkpoint, load, run_id)
+    run_stream("ingest", files, warehouse, checkpoint, load, run_id, every)
     merge_pending(warehouse, settings.merge_rule, run_id)
 
 

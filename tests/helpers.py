@@ -51,7 +51,7 @@ def frame(spark, schema, rows):
 
 
 def raw_rows(spark, *differences, extra=""):
-    """One raw row per dictionary of the values in which it differs from a valid one; ``extra`` declares more columns."""
+    """One raw row per dictionary of the values in which it differs from a valid one; ``extra`` adds columns."""
     rows = [tuple({**VALID_ROW, **difference}.values()) for difference in differences]
     return frame(spark, f"{RAW_SCHEMA}, file_path string{extra and ', '}{extra}", rows)
 

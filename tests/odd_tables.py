@@ -81,6 +81,15 @@ def _numbered(table, name):
     return table.add_column(0, name, pa.array(range(1, table.num_rows + 1), BIG))
 
 
+def _with_resent_files(feed):
+    """The feed and further files with the rows of one of its own: the same, reversed, one short, and one doubled."""
+    rows = feed.to_pylist()
+    sent = [row for row in rows if row["file_path"] == rows[0]["file_path"]]
+    for number, copy in enumerate([sent, sent[::-1], sent[1:], [sent[1], *sent[1:]]], start=3):
+        rows += [{**row, "file_path": f"/drop/acme_2026-03-02_{number}.csv"} for row in copy]
+    return pa.Table.from_pylist(rows, feed.schema)
+
+
 def _csv_file(chance):
     names = [*MEMBER_FIELDS, *chance.sample(sorted(ADDED_VALUES), chance.randrange(4))]
     if chance.random() < 0.3:
@@ -232,7 +241,7 @@ def odd_tables(seed=7):
         entries.append({**entries[0], "file_name": drop["file_name"], "checksum": checksum})
     requests = _numbered(_draw(chance, 6, request), "request_id")
     return {
-        "member_feed": _draw(chance, 1500, feed, repeats=150),
+        "member_feed": _with_resent_files(_draw(chance, 1500, feed, repeats=150)),
         "landing_files": drops,
         "member_roster": roster,
         "roster_changes": changes,

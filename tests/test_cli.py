@@ -78,16 +78,17 @@ def test_looking_after_an_adopted_table(run, settings, spark, warehouse, store,
     requests = settings("requests", {"request_id": 1, "member_id": 502})
     run("adopt", *tables, "--members", tmp_path / "old", "--format", "orc")
     run("deduplicate", *tables)
+    assert values(run("erase", *tables, "--requests", requests, "--dry-run", read="requests"), "covered_rows") == [1]
     run("erase", *tables, "--requests", requests)
     assert values(warehouse.read(MEMBERS), "member_id") == [501]
 
-    run("restore", *tables, "--to-version", 2)
+    run("restore", *tables, "--to-version", 1)
     run("compact", *tables)
     run("publish", *tables, "--to", store.root)
-    assert values(store.read(PUBLISHED), "member_id") == [501, 502]
-    run("purge", *tables, "--requests", requests, "--to", tmp_path / "purged")
-    assert values(Warehouse(spark, str(tmp_path / "purged")).read(MEMBERS), "member_id") == [501]
-    assert values(run("history", *tables, read="history"), "commit_version") == [1, 2, 3, 4, 5]
+    assert values(store.read(PUBLISHED), "member_id") == [501, 501]
+    run("purge", *tables, "--to", tmp_path / "purged")
+    assert values(Warehouse(spark, str(tmp_path / "purged")).changes(MEMBERS), "member_id") == [501, 501]
+    assert values(run("history", *tables, read="history"), "commit_version") == [1, 2, 3, 3, 4, 5]
 
     monkeypatch.delenv(cli.SALT_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match=cli.SALT_VARIABLE):
@@ -97,6 +98,7 @@ def test_looking_after_an_adopted_table(run, settings, spark, warehouse, store,
     assert values(run("anonymize", *tables, read="anonymized_members"), "suppressed") == [True, True]
 
 
-def test_a_plan_runs_by_name(run, small_dir):
-    top = run("plan", "reports.top_zip_codes", "--data", small_dir, read="top_zip_codes")
-    assert values(top, "place") == [1, 2, 3, 4, 5]
+def test_plans_are_listed_and_run_by_name(run, small_dir, capsys):
+    run("plans")
+    assert "top_zip_codes" in capsys.readouterr().out
+    assert values(run("plan", "top_zip_codes", "--data", small_dir, read="top_zip_codes"), "place") == [1, 2, 3, 4, 5]

@@ -4,7 +4,12 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from rosterdock.operators.sketches import LAG_PERCENTILES, daily_member_sketches, frequent_member_ids, members_from_sketches
+from rosterdock.operators.sketches import (
+    LAG_PERCENTILES,
+    daily_member_sketches,
+    frequent_member_ids,
+    members_from_sketches,
+)
 from rosterdock.plans import estimates
 from rosterdock.plans.inputs_sql import ACCEPTED_FEED, CHECKED_FEED
 from tests.helpers import bag, run_sql
@@ -16,8 +21,8 @@ def data_dir(request):
 
 
 def test_distinct_members_are_within_five_percent(spark, data_dir):
-    statement = f"SELECT client_id, count(*), count(DISTINCT member_id) FROM {ACCEPTED_FEED} GROUP BY ROLLUP (client_id)"
-    exact = {client: counts for client, *counts in bag(run_sql(data_dir, statement))}
+    query = f"SELECT client_id, count(*), count(DISTINCT member_id) FROM {ACCEPTED_FEED} GROUP BY ROLLUP (client_id)"
+    exact = {client: counts for client, *counts in bag(run_sql(data_dir, query))}
     found = estimates.approx_members_by_client(spark, data_dir).collect()
     assert len(found) == len(exact)
     for client, rows, members in found:
@@ -52,6 +57,10 @@ def test_hot_ids_stand_out_among_more_ids_than_a_sketch_holds(spark):
     assert found == {-1: pytest.approx(133_334, abs=1000), -2: pytest.approx(2066, abs=1000)}
 
 
+def test_without_any_id_none_is_hot(spark):
+    assert frequent_member_ids(spark.range(9).selectExpr("nullif(id, id) AS member_id")).collect() == []
+
+
 def test_daily_summaries_stay_small_and_count_a_returning_member_once(spark):
     rows = spark.range(400_000).selectExpr(
         "'acme' AS client_id", "id % 300000 AS member_id", "timestamp_seconds(id) AS landed_at"

@@ -1,6 +1,8 @@
 """The stream and batch jobs on files in a landing folder: restarts, crashes, late and rewritten files."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -67,6 +69,24 @@ def test_a_backlog_in_micro_batches_merges_as_one_batch_even_after_a_crash(spark
     assert not warehouse.snapshot().has_rows(PENDING)
 
 
+def test_a_running_stream_takes_files_as_they_land_and_compacts(spark, warehouse, landing, checkpoint, tmp_path):
+    with ThreadPoolExecutor(1) as pool:
+        run = pool.submit(ingest_folder, warehouse, str(landing), checkpoint, every="200 milliseconds")
+        try:
+            for day, version in ((1, 1), (2, 3)):
+                (tmp_path / "draft").write_text(csv_text({"plan_id": f"PLN{day}"}))
+                (tmp_path / "draft").rename(landing / f"acme_2026-03-0{day}.csv")
+                deadline = time.monotonic() + 300
+                while warehouse.latest_version() < version and not run.done() and time.monotonic() < deadline:
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    run.result()
+    assert values(warehouse.read(MEMBERS), "plan_id") == ["PLN2"]
+    assert values(warehouse.history().where("commit_version = 3"), "operation", "table_name") == [("compact", MEMBERS)]
+
+
 def test_the_batch_job_reloads_only_changed_bytes(warehouse, landing):
     assert run_batch(warehouse, str(landing)) is None
     (landing / "acme_2026-03-02.csv").write_text(csv_text({"dob": "02/30/1984"}))

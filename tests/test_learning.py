@@ -17,7 +17,8 @@ from rosterdock.sources.tables import read_table
 from tests.helpers import bag, frame, raw_rows, run_sql, stored_rows, values
 
 CUT = datetime(2026, 2, 10, tzinfo=UTC)
-FILES = f"""(SELECT client_id, file_name, greatest(max(total_rows), 0) AS size, {NAME_DATE} < '2026-02-10' AS is_training
+FILES = f"""(SELECT client_id, file_name, greatest(max(total_rows), 0) AS size,
+                    {NAME_DATE} < '2026-02-10' AS is_training
              FROM ingest_audit GROUP BY client_id, file_name)"""
 
 
@@ -53,8 +54,8 @@ def test_file_sizes_are_predicted_better_than_by_the_clients_median(spark, mediu
     def error(predict):
         return fmean(abs(math.log1p(file.total_rows) - math.log1p(predict(file))) for file in files)
 
-    assert len(files) >= 200
-    assert error(lambda file: file.expected_rows) <= 0.8 * error(lambda file: medians.get(file.client_id, medians[None]))
+    baseline = error(lambda file: medians.get(file.client_id, medians[None]))
+    assert len(files) >= 200 and error(lambda file: file.expected_rows) <= 0.8 * baseline
 
 
 def test_every_odd_later_file_gets_a_positive_size(spark, odd_dir):

@@ -1,12 +1,12 @@
 """Every plan that has SQL beside it returns exactly that SQL's rows, on ordinary tables and on very odd ones."""
 
-import importlib
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-from rosterdock import plans
+from rosterdock.plans import catalog
 from tests.helpers import bag, run_sql
 
 # On small tables a plan mostly waits for Spark to plan and schedule, so several run side by side.
@@ -15,12 +15,10 @@ PLANS_AT_ONCE = 6
 
 def stated_plans():
     """Each plan with the SQL constant of its name."""
-    modules = {module.name for module in pkgutil.iter_modules(plans.__path__)}
-    for name in sorted(module for module in modules - {"inputs"} if f"{module}_sql" in modules):
-        code, statements = (importlib.import_module(f"{plans.__name__}.{module}") for module in (name, f"{name}_sql"))
-        for label, plan in vars(code).items():
-            if getattr(plan, "__module__", None) == code.__name__ and hasattr(statements, label.upper()):
-                yield pytest.param(plan, getattr(statements, label.upper()), id=label)
+    for name, plan in catalog().items():
+        beside = f"{plan.__module__}_sql"
+        if find_spec(beside) and (statement := getattr(import_module(beside), name.upper(), None)):
+            yield pytest.param(plan, statement, id=name)
 
 
 @pytest.fixture(scope="module")

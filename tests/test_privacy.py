@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rosterdock.jobs import erasure, surrogates
 from rosterdock.jobs.failures import FailureLog
 from rosterdock.jobs.load import run_load
+from rosterdock.jobs.maintenance import restore_table
 from rosterdock.jobs.migrations import add_member_columns
 from rosterdock.operators.access import register_role_views
 from rosterdock.operators.audit import identifiers_in_file_names
@@ -17,7 +18,7 @@ from rosterdock.operators.dummy_identities import with_dummy_identities
 from rosterdock.plans import ingestion, privacy
 from rosterdock.plans.inputs_sql import ACCEPTED_FEED, CHECKED_FEED, LATEST_DROPS, file_counts, reduced
 from rosterdock.schema import ERASURE_REQUEST_SCHEMA, MEMBER_FIELDS
-from rosterdock.sources.warehouse import AUDIT, MEMBERS, QUARANTINE, Warehouse
+from rosterdock.sources.warehouse import AUDIT, ERASED, MEMBERS, QUARANTINE, Warehouse
 from tests.helpers import VALID_ROW, bag, frame, raw_rows, run_sql, stored_rows, stored_text, values
 
 LOAD_OUTCOMES = (
@@ -91,26 +92,41 @@ def test_an_audit_table_with_a_member_field_is_refused(spark):
         identifiers_in_file_names(audit, stored_rows(spark))
 
 
-def test_erasing_tells_the_consumers_and_purging_leaves_no_trace(spark, warehouse, tmp_path):
+def test_erased_members_never_come_back_and_purging_leaves_no_trace(spark, warehouse, tmp_path):
     person = {"member_id": "502", "last_name": "Gone"}
     client = {"member_id": "503", "last_name": "Gone", "file_path": "birch_2026-03-02.csv"}
     add_member_columns(warehouse, {"dependents": "int"})
-    run_load(warehouse, raw_rows(spark, {}, person, {**person, "dob": None}, client, {**client, "member_id": None}))
+    delivery = raw_rows(spark, {}, person, {**person, "dob": None}, client, {**client, "member_id": None})
+    run_load(warehouse, delivery)
     made = datetime(2026, 3, 3, tzinfo=UTC)
     rows = [(1, 502, "cedar", made), (2, None, "birch", made), (3, None, None, made)]
     requests = frame(spark, ERASURE_REQUEST_SCHEMA, rows)
 
+    erased = erasure.erase_members(warehouse, requests)
+    erasure.erase_members(warehouse, requests)
+    restore_table(warehouse, MEMBERS, erased - 1)
+    assert values(warehouse.changes(MEMBERS, erased), "member_id", "change_type") == [(502, "delete"), (503, "delete")]
+    assert warehouse.read(QUARANTINE).isEmpty() and bag(warehouse.read(ERASED)) == bag(requests)
+
     purged = Warehouse(spark, str(tmp_path / "purged"))
-    erasure.purge_warehouse(warehouse, requests, purged)
-    assert "Gone" in stored_text(warehouse.root) and "Gone" not in stored_text(purged.root)
+    erasure.purge_warehouse(warehouse, purged)
     assert bag(purged.read(AUDIT)) == bag(warehouse.read(AUDIT))
+    run_load(purged, delivery)
+    assert bag(purged.read(MEMBERS)) == bag(warehouse.read(MEMBERS))
+    assert "Gone" in stored_text(warehouse.root) and "Gone" not in stored_text(purged.root)
     with pytest.raises(ValueError, match="earlier versions"):
-        erasure.purge_warehouse(warehouse, requests, purged)
+        erasure.purge_warehouse(warehouse, purged)
 
-    version = erasure.erase_members(warehouse, requests)
-    erasure.erase_members(warehouse, requests)
-    assert values(warehouse.changes(MEMBERS, version), "member_id", "change_type") == [(502, "delete"), (503, "delete")]
-    assert bag(warehouse.read(MEMBERS)) == bag(purged.read(MEMBERS)) and warehouse.read(QUARANTINE).isEmpty()
+
+def test_no_file_of_purged_tables_holds_a_covered_row(spark, store):
+    requests = frame(spark, ERASURE_REQUEST_SCHEMA, [(1, 502, None, None), (2, None, "birch", None)])
+    rejections = [(None, "Gone", "/drop/birch_1.csv"), (502, "Gone", "acme_1.csv"), (None, "Quill", "acme_1.csv")]
+    tables = {
+        "members": stored_rows(spark, {}, {"member_id": 502, "last_name": "Gone"}),
+        "rejected": frame(spark, "member_id bigint, last_name string, file_path string", rejections),
+    }
+    erasure.purge_tables(tables, requests, store)
+    assert "Gone" not in stored_text(store.root) and stored_text(store.root).count("Quill") == 2
 
 
 def test_failures_are_recorded_without_the_values_that_they_quote(spark, tmp_path):
@@ -131,7 +147,7 @@ def test_refused_runs_name_their_fault_and_no_member(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
     failures = ingestion.failure_alerts(spark, data_dir)
     texts = dict(values(failures, "job", "error_text"))
-    wrong = f"SELECT * FROM {LATEST_DROPS} WHERE trim(sent_md5, ' ') != '' AND lower(trim(sent_md5, ' ')) != md5(csv_text)"
+    wrong = f"SELECT * FROM {LATEST_DROPS} WHERE lower(trim(sent_md5, ' ')) NOT IN ('', md5(csv_text))"
     mismatches = run_sql(data_dir, wrong).num_rows
     assert texts.get("ingest verified files", "0 file").startswith(f"{mismatches} file")
     assert "impossible birth dates" in texts["ingest with strict birth dates"]

@@ -5,7 +5,7 @@ from datetime import date
 
 from rosterdock.operators import client_rules, validation
 from rosterdock.operators.audit import audit_files
-from rosterdock.operators.validation import DATED_FILE, ID_AND_PLAN, ID_FORMAT, PAST_DOB, READABLE_DOB, STANDARD_CHECKS
+from rosterdock.operators.validation import ID_AND_PLAN, ID_FORMAT, PAST_DOB, READABLE_DOB, STANDARD_CHECKS
 from rosterdock.schema import RULE_SCHEMA
 from tests.helpers import frame, raw_rows, values
 
