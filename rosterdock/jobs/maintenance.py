@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from rosterdock.functions.changes import change_sign
-from rosterdock.jobs.erasure import without_erased
+from rosterdock.jobs.erasure import PERSONAL_TABLES, without_erased
 from rosterdock.operators.joins import broadcast_if_small, lookup
 from rosterdock.schema import DELETE, INSERT
 from rosterdock.session import concurrently
@@ -43,7 +43,9 @@ def restore_table(store: TableStore, name: str, version: int) -> int:
     """
     with store.transaction(f"restore version {version}") as transaction:
         current, columns = transaction.read_with_row_ids(name), transaction.tables[name].schema.names
-        earlier = without_erased(store.read(name, version), transaction)
+        earlier = store.read(name, version)
+        if name in PERSONAL_TABLES:
+            earlier = without_erased(earlier, transaction)
         images = current.withColumn("change_type", F.lit(DELETE)).unionByName(
             earlier.withColumn("change_type", F.lit(INSERT)), allowMissingColumns=True
         )

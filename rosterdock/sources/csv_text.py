@@ -7,7 +7,7 @@ that is read whole is one piece, so its lines meet their header without a shuffl
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,9 +63,9 @@ def read_pieces(
     return small.unionByName(pieces_of_lines(_located_lines(scan(whole=False))))
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, limits: Mapping[str, int] | None = None) -> DataFrame:
     """The lines of the files that appear in a folder, as a stream whose micro-batches suit ``pieces_of_lines``."""
-    return _located_lines(with_source_path(file_stream(spark, files_per_batch).text(escape_glob(folder))))
+    return _located_lines(with_source_path(file_stream(spark, limits).text(escape_glob(folder))))
 
 
 def read_columns(pieces: DataFrame, by_name: Sequence[str], by_position: Sequence[str] = ()) -> DataFrame:

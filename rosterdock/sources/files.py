@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -14,17 +15,19 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes every file under a folder exactly once, whatever its name and age."""
+def file_stream(spark: SparkSession, limits: Mapping[str, int] | None = None) -> DataStreamReader:
+    """A reader that takes every file under a folder exactly once, whatever its name and age.
+
+    ``limits`` holds Spark's option for the size of a micro-batch, ``maxFilesPerTrigger`` or ``maxBytesPerTrigger``.
+    """
     # By default a stream ignores files that were last modified a week before its newest one. And for each name that
     # looks like a pattern, such as "a[1].csv", it lists all files of the batch again; only the recursive lookup drops
     # those repeats.
-    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup="true")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return spark.readStream.options(maxFileAge="36500d", recursiveFileLookup="true", **(limits or {}))
 
 
 class Folder:
-    """A folder of small text files, reached through the Hadoop file system that Spark itself uses for it."""
+    """A folder, reached through the Hadoop file system that Spark itself uses for it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
@@ -43,6 +46,10 @@ class Folder:
         uri = self._system.makeQualified(self._to_path(self._path)).toUri().toASCIIString()
         return re.sub(r"^s3a:", "s3:", uri)
 
+    def size(self) -> int:
+        """The bytes in all files under the folder."""
+        return self._system.getContentSummary(self._to_path(self._path)).getLength()
+
     def count(self, pattern: str) -> int:
         """How many files match a glob pattern."""
         return len(self._system.globStatus(self._to_path(f"{escape_glob(self._path)}/{pattern}")) or ())

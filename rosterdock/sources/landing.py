@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,9 +70,9 @@ def read_csv(spark: SparkSession, paths: Sequence[str], chosen: DataFrame | None
     return with_source_path(scan if chosen is None else keep_files(scan, chosen)).drop("_metadata")
 
 
-def stream_csv(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_csv(spark: SparkSession, folder: str, limits: Mapping[str, int] | None = None) -> DataFrame:
     """As ``read_csv``, as a stream of the files that appear under a folder. A path is read once, even if rewritten."""
-    reader = file_stream(spark, files_per_batch).schema(RAW_SCHEMA).options(**CSV_OPTIONS)
+    reader = file_stream(spark, limits).schema(RAW_SCHEMA).options(**CSV_OPTIONS)
     return with_source_path(reader.csv(escape_glob(folder)))
 
 

@@ -10,11 +10,22 @@ from pyspark.sql import DataFrame
 from rosterdock.jobs.load import STANDARD_LOAD, LoadSettings, columns_by_header, load_batch, merge_pending
 from rosterdock.schema import MEMBER_FIELDS
 from rosterdock.sources.csv_text import pieces_of_lines, read_columns, stream_lines
+from rosterdock.sources.files import Folder
 from rosterdock.sources.landing import stream_csv
 from rosterdock.sources.store import Transaction, new_run_id
 from rosterdock.sources.warehouse import PENDING, Warehouse
 from rosterdock.streaming.runner import run_stream
 
+# A micro-batch is cached on the executors and repeated whole after a crash, so its size needs a bound.
+MAX_BATCH_BYTES = 2**39
+
+
+def _batch_limits(landing: Folder, files_per_batch: int | None) -> dict[str, int]:
+    """How to cut the folder's new files into micro-batches; nothing if they are sure to fit into one."""
+    if files_per_batch:
+        return {"maxFilesPerTrigger": files_per_batch}
+    return {"maxBytesPerTrigger": MAX_BATCH_BYTES} if landing.size() > MAX_BATCH_BYTES else {}
+
 
 def ingest_folder(
     warehouse: Warehouse,
@@ -27,22 +38,23 @@ def ingest_folder(
 ) -> None:
     """Load every file of the landing folder that the checkpoint has not seen, then stop.
 
-    A run merges as one batch. ``files_per_batch`` cuts a large backlog into micro-batches, so that a crash repeats
-    little work; their accepted rows then wait and are merged together at the end, with the same result.
+    A run merges as one batch. A large backlog is cut into micro-batches of ``files_per_batch`` files or else of 512 GB,
+    so that a crash repeats little work; their accepted rows wait and are merged at the end, with the same result.
 
     With ``every``, such as "5 minutes", the run goes on looking for files, and merges each micro-batch at once.
     """
     run_id = run_id or new_run_id()
     if every:
         merge_pending(warehouse, settings.merge_rule, run_id)
-    defer_merge = not every and (files_per_batch is not None or warehouse.snapshot().has_rows(PENDING))
+    limits = _batch_limits(Folder(warehouse.spark, landing), files_per_batch)
+    defer_merge = not every and (bool(limits) or warehouse.snapshot().has_rows(PENDING))
     by_header = columns_by_header(warehouse, settings)
 
     def load(transaction: Transaction, batch: DataFrame) -> None:
         raw = read_columns(pieces_of_lines(batch), by_header, MEMBER_FIELDS) if by_header else batch
         load_batch(transaction, raw, settings, defer_merge=defer_merge)
 
-    files = (stream_lines if by_header else stream_csv)(warehouse.spark, landing, files_per_batch)
+    files = (stream_lines if by_header else stream_csv)(warehouse.spark, landing, limits)
     run_stream("ingest", files, warehouse, checkpoint, load, run_id, every)
     merge_pending(warehouse, settings.merge_rule, run_id)
 

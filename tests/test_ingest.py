@@ -56,13 +56,15 @@ def test_a_batch_counts_once_whether_the_crash_comes_before_or_after_its_commit(
     assert [warehouse.read(table).count() for table in (MEMBERS, QUARANTINE, AUDIT)] == [1, 1, 1]
 
 
-def test_a_backlog_in_micro_batches_merges_as_one_batch_even_after_a_crash(spark, warehouse, landing, checkpoint):
+@pytest.mark.parametrize("files", [1, None], ids=["cut by files", "cut by bytes"])
+def test_a_backlog_merges_as_one_batch_even_after_a_crash(spark, warehouse, landing, checkpoint, monkeypatch, files):
+    monkeypatch.setattr("rosterdock.streaming.ingest.MAX_BATCH_BYTES", 1)
     for age, (day, gender) in enumerate([(3, "F"), (1, "M")]):
         path = landing / f"acme_2026-03-0{day}.csv"
         path.write_text(csv_text({"gender": gender, "plan_id": f"PLN{day}"}))
         os.utime(path, (age, age))
     with pytest.raises(DrillCrash):
-        ingest_folder(CrashingWarehouse(spark, warehouse.root), str(landing), checkpoint, files_per_batch=1)
+        ingest_folder(CrashingWarehouse(spark, warehouse.root), str(landing), checkpoint, files_per_batch=files)
     assert warehouse.latest_version() == 2 and warehouse.read(MEMBERS).isEmpty()
     ingest_folder(warehouse, str(landing), checkpoint)
     assert values(warehouse.read(MEMBERS), "gender", "plan_id") == [("MALE", "PLN3")]
