@@ -60,11 +60,19 @@ OPTIONS = {
     "--version": {"type": int, "help": "read this version instead of the latest"},
     "--out": {"help": "new folder for the whole results as Parquet (default: print their first rows)"},
     "statement": {"help": "a Spark SQL query on the views members, quarantine and audit"},
-    "name": {"choices": catalog(), "metavar": "name", "help": "a name that the command 'plans' lists"},
+    "name": {"choices": catalog(), "metavar": "name", "help": "one of the plans listed below"},
 }
 LOAD_OPTIONS = ("--warehouse", "--landing", "--rules", "--date-column", "--recover-names", "--strict-dob")
 
 
+def _existing(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    """The warehouse, which must have a commit: a mistyped folder must not pass for one without members."""
+    warehouse = Warehouse(spark, options.warehouse)
+    if not warehouse.latest_version():
+        raise SystemExit(f"Nothing has been loaded into {warehouse.root}.")
+    return warehouse
+
+
 def _with_rules(spark: SparkSession, options: argparse.Namespace, standard: LoadSettings) -> LoadSettings:
     rules = read_configuration(spark, options.rules, RULE_SCHEMA) if options.rules else None
     return replace(standard, client_rules=rules)
@@ -119,7 +127,7 @@ def batch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def report(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Report the members of each client, the top zip codes and each file's error rate."""
-    tables = Warehouse(spark, options.warehouse).snapshot(options.version)
+    tables = _existing(spark, options).snapshot(options.version)
     return {
         "members_by_client": reports.members_by_client(tables.read(MEMBERS)),
         "top_zip_codes": reports.top_zip_codes(tables.read(MEMBERS)),
@@ -129,25 +137,25 @@ def report(spark: SparkSession, options: argparse.Namespace) -> Results:
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Query the serving, quarantine and audit tables by name."""
-    Warehouse(spark, options.warehouse).register_views(options.version)
+    _existing(spark, options).register_views(options.version)
     return {"result": spark.sql(options.statement)}
 
 
 def changes(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Read the change feed of the serving table."""
-    return {"changes": Warehouse(spark, options.warehouse).changes(MEMBERS, options.since_version, options.version)}
+    return {"changes": _existing(spark, options).changes(MEMBERS, options.since_version, options.version)}
 
 
 def gold(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Bring a gold table of distinct members up to date from the commits that it has not seen."""
     totals = MemberTotals(TableStore(spark, options.to), options.by)
-    totals.catch_up(Warehouse(spark, options.warehouse))
+    totals.catch_up(_existing(spark, options))
     return {totals.table: totals.read()}
 
 
 def publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace a copy of the serving table that is partitioned by creation date."""
-    members = Warehouse(spark, options.warehouse).read(MEMBERS)
+    members = _existing(spark, options).read(MEMBERS)
     publishing.publish_members(TableStore(spark, options.to), members, options.by_client)
 
 
@@ -155,12 +163,12 @@ def pseudonymize(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Copy the serving table with salted hashes for identifiers. The salt is read from ROSTERDOCK_SALT."""
     if not (salt := os.environ.get(SALT_VARIABLE)):
         raise SystemExit(f"Set {SALT_VARIABLE} to a secret text.")
-    return {"pseudonymized_members": privacy.pseudonymize(Warehouse(spark, options.warehouse).read(MEMBERS), salt)}
+    return {"pseudonymized_members": privacy.pseudonymize(_existing(spark, options).read(MEMBERS), salt)}
 
 
 def anonymize(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Copy the serving table without identifiers, and measure who would stay identifiable with more detail."""
-    members = Warehouse(spark, options.warehouse).read(MEMBERS)
+    members = _existing(spark, options).read(MEMBERS)
     return {
         "anonymized_members": privacy.anonymize(members),
         "reidentification_risk": privacy.reidentification_risk(members),
@@ -183,7 +191,7 @@ def monitor(spark: SparkSession, options: argparse.Namespace) -> Results:
 
 def history(spark: SparkSession, options: argparse.Namespace) -> Results:
     """List the commits: when, by whom, in which run, and how many rows of which table."""
-    return {"history": Warehouse(spark, options.warehouse).history()}
+    return {"history": _existing(spark, options).history()}
 
 
 def inspect(spark: SparkSession, options: argparse.Namespace) -> Results:
@@ -205,18 +213,18 @@ def evolve(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def replay(spark: SparkSession, options: argparse.Namespace) -> None:
     """Repair common faults in quarantined rows, and merge those that now pass."""
-    repairs.replay_quarantine(Warehouse(spark, options.warehouse), settings=_with_rules(spark, options, STANDARD_LOAD))
+    repairs.replay_quarantine(_existing(spark, options), settings=_with_rules(spark, options, STANDARD_LOAD))
 
 
 def deduplicate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Leave one row per key in a serving table that was imported with repeats."""
-    repairs.repair_repeated_keys(Warehouse(spark, options.warehouse))
+    repairs.repair_repeated_keys(_existing(spark, options))
 
 
 def erase(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Delete the requested persons and clients from the serving and quarantine tables, and list what each covered."""
     requests = read_configuration(spark, options.requests, ERASURE_REQUEST_SCHEMA)
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _existing(spark, options)
     reach = request_reach(warehouse.read(MEMBERS), requests)
     if not options.dry_run:
         erasure.erase_members(warehouse, requests)
@@ -225,26 +233,20 @@ def erase(spark: SparkSession, options: argparse.Namespace) -> Results:
 
 def purge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start a new warehouse from the current tables, without the earlier versions that still hold erased rows."""
-    erasure.purge_warehouse(Warehouse(spark, options.warehouse), Warehouse(spark, options.to))
+    erasure.purge_warehouse(_existing(spark, options), Warehouse(spark, options.to))
 
 
 def restore(spark: SparkSession, options: argparse.Namespace) -> None:
     """Put the serving table back to an earlier version, as a new commit."""
-    maintenance.restore_table(Warehouse(spark, options.warehouse), MEMBERS, options.to_version)
+    maintenance.restore_table(_existing(spark, options), MEMBERS, options.to_version)
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite the tables that many commits have made slow to read."""
-    for table in maintenance.compact_tables(Warehouse(spark, options.warehouse), options.dead_share):
+    for table in maintenance.compact_tables(_existing(spark, options), options.dead_share):
         print(f"Compacted {table}.")
 
 
-def plans(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the ready-made plans and what each does."""
-    for name, function in catalog().items():
-        print(f"{name:34}{function.__doc__}")
-
-
 def plan(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Run one of the ready-made plans on a folder of Parquet tables."""
     return {options.name: catalog()[options.name](spark, options.data)}
@@ -271,7 +273,6 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], Results | None], tup
     purge: ("--warehouse", "--to"),
     restore: ("--warehouse", "--to-version"),
     compact: ("--warehouse", "--dead-share"),
-    plans: (),
     plan: ("name", "--data", "--out"),
 }
 
@@ -286,6 +287,9 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         for option in options:
             subparser.add_argument(option, **OPTIONS[option])
+    listing = commands.choices[plan.__name__]
+    listing.formatter_class = argparse.RawDescriptionHelpFormatter
+    listing.epilog = "\n".join(f"{name:34}{function.__doc__}" for name, function in catalog().items())
     return parser
 
 

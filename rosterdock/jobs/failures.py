@@ -19,7 +19,8 @@ from rosterdock.sources.store import new_run_id
 
 FAILURE_SCHEMA = "run_id string, job string, failed_at timestamp, error_type string, error_text string"
 
-_SPARK_CONDITION = re.compile(r"\[[A-Z]+(?:[_.][A-Z]+)+\]")
+# Spark's error conditions and the classes of Java's exceptions.
+_ERROR_NAME = re.compile(r"\[[A-Z]+(?:[_.][A-Z]+)+\]|\b(?:java|org\.apache)(?:\.\w+)+(?:Exception|Error)\b")
 _LONG_NUMBER = re.compile(r"\d{6,}")
 
 
@@ -37,10 +38,10 @@ def safe_error_text(error: BaseException) -> str:
         for name, value in parameters:
             text = text.replace(value, f"<{name}>") if value else text
         return text
-    conditions = dict.fromkeys(_SPARK_CONDITION.findall(str(error)))
+    names = dict.fromkeys(_ERROR_NAME.findall(str(error)))
     frames = traceback.extract_tb(error.__traceback__)
     places = [f"{PurePath(frame.filename).name}:{frame.lineno}" for frame in frames]
-    return " ".join([*conditions, "(message withheld) at", " > ".join(places)])
+    return " ".join([*names, "(message withheld) at", " > ".join(places)])
 
 
 class FailureLog:

@@ -17,8 +17,11 @@ from rosterdock.sources.tables import materialize
 
 # Scores are standard deviations above what chance explains.
 ANOMALY_SCORE = 5.0
-# The mix of all clients counts as this many rows of each client's own, which matters for those with little history.
-PRIOR_ROWS = 5.0
+# A client's mix wanders from file to file, by as much as chance would move a sample of this size. Without allowing for
+# that, every very large file would stand out for a difference that does not matter.
+WANDER_ROWS = 500
+
+_FILE = ("client_id", "file_path", "accepted_rows")
 
 
 def _shape(field: str) -> Column:
@@ -58,8 +61,8 @@ def trait_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def _with_usual_shares(counts: DataFrame) -> DataFrame:
-    """Adds each value's ``usual_share`` in the client's other files, and the ``choices`` of values that it knows."""
+def _with_totals(counts: DataFrame) -> DataFrame:
+    """Adds the rows of the file and of its client, the client's rows with the value, and its ``choices`` of values."""
     by_client = counts.groupBy("client_id", "trait", "value").agg(F.sum("in_file").alias("in_client"))
     totals = {
         ("file_path", "trait"): counts.groupBy("file_path", "trait").agg(F.sum("in_file").alias("accepted_rows")),
@@ -70,10 +73,36 @@ def _with_usual_shares(counts: DataFrame) -> DataFrame:
     }
     for keys, total in totals.items():
         counts = lookup(counts, total, keys)
-    prior = f"{PRIOR_ROWS} * in_client / client_rows"
-    return counts.withColumn(
-        "usual_share", F.expr(f"(in_client - in_file + {prior}) / (client_rows - accepted_rows + {PRIOR_ROWS})")
+    return counts
+
+
+def _deviance(observed: Column, expected: Column) -> Column:
+    return F.when(observed > 0, 2 * observed * F.ln(F.try_divide(observed, expected))).otherwise(0.0)
+
+
+def _trait_scores(counts: DataFrame) -> DataFrame:
+    """Per file and trait: how unlike the client's other files it is, and the value that adds ``most`` to that."""
+    in_file, in_client, rows, client_rows = map(F.col, ("in_file", "in_client", "accepted_rows", "client_rows"))
+    in_others, file_weight = in_client - in_file, rows / client_rows
+    surprise = _deviance(in_file, in_client * file_weight) + _deviance(in_others, in_client * (1 - file_weight))
+    shares = (in_file / rows).alias("file_share"), F.try_divide(in_others, client_rows - rows).alias("usual_share")
+    traits = (
+        _with_totals(counts)
+        .groupBy(*_FILE, "trait", "client_rows", "choices")
+        .agg(
+            F.sum(surprise).alias("surprise"),
+            F.sum(in_client).alias("rows_with_its_values"),
+            F.max(F.struct(F.round(surprise, 6), "value", *shares)).alias("most"),
+        )
     )
+    # Values that the file never shows have no row of their own, and are accounted for all at once.
+    unshown = client_rows - F.col("rows_with_its_values")
+    statistic = F.col("surprise") + _deviance(unshown, unshown * (1 - file_weight))
+    dispersion, freedom = 1 + rows * (1 - file_weight) / WANDER_ROWS, F.greatest(F.col("choices") - 1, F.lit(1))
+    # Wilson and Hilferty's cube root turns a chi-squared statistic into a standard normal one.
+    variance = 2 / (9 * freedom)
+    score = (F.cbrt(statistic / dispersion / freedom) - 1 + variance) / F.sqrt(variance)
+    return traits.withColumn("score", F.round(score, 2))
 
 
 def _with_places(files: DataFrame) -> DataFrame:
@@ -89,20 +118,7 @@ def _with_places(files: DataFrame) -> DataFrame:
 
 def rank_unusual_files(raw: DataFrame) -> DataFrame:
     """Each file with accepted rows, ranked within its client, with the trait and value in which it departs most."""
-    values = _with_usual_shares(materialize(trait_counts(spread(raw)), "trait-counts")).withColumns(
-        {
-            "file_share": F.expr("in_file / accepted_rows"),
-            "surprise": F.expr("2 * in_file * ln(in_file / accepted_rows / usual_share)"),
-        }
-    )
-    file = ["client_id", "file_path", "accepted_rows"]
-    traits = values.groupBy(*file, "trait").agg(
-        F.sum("surprise").alias("statistic"),
-        F.expr("greatest(max(choices) - 1, 1)").alias("freedom"),
-        F.max(F.struct("surprise", "value", "file_share", "usual_share")).alias("most"),
-    )
-    # Wilson and Hilferty's cube root turns a chi-squared statistic into a standard normal one.
-    score = F.expr("round((cbrt(statistic / freedom) - 1 + 2 / (9 * freedom)) / sqrt(2 / (9 * freedom)), 2)")
-    finding = F.struct(score.alias("score"), "trait", "most.value", "most.file_share", "most.usual_share")
-    files = materialize(traits.groupBy(*file).agg(F.max(finding).alias("finding")).select(*file, "finding.*"), "scores")
+    traits = _trait_scores(materialize(trait_counts(spread(raw)), "trait-counts"))
+    finding = F.max(F.struct("score", "trait", "most.value", "most.file_share", "most.usual_share")).alias("finding")
+    files = materialize(traits.groupBy(*_FILE).agg(finding).select(*_FILE, "finding.*"), "file-scores")
     return _with_places(files).withColumn("is_anomalous", F.col("score") > ANOMALY_SCORE)

@@ -98,7 +98,13 @@ def test_looking_after_an_adopted_table(run, settings, spark, warehouse, store,
     assert values(run("anonymize", *tables, read="anonymized_members"), "suppressed") == [True, True]
 
 
+def test_an_erasure_in_a_mistyped_warehouse_does_not_pass_for_done(run, settings, warehouse):
+    with pytest.raises(SystemExit, match="Nothing has been loaded"):
+        run("erase", "--warehouse", warehouse.root, "--requests", settings("requests", {"member_id": 501}))
+
+
 def test_plans_are_listed_and_run_by_name(run, small_dir, capsys):
-    run("plans")
+    with pytest.raises(SystemExit):
+        run("plan", "--help")
     assert "top_zip_codes" in capsys.readouterr().out
     assert values(run("plan", "top_zip_codes", "--data", small_dir, read="top_zip_codes"), "place") == [1, 2, 3, 4, 5]

@@ -1,4 +1,4 @@
-"""The stream and batch jobs on files in a landing folder: restarts, crashes, late and rewritten files."""
+"""The stream and batch jobs on made-up files in a landing folder: restarts, crashes, late and rewritten files."""
 
 import os
 import time

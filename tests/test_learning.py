@@ -14,7 +14,7 @@ from rosterdock.learning.member_match import score_reviews
 from rosterdock.plans import learning
 from rosterdock.plans.inputs_sql import ACCEPTED_FEED, NAME_DATE
 from rosterdock.sources.tables import read_table
-from tests.helpers import bag, frame, raw_rows, run_sql, stored_rows, values
+from tests.helpers import VALID_ROW, bag, frame, raw_rows, run_sql, stored_rows, values
 
 CUT = datetime(2026, 2, 10, tzinfo=UTC)
 FILES = f"""(SELECT client_id, file_name, greatest(max(total_rows), 0) AS size,
@@ -96,6 +96,13 @@ def test_planted_faults_rank_first_and_no_sound_file_is_flagged(spark):
     assert all(row.place == 1 + sum(other.score > row.score for other in ranked) for row in ranked)
 
 
+def test_a_very_large_file_is_not_flagged_for_a_slight_difference(spark):
+    path, plan = "concat('acme_2026-03-02_', id % 2)", "if(id < 50000 + id % 2 * 3000, 'PLN1', 'PLN2')"
+    rows = spark.range(100_000).select(*[F.lit(value).alias(name) for name, value in VALID_ROW.items()], "id")
+    raw = rows.withColumns({"file_path": F.expr(path), "plan_id": F.expr(plan)})
+    assert values(rank_unusual_files(raw), "is_anomalous") == [False, False]
+
+
 def test_every_odd_file_with_an_accepted_row_gets_a_finite_score(spark, odd_dir):
     ranked = learning.learn_file_anomalies(spark, odd_dir).where("abs(score) < double('inf')")
     expected = run_sql(odd_dir, f"SELECT file_path, count(*) FROM {ACCEPTED_FEED} GROUP BY 1")

@@ -1,4 +1,4 @@
-"""Which rows are accepted, why the others are not, and how files are counted."""
+"""Which rows are accepted, why the others are not, and how files are counted. The faulty values are made up."""
 
 import random
 from datetime import date
