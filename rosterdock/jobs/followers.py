@@ -55,6 +55,8 @@ class Follower(ABC):
         serving, applied = warehouse.snapshot(), self.last_version()
         if applied is None:
             self.start_from(serving.read(MEMBERS), serving.version)
+        elif applied > serving.version:
+            raise ValueError(f"Table {self.table} is at version {applied}, so it follows another warehouse.")
         else:
             self.refresh(warehouse.changes(MEMBERS, applied + 1, serving.version))
 

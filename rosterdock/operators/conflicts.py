@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rosterdock.operators.joins import broadcast_if_small, lookup
 from rosterdock.operators.merge import STANDARD_RULE
 from rosterdock.schema import MEMBER_KEY
+from rosterdock.sources.tables import materialize
 
 FROZEN_FIELDS = ("dob", "gender", "client_id")
 
@@ -22,33 +23,39 @@ def merge_outcomes(sent: DataFrame, stored: DataFrame) -> DataFrame:
     its key landed before it. Otherwise it repeats its date, unless it is the first to bring that date.
     """
     arrivals = sent.withColumn("landed", F.unix_micros("landed_at"))
-    deliveries = arrivals.groupBy(*_KEY_AND_DATE, "landed", "file_path").agg(F.count("*").alias("copies"))
-    judged = lookup(deliveries, _date_arrivals(arrivals, stored), _KEY_AND_DATE).selectExpr(
-        "file_path",
-        "copies",
-        "is_first_date",
-        "(overtaken_at < landed) IS TRUE AS is_late",
-        "NOT is_late AND landed = first_landed AND file_path <=> first_path AS brings_date",
+    # Only the few dates that have late rows are kept apart; all others just count for the file that brought them.
+    if_overtaken = F.when(F.expr("overtaken_at < last_landed"), F.struct(*_KEY_AND_DATE, "overtaken_at"))
+    in_time, leads = F.expr("(overtaken_at < first_landed) IS NOT TRUE"), F.col("is_first_date")
+    dates = materialize(
+        _date_arrivals(arrivals, stored)
+        .groupBy(F.col("first_path").alias("file_path"), if_overtaken.alias("overtaken"))
+        .agg(F.count_if(leads).alias("new_rows"), F.count_if(in_time & ~leads).alias("newer_rows")),
+        "date-arrivals",
     )
-    return judged.groupBy("file_path").agg(
-        F.expr("count_if(brings_date AND is_first_date)").alias("new_rows"),
-        F.expr("count_if(brings_date AND NOT is_first_date)").alias("newer_rows"),
-        F.expr("sum(if(is_late, 0, copies - int(brings_date)))").alias("same_day_rows"),
-        F.expr("sum(if(is_late, copies, 0))").alias("late_rows"),
+    brought = dates.groupBy("file_path").agg(*[F.sum(name).alias(name) for name in ("new_rows", "newer_rows")])
+    return (
+        lookup(arrivals, broadcast_if_small(dates.where("overtaken IS NOT NULL").select("overtaken.*")), _KEY_AND_DATE)
+        .groupBy("file_path")
+        .agg(F.count("*").alias("all_rows"), F.expr("count_if(overtaken_at < landed)").alias("late_rows"))
+        .join(brought, "file_path", "left")
+        .fillna(0)
+        .withColumn("same_day_rows", F.expr("all_rows - new_rows - newer_rows - late_rows"))
+        .select("file_path", "new_rows", "newer_rows", "same_day_rows", "late_rows")
     )
 
 
 def _date_arrivals(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per key and date: when and in which file it first came, when a newer date did, and whether it led the key.
+    """Per key and date: when it came first and last, its first file, when a newer date came, and if it led the key.
 
     The windows see one row per date of a key, so the calendar bounds them.
     """
     known = stored.select(*_KEY_AND_DATE, F.lit(_BEFORE_ALL_ARRIVALS).alias("landed"))
+    rank = F.struct("landed", *STANDARD_RULE.order, "file_path")
     dates = (
         arrivals.unionByName(known, allowMissingColumns=True)
         .groupBy(*_KEY_AND_DATE)
-        .agg(F.min(F.struct("landed", *STANDARD_RULE.order, "file_path")).alias("first"))
-        .selectExpr(*_KEY_AND_DATE, "first.landed AS first_landed", "first.file_path AS first_path")
+        .agg(F.min(rank).alias("first"), F.max("landed").alias("last_landed"))
+        .selectExpr(*_KEY_AND_DATE, "first.landed AS first_landed", "last_landed", "first.file_path AS first_path")
     )
     newest_first = Window.partitionBy(*MEMBER_KEY).orderBy(F.desc("creation_date"))
     newer = newest_first.rowsBetween(Window.unboundedPreceding, -1)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rosterdock.functions.changes import change_sign
 from rosterdock.functions.times import each_day, midnight, utc_date
-from rosterdock.operators.joins import lookup, replicate
+from rosterdock.operators.joins import key_filter, lookup, replicate
 from rosterdock.schema import DELETE, INSERT, MEMBER_KEY, POSTIMAGE, PREIMAGE
 
 
@@ -41,7 +41,8 @@ def table_at_version(snapshot: DataFrame, changes: DataFrame, version: int) -> D
 
 def net_changes(snapshot: DataFrame, changes: DataFrame, start: int, end: int) -> DataFrame:
     """The change rows that turn version ``start`` into version ``end``, without what cancels out in between."""
-    copies = _copies_at(snapshot, changes, {"before": start, "after": end})
+    touched = key_filter(changes.where(F.col("commit_version").between(*sorted((start, end)))).select(*MEMBER_KEY))
+    copies = _copies_at(touched(snapshot), touched(changes), {"before": start, "after": end})
     keys = copies.groupBy(*MEMBER_KEY).agg(
         F.expr("max(before) > 0").alias("key_before"), F.expr("max(after) > 0").alias("key_after")
     )

@@ -50,10 +50,10 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def key_filter(wanted: DataFrame, limit: int = MAX_BROADCAST_HASHES) -> Callable[[DataFrame], DataFrame]:
     """A step that thins a table out during its scan, ahead of a join on the columns of ``wanted``.
 
-    Every row with a wanted key stays, and few others are left to shuffle. The table's key columns must have the same
-    names and types. With more than ``limit`` wanted keys nothing is broadcast and all rows stay.
+    Every row with a wanted key stays, and few others are left to shuffle. Both sides are hashed as the types of
+    ``wanted``. With more than ``limit`` wanted keys nothing is broadcast and all rows stay.
     """
-    key_hash = F.xxhash64(*wanted.columns)
+    key_hash = F.xxhash64(*[F.col(key.name).try_cast(key.dataType) for key in wanted.schema])
     hashes = wanted.select(key_hash.alias("_key_hash")).distinct()
     if hashes.count() > limit:
         return lambda rows: rows

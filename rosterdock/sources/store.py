@@ -134,8 +134,7 @@ class Snapshot:
         table = self.tables[name]
         if table.live_rows + table.dead_rows <= LARGE_TABLE_ROWS:
             return self.read_with_row_ids(name)
-        wanted = incoming.select(*[F.col(key).cast(table.schema[key].dataType) for key in keys])
-        return self._live_rows(name, key_filter(wanted))
+        return self._live_rows(name, key_filter(incoming.select(*keys)))
 
     def read_changes(self, name: str, parts: Sequence[Part]) -> DataFrame:
         """The change rows in the given folders of a table."""

@@ -11,7 +11,7 @@ from rosterdock.jobs.followers import MemberTotals, Replica
 from rosterdock.jobs.load import run_merge
 from rosterdock.schema import ERASURE_REQUEST_SCHEMA, SOURCE_SCHEMA
 from rosterdock.sources.tables import replay
-from rosterdock.sources.warehouse import MEMBERS
+from rosterdock.sources.warehouse import MEMBERS, Warehouse
 from rosterdock.streaming import monitors
 from rosterdock.streaming.consumers import follow_changes
 from tests.helpers import bag, frame, raw_rows, stored_rows, values
@@ -48,6 +48,8 @@ def test_a_replica_catches_up_with_imports_merges_and_erasures(spark, store, war
     replica.catch_up(warehouse)
     assert values(replica.read(), "member_id") == [501, 501, 503]
     assert bag(replica.read()) == bag(warehouse.read(MEMBERS))
+    with pytest.raises(ValueError, match="another warehouse"):
+        replica.catch_up(Warehouse(spark, f"{warehouse.root}-other"))
 
 
 def test_a_delete_may_overtake_its_insert(spark, store, checkpoint):

@@ -81,6 +81,8 @@ def test_a_running_stream_takes_files_as_they_land_and_compacts(spark, warehouse
                 deadline = time.monotonic() + 300
                 while warehouse.latest_version() < version and not run.done() and time.monotonic() < deadline:
                     time.sleep(0.2)
+            for query in spark.streams.active:
+                query.processAllAvailable()
         finally:
             for query in spark.streams.active:
                 query.stop()

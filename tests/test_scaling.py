@@ -74,7 +74,7 @@ def test_a_summary_beyond_the_limit_is_shuffled_instead(spark, small_dir, large,
 
 
 def test_a_key_filter_keeps_all_rows_rather_than_broadcast_too_many_keys(spark):
-    rows, wanted = spark.range(100), spark.range(3)
+    rows, wanted = spark.range(100), spark.range(3).selectExpr("int(id) AS id")
     assert [joins.key_filter(wanted, limit)(rows).count() for limit in (3, 2)] == [3, 100]
 
 
