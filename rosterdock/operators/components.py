@@ -1,31 +1,30 @@
 """Connected components of a graph of ids, by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every node follows the neighbour, or itself, with the smallest hash, and the links are redrawn between
-those leaders. Whatever the graph's shape, a constant share of its nodes is expected to vanish, so a chain of any
-length takes logarithmically many steps. No step gathers a node's neighbours in one place.
+In each step every node follows the neighbour, or itself, that comes first in some order, and the links are redrawn
+between those leaders until none is left. Every other step orders the nodes by a hash. Whatever the graph's shape, a
+constant share of its nodes is then expected to vanish, so a chain of any length takes logarithmically many steps.
+The steps in between order them by id, which settles at once a group whose members are all tied to the smallest.
+No step gathers a node's neighbours in one place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rosterdock.operators.joins import lookup
-from rosterdock.sources.tables import materialize
+from rosterdock.sources.tables import Hold, materialize, scratch_tables
 
-# Once contraction has left no more links than this, 16 MB of ids, one task finishes them faster than further steps.
-MAX_FINAL_LINKS = 1_000_000
 
-
-def connected_components(nodes: DataFrame, links: DataFrame, max_final_links: int = MAX_FINAL_LINKS) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``node`` with the smallest id of its ``component`` and the component's ``size``.
 
     ``nodes`` has one column of distinct ids and ``links`` two, both of which name ids among the nodes.
     """
-    roots = _roots(materialize(links.toDF("a", "b").where("a != b"), "links"), max_final_links)
+    with scratch_tables(links.sparkSession) as hold:
+        roots = materialize(_roots(hold(links.toDF("a", "b").where("a != b")), hold), "roots")
     components = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return (
         nodes.toDF("node")
@@ -34,27 +33,29 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_final_links: in
     )
 
 
-def _roots(links: DataFrame, max_final_links: int) -> DataFrame:
+def _roots(links: DataFrame, hold: Hold) -> DataFrame:
     """Each linked ``node`` with a ``root`` that it shares with exactly the nodes of its component."""
     steps = []
-    for seed in count():
-        leaders = materialize(_choose_leaders(links, seed), "leaders")
+    for step in count():
+        leaders = hold(_choose_leaders(links, step))
         steps.append(leaders)
         remaining = Observation()
-        links = materialize(_contract(links, leaders).observe(remaining, F.count("*").alias("links")), "links")
-        if remaining.get["links"] <= max_final_links:
+        links = hold(_contract(links, leaders).observe(remaining, F.count("*").alias("links")))
+        if not remaining.get["links"]:
             break
-    roots = _finish(links)
+    roots = steps.pop().toDF("node", "root")
     for leaders in reversed(steps):
         followed = lookup(leaders, roots.withColumnRenamed("node", "leader"), ["leader"])
         roots = followed.selectExpr("node", "coalesce(root, leader) AS root")
     return roots
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    candidate = f"if(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS candidate"
-    offers = links.selectExpr("explode(array(a, b)) AS node", candidate)
-    return offers.groupBy("node").agg(F.expr(f"min_by(candidate, xxhash64(candidate, {seed}))").alias("leader"))
+def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
+    def rank(node: str) -> str:
+        return f"xxhash64({node}, {step})" if step % 2 else node
+
+    offers = links.selectExpr("explode(array(a, b)) AS node", f"if({rank('a')} < {rank('b')}, a, b) AS candidate")
+    return offers.groupBy("node").agg(F.expr(f"min_by(candidate, {rank('candidate')})").alias("leader"))
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -62,24 +63,3 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
         links = lookup(links, leaders.toDF(end, f"leader_{end}"), [end], "inner")
     crossing = links.where("leader_a != leader_b")
     return crossing.selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b").distinct()
-
-
-def _finish(links: DataFrame) -> DataFrame:
-    def join_trees(batches: Iterator) -> Iterator:
-        import numpy as np
-        import pyarrow as pa
-
-        pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-        ends, parent = ends.reshape(-1, 2), np.arange(len(nodes))
-        while len(ends):
-            np.minimum.at(parent, ends.max(axis=1), ends.min(axis=1))
-            while not np.array_equal(parent[parent], parent):
-                parent = parent[parent]
-            ends = parent[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        yield pa.record_batch({"node": nodes, "root": nodes[parent]})
-
-    return links.coalesce(1).mapInArrow(join_trees, "node bigint, root bigint")

@@ -45,7 +45,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.sql.files.openCostInBytes": "256k",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
         }
-        _set_unless_given(spark, on_one_machine)
+        set_unless_given(spark, on_one_machine)
     return spark
 
 
@@ -53,7 +53,7 @@ def _is_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def _set_unless_given(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_unless_given(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Set those of the SQL settings that the session has no value for, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
@@ -103,7 +103,7 @@ def spread(rows: DataFrame, by: str = "member_id") -> DataFrame:
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Use other defaults for SQL settings inside the block. Values that the session was given stay in force."""
-    unset = _set_unless_given(spark, settings)
+    unset = set_unless_given(spark, settings)
     try:
         yield
     finally:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from rosterdock.session import work_folder
+
 
 def escape_glob(path: str) -> str:
     """The path as a pattern that matches only itself; Spark's readers expand ``*``, ``[]`` and the like."""
@@ -34,6 +37,17 @@ class Folder:
         self._path = path
         self._system = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession, label: str) -> Iterator[str]:
+        """The path of a new shared working folder, which is removed with all it holds when the block ends."""
+        folder = cls(spark, work_folder(spark, label))
+        folder.create()
+        try:
+            yield folder._path
+        finally:
+            folder._system.delete(folder._to_path(folder._path), True)
+
     def create(self) -> None:
         self._system.mkdirs(self._to_path(self._path))
 
@@ -54,6 +68,16 @@ class Folder:
         """How many files match a glob pattern."""
         return len(self._system.globStatus(self._to_path(f"{escape_glob(self._path)}/{pattern}")) or ())
 
+    def names(self) -> list[str]:
+        """The names of what lies directly in the folder, in order."""
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._to_path(self._path)))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Raises ``FileExistsError`` if the new name is taken."""
+        target = self._to_path(self._path, new_name)
+        if self._system.exists(target) or not self._system.rename(self._to_path(self._path, name), target):
+            raise FileExistsError(f"{self._path}/{new_name}")
+
     def read(self, name: str) -> str:
         stream = self._system.open(self._to_path(self._path, name))
         try:
@@ -63,12 +87,10 @@ class Folder:
 
     def publish(self, name: str, text: str) -> None:
         """Make a new file appear with all its text at once. Raises ``FileExistsError`` if the name is taken."""
-        draft = self._to_path(self._path, f"_draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._to_path(self._path, draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._to_path(self._path, name)
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(f"{self._path}/{name}")
+        self.rename(draft, name)

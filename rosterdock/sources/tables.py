@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterdock.session import work_folder
-from rosterdock.sources.files import escape_glob, file_stream
+from rosterdock.sources.files import Folder, escape_glob, file_stream
+
+# Writes rows down and returns them as read from there.
+Hold = Callable[[DataFrame], DataFrame]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,6 +41,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, work_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Hold]:
+    """A function like ``materialize`` for intermediate results, whose files are removed when the block ends."""
+    with Folder.temporary(spark, "scratch") as folder:
+        numbers = count()
+        yield lambda rows: write_table(rows, f"{folder}/{next(numbers)}")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The whole table as a stream, read where it lies."""
     # A file stream refuses the path of a single file but takes a pattern that matches it.
