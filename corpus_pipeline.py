@@ -1,8 +1,8 @@
 """From raw documents to training tokens: drop toxic and poor texts and near copies, mix the sources, and encode.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the ``documents`` and ``labels``
-tables that the two classifiers learn from. All stages but the last return exactly the columns that they are given,
-whatever those are called, and all return an empty table for an empty one.
+Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the ``documents`` and
+``labels`` tables that the two classifiers learn from. All stages but the last return exactly the columns that they are
+given, whatever those are called, and all return an empty table for an empty one.
 """
 
 from __future__ import annotations

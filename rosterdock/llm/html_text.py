@@ -24,6 +24,8 @@ THRESHOLD = 0.5
 NEIGHBOUR_WEIGHT = 0.35
 # What a path counts for outside the element that a page declares as its article or main part.
 OUTSIDE_WEIGHT = 0.15
+# What it counts for in the region that holds the page's title.
+TITLE_WEIGHT = 2
 
 _UNSEEN = frozenset("script style title template noscript svg iframe object canvas audio video select textarea".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -47,6 +49,7 @@ _FURNITURE_WORDS = frozenset(
     "complementary related recommended share sharing social cookie cookies consent notice alert popup modal dialog "
     "newsletter subscribe signup login comment comments reply replies discussion".split()
 )
+_ARTICLE_WORDS = frozenset("article post entry story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" or "tag-social" tell about the article, and mark no furniture.
 _DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S+")
@@ -61,6 +64,7 @@ class _Path:
     tag: str = ""
     parent: _Path | None = None
     is_marked: bool = False
+    in_main: bool = False
     children: dict = field(default_factory=dict)
     parents_of_blocks: set = field(default_factory=set)
     n_blocks: int = 0
@@ -72,7 +76,7 @@ class _Path:
     def __post_init__(self) -> None:
         above = self.parent
         self.in_article = bool(above) and (above.in_article or self.tag == "article")
-        self.in_main = bool(above) and (above.in_main or self.in_article or self.tag == "main")
+        self.in_main |= bool(above) and (above.in_main or self.in_article or self.tag == "main")
         is_part = above and (self.tag in _TEXTUAL or self.tag in ("section", "header") and above.in_article)
         # A table cell that holds blocks of its own may be a column of the layout.
         self.region = self if not is_part else above if above.tag == "td" else above.region
@@ -146,12 +150,13 @@ class _Page(HTMLParser):
             return self._push(tag, None)
         names = _DESCRIPTIVE_NAME.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
         words = {word.lower() for word in _NAME_WORD.findall(names)}
-        is_header = (tag == "header" or "header" in words) and not above.in_main
+        in_main = above.in_main or not words.isdisjoint(_ARTICLE_WORDS)
+        is_header = (tag == "header" or "header" in words) and not in_main
         is_marked = is_header or tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
         role = attributes.get("role") if attributes.get("role") in ("main", "article") else tag
         step = role, is_marked, *_NAME_WORD.findall(attributes.get("class") or attributes.get("id", ""))
         if step not in above.children:
-            above.children[step] = _Path(role, above, is_marked)
+            above.children[step] = _Path(role, above, is_marked, in_main)
             self.paths.append(above.children[step])
         self._push(tag, above.children[step])
 
@@ -203,6 +208,8 @@ def _score(paths: list[_Path]) -> None:
     regions, inner = Counter(), Counter()
     for path in paths:
         regions[path.region] += path.fused() * OUTSIDE_WEIGHT ** (1 - (path.in_main + path.in_article) / 2)
+    for region in {path.region for path in paths if path.tag == "h1"}:
+        regions[region] *= TITLE_WEIGHT
     for region, score in regions.items():
         if region.parent:
             inner[region.parent.region] = max(inner[region.parent.region], score)

@@ -50,9 +50,10 @@ def source_targets(sizes: DataFrame, weights: DataFrame, budgets: Sequence[float
     cap, of_budget = F.col("source_size") * float(max_passes), Window.partitionBy("budget")
     # Sources fill up in the order of cap per weight. Assuming that all before one are full gives a level for the rest,
     # in words per weight, and the highest of these levels is the one that spends the budget.
-    filling = of_budget.orderBy(cap / F.col("weight"), "source")
-    full = F.sum(F.when(F.col("weight") > 0, cap)).over(filling.rowsBetween(Window.unboundedPreceding, -1))
-    open_weight = F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
+    order = cap / F.col("weight"), F.col("source")
+    before = of_budget.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    full = F.sum(F.when(F.col("weight") > 0, cap)).over(before)
+    open_weight = F.sum("weight").over(of_budget.orderBy(*map(F.desc, order)))
     level = (F.col("budget") * F.sum("source_size").over(of_budget) - F.zeroifnull(full)) / open_weight
     target = F.least(cap, F.zeroifnull(F.max("level").over(of_budget) * F.col("weight")))
     return sources.withColumn("level", level).select("budget", "source", "source_size", target.alias("target"))

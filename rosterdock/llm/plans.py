@@ -111,7 +111,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages into deduplicated web archives, and list what is read back from them."""
     folder = work_folder(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages").selectExpr("page_id", "url", "html AS payload"), folder)
-    return warc.read_index(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    index = warc.read_index(spark, folder)
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Exact token counts under a published tokenizer, without ever holding the tokens of a text.
 
-Texts are cut at spaces that no token can span. The distinct pieces of a batch are encoded once each, in runs of equal
-bytes, and only their lengths are kept and summed per text. So a long text costs no more memory than many short ones.
+Texts are cut at white space that no token can span. The distinct pieces of a batch are encoded once each, in runs of
+equal bytes, and only their lengths are kept and summed per text. So a long text costs no more than many short ones.
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ ENCODE_BYTES = 2**20
 
 # White space beyond ASCII, and the mark that SentencePiece writes for a space. A space after one is no place to cut.
 _WIDE_SPACES = [chr(code).encode() for code in range(0x80, 0x3001) if chr(code).isspace()] + ["▁".encode()]
-_PROBE = "It's one of the  best in the U.S., is n't it ? \n 1 2 34,  é ́ ▁ 日本 語 x\t y. "
+_PROBE = "It's one of the  best in the U.S., is n't it ? \n 1 2 34,  é ́ ▁ 日本 語 x\t y.\n\nz;\r\n\t1\n2 "
+# The characters before which texts are cut: the first of these choices that leaves the probe's count as it is.
+_SEPARATORS = (b" \t\n\r", b" ", b"")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -37,14 +39,17 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class TokenCounter:
     """Counts by a ``.model`` file of SentencePiece or a ``.json`` file of ``tokenizers``, whose content it carries.
 
-    No special tokens are added and nothing is truncated or padded. A tokenizer that counts a probe differently when it
-    is cut, because its tokens span spaces, is given whole texts.
+    No special tokens are added and nothing is truncated or padded. A tokenizer whose tokens span line ends is cut only
+    at spaces, and one whose tokens span those too is given whole texts.
     """
 
     def __init__(self, path: str) -> None:
         self.content, self.is_sentencepiece = Path(path).read_bytes(), path.endswith(".model")
-        self._lengths, self.cuts_texts = None, True
-        self.cuts_texts = self.count(pa.array([_PROBE])).tolist() == self._load()([_PROBE])
+        self._lengths = None
+        for separators in _SEPARATORS[self.is_sentencepiece :]:
+            self.separators = separators
+            if self.count(pa.array([_PROBE])).tolist() == self._load()([_PROBE]):
+                break
 
     def __getstate__(self) -> dict:
         return {**vars(self), "_lengths": None}
@@ -64,7 +69,7 @@ class TokenCounter:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         data, offsets = utf8_bytes(texts)
-        cuts = _safe_cuts(data, offsets) if self.cuts_texts else offsets[:0]
+        cuts = _safe_cuts(data, offsets, self.separators)
         bounds = np.sort(np.concatenate([offsets, cuts]))
         firsts = np.arange(len(offsets)) + np.searchsorted(cuts, offsets)
         if self.is_sentencepiece:
@@ -76,10 +81,12 @@ class TokenCounter:
         return np.diff(offsets_of(lengths[pieces.indices.to_numpy()])[firsts])
 
 
-def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The places of spaces that follow a visible character and are neither the first nor the last byte of a text."""
+def _safe_cuts(data: np.ndarray, offsets: np.ndarray, separators: bytes) -> np.ndarray:
+    """The places of separators that follow a visible character and are not the first or last byte of a text."""
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" "))
+    for separator in separators:
+        is_cut[:-1] |= data == separator
+    is_cut[1:] &= data > ord(" ")
     is_cut[offsets] = is_cut[offsets - 1] = False
     doubtful = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
     for width in (2, 3):

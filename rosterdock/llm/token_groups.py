@@ -151,8 +151,9 @@ def _links(one: _Group, other: _Group, min_percent: int) -> np.ndarray:
     if not (len(one.ids) and len(other.ids)):
         return np.empty((3, 0), np.int64)
     shared = _overlaps(one, other)
-    linked = (100 * shared >= min_percent * (one.sizes[:, None] + other.sizes - shared)) & (one.ids[:, None] != other.ids)
-    roots, other_roots = _smallest_reachable(linked | (one.ids[:, None] == other.ids), one.ids, other.ids)
+    alike = 100 * shared >= min_percent * (one.sizes[:, None] + other.sizes - shared)
+    roots, other_roots = _smallest_reachable(alike, one.ids, other.ids)
+    linked = alike & (one.ids[:, None] != other.ids)
     found = np.stack([one.ids, roots, linked @ other.copies])
     if not is_within:
         found = np.hstack([found, np.stack([other.ids, other_roots, one.copies @ linked])])

@@ -80,7 +80,8 @@ def mine_rules(
         candidates = mined.where(F.col("consequent")[0] == _BLOCKED).select(F.sort_array("antecedent").alias("tokens"))
         index = hold(_anchored(_smallest(hold(candidates)), tokens))
         counted = _matches(baskets, index).groupBy("tokens", "anchor").agg(*_tallies())
-        rules = counted.selectExpr("tokens", "anchor", f"n_blocked / {n_urls} AS support", "n_blocked / n AS confidence")
+        figures = f"n_blocked / {n_urls} AS support", "n_blocked / n AS confidence"
+        rules = counted.selectExpr("tokens", "anchor", *figures)
         return materialize(rules.where(F.col("confidence") >= min_confidence), "url-rules")
 
 

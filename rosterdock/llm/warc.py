@@ -88,7 +88,8 @@ def _record_id(*identity: object) -> str:
 
 
 def _record(fields: dict, block: bytes) -> bytes:
-    fields = {**fields, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    digest = hashlib.sha256(block).hexdigest()
+    fields = {**fields, "WARC-Block-Digest": f"sha256:{digest}", "Content-Length": len(block)}
     header = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
     return b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (header.encode(), block)
 
@@ -211,3 +212,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The resolved captures of a folder of archives without their payloads, from one pass over the files."""
     return resolve_revisits(materialize(read_records(spark, folder, with_payload=False), "archive-headers"))
+
+
+def merge_archives(spark: SparkSession, source: str, target: str) -> None:
+    """Write the captures of all archives under a folder anew, so that each payload is stored once across them all.
+
+    A revisit whose original is in none of them fails the job, as its payload would be lost.
+    """
+    lost = F.raise_error(F.concat_ws(" ", F.lit("No original for the revisit"), "record_id"))
+    captures = resolve_revisits(read_records(spark, source))
+    write_archives(captures.withColumn("payload", F.coalesce("payload", lost)), target)

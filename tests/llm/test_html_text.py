@@ -10,16 +10,20 @@ from rosterdock.llm.html_text import extract_main_text, main_text
 from tests.llm.corpus import by_id, prose, table, with_clashes
 
 PAGES = "page_id bigint, html string"
+FRAGMENTS = "< > </ <! <![ <? <p> </p> <li> <td> <a\thref> <svg> </div> <div> &# & x . \n".split(" ")
 LAYOUTS = {
-    "semantic": """<header><h1>Site</h1><p>{short}</p></header><nav>{menu}</nav><div class="cookieNotice"><p>{short}</div>
+    "semantic": """<header><h1>Site</h1><p>{short}</p></header><nav>{menu}</nav>
+        <div class="cookieNotice"><p>{short}</div>
         <main><article><header><h1>{title}</h1></header>{first}<div class="ad-slot">{long}</div>{second}
         <footer>{short}</footer></article><section id="comments"><h2>Replies</h2>{replies}</section></main>
         <aside><p>{long}</p></aside><form><p>{short}<input name=q><button>Go</button></form><footer>{short}</footer>""",
-    "meaningless classes": """<div class="q"><div class="k">{menu}</div></div><div class="z">{short}</div><div class="w">
-        <div class="m"><h1>{title}</h1>{first}{second}</div><div class="s"><h3>More</h3>{teasers}</div>
-        <div class="c">{replies}</div></div><div class="f"><p>{short}</p></div>""",
-    "title apart": """<div id="top">{menu}</div><div id="page" class="has-sidebar"><h1>{title}</h1><div class="meta">By A
-        </div><div class="body">{first}{second}</div></div><div id="right">{teasers}</div>""",
+    "meaningless classes": """<div class="q"><div class="k">{menu}</div></div><div class="z">{short}</div>
+        <div class="w"><div class="m"><h1>{title}</h1>{first}{second}</div><div class="s"><h3>More</h3>{teasers}</div>
+        <div class="c">{replies}</div></div><div class="f"><p>{long}</p></div>""",
+    "title apart": """<div id="top">{menu}</div><div id="page" class="has-sidebar"><h1>{title}</h1>
+        <div class="meta">By A</div><div class="body">{first}{second}</div></div><div id="right">{teasers}</div>""",
+    "blog": """<div class="site-header"><p>{short}</div><div class="post"><div class="entry-header"><h1>{title}</h1>
+        </div><div class="entry-content">{first}{second}</div></div><div class="box"><p>{long}</div>""",
     "sections": """{menu}<article><h1>{title}</h1><section>{first}</section><section>{second}</section></article>
         <div><article><h2><a href="/next">{short}</a></h2></article></div><div>{replies}{replies}</div>""",
     "table": """<table><tr><td class="l">{menu}<td class="m"><h1>{title}</h1>{first}{second}<td class="r">{teasers}
@@ -68,7 +72,7 @@ def test_blocks(html, text):
     assert main_text(html) == text
 
 
-@given(st.lists(st.sampled_from("< > </ <! <![ <? <p> </p> <li> <td> <a\thref> <svg> </div> <div> &# & x . \n".split(" "))))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_never_raises(parts):
     assert all(line == " ".join(line.split()) for line in main_text("".join(parts)).split("\n"))
 

@@ -36,7 +36,8 @@ def tangled_texts():
     texts += [" ".join(stream[start : start + 94]) for start in range(0, 300, 10)]
     texts += [f"{passage} {prose(rng, rng.randrange(20))}" for _ in range(80)]
     texts += [edited(words, k) for words in [prose(rng, 50).split() for _ in range(40)] for k in (0, 1, 2)]
-    texts += [*ODD_TEXTS, *ODD_TEXTS, "ONE", "TWO words", "äöü", "ÄÖÜ", long_text(30_000), long_text(30_000)[9000:]]
+    texts += [*ODD_TEXTS, *ODD_TEXTS, "ONE", "TWO words", "äöü", "ÄÖÜ"]
+    texts += [long_text(30_000), long_text(30_000)[9000:]]
     rng.shuffle(texts)
     return texts
 

@@ -14,7 +14,8 @@ WEIGHTS = "source string, weight double"
 def test_excess_of_full_sources_is_shared_by_weight(spark):
     sizes = table(spark, [("a", 10), ("b", 100), ("c", 500), (None, 390), ("e", 0)], "source string, size bigint")
     weights = table(spark, [("a", 5.0), ("b", 2.0), ("c", 1.0), ("c", 0.5), (None, 1.0), ("e", 3.0)], WEIGHTS)
-    targets = {(row.budget, row.source): row.target for row in mixing.source_targets(sizes, weights, [1.5, 3], 2).collect()}
+    rows = mixing.source_targets(sizes, weights, [1.5, 3], 2).collect()
+    targets = {(row.budget, row.source): row.target for row in rows}
     assert [targets[1.5, source] for source in ("a", "b", "c", None, "e")] == [20, 200, 640, 640, 0]
     assert [targets[3, source] for source in ("a", "b", "c", None, "e")] == [20, 200, 1000, 780, 0]
 

@@ -30,7 +30,8 @@ def model(path):
 def test_without_dropout_ids_equal_the_library(spark, path):
     texts = [*ODD_TEXTS, *UNBROKEN, long_text()]
     rows = by_id(encode(documents(spark, texts), path, dropout=0))
-    assert [row["ids"] for row in rows] == SentencePieceProcessor(model_file=path).encode([text or "" for text in texts])
+    wanted = SentencePieceProcessor(model_file=path).encode([text or "" for text in texts])
+    assert [row["ids"] for row in rows] == wanted
 
 
 def test_dropout_equals_one_agenda_over_the_whole_text(path, model):

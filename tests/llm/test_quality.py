@@ -87,7 +87,7 @@ def test_held_out_documents_are_judged_rightly(spark, medium_dir):
 
 
 def test_sample_is_bounded_and_skips_doubtful_labels(spark):
-    docs = table(spark, [(1, "b", None), (1, "a", None), (2, "c", None), (3, "d", None), (4, "a", None), (5, None, None)])
+    docs = table(spark, [(1, "b"), (1, "a"), (2, "c"), (3, "d"), (4, "a"), (5, None)], "doc_id bigint, text string")
     labels = table(spark, [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (3, 7), (4, 1), (5, 0), (None, 1)], LABELS)
     assert sorted(map(tuple, labelled_sample(docs, labels, "quality").collect())) == [("", 0), ("a", 1)]
     assert labelled_sample(docs, labels, "quality", max_examples=1).count() == 1

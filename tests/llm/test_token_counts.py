@@ -19,10 +19,10 @@ def library_counts(path, texts):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
 def test_counts_equal_the_library(spark, name):
     rng, path = random.Random(5), tokenizer_path(name)
-    bits = [*"    \n\t\u00a0\u3000\u2028\u180e\x85\x1f\x7f▁éΣ\u0301я日.1'", "the", "'s", "<|endoftext|>", "<s>"]
+    bits = [*"    \n\r\t\u00a0\u3000\u2028\u180e\x85\x1f\x7f▁éΣ\u0301я日.1'", "the", "'s", "<|endoftext|>", "<s>"]
     texts = [*ODD_TEXTS, long_text(50_000), "x" * 5000, *["".join(rng.choices(bits, k=k % 20)) for k in range(4000)]]
     rows = by_id(count_tokens(documents(spark, texts), path))
-    assert TokenCounter(path).cuts_texts
+    assert TokenCounter(path).separators == (b" " if name.endswith(".model") else b" \t\n\r")
     assert [row["n_tokens"] for row in rows] == library_counts(path, [text or "" for text in texts])
     assert [row["n_bytes"] for row in rows] == [len((text or "").encode()) for text in texts]
 

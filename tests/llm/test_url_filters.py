@@ -44,7 +44,8 @@ def test_longest_listed_rule_wins(spark, no_rules):
 
 
 def test_ties_odd_entries_and_no_rows(spark, no_rules):
-    listed = table(spark, [("A.test", None, "allow"), ("a.test", "", "block"), (None, "/", "allow"), ("a.test", "/", None)], LISTED)
+    entries = [("A.test", None, "allow"), ("a.test", "", "block"), (None, "/", "allow"), ("a.test", "/", None)]
+    listed = table(spark, entries, LISTED)
     assert judge_urls(table(spark, [(None, "http://a.test/")], PAGES), listed, no_rules).first().verdict == "block"
     assert judge_urls(table(spark, [], PAGES), table(spark, [], LISTED), no_rules).collect() == []
 
@@ -52,7 +53,8 @@ def test_ties_odd_entries_and_no_rows(spark, no_rules):
 def test_mined_rules_equal_a_count_of_all_combinations(spark):
     rng, labelled, seen, blocked = random.Random(11), [], Counter(), Counter()
     for number in range(2000):
-        host, first, second = rng.choice(["shop", "news", "wiki"]), *rng.sample(["free", "spins", "maps", "tea", "win"], 2)
+        host = rng.choice(["shop", "news", "wiki"])
+        first, second = rng.sample(["free", "spins", "maps", "tea", "win"], 2)
         host = "scam" if number % 40 == 0 else "rare" if number % 400 == 1 else host
         is_bad = host in ("scam", "rare") or {first, second} == {"free", "spins"} or (host, first) == ("shop", "win")
         labelled.append((f"http://{host}.test/{first}-{second}/{number}", is_bad != (rng.random() < 0.02)))
@@ -68,7 +70,8 @@ def test_mined_rules_equal_a_count_of_all_combinations(spark):
     assert found == {rule: (blocked[rule] / 2000, blocked[rule] / seen[rule]) for rule in smallest}
 
     urls = ["http://new.test/Spins/for/FREE", "http://new.test/free", "http://free.test/spins", "http://scam.ok.test/"]
-    judged = judge_urls(table(spark, list(enumerate(urls)), PAGES), table(spark, [("ok.test", "/", "allow")], LISTED), rules)
+    listed = table(spark, [("ok.test", "/", "allow")], LISTED)
+    judged = judge_urls(table(spark, list(enumerate(urls)), PAGES), listed, rules)
     assert [(row["verdict"], row["mined_rule"]) for row in by_id(judged, "page_id")] == [
         ("block", "path:free path:spins"),
         ("allow", None),

@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.errors import PythonException
 
-from rosterdock.llm.warc import read_index, read_records, resolve_revisits, write_archives
+from rosterdock.llm.warc import merge_archives, read_index, read_records, resolve_revisits, write_archives
 from tests.llm.corpus import by_id, table, with_clashes
 
 CAPTURES = "page_id bigint, url string, payload binary"
@@ -59,9 +59,18 @@ def test_each_record_is_a_gzip_member_with_fresh_headers(spark, tmp_path):
     }
 
 
+def test_merged_crawls_hold_a_payload_once(spark, tmp_path):
+    for crawl, numbers in {"first": (3, 4), "second": (1, 2)}.items():
+        write_archives(table(spark, [(n, "u", b"y" * 200) for n in numbers], CAPTURES), f"{tmp_path}/crawls/{crawl}")
+    merge_archives(spark, f"{tmp_path}/crawls", f"{tmp_path}/merged")
+    rows = by_id(read_index(spark, f"{tmp_path}/merged"), "page_id")
+    assert [(row["refers_to"], row["payload_bytes"]) for row in rows] == [(None, 200), (1, 200), (1, 200), (1, 200)]
+
+
 def test_foreign_archive_with_an_orphan_and_a_damaged_one(spark, tmp_path):
     # Made up for the test: a revisit without its response, and then a record that is cut short on purpose.
-    record = b"WARC/1.0\r\nwarc-type: revisit\r\nWARC-Payload-Digest: sha1:X\r\nNote: a\r\n b\r\nContent-Length: %d\r\n\r\n"
+    record = b"WARC/1.0\r\nwarc-type: revisit\r\nWARC-Payload-Digest: sha1:X\r\n"
+    record += b"Note: a\r\n b\r\nContent-Length: %d\r\n\r\n"
     (tmp_path / "orphan.warc").write_bytes(record % 0)
     (row,) = read_index(spark, str(tmp_path)).collect()
     assert (row.record_type, row.payload_bytes, row.refers_to) == ("revisit", None, None)
