@@ -10,18 +10,22 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterdock import schema
 from rosterdock.jobs import erasure, gates, maintenance, migrations, publishing, repairs
 from rosterdock.jobs.batch import BATCH_LOAD, run_batch
+from rosterdock.jobs.configured import Clients, run_configured
 from rosterdock.jobs.failures import FailureLog
 from rosterdock.jobs.followers import MemberTotals
 from rosterdock.jobs.load import STANDARD_LOAD, LoadSettings
+from rosterdock.jobs.release import Release, release_warehouse
+from rosterdock.jobs.tokenized import TokenizedWarehouse
 from rosterdock.operators import layouts, monitoring, privacy, reports
 from rosterdock.operators.erasure import request_reach
 from rosterdock.operators.quarantine import reasons_daily
 from rosterdock.plans import catalog
-from rosterdock.schema import ERASURE_REQUEST_SCHEMA, REGISTRY_SCHEMA, RULE_SCHEMA, SOURCE_SCHEMA
 from rosterdock.session import build_session
-from rosterdock.sources.csv_text import read_pieces
+from rosterdock.sources.csv_text import read_csv, read_pieces
+from rosterdock.sources.landing import with_admitted_files
 from rosterdock.sources.store import TableStore
 from rosterdock.sources.tables import read_configuration
 from rosterdock.sources.warehouse import AUDIT, MEMBERS, QUARANTINE, Warehouse
@@ -37,6 +41,12 @@ OPTIONS = {
     "--landing": {"required": True, "help": "folder into which clients drop their files"},
     "--sources": {"required": True, "help": "table of the clients' settings"},
     "--registry": {"required": True, "help": "table of the registered file layouts"},
+    "--paths": {"required": True, "help": "table of the folders that each client's files are taken from"},
+    "--policies": {"required": True, "help": "table of what each role may see"},
+    "--vault": {"required": True, "help": "folder of the mapping back to the members, which few may read"},
+    "--previous-vault": {"help": "the vault of the release before, whose surrogate keys are kept"},
+    "--dummies-of": {"help": "a landing folder whose rows are released too, with dummy identities"},
+    "--replay": {"action": "store_true", "help": "first release the quarantined rows that the settings now allow"},
     "--requests": {"required": True, "help": "table of erasure requests"},
     "--data": {"required": True, "help": "folder with one <table>.parquet per input table"},
     "--to-version": {"required": True, "type": int, "help": "the version to go back to"},
@@ -55,7 +65,7 @@ OPTIONS = {
     "--date-column": {"help": "for a backfill: the column whose date goes before the one in the file name"},
     "--recover-names": {"action": "store_true", "help": "admit client ids that hold underscores"},
     "--strict-dob": {"action": "store_true", "help": "fail, and load nothing, on an impossible birth date"},
-    "--dead-share": {"type": float, "default": maintenance.MAX_DEAD_SHARE, "help": "tolerated share of replaced rows"},
+    "--max-folders": {"type": int, "default": maintenance.MAX_FOLDERS, "help": "tolerated number of appended folders"},
     "--dry-run": {"action": "store_true", "help": "change nothing"},
     "--version": {"type": int, "help": "read this version instead of the latest"},
     "--out": {"help": "new folder for the whole results as Parquet (default: print their first rows)"},
@@ -74,7 +84,7 @@ def _existing(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 
 
 def _with_rules(spark: SparkSession, options: argparse.Namespace, standard: LoadSettings) -> LoadSettings:
-    rules = read_configuration(spark, options.rules, RULE_SCHEMA) if options.rules else None
+    rules = read_configuration(spark, options.rules, schema.RULE_SCHEMA) if options.rules else None
     return replace(standard, client_rules=rules)
 
 
@@ -87,18 +97,28 @@ def _settings(spark: SparkSession, options: argparse.Namespace, standard: LoadSe
     )
 
 
-def _failure_log(warehouse: Warehouse) -> FailureLog:
+def _failure_log(warehouse: TableStore) -> FailureLog:
     return FailureLog(warehouse.spark, f"{warehouse.root}/failures")
 
 
+def _checkpoint(warehouse: Warehouse, options: argparse.Namespace) -> str:
+    return options.checkpoint or f"{warehouse.root}/_checkpoint"
+
+
+def _salt() -> str:
+    if not (salt := os.environ.get(SALT_VARIABLE)):
+        raise SystemExit(f"Set {SALT_VARIABLE} to a secret text.")
+    return salt
+
+
 def _sources_and_registry(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
-    sources = read_configuration(spark, options.sources, SOURCE_SCHEMA)
-    return sources, read_configuration(spark, options.registry, REGISTRY_SCHEMA)
+    sources = read_configuration(spark, options.sources, schema.SOURCE_SCHEMA)
+    return sources, read_configuration(spark, options.registry, schema.REGISTRY_SCHEMA)
 
 
 def _print_refusals(refused: Mapping[str, str]) -> None:
     for column, reason in refused.items():
-        print(f"Column {column!r} was not added: {reason}.")
+        print(f"No column was added for {column!r}: {reason}.")
 
 
 def adopt(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -110,9 +130,9 @@ def adopt(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stream all files that the checkpoint has not seen into the tables, then stop."""
-    warehouse, settings = Warehouse(spark, options.warehouse), _settings(spark, options, STANDARD_LOAD)
-    checkpoint = options.checkpoint or f"{warehouse.root}/_checkpoint"
+    warehouse = Warehouse(spark, options.warehouse)
     with _failure_log(warehouse).watching("ingest") as run_id:
+        settings, checkpoint = _settings(spark, options, STANDARD_LOAD), _checkpoint(warehouse, options)
         if options.add_new_columns:
             _print_refusals(migrations.add_sent_columns(warehouse, read_pieces(spark, options.landing)))
         ingest_folder(warehouse, options.landing, checkpoint, settings, options.files_per_batch, run_id, options.every)
@@ -125,11 +145,42 @@ def batch(spark: SparkSession, options: argparse.Namespace) -> None:
         run_batch(warehouse, options.landing, _settings(spark, options, BATCH_LOAD), run_id)
 
 
+def run(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take the new files through each client's path, layout and rules to its destination."""
+    warehouse, destinations = Warehouse(spark, options.warehouse), TableStore(spark, options.to)
+    with _failure_log(warehouse).watching("run") as run_id:
+        sources, registry = _sources_and_registry(spark, options)
+        paths = read_configuration(spark, options.paths, schema.SOURCE_PATH_SCHEMA)
+        clients = Clients(sources, paths, registry, _with_rules(spark, options, STANDARD_LOAD).client_rules)
+        if options.replay:
+            repairs.replay_quarantine(warehouse, lambda raw: raw, clients.load_settings(options.landing))
+        checkpoint = _checkpoint(warehouse, options)
+        _print_refusals(run_configured(warehouse, options.landing, checkpoint, clients, destinations, run_id))
+
+
+def tokenize(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load a folder's files into a serving table of tokens, and their values into a vault. Needs ROSTERDOCK_SALT."""
+    warehouse, salt = TokenizedWarehouse(spark, options.warehouse, options.vault), _salt()
+    with _failure_log(warehouse).watching("tokenize") as run_id:
+        landing = options.landing
+        with_admitted_files(spark, landing, lambda: warehouse.load(read_csv(spark, [landing]), salt, run_id))
+
+
+def release(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write each role's view with surrogate keys, and a dummy feed, into new folders. Needs ROSTERDOCK_SALT."""
+    places = Release(TableStore(spark, options.to), TableStore(spark, options.vault))
+    previous = TableStore(spark, options.previous_vault) if options.previous_vault else None
+    policies = read_configuration(spark, options.policies, schema.POLICY_SCHEMA)
+    feed = read_csv(spark, [options.dummies_of]) if options.dummies_of else None
+    release_warehouse(_existing(spark, options), policies, _salt(), places, previous, feed)
+
+
 def report(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Report the members of each client, the top zip codes and each file's error rate."""
     tables = _existing(spark, options).snapshot(options.version)
     return {
-        "members_by_client": reports.members_by_client(tables.read(MEMBERS)),
+        "members_by_client": reports.member_counts(tables.read(MEMBERS), "client_id"),
+        "member_id_blocks": reports.member_id_blocks(tables.read(MEMBERS)),
         "top_zip_codes": reports.top_zip_codes(tables.read(MEMBERS)),
         "file_error_rates": reports.file_error_rates(tables.read(AUDIT)),
     }
@@ -161,9 +212,7 @@ def publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def pseudonymize(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Copy the serving table with salted hashes for identifiers. The salt is read from ROSTERDOCK_SALT."""
-    if not (salt := os.environ.get(SALT_VARIABLE)):
-        raise SystemExit(f"Set {SALT_VARIABLE} to a secret text.")
-    return {"pseudonymized_members": privacy.pseudonymize(_existing(spark, options).read(MEMBERS), salt)}
+    return {"pseudonymized_members": privacy.pseudonymize(_existing(spark, options).read(MEMBERS), _salt())}
 
 
 def anonymize(spark: SparkSession, options: argparse.Namespace) -> Results:
@@ -177,7 +226,8 @@ def anonymize(spark: SparkSession, options: argparse.Namespace) -> Results:
 
 def monitor(spark: SparkSession, options: argparse.Namespace) -> Results:
     """List poor files, silent clients, last week's missing files, the reasons for rejections and failed runs."""
-    warehouse, sources = Warehouse(spark, options.warehouse), read_configuration(spark, options.sources, SOURCE_SCHEMA)
+    warehouse = Warehouse(spark, options.warehouse)
+    sources = read_configuration(spark, options.sources, schema.SOURCE_SCHEMA)
     tables, now = warehouse.snapshot(), datetime.now(UTC)
     last_week = (now.date() - timedelta(days=7), now.date() - timedelta(days=1))
     return {
@@ -223,7 +273,7 @@ def deduplicate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def erase(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Delete the requested persons and clients from the serving and quarantine tables, and list what each covered."""
-    requests = read_configuration(spark, options.requests, ERASURE_REQUEST_SCHEMA)
+    requests = read_configuration(spark, options.requests, schema.ERASURE_REQUEST_SCHEMA)
     warehouse = _existing(spark, options)
     reach = request_reach(warehouse.read(MEMBERS), requests)
     if not options.dry_run:
@@ -242,8 +292,8 @@ def restore(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite the tables that many commits have made slow to read."""
-    for table in maintenance.compact_tables(_existing(spark, options), options.dead_share):
+    """Gather the small files that many commits have appended to a table."""
+    for table in maintenance.gather_small_files(_existing(spark, options), options.max_folders):
         print(f"Compacted {table}.")
 
 
@@ -256,6 +306,9 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], Results | None], tup
     adopt: ("--warehouse", "--members", "--audit", "--format"),
     ingest: (*LOAD_OPTIONS, "--checkpoint", "--files-per-batch", "--every", "--add-new-columns"),
     batch: LOAD_OPTIONS,
+    run: (*LOAD_OPTIONS[:3], "--sources", "--paths", "--registry", "--to", "--checkpoint", "--replay"),
+    tokenize: ("--warehouse", "--landing", "--vault"),
+    release: ("--warehouse", "--policies", "--to", "--vault", "--previous-vault", "--dummies-of"),
     report: ("--warehouse", "--version", "--out"),
     sql: ("statement", "--warehouse", "--version", "--out"),
     changes: ("--warehouse", "--since-version", "--version", "--out"),
@@ -272,7 +325,7 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], Results | None], tup
     erase: ("--warehouse", "--requests", "--dry-run", "--out"),
     purge: ("--warehouse", "--to"),
     restore: ("--warehouse", "--to-version"),
-    compact: ("--warehouse", "--dead-share"),
+    compact: ("--warehouse", "--max-folders"),
     plan: ("name", "--data", "--out"),
 }
 

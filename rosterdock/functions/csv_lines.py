@@ -15,13 +15,13 @@ def lines(text: Column) -> Column:
 
 
 def has_content(line: Column) -> Column:
-    """Whether a CSV reader hands the line over; it skips those of only white space and control characters."""
-    return line.rlike(r"[^\x00-\x20]")
+    """Whether the line counts, which one of only ASCII white space does not."""
+    return line.rlike(r"\S")
 
 
 def header(text: Column) -> Column:
     """The first line with content of a whole file, found without splitting the rest; null if it has none."""
-    line = F.regexp_extract(text, r"^\x{FEFF}?+(?:[\x00-\x20]*[\r\n])?([^\r\n]*)", 1)
+    line = F.regexp_extract(text, r"^\x{FEFF}?+(?:\s*[\r\n])?([^\r\n]*)", 1)
     return F.when(has_content(line), line)
 
 

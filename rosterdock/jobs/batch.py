@@ -5,10 +5,9 @@ from __future__ import annotations
 from rosterdock.jobs.load import LoadSettings, columns_by_header, load_batch
 from rosterdock.operators.deliveries import unprocessed_files
 from rosterdock.operators.validation import LENIENT_CHECKS
-from rosterdock.schema import MEMBER_FIELDS
-from rosterdock.sources.csv_text import read_columns, read_pieces
-from rosterdock.sources.landing import folder_manifest, read_csv
-from rosterdock.sources.tables import materialize
+from rosterdock.sources.csv_text import read_lines, read_rows
+from rosterdock.sources.landing import folder_manifest, with_admitted_files
+from rosterdock.sources.tables import scratch_tables
 from rosterdock.sources.warehouse import AUDIT, Warehouse
 
 # Batch runs accept members without a readable birth date and keep no rejected rows.
@@ -18,19 +17,22 @@ BATCH_LOAD = LoadSettings(checks=LENIENT_CHECKS, keep_rejected=False)
 def run_batch(
     warehouse: Warehouse, landing: str, settings: LoadSettings = BATCH_LOAD, run_id: str | None = None
 ) -> int | None:
-    """Load the files of the landing folder whose name and checksum are not yet in the audit table.
+    """Load the files under the landing folder whose name and checksum are not yet in the audit table.
 
-    Returns the committed version, or ``None`` if no file brought a row.
+    No other file is parsed. Returns the committed version, or ``None`` if no file brought a row.
     """
-    manifest = folder_manifest(warehouse.spark, landing)
-    # Written down, so that the audit gets the checksums that were compared even if a file changes during the run.
-    new_files = materialize(unprocessed_files(manifest, warehouse.read(AUDIT)), "new-files")
-    if by_header := columns_by_header(warehouse, settings):
-        raw = read_columns(read_pieces(warehouse.spark, landing, new_files), by_header, MEMBER_FIELDS)
-    else:
-        raw = read_csv(warehouse.spark, [landing], new_files)
-    if raw.isEmpty():
-        return None
-    with warehouse.transaction("batch load", run_id) as transaction:
-        load_batch(transaction, raw, settings, manifest=new_files)
-    return transaction.version
+    spark = warehouse.spark
+
+    def load_new_files() -> int | None:
+        with scratch_tables(spark) as hold:
+            # Written down, so that the audit gets the checksums that were compared even if a file changes meanwhile.
+            new_files = hold(unprocessed_files(folder_manifest(spark, landing), warehouse.read(AUDIT)))
+            paths = new_files.select("stored_path").toArrow()["stored_path"].to_pylist()
+            raw = read_rows(read_lines(spark, paths), columns_by_header(warehouse, settings))
+            if raw.isEmpty():
+                return None
+            with warehouse.transaction("batch load", run_id) as transaction:
+                load_batch(transaction, raw, settings, manifest=new_files)
+            return transaction.version
+
+    return with_admitted_files(spark, landing, load_new_files)

@@ -13,9 +13,9 @@ from rosterdock.operators.erasure import covered, spared
 from rosterdock.schema import DELETE
 from rosterdock.session import concurrently
 from rosterdock.sources.store import Snapshot, TableStore, Transaction
-from rosterdock.sources.warehouse import ERASED, MEMBERS, PENDING, QUARANTINE, RELEASED, Warehouse
+from rosterdock.sources.warehouse import ERASED, MEMBERS, QUARANTINE, RELEASED, Warehouse
 
-PERSONAL_TABLES = (MEMBERS, QUARANTINE, RELEASED, PENDING)
+PERSONAL_TABLES = (MEMBERS, QUARANTINE, RELEASED)
 
 _REQUEST_COLUMNS = ("request_id", "member_id", "client_id", "requested_at")
 
@@ -41,7 +41,7 @@ def erase_members(warehouse: Warehouse, requests: DataFrame) -> int:
     with warehouse.transaction("erase") as transaction:
 
         def erase_from(table: str) -> None:
-            erased = covered(transaction.read_with_row_ids(table), requests)
+            erased = covered(transaction.read(table), requests)
             transaction.change(table, erased.withColumn("change_type", F.lit(DELETE)))
 
         deletions = [partial(erase_from, table) for table in PERSONAL_TABLES if transaction.has_rows(table)]

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import re
 import traceback
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 from pathlib import PurePath
 
+from py4j.protocol import Py4JError
+from pyarrow import fs
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rosterdock.jobs.gates import DeliveryRefused
 from rosterdock.sources.files import Folder, escape_glob
@@ -32,45 +34,57 @@ def safe_error_text(error: BaseException) -> str:
     """
     if isinstance(error, DeliveryRefused):
         return _LONG_NUMBER.sub("#", str(error))
-    if isinstance(error, PySparkException) and error.getCondition():
-        text = error.getMessage()
-        parameters = sorted((error.getMessageParameters() or {}).items(), key=lambda item: -len(item[1]))
-        for name, value in parameters:
-            text = text.replace(value, f"<{name}>") if value else text
-        return text
-    names = dict.fromkeys(_ERROR_NAME.findall(str(error)))
+    names = {}
+    # Spark's errors ask the JVM for their text, and it may be gone.
+    with suppress(Py4JError, OSError):
+        if isinstance(error, PySparkException) and error.getCondition():
+            text = error.getMessage()
+            parameters = sorted((error.getMessageParameters() or {}).items(), key=lambda item: -len(item[1]))
+            for name, value in parameters:
+                text = text.replace(value, f"<{name}>") if value else text
+            return text
+        names = dict.fromkeys(_ERROR_NAME.findall(str(error)))
     frames = traceback.extract_tb(error.__traceback__)
     places = [f"{PurePath(frame.filename).name}:{frame.lineno}" for frame in frames]
     return " ".join([*names, "(message withheld) at", " > ".join(places)])
 
 
 class FailureLog:
-    """The failed runs, in a folder apart from the tables, since those may be what is broken."""
+    """The failed runs, one small file each, in a folder apart from the tables, since those may be what is broken.
+
+    Recording a failure takes no Spark job, and works after the session has stopped or its JVM has died.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self._folder = Folder(spark, path)
+        self._uri = self._folder.arrow_uri()
 
     @contextmanager
     def watching(self, job: str) -> Iterator[str]:
-        """Yield the id for a new run. If the block fails, record that under the id and let the error go on."""
+        """Yield the id for a new run. If the block fails, record that under the id and let that very error go on."""
         run_id = new_run_id()
         try:
             yield run_id
         except Exception as error:
-            entry = {
-                "run_id": run_id,
-                "job": job,
-                "failed_at": datetime.now(UTC),
-                "error_type": type(error).__name__,
-                "error_text": safe_error_text(error),
-            }
-            row = self.spark.range(0, 1, 1, 1).select(*[F.lit(value).alias(name) for name, value in entry.items()])
-            # A folder per run lets runs fail at the same time without sharing a committer.
-            row.write.parquet(f"{self.path}/{run_id}")
+            try:
+                entry = {"run_id": run_id, "job": job, "failed_at": datetime.now(UTC).isoformat()}
+                entry |= {"error_type": type(error).__name__, "error_text": safe_error_text(error)}
+                self._publish(f"{run_id}.json", json.dumps(entry))
+            except Exception as unrecorded:
+                error.add_note(f"Run {run_id} could not be recorded in {self.path}: {type(unrecorded).__name__}")
             raise
 
+    def _publish(self, name: str, text: str) -> None:
+        try:
+            self._folder.publish(name, text)
+        except (Py4JError, OSError):
+            system, root = fs.FileSystem.from_uri(self._uri)
+            system.create_dir(root)
+            with system.open_output_stream(f"{root}/{name}") as content:
+                content.write(text.encode())
+
     def read(self) -> DataFrame:
         """One row per failed run."""
-        paths = [escape_glob(self.path)] if Folder(self.spark, self.path).exists() else []
-        return self.spark.read.schema(FAILURE_SCHEMA).parquet(*paths, recursiveFileLookup=True)
+        return self.spark.read.schema(FAILURE_SCHEMA).json([escape_glob(self.path)] if self._folder.exists() else [])

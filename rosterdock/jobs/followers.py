@@ -77,11 +77,12 @@ class Replica(Follower):
 
     def __init__(self, store: TableStore) -> None:
         super().__init__(store, "replica")
-        self._rows = Tally(self.table, SERVING_COLUMNS, {"copies": "sum"}, keep="copies != 0")
+        key = tuple(dict.fromkeys(("client_id", *SERVING_COLUMNS)))
+        self._rows = Tally(self.table, key, {"copies": "sum"}, keep="copies != 0")
 
     def read(self) -> DataFrame:
         """The rows of the serving table, repeats included."""
-        return replicate(super().read(), "copies")
+        return replicate(super().read().select(*SERVING_COLUMNS, "copies"), "copies")
 
     def _add(self, transaction: Transaction, rows: DataFrame) -> None:
         self._rows.add(transaction, rows)
@@ -101,6 +102,5 @@ class MemberTotals(Follower):
         self._totals = Tally(self.table, (by,), {"total_members": "sum"}, keep="total_members > 0")
 
     def _add(self, transaction: Transaction, rows: DataFrame) -> None:
-        written = self._memberships.add(transaction, rows.where(F.col(self.by).isNotNull()))
-        moved = transaction.read_changes(self._memberships.table, [written])
+        moved = self._memberships.add(transaction, rows.where(F.col(self.by).isNotNull()))
         self._totals.add(transaction, moved.where("copies > 0").withColumn("total_members", change_sign()))

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterdock.functions.text import to_type
 from rosterdock.jobs.erasure import without_erased
 from rosterdock.operators import client_rules
 from rosterdock.operators.audit import audit_files, require_no_member_fields
+from rosterdock.operators.deliveries import with_astray_flag
 from rosterdock.operators.joins import lookup
 from rosterdock.operators.merge import (
     INSERTED_BY,
@@ -20,23 +20,27 @@ from rosterdock.operators.merge import (
     STANDARD_RULE,
     MergeRule,
     as_inserts,
+    match_stored,
     merge_changes,
     reduce_batch,
 )
 from rosterdock.operators.validation import (
+    REGISTERED_TYPES,
     STANDARD_CHECKS,
     Check,
     accepted,
     rejected,
     validate,
+    with_added_types,
     with_lineage,
     with_raw_text,
 )
 from rosterdock.session import cached, concurrently, spread
 from rosterdock.sources.store import Transaction
-from rosterdock.sources.warehouse import AUDIT, MEMBERS, PENDING, QUARANTINE, Warehouse, added_columns
+from rosterdock.sources.warehouse import AUDIT, MEMBERS, QUARANTINE, Warehouse, added_columns
 
 CLIENT_RULES = Check("Failed client rules", "size(failed_rules) > 0")
+OWN_FOLDER = Check("Not in a source path of an active client", "is_astray")
 
 
 @dataclass(frozen=True)
@@ -47,6 +51,8 @@ class LoadSettings:
     checks, merge_rule: what is rejected, and how the rest is merged.
     keep_rejected: whether rejected rows go to the quarantine table. The audit counts them either way.
     date_column, recover_names: how a row's client and date are found; see ``with_lineage``.
+    enforce_types: whether a row is rejected for an unreadable value in an added column, which else becomes null.
+    client_folders: a table of the ``folder`` or folders of each ``client_id``. Rows from elsewhere are rejected.
     client_rules: a table of per-client transformations and checks, which apply before the standard ones.
     erasure_requests: persons and clients whose rows are audited but stored nowhere, besides those already erased.
     """
@@ -57,6 +63,8 @@ class LoadSettings:
     keep_rejected: bool = True
     date_column: str | None = None
     recover_names: bool = False
+    enforce_types: bool = False
+    client_folders: DataFrame | None = None
     client_rules: DataFrame | None = None
     erasure_requests: DataFrame | None = None
 
@@ -87,23 +95,29 @@ def run_merge(warehouse: Warehouse, rows: DataFrame, rule: MergeRule = STANDARD_
 
 
 def load_batch(
-    transaction: Transaction,
-    raw: DataFrame,
-    settings: LoadSettings = STANDARD_LOAD,
-    manifest: DataFrame | None = None,
-    defer_merge: bool = False,
+    transaction: Transaction, raw: DataFrame, settings: LoadSettings = STANDARD_LOAD, manifest: DataFrame | None = None
 ) -> None:
     """Quarantine, audit and merge a batch, reading and cleaning it once.
 
     Text columns that the serving table has gained are read as their types and merged too. ``manifest`` gives the audit
-    each file's checksum. With ``defer_merge`` the accepted rows wait for ``merge_pending``.
+    each file's checksum.
     """
+    screen_batch(transaction, raw, partial(merge_into, transaction, rule=settings.merge_rule), settings, manifest)
+
+
+def screen_batch(
+    transaction: Transaction,
+    raw: DataFrame,
+    store_accepted: Callable[[DataFrame], object],
+    settings: LoadSettings = STANDARD_LOAD,
+    manifest: DataFrame | None = None,
+) -> None:
+    """Quarantine and audit a batch, and hand its accepted rows to ``store_accepted``."""
     for gate in settings.gates:
         gate(raw)
     added = _added_in(raw, transaction)
     rows = with_lineage(spread(raw), settings.date_column, settings.recover_names)
-    rows = rows.withColumns({name: to_type(F.col(name), kind) for name, kind in added.items()})
-    with cached(check_rows(rows, settings)) as checked:
+    with cached(check_rows(rows, settings, added)) as checked:
         storable = without_erased(checked, transaction, settings.erasure_requests)
         # Whichever action comes first fills the cache, so it runs alone.
         if settings.keep_rejected:
@@ -111,23 +125,14 @@ def load_batch(
         else:
             checked.count()
         members = accepted(storable).select(*settings.merge_rule.columns, *added)
-        if defer_merge:
-            store_members = partial(_hold_back, transaction, members)
-        else:
-            store_members = partial(merge_into, transaction, members, settings.merge_rule)
-        concurrently(transaction.spark, store_members, partial(append_audit, transaction, checked, manifest))
+        audit = partial(append_audit, transaction, checked, manifest)
+        concurrently(transaction.spark, partial(store_accepted, members), audit)
 
 
 def _added_in(rows: DataFrame, transaction: Transaction) -> dict[str, str]:
     return {name: kind for name, kind in added_columns(transaction).items() if name in rows.columns}
 
 
-def _hold_back(transaction: Transaction, members: DataFrame) -> None:
-    if PENDING in transaction.tables:
-        transaction.add_columns(PENDING, members.schema)
-    transaction.append(PENDING, members)
-
-
 def _stamp(transaction: Transaction) -> dict[str, Column]:
     return {"ingestion_time": F.lit(transaction.time), "run_id": F.lit(transaction.run_id)}
 
@@ -142,35 +147,38 @@ def append_audit(transaction: Transaction, checked: DataFrame, manifest: DataFra
     """Append one audit row for each file of the validated rows."""
     entries = audit_files(checked).withColumns({**_stamp(transaction), "run_user": F.lit(transaction.user)})
     if manifest is not None:
-        entries = lookup(entries, manifest.select("file_name", "checksum"), ["file_name"])
+        entries = lookup(entries, manifest.select("file_path", "checksum"), ["file_path"])
     transaction.append(AUDIT, require_no_member_fields(entries))
 
 
-def check_rows(rows: DataFrame, settings: LoadSettings) -> DataFrame:
-    """Validate raw rows by the settings' checks, after their client's own rules if there are any."""
-    if settings.client_rules is None:
-        return validate(rows, settings.checks)
-    rows = client_rules.transform_and_check(with_raw_text(rows), settings.client_rules)
-    return validate(rows, (*settings.checks, CLIENT_RULES))
+def check_rows(rows: DataFrame, settings: LoadSettings, added: Mapping[str, str]) -> DataFrame:
+    """Validate raw rows that have their lineage by all that the settings ask for. ``added`` columns get their types."""
+    checks = list(settings.checks)
+    if added:
+        rows = with_added_types(rows, added)
+        checks += [REGISTERED_TYPES] if settings.enforce_types else []
+    if settings.client_folders is not None:
+        rows = with_astray_flag(rows, settings.client_folders)
+        checks.append(OWN_FOLDER)
+    if settings.client_rules is not None:
+        rows = client_rules.transform_and_check(with_raw_text(rows), settings.client_rules)
+        checks.append(CLIENT_RULES)
+    return validate(rows, checks)
 
 
 def merge_into(transaction: Transaction, rows: DataFrame, rule: MergeRule = STANDARD_RULE) -> None:
-    """Upsert accepted rows into the serving table. Only the rows that change are written and stamped."""
+    """Upsert accepted rows into the serving table. Only the rows that change are stamped."""
     rule = rule.also_refreshing(*_added_in(rows, transaction))
-    reduced = reduce_batch(rows, rule)
+    upsert(transaction, reduce_batch(rows, rule), rule)
+
+
+def upsert(transaction: Transaction, reduced: DataFrame, rule: MergeRule) -> DataFrame:
+    """Merge one row per key into the serving table, which is searched in one scan. Returns the change rows."""
     if rule.arrival:
         transaction.add_columns(MEMBERS, reduced.select(INSERTED_BY, REFRESHED_BY).schema)
     if not transaction.has_rows(MEMBERS):
-        transaction.change(MEMBERS, as_inserts(reduced, transaction.time))
-        return
+        return transaction.change(MEMBERS, as_inserts(reduced, transaction.time))
     with cached(reduced):
         stored = transaction.read_for_update(MEMBERS, reduced, rule.key)
-        transaction.change(MEMBERS, merge_changes(stored, reduced, transaction.time, rule))
-
-
-def merge_pending(warehouse: Warehouse, rule: MergeRule = STANDARD_RULE, run_id: str | None = None) -> None:
-    """Merge all rows that deferred loads have left waiting, as one batch. Without any, nothing is committed."""
-    if warehouse.snapshot().has_rows(PENDING):
-        with warehouse.transaction("merge", run_id) as transaction:
-            merge_into(transaction, transaction.read(PENDING), rule)
-            transaction.forget(PENDING)
+        with cached(match_stored(stored, reduced, transaction.time, rule)) as matched:
+            return transaction.change(MEMBERS, merge_changes(matched, reduced, transaction.time, rule))

@@ -1,4 +1,4 @@
-"""Keeping a store quick to read, and undoing a load that should not have happened."""
+"""Gathering small files, and undoing a load that should not have happened."""
 
 from __future__ import annotations
 
@@ -13,36 +13,29 @@ from rosterdock.schema import DELETE, INSERT
 from rosterdock.session import concurrently
 from rosterdock.sources.store import TableStore
 
-MAX_DEAD_SHARE = 0.25
 MAX_FOLDERS = 100
 
 
-def compact_tables(
-    store: TableStore, max_dead_share: float = MAX_DEAD_SHARE, max_folders: int = MAX_FOLDERS
-) -> list[str]:
-    """Rewrite each table that has too many folders, or too many replaced rows per live one, into a single folder.
+def gather_small_files(store: TableStore, max_folders: int = MAX_FOLDERS) -> list[str]:
+    """Copy the rows of each table that more than ``max_folders`` commits have appended to into few files.
 
     Contents, change feeds and earlier versions stay as they are. Returns the names; without any, nothing is committed.
     """
-    worn = [
-        name
-        for name, table in store.snapshot().tables.items()
-        if table.dead_rows > max_dead_share * table.live_rows or len(table.parts) > max_folders
-    ]
-    if worn:
-        with store.transaction("compact") as transaction:
-            concurrently(store.spark, *[partial(transaction.compact, name) for name in worn])
-    return worn
+    scattered = [name for name, table in store.snapshot().tables.items() if len(table.appended) > max(max_folders, 1)]
+    if scattered:
+        with store.transaction("gather small files") as transaction:
+            concurrently(store.spark, *[partial(transaction.gather, name) for name in scattered])
+    return scattered
 
 
 def restore_table(store: TableStore, name: str, version: int) -> int:
     """Give a table the content that it had at ``version`` again, but for erased members. Returns the committed version.
 
-    The change feed tells which rows differ. Only those are written, as deletes of their present copies and inserts of
+    The change feed tells which rows differ. Only those change, by deletes of their present copies and inserts of
     their earlier ones, so the feed's consumers follow the restore.
     """
     with store.transaction(f"restore version {version}") as transaction:
-        current, columns = transaction.read_with_row_ids(name), transaction.tables[name].schema.names
+        current, columns = transaction.read(name), transaction.tables[name].shown_columns
         earlier = store.read(name, version)
         if name in PERSONAL_TABLES:
             earlier = without_erased(earlier, transaction)

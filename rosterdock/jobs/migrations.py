@@ -15,8 +15,8 @@ from rosterdock.schema import SERVING_COLUMNS, WORKING_COLUMNS
 from rosterdock.sources.store import TableStore
 from rosterdock.sources.warehouse import MEMBERS, Warehouse, added_columns
 
-# A table's columns are planned in one place. More candidates than this mean broken headers or a broken registry.
-MAX_ADDED_COLUMNS = 1_000
+# A header with more names than this is junk, and names no columns.
+MAX_HEADER_NAMES = 1_000
 
 
 def _objection(name: str, kind: str, stored: Mapping[str, str]) -> str | None:
@@ -45,9 +45,7 @@ def add_member_columns(warehouse: Warehouse, approved: Mapping[str, str]) -> Non
 
 
 def _add_unobjectionable(warehouse: Warehouse, columns: DataFrame) -> dict[str, str]:
-    wanted, stored = dict(sorted(columns.take(MAX_ADDED_COLUMNS + 1))), added_columns(warehouse.snapshot())
-    if len(wanted) > MAX_ADDED_COLUMNS:
-        raise ValueError(f"More than {MAX_ADDED_COLUMNS:,} columns are asked for; none was added.")
+    wanted, stored = dict(sorted(columns.collect())), added_columns(warehouse.snapshot())
     refused = {name: reason for name, kind in wanted.items() if (reason := _objection(name, kind, stored))}
     add_member_columns(warehouse, {name: kind for name, kind in wanted.items() if name not in refused})
     return refused
@@ -64,9 +62,13 @@ def reconcile_with_registry(warehouse: Warehouse, sources: DataFrame, registry:
 def add_sent_columns(warehouse: Warehouse, pieces: DataFrame) -> dict[str, str]:
     """As ``reconcile_with_registry``, for every column that the files bring, with the type inferred from its values.
 
-    Nobody approves these columns, so a sender's typo becomes one too. That suits development, not production.
+    Nobody approves these columns, so a sender's typo becomes one too. That suits development, not production. A file
+    with a junk header is refused on its own, under its path.
     """
-    return _add_unobjectionable(warehouse, sent_columns(pieces))
+    is_junk = F.size("names") > MAX_HEADER_NAMES
+    junk = pieces.where(F.col("is_first") & is_junk).select("file_path", F.size("names")).collect()
+    refused = {path: f"its header has {n_names:,} names" for path, n_names in junk}
+    return refused | _add_unobjectionable(warehouse, sent_columns(pieces.where(~is_junk)))
 
 
 def retype_column(
@@ -75,7 +77,7 @@ def retype_column(
     """Give a column a new type in three commits, so that readers of the old one work until the last.
 
     The first adds the new column under ``interim_name``, the second fills it for all rows, and the third retires the
-    old column and hands its name over.
+    old column and hands its name over. Only the second writes data.
     """
     converted = convert(F.col(column)).alias(interim_name)
     with store.transaction(f"add {interim_name}") as transaction:
@@ -85,8 +87,5 @@ def retype_column(
         filled = {table: transaction.read(table).withColumn(interim_name, converted) for table in tables}
         transaction.replace_all(filled)
     with store.transaction(f"retire the old {column}") as transaction:
-        migrated = {}
         for table in tables:
-            migrated[table] = transaction.read(table).withColumn(column, F.col(interim_name)).drop(interim_name)
-            transaction.forget(table)
-        transaction.replace_all(migrated)
+            transaction.hand_over_column(table, column, interim_name)

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterdock.functions.text import folder_label
 from rosterdock.operators.joins import broadcast_if_small, lookup
-from rosterdock.schema import SERVING_COLUMNS, SERVING_SCHEMA
-from rosterdock.sources.files import escape_glob
 from rosterdock.sources.store import TableStore
 
 PUBLISHED = "published_members"
+ROUTED = "routed_members"
 DEFAULT_TARGET = "members_main"
 
+_ROUTED_VERSION = "routed version"
+
 
 def publish_members(store: TableStore, members: DataFrame, by_client: bool = False) -> None:
     """Replace the published table by ``members``, in one folder per creation date and, if asked, per client."""
@@ -33,27 +34,32 @@ def _partition_value() -> str:
     return "if(partition_key = 'plan_id', plan_id, string(creation_date))"
 
 
-def route_members(members: DataFrame, sources: DataFrame, root: str) -> None:
-    """Write every row to its client's destination under the new folder ``root``, in one pass for all destinations.
+def route_members(store: TableStore, members: DataFrame, sources: DataFrame, version: int | None = None) -> None:
+    """Replace all destinations by the rows of their clients, in one pass and one commit.
 
-    A destination is the table ``root/target=<name>/partition_key=<column>``, with one folder per value of that column.
+    A destination is the folder ``target=<name>/partition_key=<column>`` of the routed table, with one folder per value
+    of that column. Nothing is written if the members are of the ``version`` that was routed last.
     """
+    if version is not None and version == store.snapshot().marks.get(_ROUTED_VERSION):
+        return
     routes = broadcast_if_small(sources.select("client_id", "target_table", "partition_key"))
     layout = {
         "target": folder_label(F.coalesce("target_table", F.lit(DEFAULT_TARGET))),
         "partition_key": F.expr("if(partition_key = 'plan_id', 'plan_id', 'creation_date')"),
         "partition": folder_label(F.expr(_partition_value())),
     }
-    routed = lookup(members, routes, ["client_id"]).withColumns(layout).select(*SERVING_COLUMNS, *layout)
-    routed.hint("rebalance", *layout).write.partitionBy(*layout).parquet(root)
+    routed = lookup(members, routes, ["client_id"]).withColumns(layout).select(*members.columns, *layout)
+    with store.transaction("route") as transaction:
+        if ROUTED in transaction.tables:
+            transaction.add_columns(ROUTED, routed.schema)
+        transaction.replace(ROUTED, routed, list(layout))
+        transaction.marks[_ROUTED_VERSION] = version
 
 
-def routed_counts(spark: SparkSession, root: str, sources: DataFrame) -> DataFrame:
-    """The rows and distinct members that each partition of each destination under ``root`` holds."""
-    schema = f"{SERVING_SCHEMA}, target string, partition_key string, partition string"
+def routed_counts(store: TableStore, sources: DataFrame) -> DataFrame:
+    """The rows and distinct members that each partition of each destination holds."""
     counts = (
-        spark.read.schema(schema)
-        .parquet(escape_glob(root))
+        store.read(ROUTED)
         .groupBy("target", "partition_key", F.expr(_partition_value()).alias("partition_value"))
         .agg(F.count("*").alias("stored_rows"), F.count_distinct("member_id").alias("total_members"))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,7 @@ from rosterdock.operators.merge import collapse_repeated_keys
 from rosterdock.operators.validation import accepted, repair_common_faults
 from rosterdock.schema import DELETE, INSERT, LINEAGE_COLUMNS, MEMBER_KEY, RECORD_COLUMNS
 from rosterdock.session import cached, concurrently
-from rosterdock.sources.store import ROW_ID
-from rosterdock.sources.warehouse import MEMBERS, QUARANTINE, RELEASED, Warehouse
+from rosterdock.sources.warehouse import MEMBERS, QUARANTINE, RELEASED, Warehouse, added_columns
 
 
 def replay_quarantine(
@@ -23,17 +23,21 @@ def replay_quarantine(
     repair: Callable[[DataFrame], DataFrame] = repair_common_faults,
     settings: LoadSettings = STANDARD_LOAD,
 ) -> None:
-    """Repair the raw text of quarantined rows, and move those that now pass into the serving table, in one commit."""
+    """Repair the raw text of quarantined rows, and move those that now pass into the serving table, in one commit.
+
+    They bring their values for the table's added columns along. A row for which one of those is unreadable stays.
+    """
     with warehouse.transaction("replay quarantine") as transaction:
-        held = transaction.read_with_row_ids(QUARANTINE)
-        raw = held.select("raw.*", "file_path", *LINEAGE_COLUMNS, F.struct(*held.columns).alias("held"))
-        passing = accepted(check_rows(repair(raw), settings))
+        held, added = transaction.read(QUARANTINE), added_columns(transaction)
+        texts = [F.try_element_at(F.map_from_entries("raw_added"), F.lit(name)).alias(name) for name in added]
+        raw = held.select("raw.*", *texts, "file_path", *LINEAGE_COLUMNS, F.struct(*held.columns).alias("_held"))
+        passing = accepted(check_rows(repair(raw), replace(settings, enforce_types=True), added))
         with cached(without_erased(passing, transaction, settings.erasure_requests)) as released:
-            record = released.selectExpr(*RECORD_COLUMNS, "file_path", "held.quarantine_reason AS former_reason")
+            record = released.selectExpr(*RECORD_COLUMNS, "file_path", "_held.quarantine_reason AS former_reason")
             concurrently(
                 warehouse.spark,
                 lambda: transaction.append(RELEASED, record),
-                lambda: transaction.change(QUARANTINE, released.select("held.*", F.lit(DELETE).alias("change_type"))),
+                lambda: transaction.change(QUARANTINE, released.select("_held.*", F.lit(DELETE).alias("change_type"))),
                 lambda: merge_into(transaction, released, settings.merge_rule),
             )
 
@@ -41,10 +45,10 @@ def replay_quarantine(
 def repair_repeated_keys(warehouse: Warehouse) -> None:
     """Leave one row per key in the serving table, by deletes and inserts that the change feed's consumers follow."""
     with warehouse.transaction("repair repeated keys") as transaction:
-        stored = transaction.read_with_row_ids(MEMBERS)
+        stored = transaction.read(MEMBERS)
         repeated_keys = stored.groupBy(*MEMBER_KEY).count().where("count > 1").drop("count")
         repeats = lookup(stored, broadcast_if_small(repeated_keys), MEMBER_KEY, "left_semi")
         removed = repeats.withColumn("change_type", F.lit(DELETE))
-        collapsed = collapse_repeated_keys(repeats.drop(ROW_ID)).drop("stored_rows")
+        collapsed = collapse_repeated_keys(repeats).drop("stored_rows")
         added = collapsed.withColumn("change_type", F.lit(INSERT))
         transaction.change(MEMBERS, removed.unionByName(added, allowMissingColumns=True))

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import secrets
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from rosterdock.operators.joins import lookup
-from rosterdock.sources.store import TableStore
+from rosterdock.sources.store import TableStore, Transaction
 
 MAPPING = "surrogate_keys"
 
 _LOADS = "surrogate loads"
+_GREATEST = "greatest surrogate key"
 # Ids are numbered within this many random groups, so that no task has to number them all.
 _GROUPS = 65_536
 
@@ -23,12 +24,30 @@ def extend_mapping(vault: TableStore, rows: DataFrame) -> None:
     Keys are serial numbers, handed out in an order that is drawn from a secret and forgotten.
     """
     with vault.transaction("extend surrogate keys") as transaction:
-        ids, greatest = rows.select("member_id").distinct(), 0
-        if transaction.has_rows(MAPPING):
-            known = transaction.read(MAPPING)
-            ids, greatest = ids.join(known, "member_id", "left_anti"), known.agg(F.max("surrogate_key")).first()[0]
-        load_no = transaction.marks[_LOADS] = transaction.marks.get(_LOADS, 0) + 1
-        transaction.append(MAPPING, _numbered_above(ids, greatest).withColumn("load_no", F.lit(load_no)))
+        _add_keys(transaction, rows)
+
+
+def renew_mapping(vault: TableStore, rows: DataFrame, previous: TableStore | None = None) -> None:
+    """Fill a new vault with keys for exactly the ids of ``rows``. Those in the ``previous`` vault keep theirs.
+
+    The key of an id that is left out is never given to another.
+    """
+    with vault.transaction("renew surrogate keys") as transaction:
+        if previous:
+            earlier = previous.snapshot()
+            transaction.marks = earlier.marks
+            transaction.append(MAPPING, earlier.read(MAPPING).join(rows.select("member_id").distinct(), "member_id"))
+        _add_keys(transaction, rows)
+
+
+def _add_keys(transaction: Transaction, rows: DataFrame) -> None:
+    ids, greatest, seen = rows.select("member_id").distinct(), transaction.marks.get(_GREATEST, 0), Observation()
+    if transaction.has_rows(MAPPING):
+        ids = ids.join(transaction.read(MAPPING), "member_id", "left_anti")
+    load_no = transaction.marks[_LOADS] = transaction.marks.get(_LOADS, 0) + 1
+    keys = _numbered_above(ids, greatest).withColumn("load_no", F.lit(load_no))
+    transaction.append(MAPPING, keys.observe(seen, F.max("surrogate_key").alias("greatest")))
+    transaction.marks[_GREATEST] = seen.get["greatest"] or greatest
 
 
 def _numbered_above(ids: DataFrame, greatest: int) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from rosterdock.operators.joins import lookup
 from rosterdock.schema import DELETE, INSERT, POSTIMAGE, PREIMAGE
-from rosterdock.sources.store import ROW_ID, Part, Transaction
+from rosterdock.session import cached
+from rosterdock.sources.store import Transaction
 
 # How the stored value of an aggregate combines with that of a batch; either may be null.
 _COMBINE = {"sum": "zeroifnull(stored.{0}) + {0}", "min": "least(stored.{0}, {0})", "max": "greatest(stored.{0}, {0})"}
@@ -22,7 +23,7 @@ _COMBINE = {"sum": "zeroifnull(stored.{0}) + {0}", "min": "least(stored.{0}, {0}
 
 @dataclass(frozen=True)
 class Tally:
-    """A table with one row per ``key``.
+    """A table with one row per ``key``, partitioned by the first of its columns.
 
     measures: for each column of the incoming rows that is aggregated, "sum", "min" or "max".
     derived: further columns, as SQL on the key and the measures.
@@ -35,19 +36,22 @@ class Tally:
     derived: Mapping[str, str] = field(default_factory=dict)
     keep: str = "true"
 
-    def add(self, transaction: Transaction, rows: DataFrame) -> Part:
-        """Take the rows into account, writing only the keys that they change. Returns the folder of change rows."""
+    def add(self, transaction: Transaction, rows: DataFrame) -> DataFrame:
+        """Take the rows into account, reading them once. Returns the change rows of the table."""
         aggregates = [F.expr(f"{how}({name}) AS {name}") for name, how in self.measures.items()]
         batch = rows.groupBy(*self.key).agg(*aggregates)
-        if transaction.has_rows(self.table):
-            changes = self._changes(transaction.read_for_update(self.table, rows, self.key), batch)
-        else:
-            changes = batch.where(self.keep).withColumn("change_type", F.lit(INSERT))
+        if not transaction.has_rows(self.table):
+            return self._apply(transaction, batch.where(self.keep).withColumn("change_type", F.lit(INSERT)))
+        with cached(batch):
+            stored = transaction.read_for_update(self.table, batch, self.key)
+            return self._apply(transaction, self._changes(stored, batch))
+
+    def _apply(self, transaction: Transaction, changes: DataFrame) -> DataFrame:
         derived = {name: F.expr(formula) for name, formula in self.derived.items()}
-        return transaction.change(self.table, changes.withColumns(derived))
+        return transaction.change(self.table, changes.withColumns(derived), self.key[0], self.key)
 
     def _changes(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        before = stored.select(*self.key, F.struct(*self.measures, ROW_ID).alias("stored"))
+        before = stored.select(*self.key, F.struct(*self.measures).alias("stored"))
         totals = {name: F.expr(_COMBINE[how].format(name)) for name, how in self.measures.items()}
         images = f"""
             CASE WHEN stored IS NULL THEN if({self.keep}, array('{INSERT}'), array())
@@ -62,7 +66,6 @@ class Tally:
             .selectExpr(
                 *self.key,
                 *[f"if({is_new}, {name}, stored.{name}) AS {name}" for name in self.measures],
-                f"stored.{ROW_ID}",
                 "change_type",
             )
         )

@@ -4,22 +4,23 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterdock.functions.masking import mask, token
+from rosterdock.operators.joins import broadcast_if_small
 from rosterdock.schema import MEMBER_FIELDS
 
 # What a role can be granted on a field, from the most to the least revealing. Anything else hides the field.
 GRANTS = ("show", "mask", "hash")
-# Every role becomes a view in the session. Policies with more roles are refused rather than fetched.
-MAX_ROLES = 10_000
+# Members are paired with roles in this many slices, so that the work spreads even if the roles are not broadcast.
+_SLICES = 1024
 
 
-def grants_by_role(policies: DataFrame) -> dict[str, dict[str, str]]:
-    """For each role, the treatment of the fields that it may see. The strictest policy on a field wins."""
+def _grants(policies: DataFrame) -> DataFrame:
+    """Each ``role_name`` with its ``grants``: per field the strictest treatment, or null if the field is hidden."""
     grants = F.lit(list(GRANTS))
     position = F.array_position(grants, F.col("treatment")).cast("int")
     strictness = F.when(position > 0, position).otherwise(len(GRANTS) + 1)
@@ -27,10 +28,13 @@ def grants_by_role(policies: DataFrame) -> dict[str, dict[str, str]]:
         F.try_element_at(grants, F.max(F.when(F.col("field_name") == field, strictness))).alias(field)
         for field in MEMBER_FIELDS
     ]
-    roles = policies.groupBy("role_name").agg(*strictest).take(MAX_ROLES + 1)
-    if len(roles) > MAX_ROLES:
-        raise ValueError(f"The policies name more than {MAX_ROLES:,} roles.")
-    return {role["role_name"]: {field: role[field] for field in MEMBER_FIELDS if role[field]} for role in roles}
+    return policies.groupBy("role_name").agg(F.struct(*strictest).alias("grants"))
+
+
+def grants_by_role(policies: DataFrame) -> Iterator[tuple[str, dict[str, str]]]:
+    """One role after the other, with the treatment of the fields that it may see."""
+    for role, grants in _grants(policies).toLocalIterator():
+        yield role, {field: treatment for field, treatment in grants.asDict().items() if treatment}
 
 
 def _treated(field: str, treatment: str, salt: str) -> Column:
@@ -45,6 +49,18 @@ def role_view(members: DataFrame, grants: Mapping[str, str], salt: str) -> DataF
     return members.select("client_id", *[_treated(field, how, salt).alias(field) for field, how in grants.items()])
 
 
+def rows_by_role(members: DataFrame, policies: DataFrame, salt: str, kept: Sequence[str] = ("client_id",)) -> DataFrame:
+    """What all roles see, in one table: every row for each ``role_name``, with null in the fields hidden from it."""
+    roles = _grants(policies).withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(_SLICES - 1))))
+    sliced = members.withColumn("_slice", F.pmod(F.hash(*members.columns), F.lit(_SLICES)))
+
+    def shown(field: str) -> Column:
+        treated = [F.when(F.col(f"grants.{field}") == how, _treated(field, how, salt)) for how in GRANTS]
+        return F.coalesce(*treated).alias(field)
+
+    return sliced.join(broadcast_if_small(roles), "_slice").select("role_name", *kept, *map(shown, MEMBER_FIELDS))
+
+
 def view_name(role: str) -> str:
     """The name of a role's view. Roles that are no plain lower-case word get a digest, so that no two share a view."""
     word = re.sub(r"[^a-z0-9_]", "_", role.lower())
@@ -55,7 +71,7 @@ def view_name(role: str) -> str:
 def register_role_views(members: DataFrame, policies: DataFrame, salt: str) -> dict[str, str]:
     """Define one view per role in the session, and return their names by role."""
     views = {}
-    for role, grants in grants_by_role(policies).items():
+    for role, grants in grants_by_role(policies):
         views[role] = view_name(role)
         role_view(members, grants, salt).createOrReplaceTempView(views[role])
     return views

@@ -12,15 +12,24 @@ from rosterdock.sources.tables import materialize
 
 
 def latest_drops(drops: DataFrame) -> DataFrame:
-    """The drop that landed last under each ``file_name``, which is what a landing folder would hold.
+    """The drop that landed last under each ``file_name``, and in each ``folder`` if they have one.
 
-    The others are found by their names and times alone, so that the files' contents need not be shuffled.
+    These are what a landing folder would hold. The others are found by their names and times alone, so that the files'
+    contents need not be shuffled.
     """
-    last = drops.groupBy("file_name").agg(F.max(F.struct("landed_at", "drop_id"))["drop_id"].alias("drop_id"))
+    place = [column for column in ("folder", "file_name") if column in drops.columns]
+    last = drops.groupBy(*place).agg(F.max(F.struct("landed_at", "drop_id"))["drop_id"].alias("drop_id"))
     superseded = drops.select("drop_id").join(last, "drop_id", "left_anti")
     return drops.join(broadcast_if_small(superseded), "drop_id", "left_anti")
 
 
+def with_astray_flag(rows: DataFrame, folders: DataFrame) -> DataFrame:
+    """Adds ``is_astray``: whether a row's file lies under none of the full ``folder`` paths of its ``client_id``."""
+    own = folders.groupBy("client_id").agg(F.collect_set(F.concat("folder", F.lit("/"))).alias("_folders"))
+    is_astray = F.expr("exists(_folders, _folder -> startswith(file_path, _folder)) IS NOT TRUE")
+    return lookup(rows, broadcast_if_small(own), ["client_id"]).withColumn("is_astray", is_astray).drop("_folders")
+
+
 def with_checksums(drops: DataFrame) -> DataFrame:
     """The drops with the MD5 ``checksum`` and ``size_bytes`` of their content in place of the content."""
     summary = {"checksum": F.md5("csv_text"), "size_bytes": F.octet_length("csv_text").cast("bigint")}

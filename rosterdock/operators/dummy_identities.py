@@ -2,14 +2,30 @@
 
 from __future__ import annotations
 
+import secrets
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterdock.functions import cleaning
+from rosterdock.functions.invented_names import FIRST_NAME_ENDINGS, LAST_NAME_ENDINGS, invented_name
+from rosterdock.functions.lineage import file_name
 from rosterdock.functions.scrambling import scramble
-from rosterdock.schema import PLACEHOLDER_DOB
+from rosterdock.functions.text import matches
+from rosterdock.operators.joins import lookup
+from rosterdock.operators.merge import STANDARD_RULE
+from rosterdock.operators.validation import accepted, validate
+from rosterdock.schema import MEMBER_KEY, PLACEHOLDER_DOB
 
 MAX_DOB_SHIFT_DAYS = 365
+# Longer text in a name's field is a pasted note, and stays as long.
+MAX_NAME_LENGTH = 40
+# What clients send for a contact that they lack: one digit over and over, or a word such as "none".
+_NO_CONTACT = r"(?i)\W*(?:(\d)(?:\W*+\1){6,20}|(?:no|none|n/a|unknown)[ _.-]?(?:phone|e?mail)?(?:@\S+)?)\W*"
+_CONTACTS = ("phone", "email")
+_CONTACT_START = r"^[^0-9A-Za-z]*"
+_KINDS = (string.digits, string.ascii_uppercase, string.ascii_lowercase)
 
 # The start of a number that has to stay for it to keep its meaning: padding, sign, leading zeros and one more digit.
 # In ids also leading nines, so that only the placeholder becomes the placeholder, and the digits that a ten-digit id
@@ -18,31 +34,82 @@ _ZIP_START = r"^[^\p{L}\p{Nd}]*0*\d?"
 _ID_START = r"^[^\p{L}\p{Nd}]*0*(?:9+|(?=\d{10}(?!\d))(?:2(?:1(?:4(?:7(?:4(?:8(?:3(?:64?)?)?)?)?)?)?)?))?\d?"
 
 
-def with_dummy_identities(raw: DataFrame, secret: str) -> DataFrame:
+def with_dummy_identities(raw: DataFrame, secret: str | None = None) -> DataFrame:
     """The raw rows with invented ids, names, birth dates, phones, emails and zips; other columns pass unchanged.
 
-    Equal values stay equal and different ones different, unreadable values stay unreadable, and each value keeps its
-    format. Nothing is shuffled and no mapping exists: discard ``secret`` and the way back is gone.
+    Equal values of a person stay equal and different ones different, placeholders stay, unreadable values stay
+    unreadable, and each value keeps its format. Among contradictory rows of one file, the same row wins the merge.
+    No mapping exists: without ``secret``, by default a random one, there is no way back.
     """
+    secret = secret or secrets.token_hex()
 
     def seed(field: str, *context: Column) -> Column:
         return F.xxhash64(F.sha2(F.concat_ws("|", F.lit(secret), F.lit(field), *context), 256))
 
+    def name(field: str, endings: list[str]) -> Column:
+        text = F.col(field)
+        is_name = (F.length(text) <= MAX_NAME_LENGTH) & text.rlike(r"\p{L}")
+        other = scramble(F.when(~is_name, text), seed(field, person))
+        return F.when(is_name, invented_name(text, seed(field, person, text), endings)).otherwise(other)
+
     person = F.col("_person")
     email = scramble(F.col("email"), seed("email", F.lower(F.trim("email"))))
-    dummies = {
-        "member_id": _scramble_after(F.col("member_id"), _ID_START, seed),
-        "first_name": scramble(F.col("first_name"), seed("first_name", person)),
-        "last_name": scramble(F.col("last_name"), seed("last_name", person)),
-        "phone": scramble(F.col("phone"), seed("phone", cleaning.phone(F.col("phone")))),
+    scrambled = {
+        "_phone": scramble(F.col("phone"), seed("phone", cleaning.phone(F.col("phone")))),
         # The reserved top-level domain keeps mail from a test system from reaching anybody.
-        "email": F.regexp_replace(email, r"(@[\w.-]+\.)[A-Za-z]+", "$1example"),
-        "zip5": _scramble_after(F.col("zip5"), _ZIP_START, seed),
+        "_email": F.regexp_replace(email, r"(@[\w.-]+\.)[A-Za-z]+", "$1example"),
+        "_zip5": _scramble_after(F.col("zip5"), _ZIP_START, seed),
         "_noise": scramble(F.when(F.col("_born").isNull(), F.col("dob")), seed("dob", person)),
         "_shift": (F.pmod(seed("dob", person), F.lit(MAX_DOB_SHIFT_DAYS)) + 1).cast("int"),
+        "member_id": _scramble_after(F.col("member_id"), _ID_START, seed),
+        "first_name": name("first_name", FIRST_NAME_ENDINGS),
+        "last_name": name("last_name", LAST_NAME_ENDINGS),
     }
     known = {"_person": cleaning.member_id(F.col("member_id")), "_born": cleaning.dob(F.trim("dob"))}
-    return raw.withColumns(known).withColumns(dummies).withColumn("dob", _dummy_dob()).select(*raw.columns)
+    rows = raw.withColumns(known | {"_file": file_name(F.col("file_path"))})
+    rows = lookup(rows, _tie_winners(raw), ["_person", "first_name", "last_name", "_file"]).withColumns(scrambled)
+    details = {
+        "phone": _keeping_rank("phone", cleaning.phone(F.col("phone")), _CONTACT_START),
+        "email": _keeping_rank("email", F.col("email"), _CONTACT_START),
+        "zip5": _keeping_rank("zip5", cleaning.zip5(F.col("zip5")), _ZIP_START),
+    }
+    return rows.withColumns(details | {"dob": _dummy_dob()}).select(*raw.columns)
+
+
+def _tie_winners(raw: DataFrame) -> DataFrame:
+    """For each member with contradictory rows in a file, the ``_winner`` among them and any placeholders they have."""
+    row = F.struct(*STANDARD_RULE.order)
+    placeholders = [F.min(F.when(matches(F.col(name), _NO_CONTACT), F.col(name))).alias(name) for name in _CONTACTS]
+    return (
+        accepted(validate(raw))
+        .groupBy(*MEMBER_KEY, "file_name")
+        .agg(F.min(row).alias("_winner"), F.max(row).alias("_last"), F.struct(*placeholders).alias("_placeholders"))
+        .where("_winner != _last")
+        .withColumnsRenamed({"member_id": "_person", "file_name": "_file"})
+    )
+
+
+def _keeping_rank(field: str, cleaned: Column, kept_start: str) -> Column:
+    """A field's scrambled value. In a tie it starts with a low character if it is the winner's, else a high one.
+
+    Next to a placeholder, which stays as it is, it gets the very lowest or highest.
+    """
+    dummy, is_contact = F.col(f"_{field}"), field in _CONTACTS
+    place = F.length(F.regexp_extract(dummy, kept_start, 0)) + 1
+    is_extreme = F.col(f"_placeholders.{field}").isNotNull() if is_contact else F.lit(False)
+
+    def moved(end: int) -> Column:
+        halves = "".join(2 * (kind[: len(kind) // 2], kind[len(kind) // 2 :])[end] for kind in _KINDS)
+        ends = "".join(kind[end] * len(kind) for kind in _KINDS)
+        extreme, mild = (F.translate(F.substr(dummy, place, F.lit(1)), "".join(_KINDS), to) for to in (ends, halves))
+        return F.when(is_extreme, extreme).otherwise(mild)
+
+    start = F.when(cleaned.eqNullSafe(F.col(f"_winner.{field}")), moved(0)).otherwise(moved(-1))
+    return (
+        F.when(F.lit(is_contact) & matches(F.col(field), _NO_CONTACT), F.col(field))
+        .when(F.col("_winner").isNotNull(), F.overlay(dummy, start, place))
+        .otherwise(dummy)
+    )
 
 
 def _scramble_after(text: Column, kept_start: str, seed) -> Column:

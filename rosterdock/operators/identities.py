@@ -9,7 +9,7 @@ from rosterdock.operators.components import connected_components
 from rosterdock.operators.joins import lookup
 from rosterdock.operators.similar_names import MAX_EDITS, similar_names
 from rosterdock.schema import PLACEHOLDER_ID
-from rosterdock.sources.tables import materialize
+from rosterdock.sources.tables import materialize, scratch_tables
 
 # Up to this many people of one birth date and zip are compared directly, which is cheaper than hashing their names.
 MAX_DIRECT_BLOCK = 64
@@ -36,11 +36,13 @@ def _matches(people: DataFrame, max_direct_block: int) -> DataFrame:
     is_large = F.col("block_size") > max_direct_block
     seen = Observation()
     candidates = lookup(people, sizes, _BLOCK, "inner").observe(seen, F.count_if(is_large).alias("in_large_blocks"))
-    candidates = materialize(candidates, "match-candidates")
-    matches = _compare_directly(candidates.where(~is_large).drop("block_size"))
-    if seen.get["in_large_blocks"]:
-        matches = matches.unionByName(_compare_by_signature(candidates.where(is_large).drop("block_size")))
-    return matches
+    # The candidates hold names and birth dates, so only the ids of their matches may outlast this step.
+    with scratch_tables(people.sparkSession) as hold:
+        candidates = hold(candidates)
+        matches = _compare_directly(candidates.where(~is_large).drop("block_size"))
+        if seen.get["in_large_blocks"]:
+            matches = matches.unionByName(_compare_by_signature(candidates.where(is_large).drop("block_size")))
+        return materialize(matches, "matches")
 
 
 def _as_other(people: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from rosterdock.functions import csv_lines, lineage
 from rosterdock.functions.text import TYPE_TESTS
-from rosterdock.operators.joins import lookup
+from rosterdock.operators.joins import broadcast_if_small, lookup
+from rosterdock.operators.validation import with_lineage
 from rosterdock.schema import MEMBER_FIELDS
 
 
@@ -63,6 +64,19 @@ def _with_registry(pieces: DataFrame, sources: DataFrame, registry: DataFrame) -
     )
 
 
+def with_registered_names(pieces: DataFrame, sources: DataFrame, registry: DataFrame) -> DataFrame:
+    """The pieces with renamed columns under their registered names.
+
+    A column counts as renamed if its client's layout does not know it, and has one in its place that the file lacks.
+    Nothing is guessed for a client without a layout.
+    """
+    is_renamed = "NOT array_contains(registered, name) AND NOT array_contains(names, get(registered, place))"
+    names = F.expr(f"transform(names, (name, place) -> if({is_renamed}, get(registered, place), name))")
+    known = broadcast_if_small(registered_layouts(sources, registry))
+    files = lookup(with_lineage(pieces, recover_names=True), known, ["client_id"])
+    return files.withColumn("names", names).select(*pieces.columns)
+
+
 def _registered_type(name: Column) -> Column:
     return F.element_at("registered_types", csv_lines.position_of(F.col("registered"), name))
 

@@ -29,8 +29,8 @@ class MergeRule:
     key: the columns that identify a member; null equals null.
     order: all other columns but ``creation_date``, in the order in which they break ties between rows of one date.
     refreshed: those of them that a newer row overwrites. The rest keep the values they were inserted with.
-    arrival: a column that tells when a row arrived. If given, rows take effect in the order of that clock, even when
-        they are merged in another order or in different batches.
+    arrival: a timestamp column that tells when a row arrived. If given, rows take effect in the order of that clock,
+        even when they are merged in another order or in different batches.
     """
 
     key: tuple[str, ...] = MEMBER_KEY
@@ -42,6 +42,11 @@ class MergeRule:
     def frozen(self) -> tuple[str, ...]:
         return tuple(column for column in self.order if column not in self.refreshed)
 
+    @property
+    def deciding(self) -> tuple[str, ...]:
+        """The order up to its last frozen column. Ties beyond that cannot alter a frozen value."""
+        return self.order[: self.order.index(self.frozen[-1]) + 1] if self.frozen else ()
+
     @property
     def columns(self) -> tuple[str, ...]:
         """Every column that incoming rows need."""
@@ -66,38 +71,48 @@ STANDARD_RULE = MergeRule()
 
 def reduce_batch(rows: DataFrame, rule: MergeRule = STANDARD_RULE, count_as: str | None = None) -> DataFrame:
     """One row per key: what merging ``rows`` into an empty table leaves. ``count_as`` adds the key's row count."""
-    clock = [rule.arrival] if rule.arrival else []
-    # Ties beyond the last frozen column cannot alter the frozen values, so the first row's rank stops there.
-    deciding = rule.order[: rule.order.index(rule.frozen[-1]) + 1] if rule.frozen else ()
-    first = F.struct(*clock, "creation_date", *deciding)
-    newest = F.struct(F.expr("-unix_date(creation_date) AS _age"), *clock, "creation_date", *rule.order)
-    ranked = rows.groupBy(*rule.key).agg(
-        F.min(first).alias(INSERTED_BY), F.min(newest).alias(REFRESHED_BY), F.count("*").alias("_rows")
+    rank = [*(["_arrival"] if rule.arrival else []), "creation_date", *rule.deciding]
+    newest = ["-unix_date(creation_date) AS _age", *rank, *rule.order[len(rule.deciding) :]]
+    ranked = (rows.withColumn("_arrival", F.col(rule.arrival)) if rule.arrival else rows).groupBy(*rule.key)
+    ranked = ranked.agg(
+        F.expr(f"min({_struct(rank)}) AS {INSERTED_BY}"),
+        F.expr(f"min({_struct(newest)}) AS _newest"),
+        F.expr("count(*) AS _rows"),
     )
     return ranked.selectExpr(
         *rule.key,
         *[f"{INSERTED_BY}.{column}" for column in rule.frozen],
-        *[f"{REFRESHED_BY}.{column}" for column in (*rule.refreshed, "creation_date")],
-        *([INSERTED_BY, REFRESHED_BY] if rule.arrival else []),
+        *[f"_newest.{column}" for column in (*rule.refreshed, "creation_date")],
+        *([INSERTED_BY, f"{_struct(rank, '_newest.')} AS {REFRESHED_BY}"] if rule.arrival else []),
         *([f"_rows AS {count_as}"] if count_as else []),
     )
 
 
+def _struct(columns: Sequence[str], prefix: str = "") -> str:
+    return f"struct({', '.join(prefix + column for column in columns)})"
+
+
 def as_inserts(reduced: DataFrame, at: datetime) -> DataFrame:
     """The change rows that add a reduced batch to a table that has none of its keys."""
     return reduced.withColumns({"ingestion_time": F.lit(at), "change_type": F.lit(INSERT)})
 
 
-def merge_changes(stored: DataFrame, reduced: DataFrame, at: datetime, rule: MergeRule = STANDARD_RULE) -> DataFrame:
-    """The inserts and the before and after images that merge a reduced batch into the ``stored`` rows.
+def match_stored(stored: DataFrame, reduced: DataFrame, at: datetime, rule: MergeRule = STANDARD_RULE) -> DataFrame:
+    """The stored rows whose key a reduced batch has, each with the batch's values as ``sent``.
 
-    A stored key may repeat any number of times. That is why this is an inner and an anti join instead of one outer
-    join, whose stored side Spark could not split.
+    A stored key may repeat any number of times. That is why this is no outer join, whose stored side Spark could not
+    split.
     """
-    unknown = lookup(reduced, stored.select(*rule.key).distinct(), rule.key, "left_anti")
     sent = reduced.withColumn("ingestion_time", F.lit(at))
-    sent = sent.select(*rule.key, F.struct(*[name for name in sent.columns if name not in rule.key]).alias("sent"))
-    updates = _update_images(lookup(stored, sent, rule.key, "inner"), stored.columns, _overwrites(rule))
+    sent = sent.selectExpr(*rule.key, f"{_struct([name for name in sent.columns if name not in rule.key])} AS sent")
+    # A row that is refreshed without a clock forgets its ranks, and then counts as the earliest of its date.
+    return lookup(stored if rule.arrival else stored.drop(INSERTED_BY, REFRESHED_BY), sent, rule.key, "inner")
+
+
+def merge_changes(matched: DataFrame, reduced: DataFrame, at: datetime, rule: MergeRule = STANDARD_RULE) -> DataFrame:
+    """The inserts and the before and after images that merge a reduced batch, from the rows that it ``matched``."""
+    unknown = lookup(reduced, matched.select(*rule.key).distinct(), rule.key, "left_anti")
+    updates = _update_images(matched, matched.drop("sent").columns, _overwrites(rule))
     return updates.unionByName(as_inserts(unknown, at), allowMissingColumns=True)
 
 
@@ -107,8 +122,10 @@ def _overwrites(rule: MergeRule) -> dict[str, str]:
     refreshed = (*rule.refreshed, "creation_date", "ingestion_time")
     if not rule.arrival:
         return dict.fromkeys(refreshed, is_newer)
+    rank = (REFRESHED_BY, *rule.order[len(rule.deciding) :])
+    wins_tie = f"sent.creation_date = creation_date AND {_struct(rank, 'sent.')} < {_struct(rank)}"
     return {
-        **dict.fromkeys((*refreshed, REFRESHED_BY), f"{is_newer} OR sent.{REFRESHED_BY} < {REFRESHED_BY}"),
+        **dict.fromkeys((*refreshed, REFRESHED_BY), f"{is_newer} OR {wins_tie}"),
         **dict.fromkeys((*rule.frozen, INSERTED_BY), f"sent.{INSERTED_BY} < {INSERTED_BY}"),
     }
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ TOKEN_COLUMNS = {
 }
 
 
-def pseudonymize(members: DataFrame, salt: str) -> DataFrame:
+def pseudonymize(members: DataFrame, salt: str, kept: Sequence[str] = ()) -> DataFrame:
     """The rows with identifiers as salted hashes, which still join and count, and with birth date and zip coarsened."""
     return members.select(
         *[token(field, salt).alias(name) for field, name in TOKEN_COLUMNS.items()],
@@ -28,6 +30,7 @@ def pseudonymize(members: DataFrame, salt: str) -> DataFrame:
         "gender",
         "plan_id",
         "client_id",
+        *kept,
     )
 
 

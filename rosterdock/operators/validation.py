@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterdock.functions import cleaning, lineage
 from rosterdock.functions.evaluation import computed_once
-from rosterdock.functions.text import to_iso_date
+from rosterdock.functions.text import to_iso_date, to_type
 from rosterdock.operators.joins import broadcast_if_small, lookup
 from rosterdock.schema import MEMBER_FIELDS, RECORD_COLUMNS
 
@@ -36,6 +36,8 @@ STANDARD_CHECKS = (ID_AND_PLAN, ID_FORMAT, READABLE_DOB, DATED_FILE)
 LENIENT_CHECKS = (ID_AND_PLAN, ID_FORMAT, DATED_FILE)
 # Not among the standard checks, because plans enrol children before they are born.
 PAST_DOB = Check("Birth date lies after the file's date", "dob > creation_date")
+# For rows that went through ``with_added_types``.
+REGISTERED_TYPES = Check("Value does not fit its registered type", "breaks_type")
 
 
 @cache
@@ -78,6 +80,17 @@ def with_raw_text(rows: DataFrame) -> DataFrame:
     return rows if "raw" in rows.columns else rows.withColumn("raw", F.struct(*MEMBER_FIELDS))
 
 
+def with_added_types(rows: DataFrame, added: Mapping[str, str]) -> DataFrame:
+    """Reads text columns beyond the nine, at least one, as their types. The texts are set aside in ``raw_added``.
+
+    An unreadable value becomes null, and its row ``breaks_type``.
+    """
+    typed = {name: to_type(F.col(name), kind) for name, kind in added.items()}
+    texts = F.array(*[F.struct(F.lit(name).alias("name"), F.col(name).alias("value")) for name in added])
+    lost = F.array(*[F.col(name).isNotNull() & value.isNull() for name, value in typed.items()])
+    return rows.withColumns({"raw_added": texts, "breaks_type": F.array_contains(lost, True)}).withColumns(typed)
+
+
 def validate(raw: DataFrame, checks: Sequence[Check] = STANDARD_CHECKS) -> DataFrame:
     """Standardize and check raw rows, deriving their lineage unless they have it.
 
@@ -103,7 +116,8 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The validated rows that failed a check, with their reasons and their raw text."""
-    return checked.where("NOT is_accepted").select(*RECORD_COLUMNS, "file_path", "quarantine_reason", "raw")
+    texts = [column for column in ("raw", "raw_added") if column in checked.columns]
+    return checked.where("NOT is_accepted").select(*RECORD_COLUMNS, "file_path", "quarantine_reason", *texts)
 
 
 def file_row_counts(rows: DataFrame) -> DataFrame:

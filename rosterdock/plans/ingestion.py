@@ -21,7 +21,7 @@ from rosterdock.sources.landing import deliver
 from rosterdock.sources.store import new_run_id
 from rosterdock.sources.tables import read_table, stream_table
 from rosterdock.sources.warehouse import AUDIT, MEMBERS, QUARANTINE
-from rosterdock.streaming.drills import CrashingWarehouse, DrillCrash
+from rosterdock.streaming.drills import crashing
 from rosterdock.streaming.ingest import ingest_folder, ingest_rows
 
 
@@ -54,8 +54,8 @@ def stream_ingest_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash the stream job in mid-batch and restart it; return the audit with the rows found in quarantine."""
     warehouse, checkpoint = new_warehouse(spark), work_folder(spark, "checkpoint")
     folder = landing_folder(spark, data_dir)
-    with suppress(DrillCrash):
-        ingest_folder(CrashingWarehouse(spark, warehouse.root), folder, checkpoint)
+    with crashing(warehouse) as doomed:
+        ingest_folder(doomed, folder, checkpoint)
     ingest_folder(warehouse, folder, checkpoint)
     held = warehouse.read(QUARANTINE).groupBy("file_name").agg(F.count("*").alias("quarantined_count"))
     audit = warehouse.read(AUDIT).select("file_name", "client_id", "total_rows", "valid_count", "invalid_count")

@@ -130,7 +130,7 @@ def split_files(drops: str) -> str:
                list_transform({line_fields("lines[1]")}, lambda name: lower(trim(name, ' '))) AS names
         FROM (SELECT * EXCLUDE (csv_text), list_filter(
                   regexp_split_to_array(regexp_replace(csv_text, '^\x{{FEFF}}', ''), '\r\n|\r|\n'),
-                  lambda line: regexp_matches(line, '[^\x00-\x20]')) AS lines
+                  lambda line: regexp_matches(line, '[^ \t\x0b\f]')) AS lines
               FROM {drops}))"""
 
 

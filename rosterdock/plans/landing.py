@@ -11,8 +11,8 @@ from rosterdock.operators.joins import broadcast_if_small, lookup
 from rosterdock.operators.validation import LENIENT_CHECKS, valid_members
 from rosterdock.plans.inputs import landing_folder
 from rosterdock.schema import MEMBER_FIELDS
-from rosterdock.sources.csv_text import pieces_of_files, read_columns, read_pieces
-from rosterdock.sources.landing import folder_manifest, read_csv
+from rosterdock.sources.csv_text import pieces_of_files, read_columns, read_csv, read_pieces
+from rosterdock.sources.landing import folder_manifest
 from rosterdock.sources.tables import read_table
 
 
@@ -30,8 +30,7 @@ def _registry(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 
 def read_landing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the dropped files, read by position with the fixed nine-field schema and tagged with its file."""
-    names = read_table(spark, data_dir, "landing_files").select("file_name")
-    return _by_file_name(read_csv(spark, [landing_folder(spark, data_dir)], chosen=names))
+    return _by_file_name(read_csv(spark, [landing_folder(spark, data_dir)]))
 
 
 def read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +60,8 @@ def batch_valid_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct rows that the batch job's laxer checks accept, with their file's row count and checksum."""
     folder = landing_folder(spark, data_dir)
     members = valid_members(read_csv(spark, [folder]), LENIENT_CHECKS)
-    return lookup(members, broadcast_if_small(folder_manifest(spark, folder).drop("size_bytes")), ["file_name"])
+    checksums = folder_manifest(spark, folder).select("file_name", "checksum")
+    return lookup(members, broadcast_if_small(checksums), ["file_name"])
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from rosterdock.functions.cleaning import zip_text
 from rosterdock.jobs import migrations, publishing
+from rosterdock.jobs.configured import Clients, run_configured
+from rosterdock.jobs.load import LoadSettings
 from rosterdock.operators.deliveries import latest_drops
 from rosterdock.plans.inputs import FIRST_RUN_AT, landing_folder, new_store, new_warehouse, roster_and_changes
 from rosterdock.schema import SERVING_COLUMNS
@@ -34,9 +36,20 @@ def publish_partitioned(
 
 def route_to_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each client's members to its configured destination, and count what each partition holds."""
-    sources, root = read_table(spark, data_dir, "feed_sources"), work_folder(spark, "destinations")
-    publishing.route_members(read_table(spark, data_dir, "member_roster"), sources, root)
-    return publishing.routed_counts(spark, root, sources)
+    sources, store = read_table(spark, data_dir, "feed_sources"), new_store(spark, "destinations")
+    publishing.route_members(store, read_table(spark, data_dir, "member_roster"), sources)
+    return publishing.routed_counts(store, sources)
+
+
+def configured_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the files through each client's path, layout and rules to its destination, and return what those hold."""
+    settings = ("feed_sources", "source_paths", "schema_versions", "feed_rules")
+    clients = Clients(*[read_table(spark, data_dir, name) for name in settings])
+    drops = read_table(spark, data_dir, "landing_files")
+    folder, destinations = work_folder(spark, "landing"), new_store(spark, "destinations")
+    deliver(latest_drops(drops.join(read_table(spark, data_dir, "drop_folders"), "drop_id", "left")), folder)
+    run_configured(new_warehouse(spark), folder, work_folder(spark, "checkpoint"), clients, destinations)
+    return destinations.read(publishing.ROUTED).drop("ingestion_time")
 
 
 def schema_evolution_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +66,12 @@ def schema_evolution_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_driven_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the serving table the columns that clients are registered for, stream the files in, and return it."""
+    """Give the serving table the registered columns, stream in the rows that keep to their types, and return it."""
     sources, registry = read_table(spark, data_dir, "feed_sources"), read_table(spark, data_dir, "schema_versions")
     warehouse = new_warehouse(spark)
     migrations.reconcile_with_registry(warehouse, sources, registry)
-    ingest_folder(warehouse, landing_folder(spark, data_dir), work_folder(spark, "checkpoint"))
+    typed = LoadSettings(enforce_types=True)
+    ingest_folder(warehouse, landing_folder(spark, data_dir), work_folder(spark, "checkpoint"), typed)
     return warehouse.read(MEMBERS).drop("ingestion_time")
 
 

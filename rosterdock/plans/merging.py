@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rosterdock.functions.times import midnight
 from rosterdock.jobs.followers import MemberTotals
 from rosterdock.jobs.load import LoadSettings, run_load, run_merge
-from rosterdock.jobs.maintenance import compact_tables, restore_table
+from rosterdock.jobs.maintenance import gather_small_files, restore_table
 from rosterdock.jobs.repairs import replay_quarantine
 from rosterdock.operators import conflicts
 from rosterdock.operators.merge import STANDARD_RULE, collapse_repeated_keys
@@ -21,6 +21,7 @@ from rosterdock.sources.warehouse import MEMBERS, RELEASED
 
 WEEKLY_CUTS = tuple(midnight(date(2026, 3, day)) for day in (8, 15, 22))
 READ_BACK_VERSIONS = (2, 4)
+ROSTER_CUTS = (date(2025, 11, 15), date(2025, 12, 1), date(2025, 12, 15))
 
 
 def merge_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def merge_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(MEMBERS).select(*RECORD_COLUMNS)
 
 
-def configured_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def configured_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed under each client's own rules, without erased members, and return the serving table."""
     rules, requests = read_table(spark, data_dir, "feed_rules"), read_table(spark, data_dir, "erasure_requests")
     warehouse, settings = new_warehouse(spark), LoadSettings(client_rules=rules, erasure_requests=requests)
@@ -82,10 +83,13 @@ def undo_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into the roster, fold the change rows into one folder, and return the serving table."""
-    warehouse = roster_warehouse(spark, data_dir)
+    """Take the roster over in instalments, gather their small files, merge the feed, and return the serving table."""
+    warehouse = new_warehouse(spark)
+    for instalment in periods(read_table(spark, data_dir, "member_roster"), "creation_date", ROSTER_CUTS):
+        with warehouse.transaction("import") as transaction:
+            transaction.append(MEMBERS, instalment)
+    gather_small_files(warehouse, max_folders=1)
     run_merge(warehouse, accepted_feed(spark, data_dir))
-    compact_tables(warehouse, max_dead_share=0)
     return warehouse.read(MEMBERS).select(*RECORD_COLUMNS)
 
 

@@ -26,7 +26,7 @@ COMPACT_SERVING_TABLE = MERGE_MEMBERS
 
 MERGE_TO_GOLD = f"SELECT plan_id, count(DISTINCT member_id) AS total_members FROM ({MERGE_MEMBERS}) GROUP BY plan_id"
 
-CONFIGURED_INGEST = f"""
+CONFIGURED_FEED_LOAD = f"""
 WITH transformed AS MATERIALIZED {numbered(f"({RULE_DRIVEN_TRANSFORMS})")},
      passing AS (SELECT * FROM transformed ANTI JOIN {rule_failures("transformed")} USING (line)),
      storable AS (SELECT * FROM {accepted("passing")} a WHERE NOT {is_covered("a")})

@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
-import secrets
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from rosterdock.functions.times import midnight
 from rosterdock.jobs import erasure, surrogates
+from rosterdock.jobs.load import run_load
+from rosterdock.jobs.release import VIEWS, Release, release_warehouse
+from rosterdock.jobs.tokenized import TokenizedWarehouse
 from rosterdock.operators import privacy
-from rosterdock.operators.access import register_role_views
+from rosterdock.operators.access import register_role_views, rows_by_role
 from rosterdock.operators.audit import identifiers_in_file_names
 from rosterdock.operators.dummy_identities import with_dummy_identities
 from rosterdock.operators.erasure import blocking_summary, request_reach, with_blocking
+from rosterdock.operators.joins import lookup
 from rosterdock.plans.inputs import accepted_feed, new_store, roster_and_changes, roster_warehouse
 from rosterdock.schema import MEMBER_FIELDS
-from rosterdock.session import spread
-from rosterdock.sources.tables import materialize, read_table
+from rosterdock.session import cached, spread, work_folder
+from rosterdock.sources.files import Folder
+from rosterdock.sources.store import TableStore
+from rosterdock.sources.tables import materialize, periods, read_table, write_table
 from rosterdock.sources.warehouse import MEMBERS
 
 # A salt for trying the plans out. Real data needs a secret one.
 DEMO_SALT = "demo-salt"
+SECOND_TOKENIZED_BATCH_AT = midnight(date(2026, 3, 15))
 
 
 def _roster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,14 +43,14 @@ def pseudonymize_roster(spark: SparkSession, data_dir: str, salt: str = DEMO_SAL
     return materialize(privacy.pseudonymize(_roster(spark, data_dir), salt), "pseudonymized-members")
 
 
-def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give keys to the roster's ids, then to the change feed's; write a roster that uses them; return the mapping."""
+def surrogate_keys(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Key the roster's ids, then the change feed's; write a roster with the keys to ``out``; return the mapping."""
     roster, changes = roster_and_changes(spark, data_dir)
     vault = new_store(spark, "key-vault")
     for load in (roster, changes):
         surrogates.extend_mapping(vault, load)
     mapping = vault.read(surrogates.MAPPING)
-    materialize(surrogates.with_surrogate_keys(roster, mapping), "members-by-surrogate")
+    write_table(surrogates.with_surrogate_keys(roster, mapping), out or work_folder(spark, "members-by-surrogate"))
     return mapping
 
 
@@ -54,8 +61,7 @@ def anonymized_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dummy_identity_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a raw feed of invented people that loads just as the real one does. Its secret is not kept."""
-    dummies = with_dummy_identities(spread(read_table(spark, data_dir, "member_feed")), secrets.token_hex())
-    return materialize(dummies, "dummy-feed")
+    return materialize(with_dummy_identities(spread(read_table(spark, data_dir, "member_feed"))), "dummy-feed")
 
 
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +71,33 @@ def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def role_views(spark: SparkSession, data_dir: str, salt: str = DEMO_SALT) -> DataFrame:
     """Define each role's view of the roster, and return what all of them show; hidden fields come as null."""
-    views = register_role_views(_roster(spark, data_dir), read_table(spark, data_dir, "access_policies"), salt)
-    columns = ("role_name", "client_id", *MEMBER_FIELDS)
-    shown = spark.range(0).selectExpr(*[f"string(NULL) AS {column}" for column in columns])
-    for role, view in views.items():
-        shown = shown.unionByName(spark.table(view).withColumn("role_name", F.lit(role)), allowMissingColumns=True)
-    return shown
+    roster, policies = _roster(spark, data_dir), read_table(spark, data_dir, "access_policies")
+    register_role_views(roster, policies, salt)
+    return rows_by_role(roster, policies, salt)
+
+
+def warehouse_release(spark: SparkSession, data_dir: str, salt: str = DEMO_SALT) -> DataFrame:
+    """Release the roster; load the feed, erase, and release again in its place; return what the roles then see."""
+    warehouse, policies = roster_warehouse(spark, data_dir), read_table(spark, data_dir, "access_policies")
+    feed = read_table(spark, data_dir, "member_feed")
+    second = Release(new_store(spark, "release"), new_store(spark, "key-vault"))
+    with Folder.temporary(spark, "superseded-release") as folder:
+        first = Release(TableStore(spark, f"{folder}/release"), TableStore(spark, f"{folder}/key-vault"))
+        release_warehouse(warehouse, policies, salt, first)
+        run_load(warehouse, feed)
+        erasure.erase_members(warehouse, _requests(spark, data_dir))
+        release_warehouse(warehouse, policies, salt, second, first.vault, spread(feed))
+    first_mapped = second.vault.read(surrogates.MAPPING).selectExpr("surrogate_key", "load_no AS release_no")
+    shown = lookup(second.tables.read(VIEWS), first_mapped, ["surrogate_key"])
+    return shown.select("role_name", "surrogate_key", "release_no", "client_id", *MEMBER_FIELDS)
+
+
+def tokenized_ingest(spark: SparkSession, data_dir: str, salt: str = DEMO_SALT) -> DataFrame:
+    """Load the feed in two batches into a serving table of tokens, and return it with the vault's clear values."""
+    warehouse = TokenizedWarehouse(spark, work_folder(spark, "warehouse"), work_folder(spark, "token-vault"))
+    for batch in periods(read_table(spark, data_dir, "member_feed"), "landed_at", [SECOND_TOKENIZED_BATCH_AT]):
+        warehouse.load(batch, salt)
+    return warehouse.reveal(warehouse.read(MEMBERS).drop("ingestion_time"))
 
 
 def audit_pii_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +125,8 @@ def erase_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return erasure.purge_report(tables, purged)
 
 
-def erasure_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write on for merging only the rows that undo no erasure, and count per file what passed and what did not."""
-    screened = with_blocking(accepted_feed(spark, data_dir), _requests(spark, data_dir))
-    materialize(screened.where("NOT is_blocked").drop("is_blocked"), "passed-rows")
-    return blocking_summary(screened)
+def erasure_suppression(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write on to ``out`` only the rows that undo no erasure, and count per file what passed and what did not."""
+    with cached(with_blocking(accepted_feed(spark, data_dir), _requests(spark, data_dir))) as screened:
+        write_table(screened.where("NOT is_blocked").drop("is_blocked"), out or work_folder(spark, "passed-rows"))
+        return materialize(blocking_summary(screened), "blocked-rows")

@@ -1,6 +1,6 @@
 """DuckDB SQL that states what the privacy plans return."""
 
-from rosterdock.plans.inputs_sql import ACCEPTED_FEED, CLIENT, FIELDS, each
+from rosterdock.plans.inputs_sql import ACCEPTED_FEED, CLIENT, FIELDS, each, merged, reduced
 
 _TOKEN = "sha256('demo-salt|{0}|' || CAST({0} AS VARCHAR))"
 _ZIP3 = "CASE WHEN zip5 BETWEEN 0 AND 99999 THEN printf('%03d', zip5 // 100) END"
@@ -14,11 +14,20 @@ def is_covered(row: str, in_time: str = "true") -> str:
                         WHERE e.member_id IS NULL AND e.client_id = {row}.client_id AND {in_time}))"""
 
 
-PSEUDONYMIZE_ROSTER = f"""
-SELECT {_TOKEN.format("member_id")} AS member_token,
+_PSEUDONYMS = f"""{_TOKEN.format("member_id")} AS member_token,
        {each(_TOKEN + " AS {0}_token", "first_name, last_name, phone, email")},
-       CAST(year(dob) AS INTEGER) AS birth_year, {_ZIP3} AS zip3, gender, plan_id, client_id
-FROM member_roster
+       CAST(year(dob) AS INTEGER) AS birth_year, {_ZIP3} AS zip3, gender, plan_id, client_id"""
+
+PSEUDONYMIZE_ROSTER = f"SELECT {_PSEUDONYMS} FROM member_roster"
+
+_FIRST_BATCH, _SECOND_BATCH = (
+    reduced(f"(SELECT * FROM {ACCEPTED_FEED} WHERE landed_at {side} TIMESTAMPTZ '2026-03-15 00:00:00+00')")
+    for side in ("<", ">=")
+)
+
+TOKENIZED_INGEST = f"""
+SELECT {_PSEUDONYMS}, creation_date, member_id, first_name, last_name, phone, email
+FROM {merged(_FIRST_BATCH, _SECOND_BATCH)}
 """
 
 ANONYMIZED_COPY = f"""
@@ -52,9 +61,19 @@ _TREATED_FIELD = f"""
          WHEN 2 THEN regexp_replace(CAST({{0}} AS VARCHAR)[:-3], '(?s).', '*', 'g') || right(CAST({{0}} AS VARCHAR), 2)
          WHEN 3 THEN {_TOKEN} END AS {{0}}"""
 
+_EVERY_ROLE = "unnest((SELECT list(DISTINCT role_name) FROM access_policies)) AS role_name"
+
 ROLE_VIEWS = f"""
-SELECT role_name, client_id, {each(_TREATED_FIELD, FIELDS)}
-FROM (SELECT *, unnest((SELECT list(DISTINCT role_name) FROM access_policies)) AS role_name FROM member_roster) r
+SELECT role_name, client_id, {each(_TREATED_FIELD, FIELDS)} FROM (SELECT *, {_EVERY_ROLE} FROM member_roster) r
+"""
+
+# What a release shows after the load and the erasures, but for the surrogate keys, whose values are random.
+RELEASED_ROWS = f"""
+WITH kept AS MATERIALIZED (
+    SELECT * FROM {merged("member_roster", reduced(ACCEPTED_FEED))} m WHERE NOT {is_covered("m")})
+SELECT role_name, 2 - CAST(member_id IN (SELECT member_id FROM member_roster) AS INTEGER) AS release_no, client_id,
+       {each(_TREATED_FIELD, FIELDS)}
+FROM (SELECT *, {_EVERY_ROLE} FROM kept) r
 """
 
 AUDIT_PII_SCAN = """

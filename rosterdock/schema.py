@@ -10,7 +10,7 @@ SERVING_COLUMNS = (*RECORD_COLUMNS, "ingestion_time")
 # Names that a load gives to columns of its own, and that the serving table therefore cannot gain.
 WORKING_COLUMNS = (
     *("file_path", "landed_at", "raw", "is_accepted", "quarantine_reason", "failed_rules", "erased_at"),
-    *("sent", "change_type", "commit_version", "commit_time"),
+    *("raw_added", "breaks_type", "is_astray", "sent", "change_type", "commit_version", "commit_time"),
 )
 
 # The id that clients send for people who have none yet; many different people share it.
@@ -34,7 +34,7 @@ RECORD_SCHEMA = (
 SERVING_SCHEMA = f"{RECORD_SCHEMA}, ingestion_time timestamp"
 QUARANTINE_SCHEMA = (
     f"{RECORD_SCHEMA}, file_path string, quarantine_reason array<string>, raw struct<{RAW_SCHEMA}>, "
-    "ingestion_time timestamp, run_id string"
+    "raw_added array<struct<name string, value string>>, ingestion_time timestamp, run_id string"
 )
 AUDIT_SCHEMA = (
     "file_path string, file_name string, client_id string, checksum string, total_rows bigint, valid_count bigint, "
@@ -55,3 +55,5 @@ REGISTRY_SCHEMA = (
     "field_list array<struct<field_name string, field_type string>>"
 )
 ERASURE_REQUEST_SCHEMA = "request_id bigint, member_id bigint, client_id string, requested_at timestamp"
+SOURCE_PATH_SCHEMA = "client_id string, source_path string"
+POLICY_SCHEMA = "role_name string, field_name string, treatment string"

@@ -1,24 +1,72 @@
-"""CSV files as headers and lines, for work that cannot assume the standard layout.
+"""The reader of CSV files. It takes them as lines of text, so no line, however long or odd, can stop it.
 
-Files are handed on as *pieces*: rows with a ``file_path``, the file's ``header`` line and its column ``names``, both
-null if it has no line, and some of its other lines as ``body``. Exactly one piece of each file ``is_first``. A file
-that is read whole is one piece, so its lines meet their header without a shuffle.
+Work that needs the headers gets the files as *pieces*: rows with a ``file_path``, the file's ``header`` line and its
+column ``names``, both null if it has no line, and some of its other lines as ``body``. Exactly one piece of each
+file ``is_first``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterdock.functions import csv_lines
+from rosterdock.functions.evaluation import computed_once
 from rosterdock.operators.joins import broadcast_if_small, lookup
-from rosterdock.sources.files import escape_glob, file_stream
-from rosterdock.sources.landing import keep_files, with_source_path
+from rosterdock.schema import MEMBER_FIELDS
+from rosterdock.sources.files import escape_glob, few_listing_tasks, file_stream
+from rosterdock.sources.landing import with_source_path
 
-# Larger files are split among tasks, and their headers joined on.
-MAX_PIECE_BYTES = 16 * 2**20
+
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every ``line`` with content of the given files and of those under the given folders; none without paths.
+
+    Each has its ``file_path``, and the first of a file ``is_header``. No other file is opened.
+    """
+    with few_listing_tasks(spark):
+        scan = spark.read.text([escape_glob(path) for path in dict.fromkeys(paths)], recursiveFileLookup=True)
+    return _marked_lines(scan)
+
+
+def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """As ``read_lines``, for the files that appear under a folder. A path is read once, even if it is rewritten."""
+    return _marked_lines(file_stream(spark, files_per_batch).text(escape_glob(folder)))
+
+
+def _marked_lines(scan: DataFrame) -> DataFrame:
+    # Text scans have no line number. Noticing where the first block of another file begins takes no second scan and no
+    # shuffle, and holds however the blocks are dealt out. Python sees eight bytes of each line.
+    @F.arrow_udf("boolean")
+    def opens_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        files = np.zeros(1, np.int64)
+        for batch in batches:
+            files = np.concatenate([files[-1:], batch.to_numpy()])
+            yield pa.array((files[1:] != files[:-1]) & (files[1:] != 0))
+
+    file = F.expr("if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path), 0)")
+    lines = with_source_path(scan).where(csv_lines.has_content(F.col("value")))
+    marked = lines.select("file_path", "value", opens_file.asNondeterministic()(file).alias("is_header"))
+    # No later filter on the line may run ahead of the marking.
+    return marked.select("file_path", computed_once(F.col("value")).alias("line"), "is_header")
+
+
+def read_rows(lines: DataFrame, by_name: Sequence[str] = ()) -> DataFrame:
+    """The ``file_path`` and the first nine fields of each line but the headers, and further columns ``by_name``.
+
+    Short lines are padded with nulls and long ones cut.
+    """
+    if by_name:
+        return read_columns(pieces_of_lines(lines), by_name, MEMBER_FIELDS)
+    return _fields_at(lines.where("NOT is_header"), _leading(MEMBER_FIELDS))
+
+
+def read_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The rows of the given files and folders in the standard layout."""
+    return read_rows(read_lines(spark, paths))
 
 
 def _with_names(headers: DataFrame) -> DataFrame:
@@ -35,37 +83,16 @@ def pieces_of_files(files: DataFrame, path_column: str = "file_path") -> DataFra
 
 
 def pieces_of_lines(lines: DataFrame) -> DataFrame:
-    """One piece for each ``line`` of a scan that is still in file order within each ``block`` of a ``file_path``."""
-    place = F.struct("block", F.monotonically_increasing_id())
-    placed = lines.where(csv_lines.has_content(F.col("line"))).select("file_path", place.alias("place"), "line")
-    first = placed.groupBy("file_path").agg(F.min(F.struct("place", "line")).alias("first"))
-    headers = _with_names(first.selectExpr("file_path", "first.line AS header", "first.place AS header_place"))
-    return lookup(placed, broadcast_if_small(headers), ["file_path"], "inner").selectExpr(
-        "file_path", "header", "names", "place = header_place AS is_first", "if(is_first, array(), array(line)) AS body"
+    """One piece for each line."""
+    headers = _with_names(lines.where("is_header").selectExpr("file_path", "line AS header"))
+    return lookup(lines, broadcast_if_small(headers), ["file_path"]).selectExpr(
+        "file_path", "header", "names", "is_header AS is_first", "if(is_header, array(), array(line)) AS body"
     )
 
 
-def _located_lines(scan: DataFrame) -> DataFrame:
-    return scan.selectExpr("file_path", "_metadata.file_block_start AS block", "value AS line")
-
-
-def read_pieces(
-    spark: SparkSession, folder: str, chosen: DataFrame | None = None, piece_bytes: int = MAX_PIECE_BYTES
-) -> DataFrame:
-    """The pieces of a folder's files that are not empty; with ``chosen``, only of those whose name it lists."""
-
-    def scan(whole: bool) -> DataFrame:
-        is_small = F.col("_metadata.file_size") <= piece_bytes
-        text = spark.read.text(escape_glob(folder), wholetext=whole).where(is_small if whole else ~is_small)
-        return with_source_path(text if chosen is None else keep_files(text, chosen))
-
-    small = pieces_of_files(scan(whole=True).withColumnRenamed("value", "csv_text"))
-    return small.unionByName(pieces_of_lines(_located_lines(scan(whole=False))))
-
-
-def stream_lines(spark: SparkSession, folder: str, limits: Mapping[str, int] | None = None) -> DataFrame:
-    """The lines of the files that appear in a folder, as a stream whose micro-batches suit ``pieces_of_lines``."""
-    return _located_lines(with_source_path(file_stream(spark, limits).text(escape_glob(folder))))
+def read_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of the files with content under a folder."""
+    return pieces_of_lines(read_lines(spark, [folder]))
 
 
 def read_columns(pieces: DataFrame, by_name: Sequence[str], by_position: Sequence[str] = ()) -> DataFrame:
@@ -75,13 +102,16 @@ def read_columns(pieces: DataFrame, by_name: Sequence[str], by_position: Sequenc
     and is null in files that lack it.
     """
     found = F.array(*[csv_lines.position_of(F.col("names"), name) for name in by_name])
-    positions = {name: F.lit(index) for index, name in enumerate(by_position, start=1)}
-    positions |= {name: F.get("positions", index) for index, name in enumerate(by_name)}
+    positions = _leading(by_position) | {name: F.get("positions", index) for index, name in enumerate(by_name)}
     # Before a plain explode Spark would test for an empty list, and so split every file twice.
-    return (
-        pieces.withColumn("positions", found)
-        .withColumn("line", F.explode_outer("body"))
-        .where("line IS NOT NULL")
-        .withColumn("fields", csv_lines.fields(F.col("line")))
-        .select("file_path", *[csv_lines.field_at(F.col("fields"), at).alias(name) for name, at in positions.items()])
-    )
+    lines = pieces.withColumn("positions", found).withColumn("line", F.explode_outer("body"))
+    return _fields_at(lines.where("line IS NOT NULL"), positions)
+
+
+def _leading(names: Sequence[str]) -> dict[str, Column]:
+    return {name: F.lit(position) for position, name in enumerate(names, start=1)}
+
+
+def _fields_at(lines: DataFrame, positions: Mapping[str, Column]) -> DataFrame:
+    values = [csv_lines.field_at(F.col("fields"), position).alias(name) for name, position in positions.items()]
+    return lines.withColumn("fields", csv_lines.fields(F.col("line"))).select(*values, "file_path")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, closing, contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from rosterdock.session import work_folder
+from rosterdock.session import session_defaults, work_folder
 
 
 def escape_glob(path: str) -> str:
@@ -18,21 +18,26 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def file_stream(spark: SparkSession, limits: Mapping[str, int] | None = None) -> DataStreamReader:
-    """A reader that takes every file under a folder exactly once, whatever its name and age.
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Spark looks a long list of files up with a task per core instead of one per file."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return session_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
-    ``limits`` holds Spark's option for the size of a micro-batch, ``maxFilesPerTrigger`` or ``maxBytesPerTrigger``.
-    """
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every file under a folder exactly once, whatever its age."""
+    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     # By default a stream ignores files that were last modified a week before its newest one. And for each name that
     # looks like a pattern, such as "a[1].csv", it lists all files of the batch again; only the recursive lookup drops
     # those repeats.
-    return spark.readStream.options(maxFileAge="36500d", recursiveFileLookup="true", **(limits or {}))
+    return spark.readStream.options(maxFileAge="36500d", recursiveFileLookup="true", **limits)
 
 
 class Folder:
     """A folder, reached through the Hadoop file system that Spark itself uses for it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = path
         self._system = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -53,16 +58,15 @@ class Folder:
 
     def exists(self, name: str = ".") -> bool:
         """Whether the folder has a file of that name or, without one, exists itself."""
-        return self._system.exists(self._to_path(self._path, name))
+        return self._system.exists(self._child(name))
+
+    def plain_uri(self) -> str:
+        """The folder's address as it stands in the ``file_path`` of rows."""
+        return self._system.makeQualified(self._to_path(self._path)).toString()
 
     def arrow_uri(self) -> str:
         """The folder's address in the form that ``pyarrow.fs`` takes inside a task."""
-        uri = self._system.makeQualified(self._to_path(self._path)).toUri().toASCIIString()
-        return re.sub(r"^s3a:", "s3:", uri)
-
-    def size(self) -> int:
-        """The bytes in all files under the folder."""
-        return self._system.getContentSummary(self._to_path(self._path)).getLength()
+        return re.sub(r"^s3a:", "s3:", self._to_path(self.plain_uri()).toUri().toASCIIString())
 
     def count(self, pattern: str) -> int:
         """How many files match a glob pattern."""
@@ -74,23 +78,38 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Raises ``FileExistsError`` if the new name is taken."""
-        target = self._to_path(self._path, new_name)
-        if self._system.exists(target) or not self._system.rename(self._to_path(self._path, name), target):
+        system = self._unchecked() if ":" in name else self._system
+        if self.exists(new_name) or not system.rename(self._child(name), self._child(new_name)):
             raise FileExistsError(f"{self._path}/{new_name}")
 
+    def find(self, pattern: str) -> Iterator[tuple[Folder, str]]:
+        """The folder and name of each file that matches a glob pattern, here and in the subfolders that match it."""
+        matching = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        for entry in self._system.listStatus(self._to_path(self._path), matching):
+            if entry.isDirectory():
+                yield from Folder(self._spark, entry.getPath().toString()).find(pattern)
+            else:
+                yield self, entry.getPath().getName()
+
     def read(self, name: str) -> str:
-        stream = self._system.open(self._to_path(self._path, name))
-        try:
+        with closing(self._system.open(self._child(name))) as stream:
             return stream.readAllBytes().decode()
-        finally:
-            stream.close()
+
+    def starts_with(self, name: str, start: bytes) -> bool:
+        with closing(self._unchecked().open(self._child(name))) as stream:
+            return stream.readNBytes(len(start)) == start
 
     def publish(self, name: str, text: str) -> None:
         """Make a new file appear with all its text at once. Raises ``FileExistsError`` if the name is taken."""
         draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._system.create(self._to_path(self._path, draft), False)
-        try:
+        with closing(self._system.create(self._child(draft), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         self.rename(draft, name)
+
+    def _child(self, name: str):
+        # Given apart from its folder, a name with a colon would be taken for a URI.
+        return self._to_path(f"{self._path}/{name}")
+
+    def _unchecked(self):
+        """The file system without the checksum files of the local one, which a name with a colon cannot have."""
+        return self._system.getRawFileSystem() if self._system.getUri().getScheme() == "file" else self._system

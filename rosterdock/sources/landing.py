@@ -2,31 +2,79 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+import re
+from collections.abc import Callable, Iterator
+from itertools import count
+from urllib.parse import quote, quote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterdock.functions import lineage
-from rosterdock.operators.joins import lookup
-from rosterdock.schema import RAW_SCHEMA
-from rosterdock.sources.files import Folder, escape_glob, file_stream
+from rosterdock.sources.files import Folder, escape_glob
 
-# The first line is dropped, short lines are padded with nulls and long ones cut.
-CSV_OPTIONS = {"header": "true", "mode": "PERMISSIVE"}
-# Up to this many chosen files are picked out while the scan is planned; beyond it the folder is scanned and joined.
-MAX_PICKED_FILES = 50_000
 # Larger files are hashed block by block instead of being loaded as one value.
 MAX_WHOLE_FILE_BYTES = 256 * 2**20
 
 # Hadoop hides names that start with "_" or ".", cannot open those with ":", and takes some endings for compression.
-# ``deliver`` stores such files percent-encoded behind this prefix, and the readers give them their names back.
+# Such files are stored percent-encoded behind this prefix, and the readers give them their names back.
 _ENCODED = "encoded~"
 _UNLISTABLE = rf"^[_.]|^{_ENCODED}|[:/]|(?i)\.(_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+# How the files start that really are compressed as their ending says. Hadoop's block formats start with a length.
+_SIGNATURES = {
+    ".bz2": b"BZh",
+    ".deflate": b"\x78",
+    ".gz": b"\x1f\x8b",
+    ".gzip": b"\x1f\x8b",
+    ".lz4": b"\x00",
+    ".snappy": b"\x00",
+    ".zst": b"\x28\xb5\x2f\xfd",
+    ".zstd": b"\x28\xb5\x2f\xfd",
+}
+# A glob for all but the visible names without a colon that end in ".csv", which are nearly all there are.
+_UNUSUAL = "{[_.]*,*:*,*[!v],*[!s]v,*[!c]sv,*[!.]csv,v,sv,csv}"
+
+
+def admit_files(spark: SparkSession, folder: str, check_contents: bool = False) -> int:
+    """Rename the files under a folder that Spark would skip or fail on for their names. Returns how many there were.
+
+    Hidden files count only if they are called CSV files; others are markers or unfinished uploads. With
+    ``check_contents``, every file that is named like a compressed one is opened to see whether it is.
+    """
+    renamed = 0
+    for place, name in list(Folder(spark, folder).find(_UNUSUAL)):
+        ending = next(filter(name.lower().endswith, _SIGNATURES), "")
+        stem, is_hidden = name[: len(name) - len(ending)], name.startswith(("_", "."))
+        if is_hidden and not stem.lower().endswith(".csv") or name.endswith("._COPYING_"):
+            continue
+        is_awkward = is_hidden or ":" in name
+        is_plain = ending and (is_awkward or check_contents) and not place.starts_with(name, _SIGNATURES[ending])
+        if is_awkward or is_plain:
+            stem = name if is_plain else stem
+            encoded = quote_plus(stem).replace(".", "%2E").replace("~", "%7E") + name[len(stem) :]
+            # A name that lands again gets a longer prefix, so that nothing is overwritten.
+            candidates = (f"{_ENCODED}{'~' * repeat}{encoded}" for repeat in count())
+            place.rename(name, next(candidate for candidate in candidates if not place.exists(candidate)))
+            renamed += 1
+    return renamed
+
+
+def with_admitted_files[Result](spark: SparkSession, folder: str, run: Callable[[], Result]) -> Result:
+    """Admit a folder's files and ``run`` a job on them that can be repeated.
+
+    Opening every compressed file is too slow to do each time. Only if the job fails are they checked, and if that
+    renames any, or any that landed meanwhile, it runs again.
+    """
+    admit_files(spark, folder)
+    while True:
+        try:
+            return run()
+        except Exception as error:
+            if not (re.search("FAILED_READ_FILE|URISyntax", str(error)) and admit_files(spark, folder, True)):
+                raise
 
 
 def _plain_name(stored: Column) -> Column:
-    encoded = F.when(stored.startswith(_ENCODED), F.try_url_decode(F.substr(stored, F.lit(len(_ENCODED) + 1))))
+    encoded = F.when(stored.startswith(_ENCODED), F.try_url_decode(F.substring_index(stored, "~", -1)))
     return F.coalesce(encoded, stored)
 
 
@@ -47,70 +95,42 @@ def with_source_path(scan: DataFrame) -> DataFrame:
     return scan.withColumn("file_path", F.when(is_encoded, decoded).otherwise(path))
 
 
-def keep_files(scan: DataFrame, chosen: DataFrame, limit: int = MAX_PICKED_FILES) -> DataFrame:
-    """The scanned rows of those files whose ``file_name`` is listed in ``chosen``.
-
-    A filter on the file name keeps the other files unopened. Passing paths instead would cost a task per path.
-    """
-    names = chosen.select(F.hex("file_name")).take(limit + 1)
-    if len(names) > limit:
-        named = scan.select("*", "_metadata", _source_name().alias("file_name"))
-        return lookup(named, chosen.select("file_name"), ["file_name"], "left_semi").drop("file_name")
-    # One SQL text, because ``isin`` would make a call to the JVM for every name.
-    listed = ", ".join(f"CAST(X'{name}' AS string)" for (name,) in names) or "NULL"
-    return scan.withColumn("file_name", _source_name()).where(f"file_name IN ({listed})").drop("file_name")
-
-
-def read_csv(spark: SparkSession, paths: Sequence[str], chosen: DataFrame | None = None) -> DataFrame:
-    """The nine text fields and the ``file_path`` of every row in the given files or folders; none without paths.
+def folder_manifest(spark: SparkSession, folder: str, whole_file_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
+    """Every file with content under a folder, with its MD5 ``checksum``, computed on the executors, and ``size_bytes``.
 
-    With ``chosen``, only the files whose ``file_name`` it lists are read.
+    ``file_name`` and ``file_path`` are those that its rows get, and ``stored_path`` is where to read it.
     """
-    scan = spark.read.schema(RAW_SCHEMA).options(**CSV_OPTIONS).csv([escape_glob(path) for path in paths])
-    return with_source_path(scan if chosen is None else keep_files(scan, chosen)).drop("_metadata")
-
-
-def stream_csv(spark: SparkSession, folder: str, limits: Mapping[str, int] | None = None) -> DataFrame:
-    """As ``read_csv``, as a stream of the files that appear under a folder. A path is read once, even if rewritten."""
-    reader = file_stream(spark, limits).schema(RAW_SCHEMA).options(**CSV_OPTIONS)
-    return with_source_path(reader.csv(escape_glob(folder)))
-
-
-def folder_manifest(spark: SparkSession, folder: str, whole_file_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
-    """``file_name``, MD5 ``checksum`` and ``size_bytes`` of every file with content, computed on the executors."""
-    files = spark.read.format("binaryFile").load(escape_glob(folder))
-    files = files.withColumn("stored_name", lineage.file_name(F.col("path")))
+    files = spark.read.format("binaryFile").load(escape_glob(folder), recursiveFileLookup=True)
+    files = with_source_path(files).withColumn("file_name", _source_name())
+    columns = ["file_name", "file_path", "path AS stored_path", "length AS size_bytes"]
     is_large = F.col("_metadata.file_size") > whole_file_bytes
-    hashed = files.where(~is_large).select("stored_name", "length", F.md5("content"))
-    large = files.where(is_large).select("stored_name", "length")
-    if not large.isEmpty():
-        hashed = hashed.union(_hash_in_blocks(large, Folder(spark, folder).arrow_uri()))
-    hashed = hashed.toDF("stored_name", "size_bytes", "checksum")
-    return hashed.select(_plain_name(F.col("stored_name")).alias("file_name"), "checksum", "size_bytes")
+    hashed = files.where(~is_large).selectExpr(*columns, "md5(content) AS checksum")
+    large = files.where(is_large).selectExpr(*columns, "_metadata.file_path AS uri")
+    return hashed if large.isEmpty() else hashed.union(_hash_in_blocks(large))
 
 
-def _hash_in_blocks(files: DataFrame, folder_uri: str) -> DataFrame:
+def _hash_in_blocks(files: DataFrame) -> DataFrame:
     def add_checksums(batches: Iterator) -> Iterator:
         import hashlib
 
         from pyarrow import fs
 
-        system, root = fs.FileSystem.from_uri(folder_uri)
-
-        def checksum(name: str) -> str:
-            with system.open_input_stream(f"{root}/{name}", compression=None) as content:
+        def checksum(uri: str) -> str:
+            system, path = fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", quote(uri, safe="%/:@")))
+            with system.open_input_stream(path, compression=None) as content:
                 return hashlib.file_digest(content, "md5").hexdigest()
 
         for batch in batches:
-            yield batch.assign(checksum=batch["stored_name"].map(checksum))
+            yield batch.assign(checksum=batch["uri"].map(checksum)).drop(columns="uri")
 
-    return files.mapInPandas(add_checksums, "stored_name string, length bigint, checksum string")
+    return files.mapInPandas(add_checksums, files.withColumnRenamed("uri", "checksum").schema)
 
 
 def deliver(drops: DataFrame, folder: str) -> None:
     """Write each drop's ``csv_text`` into the folder under its ``file_name``, byte for byte, from the executors.
 
-    A file appears whole, by a rename, so a running stream never sees half of it and a repeated task does no harm.
+    Drops that have a ``folder`` of their own go into that subfolder. A file appears whole, by a rename, so a running
+    stream never sees half of it and a repeated task does no harm.
     """
     target = Folder(drops.sparkSession, folder)
     target.create()
@@ -127,10 +147,14 @@ def deliver(drops: DataFrame, folder: str) -> None:
                 draft = f"{root}/_draft-{uuid.uuid4().hex}"
                 with system.open_output_stream(draft, compression=None) as content:
                     content.write(text.as_buffer())
+                if "/" in name:
+                    system.create_dir(f"{root}/{name.rpartition('/')[0]}")
                 system.move(draft, f"{root}/{name}")
             yield batch.select(["stored_name"])
 
     name = F.col("file_name")
     encoded = F.concat(F.lit(_ENCODED), F.replace(F.url_encode(name), F.lit("."), F.lit("%2E")))
     stored_name = F.when(name.rlike(_UNLISTABLE), encoded).otherwise(name)
+    if "folder" in drops.columns:
+        stored_name = F.concat_ws("/", "folder", stored_name)
     drops.select(stored_name.alias("stored_name"), "csv_text").mapInArrow(write_files, "stored_name string").count()

@@ -1,48 +1,41 @@
-"""Parquet tables that change together, in numbered versions.
+"""Plain Parquet tables that change together, in numbered versions.
 
 Every write goes to a new folder, and nothing is overwritten or deleted. A commit is one small JSON file, written last,
 that names the folders of each table. So readers see all of a commit or none of it, the files of a failed attempt are
 never read, and earlier versions stay readable. A store takes one writer at a time.
 
-An upsert writes only its change rows, which double as the change feed. A table is the rows that its folders add,
-anti-joined with the ids of the rows that they remove.
+Reading a table is a bare scan. A commit that updates or deletes rows keeps its change rows as the change feed, and
+writes anew only those partitions of the table in which they fall.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from enum import StrEnum
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from rosterdock.operators.joins import key_filter
 from rosterdock.schema import ADDING_CHANGES, DELETE, INSERT, POSTIMAGE, REMOVING_CHANGES
-from rosterdock.session import concurrently
+from rosterdock.session import concurrently, estimated_bytes
 from rosterdock.sources.files import Folder, escape_glob
 
-ROW_ID = "_row_id"
-# A row id takes eight bytes, so at most 8 MB of them are broadcast.
-MAX_BROADCAST_ROW_IDS = 1_000_000
 # Below this size, shuffling a whole table costs less than finding out which of its rows a batch touches.
-LARGE_TABLE_ROWS = 5_000_000
-
-_CHANGE = "_change_type"
-# What the files hold besides a table's own columns. Rows without a change type were plainly inserted.
-_BOOKKEEPING = (
-    StructType()
-    .add(ROW_ID, "long")
-    .add("_commit_version", "long")
-    .add("_commit_time", "timestamp")
-    .add(_CHANGE, "string")
+LARGE_TABLE_BYTES = 256 * 2**20
+
+_PARTITION = "_partition"
+# What change rows hold besides a table's own columns. Rows without a change type were plainly appended.
+_COMMIT_COLUMNS = (
+    StructType().add("_commit_version", "long").add("_commit_time", "timestamp").add("_change_type", "string")
 )
+_COUNTED = {"inserted": INSERT, "updated": POSTIMAGE, "deleted": DELETE}
 _HISTORY_SCHEMA = (
     "commit_version bigint, commit_time timestamp, operation string, run_id string, run_user string, "
     "table_name string, inserted bigint, updated bigint, deleted bigint"
@@ -58,48 +51,32 @@ def _record_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
-def _columns_beyond(schema: StructType, known: StructType) -> list[str]:
-    """The names and types in ``schema`` that ``known`` lacks."""
-    return sorted({column.simpleString() for column in schema} - {column.simpleString() for column in known})
-
-
-class Origin(StrEnum):
-    """Why a folder was written, which decides what it means for the change feed."""
-
-    CHANGE = "change"
-    COMPACTION = "compaction"
-    REPLACEMENT = "replacement"
-
-
-@dataclass(frozen=True)
-class Part:
-    """One written folder of a table, and what it did to the table."""
-
-    folder: str
-    origin: Origin
-    last_row_id: int
-    inserted: int
-    updated: int = 0
-    deleted: int = 0
-    is_partitioned: bool = False
-
-
 @dataclass
 class Table:
-    """A table's columns and the folders that make it up."""
+    """A table's columns and folders. Columns whose names start with an underscore are not shown to readers.
+
+    partitions: a folder for each of the ``n_partitions`` hash values of the column ``partitioned_by`` that has rows.
+    appended: the folders of the rows that were added since partitions were last written.
+    stored_as: the name in the files of each column that was renamed.
+    """
 
     schema: StructType
-    parts: list[Part] = field(default_factory=list)
+    n_rows: int = 0
+    partitioned_by: str | None = None
+    n_partitions: int = 0
+    partitions: dict[str, str] = field(default_factory=dict)
+    appended: list[str] = field(default_factory=list)
+    stored_as: dict[str, str] = field(default_factory=dict)
 
     @property
-    def live_rows(self) -> int:
-        """The rows that a reader sees."""
-        return sum(part.inserted - part.deleted for part in self.parts)
+    def shown_columns(self) -> list[str]:
+        return [name for name in self.schema.names if not name.startswith("_")]
 
-    @property
-    def dead_rows(self) -> int:
-        """The rows that are still in the files although they were updated or deleted."""
-        return sum(part.updated + part.deleted for part in self.parts)
+    def partition(self) -> Column:
+        return F.pmod(F.xxhash64(self.partitioned_by), F.lit(self.n_partitions)).cast("string")
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        return rows.agg(F.collect_set(self.partition())).first()[0]
 
 
 class Snapshot:
@@ -112,58 +89,49 @@ class Snapshot:
         self.marks: dict[str, int] = dict(record.get("marks", {}))
         self.tables = {name: Table(schema) for name, schema in store.declared.items()}
         for name, table in record.get("tables", {}).items():
-            self.tables[name] = Table(StructType.fromJson(table["schema"]), [Part(**part) for part in table["parts"]])
+            self.tables[name] = Table(**{**table, "schema": StructType.fromJson(table["schema"])})
 
     def has_rows(self, name: str) -> bool:
         """Whether a table exists and is not empty. No data is read."""
-        return name in self.tables and self.tables[name].live_rows > 0
+        return name in self.tables and self.tables[name].n_rows > 0
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
-        return self.read_with_row_ids(name).drop(ROW_ID)
-
-    def read_with_row_ids(self, name: str) -> DataFrame:
-        """The rows of a table, each with the id under which a change row can remove it."""
-        return self._live_rows(name, lambda rows: rows)
+        return self._read_partitions(name, self.tables[name].partitions).selectExpr(*self.tables[name].shown_columns)
 
     def read_for_update(self, name: str, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """With their ids, at least those rows of a table whose keys occur in ``incoming``.
+        """With all their columns, at least those rows of a table whose keys occur in ``incoming``, best a cached batch.
 
-        A large table is thinned out during its scan, so that a small batch does not shuffle all of it.
+        A large table is thinned out during its scan, so that a small batch does not shuffle all of it. If it is
+        partitioned by one of the keys, only the batch's partitions are opened.
         """
         table = self.tables[name]
-        if table.live_rows + table.dead_rows <= LARGE_TABLE_ROWS:
-            return self.read_with_row_ids(name)
-        return self._live_rows(name, key_filter(incoming.select(*keys)))
-
-    def read_changes(self, name: str, parts: Sequence[Part]) -> DataFrame:
+        rows = self._read_partitions(name, table.partitions)
+        if estimated_bytes(rows) <= LARGE_TABLE_BYTES:
+            return rows
+        if table.partitioned_by in keys:
+            rows = self._read_partitions(name, table.partitions_of(incoming))
+        return key_filter(incoming.select(*keys))(rows)
+
+    def read_changes(self, name: str, folders: Sequence[str], columns: Sequence[str]) -> DataFrame:
         """The change rows in the given folders of a table."""
         commit = [f"_{column} AS {column}" for column in ("commit_version", "commit_time")]
-        kind = f"coalesce({_CHANGE}, '{INSERT}') AS change_type"
-        return self._scan(name, parts).selectExpr(*commit, kind, *self.tables[name].schema.names)
-
-    def _live_rows(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The rows that were added and not removed since. Both kinds go through ``narrow`` before they are joined."""
-        table, kind = self.tables[name], F.col(_CHANGE)
-        rows = self._scan(name, table.parts)
-        if not table.dead_rows:
-            return narrow(rows).select(*table.schema.names, ROW_ID)
-        removing = self._scan(name, [part for part in table.parts if part.updated or part.deleted])
-        added = narrow(rows.where(kind.isNull() | kind.isin(*ADDING_CHANGES)))
-        removed = narrow(removing.where(kind.isin(*REMOVING_CHANGES))).select(ROW_ID)
-        strategy = "broadcast" if table.dead_rows <= MAX_BROADCAST_ROW_IDS else "merge"
-        return added.join(removed.hint(strategy), ROW_ID, "left_anti").select(*table.schema.names, ROW_ID)
-
-    def _scan(self, name: str, parts: Sequence[Part]) -> DataFrame:
+        kind = f"coalesce(_change_type, '{INSERT}') AS change_type"
+        return self._scan(name, folders, _COMMIT_COLUMNS).selectExpr(*commit, kind, *columns)
+
+    def _read_partitions(self, name: str, partitions: Iterable[str]) -> DataFrame:
+        """The rows in some partitions of a table, and all appended ones."""
+        table = self.tables[name]
+        folders = [table.partitions[partition] for partition in partitions if partition in table.partitions]
+        return self._scan(name, [*folders, *table.appended])
+
+    def _scan(self, name: str, folders: Sequence[str], further: Iterable[StructField] = ()) -> DataFrame:
         """Every row in the folders. Columns that a file is too old to hold read as null."""
-        reader = self.spark.read.schema(StructType([*self.tables[name].schema, *_BOOKKEEPING]))
-        # Spark finds partitions under only one folder at a time.
-        groups = [[part] for part in parts if part.is_partitioned]
-        flat = [part for part in parts if not part.is_partitioned]
-        if flat or not groups:
-            groups.append(flat)
-        scans = [reader.parquet(*[escape_glob(f"{self.root}/{part.folder}") for part in group]) for group in groups]
-        return reduce(DataFrame.unionByName, scans)
+        table = self.tables[name]
+        stored = [StructField(table.stored_as.get(own.name, own.name), own.dataType) for own in table.schema]
+        reader = self.spark.read.schema(StructType([*stored, *further]))
+        rows = reader.parquet(*[escape_glob(f"{self.root}/{folder}") for folder in folders])
+        return rows.withColumnsRenamed({stored_as: column for column, stored_as in table.stored_as.items()})
 
 
 class Transaction(Snapshot):
@@ -176,37 +144,53 @@ class Transaction(Snapshot):
         self.run_id = run_id
         self.user: str = self.spark.sparkContext.sparkUser()
         self.time = datetime.now(UTC)
-        self._written: list[tuple[str, Part]] = []
+        self._written: list[dict] = []
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, which takes their columns if it is new."""
-        self._write(name, rows, Origin.CHANGE)
-
-    def change(self, name: str, changes: DataFrame) -> Part:
-        """Apply rows that have a ``change_type``. Those that remove a stored row carry its id."""
-        return self._write(name, changes.withColumnRenamed("change_type", _CHANGE), Origin.CHANGE)
+        written = self._log(name, rows)
+        if written["inserted"]:
+            self.tables[name].appended.append(written["folder"])
+
+    def change(
+        self, name: str, changes: DataFrame, partition_by: str = "client_id", key: Sequence[str] = ()
+    ) -> DataFrame:
+        """Apply rows that have a ``change_type``, and return them as written.
+
+        A before image or a delete removes all stored rows that equal it, or that have its ``key`` if one is given, so
+        there has to be one for each of them. The first change of a table fixes its partitions: as many as the session
+        shuffles into, by a hash of the column ``partition_by``.
+        """
+        changes = changes.withColumnRenamed("change_type", "_change_type")
+        table = self._table_for(name, changes)
+        if not table.partitioned_by:
+            table.partitioned_by = partition_by
+            table.n_partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        written = self._log(name, changes, partitions=F.collect_set(table.partition()))
+        columns = [column for column in table.schema.names if column in changes.columns]
+        images, touched = self.read_changes(name, [written["folder"]], columns), set(written.pop("partitions"))
+        if written["updated"] or written["deleted"]:
+            self._rewrite(name, images, key or columns, touched)
+        elif written["inserted"]:
+            table.appended.append(written["folder"])
+        return images
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the table's whole content, in one folder per value of the ``partition_by`` columns.
 
         The change feed does not lead across a replacement.
         """
-        if partition_by:
-            # Gathers each value's rows into few files, yet splits a value that is too large for one task.
-            rows = rows.hint("rebalance", *partition_by)
-        self._write(name, rows, Origin.REPLACEMENT, partition_by)
+        written, table = self._log(name, rows, partition_by), self.tables[name]
+        written["replaces"] = True
+        table.n_rows, table.partitions, table.appended = written["inserted"], {}, [written["folder"]]
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """As ``replace``, for several tables side by side."""
         concurrently(self.spark, *[partial(self.replace, name, rows) for name, rows in tables.items()])
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table's rows, unchanged, into one folder."""
-        self._write(name, self.read(name), Origin.COMPACTION)
-
-    def forget(self, name: str) -> None:
-        """Leave a table out from this version on. Its files stay, for the earlier versions."""
-        del self.tables[name]
+    def gather(self, name: str) -> None:
+        """Copy a table's appended rows, unchanged, into one folder of few files."""
+        self.tables[name].appended = [self._write(name, self._read_partitions(name, ()).hint("rebalance"))]
 
     def add_columns(self, name: str, columns: StructType) -> None:
         """Give a table the columns that it lacks, null in the existing rows. No data is rewritten."""
@@ -214,6 +198,14 @@ class Transaction(Snapshot):
         added = [StructField(new.name, new.dataType) for new in columns if new.name not in table.schema.names]
         table.schema = StructType([*table.schema, *added])
 
+    def hand_over_column(self, name: str, column: str, successor: str) -> None:
+        """Retire a column, and let another take its name and place. No data is rewritten."""
+        table = self.tables[name]
+        renamed = StructField(column, table.schema[successor].dataType)
+        remaining = [own for own in table.schema if own.name != successor]
+        table.schema = StructType([renamed if own.name == column else own for own in remaining])
+        table.stored_as[column] = table.stored_as.pop(successor, successor)
+
     def as_record(self) -> dict:
         """What the commit's file holds."""
         return {
@@ -223,40 +215,53 @@ class Transaction(Snapshot):
             "run_id": self.run_id,
             "user": self.user,
             "marks": self.marks,
-            "written": [[name, asdict(part)] for name, part in self._written],
-            "tables": {
-                name: {"schema": table.schema.jsonValue(), "parts": [asdict(part) for part in table.parts]}
-                for name, table in self.tables.items()
-            },
+            "written": self._written,
+            "tables": {name: {**vars(own), "schema": own.schema.jsonValue()} for name, own in self.tables.items()},
         }
 
-    def _write(self, name: str, rows: DataFrame, origin: Origin, partition_by: Sequence[str] = ()) -> Part:
-        """Give a table a new folder of rows, counted on the way. They may lack columns, but not add or retype any."""
-        own = [column for column in rows.schema if column.name not in _BOOKKEEPING.names]
-        given = StructType([StructField(column.name, column.dataType) for column in own])
-        table = self.tables.setdefault(name, Table(given))
-        if unknown := _columns_beyond(given, table.schema):
-            raise ValueError(f"Table {name} has no columns {unknown}; add or migrate them first.")
-
-        kept = table.parts if origin == Origin.CHANGE else []
-        row_id = f"monotonically_increasing_id() + {max((part.last_row_id for part in kept), default=0) + 1}"
-        if ROW_ID in rows.columns:
-            row_id = f"if({_CHANGE} IN {REMOVING_CHANGES}, {ROW_ID}, {row_id})"
-        counts = ["count(*) AS inserted"]
-        if _CHANGE in rows.columns:
-            kinds = {"inserted": INSERT, "updated": POSTIMAGE, "deleted": DELETE}
-            counts = [f"count_if({_CHANGE} = '{kind}') AS {label}" for label, kind in kinds.items()]
-
-        folder, seen = f"{name}/v{self.version}-{uuid.uuid4().hex[:12]}", Observation()
-        stamped = rows.withColumns(
-            {ROW_ID: F.expr(row_id), "_commit_version": F.expr(f"{self.version}L"), "_commit_time": F.lit(self.time)}
-        )
-        counted = stamped.observe(seen, F.expr(f"coalesce(max({ROW_ID}), 0) AS last_row_id"), *map(F.expr, counts))
-        counted.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
-        part = Part(folder, origin, **seen.get, is_partitioned=bool(partition_by))
-        table.parts = [*kept, part]
-        self._written.append((name, part))
-        return part
+    def _table_for(self, name: str, rows: DataFrame) -> Table:
+        """The table that rows go into. They may lack some of its columns, but not add or retype any."""
+        given = [StructField(own.name, own.dataType) for own in rows.schema if own.name not in _COMMIT_COLUMNS.names]
+        table = self.tables.setdefault(name, Table(StructType(given)))
+        if unknown := {column.simpleString() for column in given} - {column.simpleString() for column in table.schema}:
+            raise ValueError(f"Table {name} has no columns {sorted(unknown)}; add or migrate them first.")
+        return table
+
+    def _log(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **measures: Column) -> dict:
+        """Write rows under the commit's stamp, and note their folder and counts for the change feed and the history."""
+        table, seen = self._table_for(name, rows), Observation()
+        kind = "_change_type" if "_change_type" in rows.columns else f"'{INSERT}'"
+        measures |= {label: F.expr(f"count_if({kind} = '{counted}')") for label, counted in _COUNTED.items()}
+        rows = rows.withColumns({"_commit_version": F.expr(f"{self.version}L"), "_commit_time": F.lit(self.time)})
+        rows = rows.observe(seen, *[measure.alias(label) for label, measure in measures.items()])
+        written = {"table": name, "folder": self._write(name, rows, partition_by), **seen.get}
+        table.n_rows += written["inserted"] - written["deleted"]
+        self._written.append(written)
+        return written
+
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        if partition_by:
+            # Gathers each value's rows into few files, yet splits a value that is too large for one task.
+            rows = rows.hint("rebalance", *partition_by)
+        folder = f"{name}/v{self.version}-{uuid.uuid4().hex[:12]}"
+        writer = rows.withColumnsRenamed(self.tables[name].stored_as).write
+        writer.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        return folder
+
+    def _rewrite(self, name: str, changes: DataFrame, key: Sequence[str], touched: set[str]) -> None:
+        """Write the partitions that the changes have ``touched`` anew. The appended rows move into theirs."""
+        table, kind, image = self.tables[name], F.col("change_type"), F.expr(f"struct({', '.join(key)})")
+        if table.appended and table.partitions.keys() - touched:
+            touched = touched.union(table.partitions_of(self._read_partitions(name, ())))
+        removed = changes.where(kind.isin(*REMOVING_CHANGES)).select(image.alias("_removed"))
+        rows = self._read_partitions(name, touched).join(removed, image == F.col("_removed"), "left_anti")
+        added = changes.where(kind.isin(*ADDING_CHANGES)).drop("commit_version", "commit_time", "change_type")
+        rows = rows.unionByName(added, allowMissingColumns=True).withColumn(_PARTITION, table.partition())
+        folder, table.appended = self._write(name, rows, [_PARTITION]), []
+        table.partitions = {partition: kept for partition, kept in table.partitions.items() if partition not in touched}
+        for subfolder in Folder(self.spark, f"{self.root}/{folder}").names():
+            if subfolder.startswith(f"{_PARTITION}="):
+                table.partitions[subfolder.removeprefix(f"{_PARTITION}=")] = f"{folder}/{subfolder}"
 
 
 class TableStore:
@@ -307,22 +312,21 @@ class TableStore:
 
     def changes(self, name: str, first: int = 1, last: int | None = None) -> DataFrame:
         """The change feed of a table from version ``first`` to ``last``. Only those commits' files are read."""
-        snapshot, parts = self.snapshot(last), []
+        snapshot, folders = self.snapshot(last), []
         for record in map(self._record, range(max(first, 1), snapshot.version + 1)):
-            written = [Part(**part) for table, part in record["written"] if table == name]
-            if any(part.origin == Origin.REPLACEMENT for part in written):
+            own = [written for written in record["written"] if written["table"] == name]
+            if any(written.get("replaces") for written in own):
                 raise ValueError(f"Table {name} was replaced in version {record['version']}; start anew from there.")
-            parts += [part for part in written if part.origin == Origin.CHANGE]
-        return snapshot.read_changes(name, parts)
+            folders += [written["folder"] for written in own]
+        return snapshot.read_changes(name, folders, snapshot.tables[name].shown_columns)
 
     def history(self) -> DataFrame:
-        """One row per commit and table that it wrote: when, by whom, in which run, and how many rows."""
+        """One row per commit and table that it changed: when, by whom, in which run, and how many rows."""
         entries = []
         for record in map(self._record, range(1, self.latest_version() + 1)):
             time = datetime.fromisoformat(record["time"])
             commit = (record["version"], time, record["operation"], record["run_id"], record["user"])
-            for table, part in record["written"]:
-                entries.append((*commit, table, part["inserted"], part["updated"], part["deleted"]))
+            entries += [(*commit, written["table"], *map(written.get, _COUNTED)) for written in record["written"]]
         return self.spark.createDataFrame(entries, _HISTORY_SCHEMA)
 
     def _record(self, version: int) -> dict:

@@ -10,8 +10,6 @@ from rosterdock.sources.store import Snapshot, TableStore
 MEMBERS = "members"
 QUARANTINE = "quarantine"
 AUDIT = "audit"
-# Accepted rows that are audited but wait to be merged together.
-PENDING = "pending"
 # The rows that replays took out of quarantine, as repaired, with the reasons they had been held for.
 RELEASED = "released"
 # The erasure requests that were carried out. No later load, replay or restore brings their rows back.

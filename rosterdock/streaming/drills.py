@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+
 from pyspark.sql import DataFrame
 
-from rosterdock.sources.store import Part, Transaction
+from rosterdock.sources.store import Transaction
 from rosterdock.sources.warehouse import Warehouse
 
 
@@ -13,7 +16,7 @@ class DrillCrash(Exception):
 
 
 class _CrashingTransaction(Transaction):
-    def change(self, name: str, changes: DataFrame) -> Part:
+    def change(self, name: str, changes: DataFrame, *layout: object) -> DataFrame:
         raise DrillCrash(f"Recovery drill: stopped on purpose before upserting {name}.")
 
 
@@ -21,3 +24,13 @@ class CrashingWarehouse(Warehouse):
     """A warehouse in which a load dies after writing its quarantine rows, when it turns to the serving table."""
 
     transaction_type = _CrashingTransaction
+
+
+@contextmanager
+def crashing(warehouse: Warehouse) -> Iterator[Warehouse]:
+    """The same tables for a load that is to crash. The drill fails if the load commits a batch instead."""
+    before = warehouse.latest_version()
+    with suppress(DrillCrash):
+        yield CrashingWarehouse(warehouse.spark, warehouse.root)
+    if warehouse.latest_version() != before:
+        raise RuntimeError("The recovery drill committed a batch without crashing.")

@@ -2,29 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
+from threading import Event
 
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rosterdock.jobs.load import STANDARD_LOAD, LoadSettings, columns_by_header, load_batch, merge_pending
-from rosterdock.schema import MEMBER_FIELDS
-from rosterdock.sources.csv_text import pieces_of_lines, read_columns, stream_lines
+from rosterdock.jobs.load import STANDARD_LOAD, LoadSettings, columns_by_header, load_batch
+from rosterdock.sources.csv_text import read_rows, stream_lines
 from rosterdock.sources.files import Folder
-from rosterdock.sources.landing import stream_csv
+from rosterdock.sources.landing import with_admitted_files
 from rosterdock.sources.store import Transaction, new_run_id
-from rosterdock.sources.warehouse import PENDING, Warehouse
+from rosterdock.sources.warehouse import Warehouse
 from rosterdock.streaming.runner import run_stream
 
-# A micro-batch is cached on the executors and repeated whole after a crash, so its size needs a bound.
-MAX_BATCH_BYTES = 2**39
+_BACKLOG = "start of the latest backlog in microseconds"
 
 
-def _batch_limits(landing: Folder, files_per_batch: int | None) -> dict[str, int]:
-    """How to cut the folder's new files into micro-batches; nothing if they are sure to fit into one."""
-    if files_per_batch:
-        return {"maxFilesPerTrigger": files_per_batch}
-    return {"maxBytesPerTrigger": MAX_BATCH_BYTES} if landing.size() > MAX_BATCH_BYTES else {}
+def _by_arrival(settings: LoadSettings, clock: str) -> LoadSettings:
+    return replace(settings, merge_rule=replace(settings.merge_rule, arrival=clock))
 
 
 def ingest_folder(
@@ -35,28 +34,40 @@ def ingest_folder(
     files_per_batch: int | None = None,
     run_id: str | None = None,
     every: str | None = None,
+    stop: Event | None = None,
+    to_rows: Callable[[DataFrame, Sequence[str]], DataFrame] = read_rows,
 ) -> None:
-    """Load every file of the landing folder that the checkpoint has not seen, then stop.
+    """Load every file under the landing folder that the checkpoint has not seen, then stop.
 
-    A run merges as one batch. A large backlog is cut into micro-batches of ``files_per_batch`` files or else of 512 GB,
-    so that a crash repeats little work; their accepted rows wait and are merged at the end, with the same result.
+    The files that wait together are a backlog, and merge as one batch. ``files_per_batch`` cuts it into micro-batches,
+    so that a crash repeats little work. Each of them commits all three tables, and as all their rows count as having
+    landed at once, the serving table ends the same for any cut, across a crash too.
 
-    With ``every``, such as "5 minutes", the run goes on looking for files, and merges each micro-batch at once.
+    With ``every``, such as "5 minutes", the next backlog is taken after each such pause, until ``stop`` is set.
+    ``to_rows`` makes raw rows of the files' lines and the names of the further columns that are needed.
     """
-    run_id = run_id or new_run_id()
-    if every:
-        merge_pending(warehouse, settings.merge_rule, run_id)
-    limits = _batch_limits(Folder(warehouse.spark, landing), files_per_batch)
-    defer_merge = not every and (bool(limits) or warehouse.snapshot().has_rows(PENDING))
-    by_header = columns_by_header(warehouse, settings)
+    spark, run_id, stop = warehouse.spark, run_id or new_run_id(), stop or Event()
+    pause = pd.Timedelta(every).total_seconds() if every else None
+    finished = Folder(spark, f"{warehouse.root}/_backlogs")
 
-    def load(transaction: Transaction, batch: DataFrame) -> None:
-        raw = read_columns(pieces_of_lines(batch), by_header, MEMBER_FIELDS) if by_header else batch
-        load_batch(transaction, raw, settings, defer_merge=defer_merge)
+    def open_backlog(marks: dict[str, int]) -> int | None:
+        return marks[_BACKLOG] if _BACKLOG in marks and not finished.exists(str(marks[_BACKLOG])) else None
 
-    files = (stream_lines if by_header else stream_csv)(warehouse.spark, landing, limits)
-    run_stream("ingest", files, warehouse, checkpoint, load, run_id, every)
-    merge_pending(warehouse, settings.merge_rule, run_id)
+    def load(transaction: Transaction, lines: DataFrame) -> None:
+        started = open_backlog(transaction.marks) or round(transaction.time.timestamp() * 10**6)
+        transaction.marks[_BACKLOG] = started
+        raw = to_rows(lines, columns_by_header(warehouse, settings))
+        raw = raw.withColumn("landed_at", F.timestamp_micros(F.lit(started)))
+        load_batch(transaction, raw, _by_arrival(settings, "landed_at"))
+
+    def take_backlog() -> None:
+        run_stream("ingest", stream_lines(spark, landing, files_per_batch), warehouse, checkpoint, load, run_id)
+        if started := open_backlog(warehouse.snapshot().marks):
+            finished.publish(str(started), run_id)
+
+    with_admitted_files(spark, landing, take_backlog)
+    while every and not stop.wait(pause):
+        with_admitted_files(spark, landing, take_backlog)
 
 
 def ingest_rows(
@@ -77,9 +88,5 @@ def ingest_in_arrival_order(
     settings: LoadSettings = STANDARD_LOAD,
     clock: str = "landed_at",
 ) -> None:
-    """Load a stream of raw rows as if they came in the order of ``clock``, however it is really cut or ordered.
-
-    For that the serving table gains two columns, which rank the rows that its values came from.
-    """
-    by_arrival = replace(settings, merge_rule=replace(settings.merge_rule, arrival=clock))
-    ingest_rows(warehouse, stream, checkpoint, by_arrival)
+    """Load a stream of raw rows as if they came in the order of ``clock``, however it is really cut or ordered."""
+    ingest_rows(warehouse, stream, checkpoint, _by_arrival(settings, clock))

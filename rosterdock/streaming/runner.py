@@ -7,8 +7,7 @@ from collections.abc import Callable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from rosterdock.jobs.maintenance import compact_tables
-from rosterdock.session import session_defaults
+from rosterdock.sources.files import few_listing_tasks
 from rosterdock.sources.store import TableStore, Transaction, new_run_id
 
 
@@ -25,8 +24,6 @@ def run_stream(
 
     Spark repeats a batch whose completion it could not record. The commit therefore notes the batch's number, and a
     number that the store has seen is skipped. Numbers are kept per checkpoint, as a new one starts again from zero.
-
-    A stream that never stops is its store's only writer, so it also compacts the tables when they need it.
     """
     run_id = run_id or new_run_id()
     failures: list[Exception] = []
@@ -39,18 +36,14 @@ def run_stream(
             with store.transaction(name, run_id) as transaction:
                 apply(transaction, batch)
                 transaction.marks[progress] = batch_id
-            if every:
-                compact_tables(store)
         except Exception as error:
             failures.append(error)
             raise
 
     writer = stream.writeStream.queryName(f"{name} {run_id}").option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    # A file stream looks up every file of a batch once more, by default with a task for each.
-    cores = str(store.spark.sparkContext.defaultParallelism)
     try:
-        with session_defaults(store.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+        with few_listing_tasks(store.spark):
             writer.foreachBatch(commit_batch).start().awaitTermination()
     except StreamingQueryException as wrapped:
         # Spark reduces an error in a batch to text; callers get the original, which they can tell apart.

@@ -101,6 +101,17 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def counting_reads(rows, counter):
+    """The same rows, each of which adds one to an accumulator whenever it is computed."""
+
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def stored_text(folder):
     """Every value in the Parquet files under a folder, and the content of its other files, as one text."""
     files = [path for path in Path(folder).rglob("*") if path.is_file()]

@@ -3,11 +3,14 @@
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from rosterdock import cli
 from rosterdock.jobs.gates import DeliveryRefused
-from rosterdock.jobs.publishing import PUBLISHED
-from rosterdock.sources.warehouse import MEMBERS, Warehouse
+from rosterdock.jobs.publishing import PUBLISHED, ROUTED
+from rosterdock.jobs.release import DUMMY_FEED, VIEWS
+from rosterdock.jobs.tokenized import TokenizedWarehouse
+from rosterdock.sources.warehouse import MEMBERS, QUARANTINE, Warehouse
 from tests.helpers import csv_text, stored_rows, values
 
 
@@ -72,6 +75,62 @@ def test_onboarding_a_client_with_its_own_layout_and_rules(run, settings, wareho
     assert values(warehouse.read(MEMBERS), "client_id", "plan_id", "dependents") == [("two_part", "PLN1", 3)]
 
 
+def test_a_second_client_is_onboarded_by_configuration_alone(run, settings, warehouse, store, landing, tmp_path):
+    def land(path, text):
+        (landing / path).parent.mkdir(parents=True, exist_ok=True)
+        (landing / path).write_text(text)
+
+    land("in/acme/2026/acme_2026-03-02.csv", csv_text({}))
+    land("in/acme 2/acme_2026-03-02.csv", csv_text({"member_id": "666"}))
+    land("birch/birch_2026-03-02.csv", "dependents,ID,dob,plan_id\n3,502,1990-01-01,pln7\nmany,503,1990-01-01,pln7")
+    layout = [{"field_name": name, "field_type": "int"} for name in ("plan_id", "member_id", "dob", "dependents")]
+    settings("sources-acme", {"client_id": "acme", "is_active": True})
+    settings("paths-acme", {"client_id": "acme", "source_path": "in/acme"})
+    settings("rules-acme")
+    command = ["run", "--warehouse", warehouse.root, "--landing", landing, "--to", store.root]
+    command += ["--registry", settings("registry", {"schema_id": 1, "field_list": layout})]
+    command += [part for kind in ("sources", "paths", "rules") for part in (f"--{kind}", tmp_path / f"{kind}-*.json")]
+    run(*command)
+    run(*command)
+    assert store.latest_version() == 1 and values(store.read(ROUTED), "member_id") == [501]
+
+    routing = {"target_table": "birch_members", "partition_key": "plan_id"}
+    settings("sources-birch", {"client_id": "birch", "is_active": True, "schema_id": 1, **routing})
+    settings("paths-birch", {"client_id": "birch", "source_path": "birch"})
+    upper = {"rule_id": 1, "field_name": "plan_id", "rule_kind": "upper", "is_enabled": True}
+    settings("rules-birch", {"client_id": "birch", **upper})
+    land("birch/birch_2026-03-03.csv", (landing / "birch/birch_2026-03-02.csv").read_text())
+    run(*command, "--replay")
+    routed = values(store.read(ROUTED), "member_id", "dependents", "target", "partition")
+    assert routed == [(501, None, "members_main", "2026-03-02"), (502, 3, "birch_members", "PLN7")]
+    assert values(warehouse.read(QUARANTINE).where("member_id > 500"), "member_id", "quarantine_reason") == [
+        (503, ("Value does not fit its registered type",)),
+        (666, ("Not in a source path of an active client",)),
+    ]
+
+
+def test_a_missing_rules_file_is_recorded_as_a_failed_run(run, settings, warehouse, landing, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        run("ingest", "--warehouse", warehouse.root, "--landing", landing, "--rules", tmp_path / "absent.json")
+    failed = run("monitor", "--warehouse", warehouse.root, "--sources", settings("sources"), read="failed_runs")
+    assert values(failed, "job", "error_type") == [("ingest", "AnalysisException")]
+
+
+def test_releasing_and_tokenizing(run, settings, spark, warehouse, store, landing, tmp_path, monkeypatch):
+    monkeypatch.setenv(cli.SALT_VARIABLE, "pepper")
+    (landing / "acme_2026-03-02.csv").write_text(csv_text({}))
+    warehouse.import_tables(members=stored_rows(spark, {}))
+    policies = settings("policies", {"role_name": "care", "field_name": "last_name", "treatment": "mask"})
+    places = ("--to", store.root, "--vault", tmp_path / "keys", "--dummies-of", landing)
+    run("release", "--warehouse", warehouse.root, "--policies", policies, *places)
+    assert values(store.read(VIEWS), "role_name", "member_id", "last_name") == [("care", None, "***ll")]
+    assert values(store.read(DUMMY_FEED).where("last_name != 'Quill'"), "plan_id") == ["PLN1"]
+
+    tokenized = TokenizedWarehouse(spark, f"{tmp_path}/tokenized", f"{tmp_path}/tokens")
+    run("tokenize", "--warehouse", tokenized.root, "--vault", tokenized.vault.root, "--landing", landing)
+    assert values(tokenized.reveal(tokenized.read(MEMBERS)), "last_name") == ["Quill"]
+
+
 def test_looking_after_an_adopted_table(run, settings, spark, warehouse, store, tmp_path, monkeypatch):
     tables = ("--warehouse", warehouse.root)
     stored_rows(spark, {}, {}, {"member_id": 502}).write.orc(str(tmp_path / "old"))
@@ -88,7 +147,7 @@ def test_looking_after_an_adopted_table(run, settings, spark, warehouse, store,
     assert values(store.read(PUBLISHED), "member_id") == [501, 501]
     run("purge", *tables, "--to", tmp_path / "purged")
     assert values(Warehouse(spark, str(tmp_path / "purged")).changes(MEMBERS), "member_id") == [501, 501]
-    assert values(run("history", *tables, read="history"), "commit_version") == [1, 2, 3, 3, 4, 5]
+    assert values(run("history", *tables, read="history"), "commit_version") == [1, 2, 3, 3, 4]
 
     monkeypatch.delenv(cli.SALT_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match=cli.SALT_VARIABLE):

@@ -3,18 +3,20 @@
 import random
 from datetime import UTC, date, datetime, timedelta
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
 from rosterdock.jobs.erasure import erase_members
 from rosterdock.jobs.followers import MemberTotals, Replica
 from rosterdock.jobs.load import run_merge
+from rosterdock.jobs.tallies import Tally
 from rosterdock.schema import ERASURE_REQUEST_SCHEMA, SOURCE_SCHEMA
 from rosterdock.sources.tables import replay
 from rosterdock.sources.warehouse import MEMBERS, Warehouse
 from rosterdock.streaming import monitors
 from rosterdock.streaming.consumers import follow_changes
-from tests.helpers import bag, frame, raw_rows, stored_rows, values
+from tests.helpers import bag, counting_reads, frame, raw_rows, stored_rows, values
 
 NOON = datetime(2026, 3, 2, 12, tzinfo=UTC)
 CHANGE_COLUMNS = "commit_version bigint, change_type string"
@@ -52,6 +54,25 @@ def test_a_replica_catches_up_with_imports_merges_and_erasures(spark, store, war
         replica.catch_up(Warehouse(spark, f"{warehouse.root}-other"))
 
 
+def test_a_refresh_reads_its_rows_once_and_opens_only_their_partition(spark, store, monkeypatch):
+    monkeypatch.setattr("rosterdock.sources.store.LARGE_TABLE_BYTES", 0)
+    tally, reads = Tally("sums", ("key",), {"amount": "sum"}), spark.sparkContext.accumulator(0)
+
+    def add(keys):
+        rows = frame(spark, "key int, amount int", [(key, 1) for key in keys])
+        with store.transaction("add") as transaction:
+            tally.add(transaction, counting_reads(rows, reads))
+        return set(store.read("sums").inputFiles())
+
+    add(range(50))
+    untouched = add(range(50)) & add([7])
+    for path in untouched:
+        # Spoilt on purpose, so that opening the file would fail.
+        Path(path.removeprefix("file://")).write_text("no Parquet")
+    (rewritten,) = add([7, 7]) - untouched
+    assert reads.value == 103 and values(spark.read.parquet(rewritten).where("key = 7"), "amount") == [5]
+
+
 def test_a_delete_may_overtake_its_insert(spark, store, checkpoint):
     replica = Replica(store)
     replica.start_from(stored_rows(spark, {}))

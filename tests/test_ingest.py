@@ -1,23 +1,26 @@
 """The stream and batch jobs on made-up files in a landing folder: restarts, crashes, late and rewritten files."""
 
+import gzip
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import UTC, date, datetime
 from pathlib import Path
+from threading import Event
 
 import pytest
 
 from rosterdock.jobs import gates
 from rosterdock.jobs.batch import BATCH_LOAD, run_batch
 from rosterdock.jobs.load import LoadSettings, run_load
+from rosterdock.jobs.migrations import add_member_columns
 from rosterdock.jobs.repairs import replay_quarantine
 from rosterdock.schema import ERASURE_REQUEST_SCHEMA, RULE_SCHEMA
-from rosterdock.sources.warehouse import AUDIT, MEMBERS, PENDING, QUARANTINE, RELEASED
-from rosterdock.streaming.drills import CrashingWarehouse, DrillCrash
+from rosterdock.sources.warehouse import AUDIT, MEMBERS, QUARANTINE, RELEASED
+from rosterdock.streaming.drills import CrashingWarehouse, DrillCrash, crashing
 from rosterdock.streaming.ingest import ingest_folder
-from tests.helpers import csv_text, frame, raw_rows, stored_text, values
+from tests.helpers import HEADER, csv_text, frame, raw_rows, stored_text, values
 
 REJECTED = {"member_id": "abc"}
 
@@ -56,39 +59,94 @@ def test_a_batch_counts_once_whether_the_crash_comes_before_or_after_its_commit(
     assert [warehouse.read(table).count() for table in (MEMBERS, QUARANTINE, AUDIT)] == [1, 1, 1]
 
 
-@pytest.mark.parametrize("files", [1, None], ids=["cut by files", "cut by bytes"])
-def test_a_backlog_merges_as_one_batch_even_after_a_crash(spark, warehouse, landing, checkpoint, monkeypatch, files):
-    monkeypatch.setattr("rosterdock.streaming.ingest.MAX_BATCH_BYTES", 1)
-    for age, (day, gender) in enumerate([(3, "F"), (1, "M")]):
-        path = landing / f"acme_2026-03-0{day}.csv"
-        path.write_text(csv_text({"gender": gender, "plan_id": f"PLN{day}"}))
+def land_backlog(landing):
+    """Files that the stream meets newest first. As one batch they leave the gender M and the plan PLN3."""
+    for age, (name, gender, plan) in enumerate([("03_2", "F", "PLN1"), ("03_1", "X", "PLN3"), ("01", "M", "PLN0")]):
+        path = landing / f"acme_2026-03-{name}.csv"
+        path.write_text(csv_text({"gender": gender, "plan_id": plan}))
         os.utime(path, (age, age))
-    with pytest.raises(DrillCrash):
-        ingest_folder(CrashingWarehouse(spark, warehouse.root), str(landing), checkpoint, files_per_batch=files)
-    assert warehouse.latest_version() == 2 and warehouse.read(MEMBERS).isEmpty()
+
+
+@pytest.mark.parametrize("files", [1, 2, None])
+def test_a_backlog_merges_as_one_batch_however_it_is_cut(warehouse, landing, checkpoint, files):
+    land_backlog(landing)
+    ingest_folder(warehouse, str(landing), checkpoint, files_per_batch=files)
+    assert values(warehouse.read(MEMBERS), "gender", "plan_id") == [("MALE", "PLN3")]
+    assert warehouse.snapshot(1).has_rows(MEMBERS) and warehouse.read(AUDIT, 1).count() == (files or 3)
+
+
+def test_a_backlog_outlasts_a_crash_and_ends_with_its_run(warehouse, landing, checkpoint):
+    def refuse_the_second(_):
+        if warehouse.latest_version():
+            raise gates.DeliveryRefused
+
+    land_backlog(landing)
+    with pytest.raises(gates.DeliveryRefused):
+        ingest_folder(warehouse, str(landing), checkpoint, LoadSettings(gates=[refuse_the_second]), files_per_batch=1)
+    add_member_columns(warehouse, {"dependents": "int"})
+    ingest_folder(warehouse, str(landing), checkpoint)
+    (landing / "acme_2026-02-01.csv").write_text(csv_text({"gender": "late"}))
     ingest_folder(warehouse, str(landing), checkpoint)
     assert values(warehouse.read(MEMBERS), "gender", "plan_id") == [("MALE", "PLN3")]
-    assert not warehouse.snapshot().has_rows(PENDING)
 
 
-def test_a_running_stream_takes_files_as_they_land_and_compacts(spark, warehouse, landing, checkpoint, tmp_path):
+def test_a_running_job_takes_a_cut_backlog_and_then_files_as_they_land(warehouse, landing, checkpoint, tmp_path):
+    def wait_for(version):
+        deadline = time.monotonic() + 300
+        while warehouse.latest_version() < version and not run.done() and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    land_backlog(landing)
+    (tmp_path / "draft").write_text(csv_text({"plan_id": "PLN4"}))
+    stop = Event()
     with ThreadPoolExecutor(1) as pool:
-        run = pool.submit(ingest_folder, warehouse, str(landing), checkpoint, every="200 milliseconds")
-        try:
-            for day, version in ((1, 1), (2, 3)):
-                (tmp_path / "draft").write_text(csv_text({"plan_id": f"PLN{day}"}))
-                (tmp_path / "draft").rename(landing / f"acme_2026-03-0{day}.csv")
-                deadline = time.monotonic() + 300
-                while warehouse.latest_version() < version and not run.done() and time.monotonic() < deadline:
-                    time.sleep(0.2)
-            for query in spark.streams.active:
-                query.processAllAvailable()
-        finally:
-            for query in spark.streams.active:
-                query.stop()
+        options = {"files_per_batch": 2, "every": "200 milliseconds", "stop": stop}
+        run = pool.submit(ingest_folder, warehouse, str(landing), checkpoint, **options)
+        wait_for(2)
+        (tmp_path / "draft").rename(landing / "acme_2026-03-04T10:00.csv")
+        wait_for(3)
+        stop.set()
     run.result()
-    assert values(warehouse.read(MEMBERS), "plan_id") == ["PLN2"]
-    assert values(warehouse.history().where("commit_version = 3"), "operation", "table_name") == [("compact", MEMBERS)]
+    served = [values(warehouse.read(MEMBERS, version), "gender", "plan_id") for version in (2, None)]
+    assert served == [[("MALE", "PLN3")], [("MALE", "PLN4")]]
+
+
+def test_a_drill_fails_if_nothing_crashed(spark, warehouse):
+    with pytest.raises(RuntimeError, match="without crashing"), crashing(warehouse):
+        run_load(warehouse, raw_rows(spark, {}))
+
+
+@pytest.mark.parametrize("job", ["stream", "batch"])
+def test_no_line_and_no_name_stops_a_job(warehouse, landing, checkpoint, job):
+    # Names and lines that are made up to be awkward.
+    text = csv_text({})
+    files = {
+        "wide_2026-03-02.csv": f"{text.strip()}{',' * 25_000}\n\x1a".encode(),
+        "acme_2026-03-02T10:00.csv": text.encode(),
+        "_2026-03-02.csv": text.encode(),
+        "false_2026-03-02.csv.gz": text.encode(),
+        "true_2026-03-02T10:00.csv.gz": gzip.compress(text.encode()),
+        "dev/.deep~+_2026-03-02.CSV": text.encode(),
+    }
+    (landing / "dev").mkdir()
+    for name, content in {**files, "_SUCCESS": b"done\nat noon"}.items():
+        (landing / name).write_bytes(content)
+    for _ in range(2):
+        ingest_folder(warehouse, str(landing), checkpoint) if job == "stream" else run_batch(warehouse, str(landing))
+    expected = sorted((Path(name).name, 1 + name.startswith("wide"), 1) for name in files)
+    assert values(warehouse.read(AUDIT), "file_name", "total_rows", "valid_count") == expected
+
+
+def test_added_columns_are_checked_and_survive_a_replay(warehouse, landing, checkpoint):
+    add_member_columns(warehouse, {"dependents": "int"})
+    _, valid, repairable = csv_text({}, {"member_id": "502.0"}).splitlines()
+    (landing / "acme_2026-03-01.csv").write_text(f"{HEADER},dependents\n{valid},2\n{repairable},3")
+    (landing / "acme_2026-03-02.csv").write_text(f"{HEADER},dependents\n{valid},two")
+    ingest_folder(warehouse, str(landing), checkpoint, LoadSettings(enforce_types=True))
+    replay_quarantine(warehouse)
+    assert values(warehouse.read(MEMBERS), "member_id", "dependents") == [(501, 2), (502, 3)]
+    held = values(warehouse.read(QUARANTINE), "raw_added.value", "quarantine_reason")
+    assert held == [(("two",), ("Value does not fit its registered type",))]
 
 
 def test_the_batch_job_reloads_only_changed_bytes(warehouse, landing):

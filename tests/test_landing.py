@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from rosterdock.functions.lineage import file_name
 from rosterdock.operators.layouts import ragged_lines
 from rosterdock.schema import MEMBER_FIELDS
-from rosterdock.sources.csv_text import read_columns, read_pieces
-from rosterdock.sources.landing import deliver, folder_manifest, keep_files, read_csv, with_source_path
-from tests.helpers import HEADER, bag, configured, csv_text, frame, values
+from rosterdock.sources.csv_text import read_columns, read_csv, read_pieces
+from rosterdock.sources.landing import deliver, folder_manifest
+from tests.helpers import bag, configured, csv_text, frame, values
 
 NAMES = ["a b+c%20_2026-03-02.csv", "_hidden.csv", ".dot.csv", "a:b.csv", "x[1]{a,b}*?'.csv", "plain.csv.gz", "név.csv"]
 FILES = {name: csv_text({"member_id": str(number)}) for number, name in enumerate(NAMES)}
@@ -30,25 +30,27 @@ def names_of(rows):
 
 def test_files_keep_their_plain_names(spark, delivered):
     assert names_of(read_csv(spark, [delivered])) == sorted(NAMES)
-    assert names_of(read_pieces(spark, delivered)) == sorted(NAMES)
+    assert names_of(read_pieces(spark, delivered).where("is_first")) == sorted(NAMES)
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 2**20], ids=["in blocks", "whole"])
 def test_checksums_are_those_of_the_bytes(spark, delivered, whole_file_bytes):
     expected = {(name, hashlib.md5(text.encode()).hexdigest(), len(text.encode())) for name, text in FILES.items()}
-    assert set(bag(folder_manifest(spark, delivered, whole_file_bytes))) == expected
+    manifest = folder_manifest(spark, delivered, whole_file_bytes)
+    assert set(bag(manifest.select("file_name", "checksum", "size_bytes"))) == expected
 
 
-@pytest.mark.parametrize("limit", [1, 100], ids=["joined", "picked"])
-def test_only_chosen_files_are_read(spark, delivered, limit):
-    chosen = frame(spark, "file_name string", [(name,) for name in (*NAMES[:5], NAMES[0], "absent.csv")])
-    lines = with_source_path(keep_files(spark.read.text(delivered.replace("[1]", "*")), chosen, limit))
-    assert names_of(lines.where(F.col("value") != HEADER)) == sorted(NAMES[:5])
+def test_only_chosen_files_are_opened(spark, delivered, landing):
+    # Made up for the test: a file that would fail any job that opened it.
+    (landing / "unreadable.csv.gz").write_text("no gzip")
+    (landing / "chosen.csv").write_text(csv_text({}))
+    chosen = values(folder_manifest(spark, delivered).where(F.col("file_name").isin(NAMES[:5])), "stored_path")
+    rows = read_csv(spark, [*chosen, chosen[0], str(landing / "chosen.csv")])
+    assert names_of(rows) == sorted([*NAMES[:5], "chosen.csv"])
 
 
-def test_no_files_give_no_rows(spark, delivered, landing):
-    nothing = frame(spark, "file_name string", [])
-    for rows in (read_csv(spark, []), read_csv(spark, [str(landing)]), read_csv(spark, [delivered], nothing)):
+def test_no_files_give_no_rows(spark, landing):
+    for rows in (read_csv(spark, []), read_csv(spark, [str(landing)])):
         assert rows.columns == [*MEMBER_FIELDS, "file_path"] and rows.isEmpty()
 
 
@@ -64,12 +66,19 @@ def test_compressed_files_are_read_too(spark, landing):
     assert values(read_csv(spark, [str(landing)]), "member_id") == ["501", "502"]
 
 
-def test_a_file_that_is_split_among_tasks_is_read_by_its_one_header(spark, landing):
+def test_a_file_that_is_split_among_tasks_is_read_by_its_one_header(spark, landing, monkeypatch):
+    monkeypatch.setattr("rosterdock.operators.joins.UNMEASURED_BYTES", 0)
     header = " Plan_ID ,member_id,plan_id"
     body = [f"PLN{number},{number},ignored" for number in range(500)]
     (landing / "acme.csv").write_text("\n".join(["", header, *body, header, "short"]))
     expected = [(None, "short"), ("member_id", " Plan_ID "), *((str(number), f"PLN{number}") for number in range(500))]
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        pieces = read_pieces(spark, str(landing), piece_bytes=0)
-        assert set(values(read_columns(pieces, ["member_id", "plan_id"]), "member_id", "plan_id")) == set(expected)
-        assert list(bag(ragged_lines(pieces))) == [("acme.csv", 3, 502, 1, 0, 1)]
+    pieces = read_pieces(spark, str(landing))
+    for block_bytes in ("2000", "700", "1m"):
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+            assert bag(read_columns(pieces, ["member_id", "plan_id"]).drop("file_path")) == dict.fromkeys(expected, 1)
+            assert list(bag(ragged_lines(pieces))) == [("acme.csv", 3, 502, 1, 0, 1)]
+
+
+def test_a_filter_on_the_rows_does_not_turn_the_first_into_a_header(spark, landing):
+    (landing / "acme.csv").write_text(csv_text({}, {"member_id": "502"}))
+    assert read_csv(spark, [str(landing)]).where("member_id = '502'").count() == 1

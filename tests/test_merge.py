@@ -12,7 +12,7 @@ from rosterdock.operators.merge import STANDARD_RULE
 from rosterdock.schema import MEMBER_KEY, RECORD_COLUMNS
 from rosterdock.sources import store
 from rosterdock.sources.warehouse import MEMBERS
-from tests.helpers import STORED_ROW, bag, stored_rows, values
+from tests.helpers import STORED_ROW, bag, counting_reads, stored_rows, values
 
 ROW_ORDER = ("creation_date", "file_name", "dob", "gender", "phone", "email", "zip5", "plan_id")
 REFRESHED = ("phone", "email", "zip5", "plan_id", "creation_date")
@@ -67,8 +67,7 @@ def test_every_version_equals_the_loop_and_follows_from_the_change_feed(spark, w
 
 
 def test_a_large_table_is_merged_alike(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(store, "LARGE_TABLE_ROWS", 0)
-    monkeypatch.setattr(store, "MAX_BROADCAST_ROW_IDS", 0)
+    monkeypatch.setattr(store, "LARGE_TABLE_BYTES", 0)
     table = random_rows(0, 150)
     warehouse.import_tables(members=stored_rows(spark, *table))
     for seed in (1, 2):
@@ -78,6 +77,15 @@ def test_a_large_table_is_merged_alike(spark, warehouse, monkeypatch):
     assert served(warehouse) == records(table)
 
 
+def test_a_merge_reads_its_batch_and_searches_the_table_once(spark, warehouse, monkeypatch):
+    warehouse.import_tables(members=stored_rows(spark, *random_rows(0, 150)))
+    stored_reads, batch_reads = (spark.sparkContext.accumulator(0) for _ in range(2))
+    search = store.Snapshot.read_for_update
+    monkeypatch.setattr(store.Snapshot, "read_for_update", lambda *given: counting_reads(search(*given), stored_reads))
+    run_merge(warehouse, counting_reads(stored_rows(spark, *random_rows(1, 40)), batch_reads))
+    assert (stored_reads.value, batch_reads.value) == (150, 40)
+
+
 def test_with_an_arrival_clock_neither_order_nor_cuts_matter(spark, warehouse):
     instants = [datetime(2026, 3, day, tzinfo=UTC) for day in (4, 5, 6)]
     table, rows = random_rows(0, 30), random_rows(1, 400, landed_at=instants)

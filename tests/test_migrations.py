@@ -38,8 +38,12 @@ def test_gained_columns_are_filled_by_header_name(request, spark, plan, tables):
     gained = dict(members.dtypes[len(RECORD_COLUMNS) :])
     assert gained
     names = ", ".join(gained)
-    typed = [READ_AS[kind](f"fields[list_position(names, '{name}')]") + f" AS {name}" for name, kind in gained.items()]
+    sent = {name: f"fields[list_position(names, '{name}')]" for name in gained}
+    typed = [f"{READ_AS[kind](sent[name])} AS {name}" for name, kind in gained.items()]
     rows = f"(SELECT *, {', '.join(typed)} FROM {accepted(landed_rows(LATEST_DROPS))})"
+    if plan is layout.registry_driven_ingest:
+        fitting = [f"({name} IS NULL) = ({text} IS NULL)" for name, text in sent.items()]
+        rows = f"(SELECT * FROM {rows} WHERE {' AND '.join(fitting)})"
     merged = reduced(rows, order=f"{BATCH_ORDER}, {names}", refreshed=f"{REFRESHED}, {names}")
     assert bag(members) == bag(run_sql(data_dir, f"SELECT {RECORD}, {names} FROM {merged}"))
 
@@ -69,15 +73,14 @@ def test_registered_columns_get_a_type_that_suits_all_active_clients(spark, ware
     assert added_columns(warehouse.snapshot()) == {"copay": "double", "paperless": "string"}
 
 
-def test_sent_columns_are_typed_by_their_values_and_never_named_after_a_person(spark, warehouse, landing, monkeypatch):
+def test_sent_columns_are_typed_by_their_values_and_never_named_after_a_person(spark, warehouse, landing):
     (landing / "acme_1.csv").write_text("member_id,copay,since\n1,2,\n")
     (landing / "birch_1.csv").write_text("since,copay,member_id\n2026-03-02,2.5,1\n")
     (landing / "headless_1.csv").write_text("501,ada,quill\n")
-    assert migrations.add_sent_columns(warehouse, read_pieces(spark, str(landing))) == {}
+    (landing / "junk_1.csv").write_text(",".join(["member_id", *(f"c{number}" for number in range(2000))]))
+    (refused,) = migrations.add_sent_columns(warehouse, read_pieces(spark, str(landing)))
+    assert refused.endswith("junk_1.csv")
     assert added_columns(warehouse.snapshot()) == {"copay": "double", "since": "date"}
-    monkeypatch.setattr(migrations, "MAX_ADDED_COLUMNS", 1)
-    with pytest.raises(ValueError, match="none was added"):
-        migrations.add_sent_columns(warehouse, read_pieces(spark, str(landing)))
 
 
 def test_the_old_column_is_retired_only_after_the_backfill(spark, store):
@@ -88,3 +91,7 @@ def test_the_old_column_is_retired_only_after_the_backfill(spark, store):
     assert values(store.changes(MEMBERS, last=2), "change_type", "zip5") == [("insert", 4101)]
     with pytest.raises(ValueError, match="replaced in version 3"):
         store.changes(MEMBERS)
+    assert store.read(MEMBERS).inputFiles() == store.read(MEMBERS, 3).inputFiles()
+    with store.transaction("append") as transaction:
+        transaction.append(MEMBERS, frame(spark, "zip5 string", [("00501",)]))
+    assert values(store.read(MEMBERS), "zip5") == ["00501", "04101"]

@@ -1,30 +1,39 @@
 """Copies, views, logs and erasures give nobody away. All people, salts and secrets here are made up."""
 
 import re
+import subprocess
+import sys
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import NumberFormatException
 from pyspark.sql import functions as F
 
+from rosterdock.functions.invented_names import LAST_NAME_ENDINGS, OPENINGS
 from rosterdock.jobs import erasure, surrogates
 from rosterdock.jobs.failures import FailureLog
 from rosterdock.jobs.load import run_load
 from rosterdock.jobs.maintenance import restore_table
 from rosterdock.jobs.migrations import add_member_columns
+from rosterdock.jobs.release import Release, release_warehouse
+from rosterdock.jobs.tokenized import TOKENS, TokenizedWarehouse
 from rosterdock.operators.access import register_role_views
 from rosterdock.operators.audit import identifiers_in_file_names
 from rosterdock.operators.dummy_identities import with_dummy_identities
 from rosterdock.plans import ingestion, privacy
 from rosterdock.plans.inputs_sql import ACCEPTED_FEED, CHECKED_FEED, LATEST_DROPS, file_counts, reduced
-from rosterdock.schema import ERASURE_REQUEST_SCHEMA, MEMBER_FIELDS
+from rosterdock.plans.privacy_sql import RELEASED_ROWS
+from rosterdock.schema import ERASURE_REQUEST_SCHEMA, MEMBER_FIELDS, POLICY_SCHEMA
+from rosterdock.sources.store import TableStore
 from rosterdock.sources.warehouse import AUDIT, ERASED, MEMBERS, QUARANTINE, Warehouse
 from tests.helpers import VALID_ROW, bag, frame, raw_rows, run_sql, stored_rows, stored_text, values
 
 LOAD_OUTCOMES = (
     f"SELECT * FROM {file_counts(CHECKED_FEED)}",
     f"SELECT file_path, quarantine_reason, zip5 IS NULL, member_id = 999999 FROM {CHECKED_FEED}",
-    f"SELECT file_name, creation_date FROM {reduced(ACCEPTED_FEED)}",
+    f"SELECT file_name, creation_date, plan_id, gender FROM {reduced(ACCEPTED_FEED)}",
+    f"SELECT file_path FROM {CHECKED_FEED} WHERE phone = '0000000000' OR email = 'none@nomail.invalid'",
 )
 
 
@@ -44,7 +53,7 @@ def test_dummies_keep_each_format_and_depend_on_the_secret(spark):
     assert one == same != other
     shapes = {
         "member_id": r" 01\d{5}",
-        "last_name": r"[A-Z][aeiou]{2}[a-z]{2}",
+        "last_name": f"({'|'.join(map(str.title, OPENINGS))})[a-z]*({'|'.join(LAST_NAME_ENDINGS)})",
         "dob": r"\d\d [A-Z]{3} 198[34]",
         "phone": r"\(\d{3}\) \d{3}-\d{4}",
         "email": r"[a-z]{3}@[a-z]{4}\.example",
@@ -86,6 +95,50 @@ def test_a_role_view_lacks_its_hidden_columns(spark):
     assert spark.table(views["Care"]).columns == ["client_id"]
 
 
+@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
+def test_a_release_shows_the_merged_and_erased_table(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
+    shown = privacy.warehouse_release(spark, data_dir).toArrow()
+    assert bag(shown.drop_columns("surrogate_key")) == bag(run_sql(data_dir, RELEASED_ROWS))
+    assert shown["surrogate_key"].null_count == 0
+
+
+def test_keys_last_from_release_to_release_and_erased_ids_leave_no_trace(spark, warehouse, tmp_path):
+    policies = frame(spark, POLICY_SCHEMA, [("care", "member_id", "show"), ("", "email", "hash")])
+
+    def release(name, previous=None):
+        places = Release(*[TableStore(spark, f"{tmp_path}/{name}/{part}") for part in ("tables", "vault")])
+        views = release_warehouse(warehouse, policies, "made-up salt", places, previous)
+        assert spark.table(views[""]).columns == ["surrogate_key", "client_id", "email"]
+        assert values(spark.table(views[""]), "surrogate_key") == values(spark.table(views["care"]), "surrogate_key")
+        return places.vault, dict(values(spark.table(views["care"]), "member_id", "surrogate_key"))
+
+    warehouse.import_tables(members=stored_rows(spark, {}, {"first_name": "Adah"}, {"member_id": 987654321}))
+    first_vault, first = release("first")
+    run_load(warehouse, raw_rows(spark, {"member_id": "503"}))
+    erasure.erase_members(warehouse, frame(spark, ERASURE_REQUEST_SCHEMA, [(1, 987654321, None, None)]))
+    second_vault, second = release("second", first_vault)
+    assert second.keys() == {"501", "503"} and second["501"] == first["501"] and second["503"] not in first.values()
+    assert release("third", second_vault)[1] == second
+    assert not re.search("987654321|made-up salt", stored_text(tmp_path / "second"))
+
+
+def test_a_tokenized_table_holds_no_clear_value_and_its_vault_only_stored_ones(spark, tmp_path):
+    warehouse = TokenizedWarehouse(spark, f"{tmp_path}/tables", f"{tmp_path}/vault")
+    late = {"email": "late@mail.example", "file_path": "acme_2026-03-01.csv"}
+    newer = {"member_id": "502", "email": None, "phone": "()", "file_path": "acme_2026-03-03.csv"}
+    warehouse.load(raw_rows(spark, {}, {"member_id": "502"}, {"dob": None}), "made-up salt")
+    for _ in range(2):
+        warehouse.load(raw_rows(spark, late, newer), "made-up salt")
+    assert bag(warehouse.read(MEMBERS)) == bag(warehouse.read(MEMBERS, 2))
+    vaulted = values(warehouse.vault.read(TOKENS), "value")
+    assert vaulted == ["", "1005550101", "501", "502", "Ada", "Quill", VALID_ROW["email"]]
+    revealed = values(warehouse.reveal(warehouse.read(MEMBERS)), "member_id", "phone", "email")
+    assert revealed == [(501, "1005550101", VALID_ROW["email"]), (502, "", None)]
+    assert not re.search("Quill|1005550101|@mail", stored_text(f"{warehouse.root}/{MEMBERS}"))
+    assert warehouse.read(QUARANTINE).count() == 1 and "made-up salt" not in stored_text(tmp_path)
+
+
 def test_an_audit_table_with_a_member_field_is_refused(spark):
     audit = frame(spark, "client_id string, file_name string, EMAIL string", [])
     with pytest.raises(ValueError, match="EMAIL"):
@@ -142,6 +195,28 @@ def test_failures_are_recorded_without_the_values_that_they_quote(spark, tmp_pat
     assert "Quill" not in stored_text(log.path)
 
 
+LOSING_THE_SESSION = """
+import sys
+from contextlib import suppress
+from rosterdock.jobs.failures import FailureLog
+from rosterdock.session import build_session
+
+spark = build_session("local[1]")
+log, jvm = FailureLog(spark, sys.argv[1]), spark.sparkContext._gateway.proc
+for job, lose in {"stopped": spark.stop, "killed": lambda: (jvm.kill(), jvm.wait())}.items():
+    with suppress(ZeroDivisionError), log.watching(job):
+        lose()
+        raise ZeroDivisionError
+"""
+
+
+def test_a_run_is_recorded_after_its_session_is_gone(spark, tmp_path):
+    command = [sys.executable, "-c", LOSING_THE_SESSION, str(tmp_path)]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, capture_output=True, timeout=300)
+    recorded = values(FailureLog(spark, str(tmp_path)).read().dropna(), "job", "error_type")
+    assert recorded == [("killed", "ZeroDivisionError"), ("stopped", "ZeroDivisionError")]
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
 def test_refused_runs_name_their_fault_and_no_member(request, spark, tables):
     data_dir = request.getfixturevalue(tables)

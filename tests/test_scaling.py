@@ -88,7 +88,8 @@ def test_a_client_with_a_third_of_the_rows_is_split_among_tasks(spark, large, mo
 def test_a_key_with_a_third_of_the_stored_rows_is_split_among_tasks(spark, large):
     stored = lopsided(spark, STORED_ROW, "member_id", "key")
     newer = merge.reduce_batch(stored.withColumn("creation_date", F.date_add("creation_date", 1)))
-    assert largest_task(merge.merge_changes(stored, newer, STORED_ROW["ingestion_time"])) < 0.1
+    at = STORED_ROW["ingestion_time"]
+    assert largest_task(merge.merge_changes(merge.match_stored(stored, newer, at), newer, at)) < 0.1
 
 
 def test_many_copies_of_one_row_are_made_by_many_tasks(spark):

@@ -1,11 +1,12 @@
 """Commits are all or nothing, and earlier versions stay as they were."""
 
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from rosterdock.jobs.maintenance import compact_tables, restore_table
+from rosterdock.jobs.maintenance import gather_small_files, restore_table
 from rosterdock.jobs.publishing import PUBLISHED, publish_members, read_published
 from rosterdock.sources.store import TableStore
 from rosterdock.sources.warehouse import AUDIT, MEMBERS, QUARANTINE
@@ -18,8 +19,8 @@ def numbers(spark, *contents):
 
 def delete_where(store, condition):
     with store.transaction("delete") as transaction:
-        rows = transaction.read_with_row_ids("left").where(condition)
-        transaction.change("left", rows.withColumn("change_type", F.lit("delete")))
+        rows = transaction.read("left").where(condition)
+        transaction.change("left", rows.withColumn("change_type", F.lit("delete")), partition_by="n")
 
 
 def test_a_new_warehouse_has_three_empty_tables(warehouse):
@@ -65,25 +66,39 @@ def test_misuse_is_refused(spark, store):
     assert store.latest_version() == 1
 
 
-def test_compacting_and_restoring_keep_the_history(spark, tmp_path):
+def test_gathering_and_restoring_keep_the_history(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "odd [name] {a,b} 100%"))
-    store.import_tables(left=numbers(spark, 1, 1, 2, 3, None))
-    assert compact_tables(store) == []
+    store.import_tables(left=numbers(spark, 1, 1, 2))
+    with store.transaction("append") as transaction:
+        transaction.append("left", numbers(spark, 3, None))
+    assert gather_small_files(store) == []
+    assert gather_small_files(store, max_folders=1) == ["left"] and len(store.read("left").inputFiles()) == 1
     delete_where(store, "n = 1")
-    assert compact_tables(store) == ["left"]
-    assert "Join" not in executed_plan(store.read("left"))
     delete_where(store, "n IS NULL")
-    restored = restore_table(store, "left", 1)
-    contents = [values(store.read("left", version), "n") for version in range(1, restored + 1)]
-    assert contents == [[None, 1, 1, 2, 3], [None, 2, 3], [None, 2, 3], [2, 3], [None, 1, 1, 2, 3]]
-    assert bag(store.changes("left", 2).select("commit_version", "change_type", "n")) == {
-        (2, "delete", 1): 2,
-        (4, "delete", None): 1,
-        (5, "insert", 1): 2,
-        (5, "insert", None): 1,
+    restored = restore_table(store, "left", 2)
+    contents = [values(store.read("left", version), "n") for version in range(2, restored + 1)]
+    assert contents == [[None, 1, 1, 2, 3], [None, 1, 1, 2, 3], [None, 2, 3], [2, 3], [None, 1, 1, 2, 3]]
+    assert bag(store.changes("left", 3).select("commit_version", "change_type", "n")) == {
+        (4, "delete", 1): 2,
+        (5, "delete", None): 1,
+        (6, "insert", 1): 2,
+        (6, "insert", None): 1,
     }
 
 
+def test_a_change_rewrites_only_its_partitions_and_a_read_stays_a_bare_scan(spark, store):
+    store.import_tables(left=numbers(spark, *range(200)))
+    delete_where(store, "n % 2 = 0")
+    before = set(store.read("left").inputFiles())
+    with store.transaction("append") as transaction:
+        transaction.append("left", numbers(spark, 500))
+    delete_where(store, "n = 7")
+    after = set(store.read("left").inputFiles())
+    assert len(before) == len(after) == 8 and 1 <= len(after - before) <= 2
+    assert values(store.read("left"), "n") == [1, 3, 5, *range(9, 200, 2), 500]
+    assert not re.search("Exchange|Join|Union", executed_plan(store.read("left")))
+
+
 def test_tables_of_another_system_are_widened_and_filled_up(spark, warehouse):
     members = stored_rows(spark, {})
     narrow = members.withColumns({"member_id": F.col("member_id").cast("int"), "total_rows": F.lit(1)})
