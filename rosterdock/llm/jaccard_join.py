@@ -21,6 +21,8 @@ from rosterdock.session import session_defaults
 from rosterdock.sources.tables import Hold, materialize, scratch_tables
 
 MIN_PERCENT = 80
+# More groups than this that share a probe are a crowd, in which it pays to skip the links that add to no component.
+CROWD_GROUPS = 16
 
 # Every step ends in a written table, so its shuffle files are of no further use.
 _SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -30,6 +32,7 @@ def jaccard_join(
     docs: DataFrame,
     min_percent: int = MIN_PERCENT,
     width: int = SHINGLE_WORDS,
+    count_links: bool = True,
     group_load: int = token_groups.GROUP_LOAD,
 ) -> DataFrame:
     """One row per ``doc_id``, an integer, with its ``n_shingles``, ``component_id`` and ``n_links``.
@@ -38,6 +41,9 @@ def jaccard_join(
     their union in common, a tie included. A component is named by its smallest id. A null text, or one without words,
     has no shingles and no links. Rows that share an id are one document, whose text is the one with the greatest
     hash; rows without an id are left out. Other columns are ignored, and an empty table gives an empty one.
+
+    Counting the links among the near copies of one text takes time by the square of their number. Without
+    ``count_links`` there is no ``n_links``, and those known to be connected are not compared; the components are equal.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("The similarity has to lie above 0 and at most at 100 percent.")
@@ -48,17 +54,18 @@ def jaccard_join(
         described = hold(_describe(texts, width).observe(seen, F.zeroifnull(F.sum("n_shingles")).alias("total")))
         sets = hold(_distinct_sets(described, count_private_shingles(texts, width, seen.get["total"])))
         hopeful = sets.where(f"100 * (n_shingles - n_private) >= {min_percent} * n_shingles")
-        found = _link(hold(_with_tokens(hopeful, texts, width)), min_percent, group_load, hold)
-        links = found.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-        components = connected_components(links.select("set_id"), found.select("set_id", "root"))
-        sets = sets.join(links, "set_id", "left").join(components, F.col("set_id") == F.col("node"), "left")
-        joined = lookup(described, sets.drop("n_shingles"), ["digest"]).selectExpr(
-            "doc_id",
-            "n_shingles",
-            "coalesce(component, set_id, doc_id) AS component_id",
-            "zeroifnull(copies - 1) + zeroifnull(n_links) AS n_links",
-        )
-        return materialize(joined, "components")
+        groups = hold(token_groups.build_groups(hold(_with_tokens(hopeful, texts, width)), group_load))
+        probed = hold(token_groups.probes(groups, min_percent))
+        columns = ["doc_id", "n_shingles", "coalesce(component, set_id, doc_id) AS component_id"]
+        if count_links:
+            pairs = token_groups.qualifying_pairs(probed, min_percent)
+            found = hold(token_groups.open_groups(groups, pairs, min_percent))
+            sets = sets.join(found.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id", "left")
+            columns.append("zeroifnull(copies - 1) + zeroifnull(n_links) AS n_links")
+        else:
+            found = _connect(groups, probed, min_percent, group_load, hold)
+        sets = sets.drop("n_shingles").join(_components(found), "set_id", "left")
+        return materialize(lookup(described, sets, ["digest"]).selectExpr(*columns), "components")
 
 
 def drop_near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -66,7 +73,7 @@ def drop_near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, width:
 
     Rows without an id stay, as do all documents without words.
     """
-    firsts = jaccard_join(docs, min_percent, width).where("doc_id = component_id").select("doc_id")
+    firsts = jaccard_join(docs, min_percent, width, count_links=False).where("doc_id = component_id").select("doc_id")
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(plain_text("text")).alias("variant"))
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("variant")))
     kept = rows.join(firsts, "doc_id", "left_semi").withColumn("rank", rank).where("rank = 1")
@@ -107,10 +114,33 @@ def _with_tokens(sets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     wanted = texts.selectExpr("doc_id AS set_id", "variant AS set_variant", "text")
     wanted = key_filter(sets.select("set_id"))(wanted).groupBy("set_id", "set_variant").agg(F.min("text").alias("text"))
     with_text = wanted.join(sets, ["set_id", "set_variant"])
-    return with_computed(with_text, tokens, "tokens array<bigint>", F.col("text")).select("set_id", "copies", "tokens")
+    tokenized = with_computed(with_text, tokens, "tokens array<bigint>", F.col("text"))
+    return tokenized.selectExpr("set_id", "copies", "tokens", "bigint(NULL) AS label")
+
+
+def _components(found: DataFrame) -> DataFrame:
+    components = connected_components(found.select("set_id").distinct(), found.select("set_id", "root"))
+    return components.withColumnRenamed("node", "set_id")
 
 
-def _link(sets: DataFrame, min_percent: int, group_load: int, hold: Hold) -> DataFrame:
-    groups = hold(token_groups.build_groups(sets, group_load))
-    pairs = token_groups.qualifying_pairs(hold(token_groups.probes(groups, min_percent)), min_percent)
-    return hold(token_groups.open_groups(groups, pairs, min_percent))
+def _connect(groups: DataFrame, probed: DataFrame, min_percent: int, group_load: int, hold: Hold) -> DataFrame:
+    """As ``open_groups`` on all qualifying pairs, but with only enough of the links to give the same components.
+
+    The groups of a crowd are first compared with one of them, which joins most near copies. Then their members are
+    grouped anew, each large component under a label of its own, and all pairs are opened but those within a label.
+    """
+    crowds = probed.groupBy("token").agg(F.min("group_id").alias("other_id"), F.count("*").alias("groups"))
+    crowds = hold(crowds.where(F.col("groups") > CROWD_GROUPS))
+    if crowds.isEmpty():
+        return hold(token_groups.open_groups(groups, token_groups.qualifying_pairs(probed, min_percent), min_percent))
+    spokes = probed.join(crowds, "token").select("group_id", "other_id").distinct()
+    pairs = token_groups.qualifying_pairs(probed, min_percent, probed.join(crowds, "token", "left_anti"))
+    found = hold(token_groups.open_groups(groups, pairs.union(spokes.where("group_id != other_id")), min_percent))
+
+    large = _components(found).where(F.col("size") * token_groups.MEMBER_LOAD >= group_load)
+    crowded = groups.join(spokes, "group_id", "left_semi").select(F.inline("members"))
+    labelled = crowded.join(large.selectExpr("set_id", "component AS label"), "set_id", "left")
+    groups = hold(token_groups.build_groups(hold(labelled), group_load))
+    probed = hold(token_groups.probes(groups, min_percent))
+    pairs = token_groups.qualifying_pairs(probed, min_percent, token_groups.minority_probes(probed))
+    return found.union(hold(token_groups.open_groups(groups, pairs, min_percent)))

@@ -82,8 +82,8 @@ def document_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of exact and near copies, and how many of them it is linked with."""
-    return jaccard_join(read_table(spark, data_dir, "documents"))
+    """Each document's group of exact and near copies."""
+    return jaccard_join(read_table(spark, data_dir, "documents"), count_links=False)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

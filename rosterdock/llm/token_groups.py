@@ -26,34 +26,36 @@ _TOKENS_PER_PRODUCT = 4096
 
 
 def build_groups(sets: DataFrame, group_load: int = GROUP_LOAD) -> DataFrame:
-    """One row per group: its ``group_id``, its ``members`` and the ascending ``union`` of their tokens.
+    """One row per group: its ``group_id``, ``label``, ``members`` and the ascending ``union`` of their tokens.
 
-    ``sets`` has a distinct ``set_id``, a number of ``copies`` and ascending ``tokens``. Each set joins the others that
-    share the most popular of its smallest tokens. Tokens far more popular than is usual for the set are passed over,
-    as they stem from boilerplate. A family of any size is dealt out to as many groups as it needs.
+    ``sets`` has a distinct ``set_id``, a number of ``copies``, ascending ``tokens`` and a ``label``, which may be null.
+    Each set joins the others of its label that share the most popular of its smallest tokens. Tokens far more popular
+    than is usual for the set are passed over, as they stem from boilerplate. A family of any size is dealt out to as
+    many groups as it needs.
     """
     load = F.greatest(F.size("tokens"), F.lit(MEMBER_LOAD)).alias("load")
-    marks = sets.select("set_id", load, F.explode(F.slice("tokens", 1, SKETCH_TOKENS)).alias("token"))
+    marks = sets.select("set_id", "label", load, F.explode(F.slice("tokens", 1, SKETCH_TOKENS)).alias("token"))
     usual = "filter(marks, mark -> mark.count <= 4 * marks[size(marks) DIV 2].count)"
     families = (
         lookup(marks, marks.groupBy("token").count(), ["token"], "inner")
-        .groupBy("set_id", "load")
+        .groupBy("set_id", "label", "load")
         .agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("marks"))
-        .selectExpr("set_id", "load", f"array_max({usual}).token AS family")
+        .selectExpr("set_id", "load", f"xxhash64(array_max({usual}).token, label) AS family")
     )
     parts = families.groupBy("family").agg(F.ceil(F.sum("load") / group_load).alias("parts"))
     placed = lookup(families, parts, ["family"], "inner")
     placed = placed.selectExpr("set_id", "xxhash64(family, pmod(xxhash64(set_id, load), parts)) AS group_id")
+    members = F.collect_list(F.struct("set_id", "copies", "tokens")).alias("members")
     return (
         sets.join(placed, "set_id")
         .groupBy("group_id")
-        .agg(F.collect_list(F.struct("set_id", "copies", "tokens")).alias("members"))
+        .agg(F.expr("if(count(label) = count(*) AND min(label) = max(label), min(label), NULL) AS label"), members)
         .withColumn("union", F.sort_array(F.array_distinct(F.flatten("members.tokens"))))
     )
 
 
 def probes(groups: DataFrame, min_percent: int) -> DataFrame:
-    """For each group, the tokens through which its members can be linked to those of other groups.
+    """Each group with each ``token`` through which its members can be linked to those of other groups.
 
     Order the columns of the matrix by how many groups they hold. Two sets that overlap enough share a token that has
     at least the needed overlap, less one, after it in both of them; only such early tokens are probes. A set with many
@@ -68,21 +70,37 @@ def probes(groups: DataFrame, min_percent: int) -> DataFrame:
     )
     needed = f"(size(tokens) * {min_percent}L + 99) DIV 100"
     early = f"slice(reverse(array_intersect(crossing, tokens)), int({needed}), size(tokens))"
-    return groups.join(crossing, "group_id").selectExpr(
+    probed = groups.join(crossing, "group_id").selectExpr(
         "group_id",
+        "label",
         "array_min(transform(members.tokens, tokens -> bigint(size(tokens)))) AS smallest",
         "array_max(transform(members.tokens, tokens -> bigint(size(tokens)))) AS largest",
-        f"array_distinct(flatten(transform(members.tokens, tokens -> {early}))) AS tokens",
+        f"array_distinct(flatten(transform(members.tokens, tokens -> {early}))) AS token",
     )
+    return probed.withColumn("token", F.explode_outer("token")).where("token IS NOT NULL")
 
 
-def qualifying_pairs(probed: DataFrame, min_percent: int) -> DataFrame:
-    """``group_id`` and ``other_id`` of the groups that share one of their ``probes`` and whose sizes allow a link."""
-    cells = probed.select("group_id", "smallest", "largest", F.explode("tokens").alias("token"))
-    others = cells.toDF("other_id", "other_smallest", "other_largest", "token")
+def qualifying_pairs(probed: DataFrame, min_percent: int, asking: DataFrame | None = None) -> DataFrame:
+    """``group_id`` and ``other_id`` of the groups that share a probe but no label, and whose sizes allow a link.
+
+    With ``asking``, a part of the probes, only the pairs in which one of those takes part.
+    """
+    others = probed.toDF("other_id", "other_label", "other_smallest", "other_largest", "token")
     sizes_fit = f"100 * largest >= {min_percent} * other_smallest AND 100 * other_largest >= {min_percent} * smallest"
-    pairs = cells.join(others, "token").where(f"group_id < other_id AND {sizes_fit}")
-    return pairs.select("group_id", "other_id").distinct()
+    return (
+        (probed if asking is None else asking)
+        .join(others, "token")
+        .where(f"group_id != other_id AND (label = other_label) IS NOT TRUE AND {sizes_fit}")
+        .selectExpr("least(group_id, other_id) AS group_id", "greatest(group_id, other_id) AS other_id")
+        .distinct()
+    )
+
+
+def minority_probes(probed: DataFrame) -> DataFrame:
+    """The probes but for those of each token's most common label. Every qualifying pair has one of them."""
+    counts = probed.where("label IS NOT NULL").groupBy("token", "label").count()
+    common = counts.groupBy("token").agg(F.max(F.struct("count", "label"))["label"].alias("label"))
+    return lookup(probed, common, ["token", "label"], "left_anti")
 
 
 def open_groups(groups: DataFrame, pairs: DataFrame, min_percent: int) -> DataFrame:
@@ -91,6 +109,7 @@ def open_groups(groups: DataFrame, pairs: DataFrame, min_percent: int) -> DataFr
     Each comparison gives one row per linked ``set_id``: the smallest id that it reaches there, its ``root``, and its
     ``n_links`` there, each counted by the copies at its other end.
     """
+    groups = groups.drop("label")
     others = groups.toDF("other_id", "other_members", "other_union")
     across = pairs.join(groups, "group_id").join(others, "other_id").drop("group_id", "other_id")
     within = groups.where("size(members) > 1").drop("group_id")

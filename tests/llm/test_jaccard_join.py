@@ -42,11 +42,31 @@ def tangled_texts():
     return texts
 
 
-@pytest.mark.parametrize(("min_percent", "width", "group_load"), [(80, 5, 2**18), (80, 5, 2000), (50, 2, 600)])
-def test_join_equals_all_pairs(spark, min_percent, width, group_load):
+@pytest.mark.parametrize(
+    ("min_percent", "width", "count_links", "group_load"),
+    [(80, 5, True, 2**18), (80, 5, True, 2000), (50, 2, True, 600), (80, 5, False, 1100)],
+)
+def test_join_equals_all_pairs(spark, min_percent, width, count_links, group_load):
     texts = tangled_texts()
-    found = jaccard_join(documents(spark, texts), min_percent, width, group_load)
-    assert sorted(map(tuple, found.collect())) == all_pairs(texts, min_percent, width)
+    found = jaccard_join(documents(spark, texts), min_percent, width, count_links, group_load)
+    wanted = [row[: 3 + count_links] for row in all_pairs(texts, min_percent, width)]
+    assert sorted(map(tuple, found.collect())) == wanted
+
+
+def test_a_crowd_of_near_copies_is_connected_by_linearly_many_comparisons(spark, monkeypatch):
+    opened, open_groups = [], token_groups.open_groups
+
+    def counted(groups, pairs, min_percent):
+        opened.append((groups.count(), pairs.count()))
+        return open_groups(groups, pairs, min_percent)
+
+    monkeypatch.setattr(token_groups, "open_groups", counted)
+    words = prose(random.Random(14), 200).split()
+    texts = [" ".join([*words[: n % 200], f"x{n}", *words[n % 200 + 1 :]]) for n in range(3000)]
+    found = jaccard_join(documents(spark, texts), count_links=False, group_load=10_000)
+    assert found.where("component_id = 0").count() == 3000
+    (n_groups, first_pairs), (_, later_pairs) = opened
+    assert n_groups > 150 and first_pairs < 2 * n_groups and later_pairs == 0
 
 
 def test_private_shingles_are_counted_across_batches(spark):
@@ -61,7 +81,8 @@ def test_hot_family_is_split_and_a_common_passage_opens_no_group(spark):
     passage = list(range(0, 3000, 100))
     rows = [(n, 1, sorted([*passage, *range(n // 2 + 1, 20_000, 100)])) for n in range(80)]
     rows += [(n, 1, [*range(10**6, 10**6 + 50), 10**7 + n]) for n in range(100, 400)]
-    groups = token_groups.build_groups(table(spark, rows, "set_id bigint, copies bigint, tokens array<bigint>"), 51_200)
+    sets = table(spark, rows, "set_id bigint, copies bigint, tokens array<bigint>")
+    groups = token_groups.build_groups(sets.selectExpr("*", "bigint(NULL) AS label"), 51_200)
     members = {row.group_id: [member.set_id for member in row.members] for row in groups.collect()}
     pairs = token_groups.qualifying_pairs(token_groups.probes(groups, 80), 80).collect()
     assert max(map(len, members.values())) < 150

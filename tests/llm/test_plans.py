@@ -55,7 +55,8 @@ def test_document_lengths(spark, small_dir, texts):
 
 
 def test_near_duplicate_groups(spark, small_dir, texts):
-    assert sorted(map(tuple, plans.near_duplicate_groups(spark, small_dir).collect())) == all_pairs(texts, 80, 5)
+    found = sorted(map(tuple, plans.near_duplicate_groups(spark, small_dir).collect()))
+    assert found == [row[:3] for row in all_pairs(texts, 80, 5)]
 
 
 def test_url_verdicts(spark, small_dir, pages):
