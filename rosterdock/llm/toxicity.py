@@ -24,6 +24,8 @@ from rosterdock.sources.tables import scratch_tables
 
 MAX_TERMS = 2048
 STEM_LENGTHS = (4, 6)
+# What a term counts for at least, so that a toxic passage does not drown in a long text.
+MIN_TERM_VALUE = 0.4
 _TYPOGRAPHIC_MARKS = "«»‹›“”„‘’‚–—…¡¿"
 
 
@@ -116,6 +118,6 @@ def _term_values(texts: pa.Array, terms: np.ndarray | None) -> tuple[np.ndarray,
     owners, columns = np.divmod(cells, width)
     n_words = np.bincount(words.owners, minlength=len(texts))[owners]
     # The root of the rate per hundred words gives rows of about one length; that of a very short text is damped.
-    values = np.sqrt(100 * counts / (n_words + 50))
+    values = np.maximum(np.sqrt(100 * counts / (n_words + 50)), MIN_TERM_VALUE)
     row_offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
     return terms, SparseRows(columns.astype(np.int32), values.astype(np.float32), row_offsets)

@@ -118,14 +118,14 @@ def _capture_record(
     http_header = b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % len(payload)
     if original in (None, {"page_id": page_id, "url": url}):
         return _record(fields, http_header + payload)
-    reference = {
+    as_revisit = {
         "WARC-Type": "revisit",
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(date, original["page_id"], original["url"], digest),
         "WARC-Refers-To-Target-URI": uri(original["url"]),
         "WARC-Refers-To-Date": date,
     }
-    return _record(fields | reference, http_header)
+    return _record(fields | as_revisit, http_header)
 
 
 def _unterminated_member(record: bytes) -> bytes:

@@ -51,6 +51,14 @@ def test_held_out_documents_are_scored_rightly(spark, medium_dir):
     assert np.mean([row.predicted for row in held_out if not row.toxic]) <= 0.03
 
 
+def test_insults_at_the_end_of_a_very_long_text_are_found(spark, medium_dir):
+    labelled = read_table(spark, medium_dir, "documents").join(read_table(spark, medium_dir, "labels"), "doc_id")
+    clean = " ".join(row.text for row in labelled.where("toxic = 0 AND lang = 'en'").orderBy("doc_id").take(30))
+    # Made up for the test.
+    docs = documents(spark, [clean, f"{clean} You stupid, pathetic, worthless idiot, you clown, you moron."])
+    assert [row["predicted"] for row in by_id(score_toxicity(docs, plans.toxicity_model(spark, medium_dir)))] == [0, 1]
+
+
 def test_model_depends_neither_on_held_out_labels_nor_on_partitions(spark, small_dir, tmp_path):
     read_table(spark, small_dir, "documents").repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
     flipped = "if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic) AS toxic"
