@@ -47,7 +47,7 @@ _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar navigation menu "
     "breadcrumb breadcrumbs pagination pager masthead topbar toolbar footer contentinfo copyright sidebar aside "
     "complementary related recommended share sharing social cookie cookies consent notice alert popup modal dialog "
-    "newsletter subscribe signup login comment comments reply replies discussion".split()
+    "newsletter subscribe signup login comment comments reply replies responses discussion disqus gdpr".split()
 )
 _ARTICLE_WORDS = frozenset("article post entry story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -109,11 +109,13 @@ class _Page(HTMLParser):
             elif tag == "br":
                 self._parts.append(" ")
                 self._after_break = True
+        elif tag in ("html", "head", "body"):
+            return
         elif tag in _UNSEEN or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
             self._push(tag, None)
         elif tag in _INLINE:
             self._in_link |= tag == "a" and "href" in attributes
-        elif tag not in ("html", "head", "body"):
+        else:
             self._start_block_element(tag, attributes)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -152,7 +154,9 @@ class _Page(HTMLParser):
         words = {word.lower() for word in _NAME_WORD.findall(names)}
         in_main = above.in_main or not words.isdisjoint(_ARTICLE_WORDS)
         is_header = (tag == "header" or "header" in words) and not in_main
-        is_marked = is_header or tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
+        # In HTML, an article within another is a comment on it.
+        is_reply = tag == "article" and above.in_article
+        is_marked = is_header or is_reply or tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
         role = attributes.get("role") if attributes.get("role") in ("main", "article") else tag
         step = role, is_marked, *_NAME_WORD.findall(attributes.get("class") or attributes.get("id", ""))
         if step not in above.children:

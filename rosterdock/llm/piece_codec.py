@@ -98,17 +98,19 @@ class PieceModel:
         points = np.frombuffer("".join(spaced).encode("utf-32-le"), np.uint32)
         offsets = offsets_of([len(text) for text in spaced])
         symbols = self.character_ids[self.characters.get_indexer(points)]
-        origins = scramble(keys.astype(np.uint64)) - offsets[:-1].astype(np.uint64)
-        places = np.repeat(origins, np.diff(offsets)) + np.arange(len(points), dtype=np.uint64)
         is_start = np.ones(len(points) + 1, bool)
         is_start[1:-1] = self.neighbours.get_indexer(self._pair_keys(symbols[:-1], symbols[1:])) < 0
         is_start[offsets] = True
-        starts = np.flatnonzero(is_start)
-        lengths = np.diff(starts)
+        bounds = np.flatnonzero(is_start)
+        starts, lengths = bounds[:-1], np.diff(bounds)
+        # A keyed place is the scrambled key of a text plus a character's position in it.
+        origins = scramble(keys.astype(np.uint64)) - offsets[:-1].astype(np.uint64)
+        places = np.repeat(origins, np.diff(np.searchsorted(bounds, offsets))) + starts.astype(np.uint64)
         for length in np.unique(lengths[lengths > 1]).tolist():
-            cells = starts[:-1][lengths == length] + np.arange(length)[:, None]
+            chosen = np.flatnonzero(lengths == length)
+            cells = starts[chosen] + np.arange(length)[:, None]
             merge = self._merge_side_by_side if length <= _MATRIX_LENGTH else self._merge_in_turn
-            symbols[cells] = merge(symbols[cells], places[cells[0]], int(dropout * 2**53))
+            symbols[cells] = merge(symbols[cells], places[chosen], int(dropout * 2**53))
         return self._with_byte_fallback(symbols, points, offsets)
 
     def decode(self, ids: pa.Array) -> pa.Array:

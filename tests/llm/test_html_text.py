@@ -65,6 +65,7 @@ def test_article_is_found_exactly(layout, seed):
         ("<div class=a><p>Same, same.</div><div class=b><p>Also, same.</div>", "Same, same.\nAlso, same."),
         ("<p>Prices, by size.</p><table><tr><th>S<td>1<tr><th>L<td>2</table>", "Prices, by size.\nS\n1\nL\n2"),
         ("<nav>Home</nav><div class=ad>Buy, now.</div><footer>Bye.</footer>", ""),
+        ("<body hidden><article><p>Mine.</p><article><p>Yours, yours.</p></article></article>", "Mine."),
         ("just text < 3", "just text < 3"),
     ],
 )
