@@ -142,7 +142,7 @@ def batch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the files whose name and checksum are not in the audit table, rewritten ones included."""
     warehouse = Warehouse(spark, options.warehouse)
     with _failure_log(warehouse).watching("batch") as run_id:
-        run_batch(warehouse, options.landing, _settings(spark, options, BATCH_LOAD), run_id)
+        run_batch(warehouse, options.landing, _settings(spark, options, BATCH_LOAD), run_id, options.files_per_batch)
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -305,7 +305,7 @@ def plan(spark: SparkSession, options: argparse.Namespace) -> Results:
 COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], Results | None], tuple[str, ...]] = {
     adopt: ("--warehouse", "--members", "--audit", "--format"),
     ingest: (*LOAD_OPTIONS, "--checkpoint", "--files-per-batch", "--every", "--add-new-columns"),
-    batch: LOAD_OPTIONS,
+    batch: (*LOAD_OPTIONS, "--files-per-batch"),
     run: (*LOAD_OPTIONS[:3], "--sources", "--paths", "--registry", "--to", "--checkpoint", "--replay"),
     tokenize: ("--warehouse", "--landing", "--vault"),
     release: ("--warehouse", "--policies", "--to", "--vault", "--previous-vault", "--dummies-of"),

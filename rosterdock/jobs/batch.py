@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+from itertools import batched
+
+from pyspark.sql import functions as F
+
 from rosterdock.jobs.load import LoadSettings, columns_by_header, load_batch
 from rosterdock.operators.deliveries import unprocessed_files
 from rosterdock.operators.validation import LENIENT_CHECKS
 from rosterdock.sources.csv_text import read_lines, read_rows
 from rosterdock.sources.landing import folder_manifest, with_admitted_files
+from rosterdock.sources.store import new_run_id
 from rosterdock.sources.tables import scratch_tables
 from rosterdock.sources.warehouse import AUDIT, Warehouse
 
@@ -15,24 +21,30 @@ BATCH_LOAD = LoadSettings(checks=LENIENT_CHECKS, keep_rejected=False)
 
 
 def run_batch(
-    warehouse: Warehouse, landing: str, settings: LoadSettings = BATCH_LOAD, run_id: str | None = None
+    warehouse: Warehouse,
+    landing: str,
+    settings: LoadSettings = BATCH_LOAD,
+    run_id: str | None = None,
+    files_per_batch: int | None = None,
 ) -> int | None:
     """Load the files under the landing folder whose name and checksum are not yet in the audit table.
 
-    No other file is parsed. Returns the committed version, or ``None`` if no file brought a row.
+    No other file is parsed. With ``files_per_batch`` they are committed so many at a time, and a run still leaves the
+    serving table that one batch would. Returns the last committed version, or ``None`` if no file brought a row.
     """
-    spark = warehouse.spark
+    spark, started, before = warehouse.spark, datetime.now(UTC), warehouse.latest_version()
+    run_id, settings = run_id or new_run_id(), settings.by_arrival() if files_per_batch else settings
 
-    def load_new_files() -> int | None:
+    def load_new_files() -> None:
         with scratch_tables(spark) as hold:
             # Written down, so that the audit gets the checksums that were compared even if a file changes meanwhile.
             new_files = hold(unprocessed_files(folder_manifest(spark, landing), warehouse.read(AUDIT)))
             paths = new_files.select("stored_path").toArrow()["stored_path"].to_pylist()
-            raw = read_rows(read_lines(spark, paths), columns_by_header(warehouse, settings))
-            if raw.isEmpty():
-                return None
-            with warehouse.transaction("batch load", run_id) as transaction:
-                load_batch(transaction, raw, settings, manifest=new_files)
-            return transaction.version
-
-    return with_admitted_files(spark, landing, load_new_files)
+            for chosen in batched(paths, files_per_batch or len(paths) or 1):
+                raw = read_rows(read_lines(spark, chosen), columns_by_header(warehouse, settings))
+                if not raw.isEmpty():
+                    with warehouse.transaction("batch load", run_id) as transaction:
+                        load_batch(transaction, raw.withColumn("landed_at", F.lit(started)), settings, new_files)
+
+    with_admitted_files(spark, landing, load_new_files)
+    return latest if (latest := warehouse.latest_version()) > before else None

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -68,6 +68,10 @@ class LoadSettings:
     client_rules: DataFrame | None = None
     erasure_requests: DataFrame | None = None
 
+    def by_arrival(self, clock: str = "landed_at") -> LoadSettings:
+        """The settings under which rows take effect in the order of a timestamp column, in whatever batch they are."""
+        return replace(self, merge_rule=replace(self.merge_rule, arrival=clock))
+
 
 STANDARD_LOAD = LoadSettings()
 

@@ -180,6 +180,9 @@ class Transaction(Snapshot):
 
         The change feed does not lead across a replacement.
         """
+        if partition_by:
+            # Gathers each value's rows into few files, yet splits a value that is too large for one task.
+            rows = rows.hint("rebalance", *partition_by)
         written, table = self._log(name, rows, partition_by), self.tables[name]
         written["replaces"] = True
         table.n_rows, table.partitions, table.appended = written["inserted"], {}, [written["folder"]]
@@ -240,9 +243,6 @@ class Transaction(Snapshot):
         return written
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        if partition_by:
-            # Gathers each value's rows into few files, yet splits a value that is too large for one task.
-            rows = rows.hint("rebalance", *partition_by)
         folder = f"{name}/v{self.version}-{uuid.uuid4().hex[:12]}"
         writer = rows.withColumnsRenamed(self.tables[name].stored_as).write
         writer.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
@@ -257,7 +257,7 @@ class Transaction(Snapshot):
         rows = self._read_partitions(name, touched).join(removed, image == F.col("_removed"), "left_anti")
         added = changes.where(kind.isin(*ADDING_CHANGES)).drop("commit_version", "commit_time", "change_type")
         rows = rows.unionByName(added, allowMissingColumns=True).withColumn(_PARTITION, table.partition())
-        folder, table.appended = self._write(name, rows, [_PARTITION]), []
+        folder, table.appended = self._write(name, rows.hint("rebalance", _PARTITION), [_PARTITION]), []
         table.partitions = {partition: kept for partition, kept in table.partitions.items() if partition not in touched}
         for subfolder in Folder(self.spark, f"{self.root}/{folder}").names():
             if subfolder.startswith(f"{_PARTITION}="):

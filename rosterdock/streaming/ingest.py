@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from functools import partial
 from threading import Event
 
@@ -22,10 +21,6 @@ from rosterdock.streaming.runner import run_stream
 _BACKLOG = "start of the latest backlog in microseconds"
 
 
-def _by_arrival(settings: LoadSettings, clock: str) -> LoadSettings:
-    return replace(settings, merge_rule=replace(settings.merge_rule, arrival=clock))
-
-
 def ingest_folder(
     warehouse: Warehouse,
     landing: str,
@@ -58,7 +53,7 @@ def ingest_folder(
         transaction.marks[_BACKLOG] = started
         raw = to_rows(lines, columns_by_header(warehouse, settings))
         raw = raw.withColumn("landed_at", F.timestamp_micros(F.lit(started)))
-        load_batch(transaction, raw, _by_arrival(settings, "landed_at"))
+        load_batch(transaction, raw, settings.by_arrival())
 
     def take_backlog() -> None:
         run_stream("ingest", stream_lines(spark, landing, files_per_batch), warehouse, checkpoint, load, run_id)
@@ -89,4 +84,4 @@ def ingest_in_arrival_order(
     clock: str = "landed_at",
 ) -> None:
     """Load a stream of raw rows as if they came in the order of ``clock``, however it is really cut or ordered."""
-    ingest_rows(warehouse, stream, checkpoint, _by_arrival(settings, clock))
+    ingest_rows(warehouse, stream, checkpoint, settings.by_arrival(clock))

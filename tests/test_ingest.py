@@ -75,6 +75,12 @@ def test_a_backlog_merges_as_one_batch_however_it_is_cut(warehouse, landing, che
     assert warehouse.snapshot(1).has_rows(MEMBERS) and warehouse.read(AUDIT, 1).count() == (files or 3)
 
 
+def test_the_batch_job_may_be_cut_too(warehouse, landing):
+    land_backlog(landing)
+    assert run_batch(warehouse, str(landing), files_per_batch=1) == 3
+    assert values(warehouse.read(MEMBERS), "gender", "plan_id") == [("MALE", "PLN3")]
+
+
 def test_a_backlog_outlasts_a_crash_and_ends_with_its_run(warehouse, landing, checkpoint):
     def refuse_the_second(_):
         if warehouse.latest_version():

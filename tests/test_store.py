@@ -112,6 +112,8 @@ def test_publishing_twice_keeps_each_row_once_and_a_read_opens_only_its_dates(sp
     clients = ["acme", "007", "a/b=c %41", "", " "]
     days = [date(2026, 3, 1), date(2026, 3, 2)]
     members = stored_rows(spark, *[{"client_id": client, "creation_date": day} for client in clients for day in days])
+    publish_members(store, members.where("member_id IS NULL"))
+    assert store.read(PUBLISHED).isEmpty()
     publish_members(store, members)
     publish_members(store, members, by_client=True)
     assert bag(read_published(store, *days)) == bag(members)
