@@ -2,6 +2,7 @@
 
 import random
 import re
+from functools import cache
 
 import pyarrow as pa
 
@@ -32,6 +33,7 @@ def prose(rng, n_words):
     return " ".join(word + rng.choices(["", ",", ".", ".\n"], [20, 2, 2, 1])[0] for word in words)
 
 
+@cache
 def long_text(n_words=200_000):
     return prose(random.Random(99), n_words)
 
