@@ -79,12 +79,13 @@ def _telling_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> np.
 
     Frequent terms get a bonus, since they can matter in pairs even where they tell nothing alone.
     """
+    # Before a plain explode Spark would test for an empty list, and so find the terms twice, in two Python workers.
     counts = (
         _with_terms(sample)
-        .select("label", F.explode("terms").alias("term"))
+        .select("label", F.explode_outer("terms").alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
-        .where("texts > 1")
+        .where("texts > 1 AND term IS NOT NULL")
     )
     variance = F.col("texts") * max(toxic_share * (1 - toxic_share), 1e-9)
     merit = (F.col("toxic") - F.col("texts") * toxic_share) ** 2 / (variance + 1) + F.log("texts")
