@@ -11,9 +11,11 @@ import hashlib
 import io
 import re
 import uuid
-import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -42,6 +44,9 @@ _HEADER_COLUMNS = {
     "refers_to_record": "warc-refers-to",
 }
 _UNFIT_FOR_HEADER = re.compile(r"[\x00-\x20\x7f]")
+# Where Spark cuts a file into parts. A payload may hold it too, so the parts are joined again before they are parsed.
+_RECORD_START = b"\nWARC/"
+_RENAME_THREADS = 16
 
 
 def write_archives(
@@ -71,9 +76,9 @@ def write_archives(
         members = lookup(rows, originals, ["digest"]).mapInArrow(serialize, "member binary")
         members.select(F.col("member").cast("string")).write.text(folder, compression="none", lineSep="\0")
     written = Folder(spark, folder)
-    for name in written.names():
-        if name.endswith(".txt"):
-            written.rename(name, f"{name.removesuffix('.txt')}.warc.gz")
+    stems = [name.removesuffix(".txt") for name in written.names() if name.endswith(".txt")]
+    with ThreadPoolExecutor(_RENAME_THREADS) as pool:
+        list(pool.map(lambda stem: written.rename(f"{stem}.txt", f"{stem}.warc.gz"), stems))
 
 
 def _originals(rows: DataFrame) -> DataFrame:
@@ -138,10 +143,11 @@ def _unterminated_member(record: bytes) -> bytes:
 
 
 def read_records(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
-    """Every record of the ``.warc`` and ``.warc.gz`` files under a folder, each of which has to fit into memory.
+    """Every record of the ``.warc`` and ``.warc.gz`` files under a folder.
 
     ``payload_bytes``, ``payload_digest`` (SHA-256) and ``payload`` are of what the record itself holds after its HTTP
-    header; the other columns come from its WARC header. A damaged file fails the job with its name.
+    header; the other columns come from its WARC header. A damaged file fails the job with its name. Compressed files
+    are streamed record by record and may be of any size; an uncompressed one has to fit into memory.
     """
     schema = ", ".join(f"{name} string" for name in ("file", *_HEADER_COLUMNS, "payload_digest"))
     schema = StructType.fromDDL(f"{schema}, payload_bytes bigint{', payload binary' if with_payload else ''}")
@@ -149,31 +155,56 @@ def read_records(spark: SparkSession, folder: str, with_payload: bool = True) ->
 
     def parse(received: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, weight = [], 0
-        for batch in received:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for row in _parse_file(path, content.as_buffer()):
-                    rows.append(row)
-                    if (weight := weight + row["payload_bytes"] + ROW_BYTES) > BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                        rows, weight = [], 0
+        parts = (part for batch in received for part in zip(batch["path"].to_pylist(), batch["content"].to_pylist()))
+        for path, of_file in groupby(parts, itemgetter(0)):
+            for row in _parse_file(path, map(itemgetter(1), of_file)):
+                rows.append(row)
+                if (weight := weight + row["payload_bytes"] + ROW_BYTES) > BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                    rows, weight = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     limit_transfers(spark)
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup="true")
-    records = reader.load(escape_glob(folder)).select("path", "content").mapInArrow(parse, schema)
+    records = _file_parts(spark, folder).mapInArrow(parse, schema)
     return records.withColumn("page_id", F.col("page_id").try_cast("bigint"))
 
 
-def _parse_file(path: str, content: pa.Buffer) -> Iterator[dict]:
-    source = pa.BufferReader(content)
+def _file_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` and the uncompressed ``content`` of each archive, in parts that follow each other in one task."""
+    pattern = escape_glob(folder)
+    streamed = spark.read.text(
+        pattern, lineSep=_RECORD_START.decode(), pathGlobFilter="*.warc.gz", recursiveFileLookup=True
+    )
+    # Read as text, an uncompressed file would be split among tasks, possibly inside a payload.
+    whole = spark.read.format("binaryFile").load(pattern, pathGlobFilter="*.warc", recursiveFileLookup=True)
+    return whole.select("path", "content").union(streamed.select("_metadata.file_path", F.col("value").cast("binary")))
+
+
+class _JoinedParts(io.RawIOBase):
+    """The bytes of a file from its parts, of which only one is held at a time."""
+
+    def __init__(self, parts: Iterable[bytes]) -> None:
+        self._parts = iter(parts)
+        self._current = io.BytesIO(next(self._parts))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (filled := self._current.readinto(buffer)) and (part := next(self._parts, None)) is not None:
+            self._current = io.BytesIO(_RECORD_START + part)
+        return filled
+
+
+def _parse_file(path: str, parts: Iterable[bytes]) -> Iterator[dict]:
     try:
-        for fields, block in _records(io.BufferedReader(gzip.open(source) if path.endswith(".gz") else source)):
+        for fields, block in _records(io.BufferedReader(_JoinedParts(parts))):
             is_http = fields.get("content-type", "").startswith("application/http")
             payload = block.partition(b"\r\n\r\n")[2] if is_http else block
             row = {"file": path, "payload": payload, "payload_bytes": len(payload)}
             row["payload_digest"] = hashlib.sha256(payload).hexdigest()
             yield row | {column: fields.get(name) for column, name in _HEADER_COLUMNS.items()}
-    except (OSError, EOFError, KeyError, ValueError, zlib.error) as error:
+    except (KeyError, ValueError) as error:
         raise ValueError(f"{path} is damaged: {error!r}") from error
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from rosterdock.llm.warc import merge_archives, read_index, read_records, resolve_revisits, write_archives
+from tests.helpers import configured
 from tests.llm.corpus import by_id, table, with_clashes
 
 CAPTURES = "page_id bigint, url string, payload binary"
@@ -79,6 +80,29 @@ def test_foreign_archive_with_an_orphan_and_a_damaged_one(spark, tmp_path):
         read_records(spark, str(tmp_path)).collect()
 
 
+def test_a_compressed_archive_is_streamed_and_record_starts_in_payloads_survive(spark, tmp_path):
+    # Made up for the test: payloads of whole and broken-off record starts, and bytes that are no UTF-8.
+    rng = random.Random(5)
+    scraps = [b"\nWARC/", b"\nWARC", b"\nWA", b"\n", b"\r\n\r\n", b"\xff\xfe", b"\x00", b"x" * 500]
+    payloads = [b"".join(rng.choices(scraps, k=rng.randrange(200))) for _ in range(300)]
+    header = b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Page-ID: %d\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n"
+    records = [header % (number, len(payload), payload) for number, payload in enumerate(payloads)]
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records[:100])))
+    (tmp_path / "one stream.warc.gz").write_bytes(gzip.compress(b"".join(records[100:200])))
+    (tmp_path / "plain.warc").write_bytes(b"".join(records[200:]))
+    small = {"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with configured(spark, small):
+        assert [row["payload"] for row in by_id(read_records(spark, str(tmp_path)), "page_id")] == payloads
+
+
+def test_a_compressed_archive_that_breaks_off_is_named(spark, tmp_path):
+    # Made up for the test: the file is cut short on purpose.
+    record = b"WARC/1.1\r\nContent-Length: 900\r\n\r\n" + random.Random(1).randbytes(900)
+    (tmp_path / "broken.warc.gz").write_bytes(gzip.compress(record)[:500])
+    with pytest.raises(Exception, match="broken.warc.gz"):
+        read_records(spark, str(tmp_path)).collect()
+
+
 def test_repeated_rows_clashing_names_and_no_rows(spark, tmp_path):
     captures = table(spark, [(1, "u", b"y" * 200), (2, "v", b"y" * 200)], CAPTURES)
     write_archives(with_clashes(captures, "digest", "original"), str(tmp_path / "twice"))
