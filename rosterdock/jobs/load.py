@@ -37,6 +37,7 @@ from rosterdock.operators.validation import (
 )
 from rosterdock.session import cached, concurrently, spread
 from rosterdock.sources.store import Transaction
+from rosterdock.sources.tables import reused
 from rosterdock.sources.warehouse import AUDIT, MEMBERS, QUARANTINE, Warehouse, added_columns
 
 CLIENT_RULES = Check("Failed client rules", "size(failed_rules) > 0")
@@ -121,9 +122,9 @@ def screen_batch(
         gate(raw)
     added = _added_in(raw, transaction)
     rows = with_lineage(spread(raw), settings.date_column, settings.recover_names)
-    with cached(check_rows(rows, settings, added)) as checked:
+    with reused(check_rows(rows, settings, added), raw) as checked:
         storable = without_erased(checked, transaction, settings.erasure_requests)
-        # Whichever action comes first fills the cache, so it runs alone.
+        # Whichever action comes first fills a cache, so it runs alone.
         if settings.keep_rejected:
             append_quarantine(transaction, storable)
         else:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rosterdock.operators.client_rules import with_failed_rules
-from rosterdock.session import cached, spread
+from rosterdock.session import spread
 from rosterdock.sources.store import TableStore
+from rosterdock.sources.tables import reused
 
 FAILED = "quarantine"
 PASSED = "passed"
@@ -14,6 +15,7 @@ PASSED = "passed"
 
 def split_by_client_rules(store: TableStore, raw: DataFrame, rules: DataFrame) -> None:
     """Append the rows that fail a rule, with the rules' ids, to one table and all others to another, in one commit."""
-    with store.transaction("check client rules") as transaction, cached(with_failed_rules(spread(raw), rules)) as rows:
+    checked = with_failed_rules(spread(raw), rules)
+    with store.transaction("check client rules") as transaction, reused(checked, raw) as rows:
         transaction.append(FAILED, rows.where("size(failed_rules) > 0"))
         transaction.append(PASSED, rows.where("size(failed_rules) = 0").drop("failed_rules"))

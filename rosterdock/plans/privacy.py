@@ -19,10 +19,10 @@ from rosterdock.operators.erasure import blocking_summary, request_reach, with_b
 from rosterdock.operators.joins import lookup
 from rosterdock.plans.inputs import accepted_feed, new_store, roster_and_changes, roster_warehouse
 from rosterdock.schema import MEMBER_FIELDS
-from rosterdock.session import cached, spread, work_folder
+from rosterdock.session import spread, work_folder
 from rosterdock.sources.files import Folder
 from rosterdock.sources.store import TableStore
-from rosterdock.sources.tables import materialize, periods, read_table, write_table
+from rosterdock.sources.tables import materialize, periods, read_table, reused, write_table
 from rosterdock.sources.warehouse import MEMBERS
 
 # A salt for trying the plans out. Real data needs a secret one.
@@ -127,6 +127,7 @@ def erase_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def erasure_suppression(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write on to ``out`` only the rows that undo no erasure, and count per file what passed and what did not."""
-    with cached(with_blocking(accepted_feed(spark, data_dir), _requests(spark, data_dir))) as screened:
+    feed = accepted_feed(spark, data_dir)
+    with reused(with_blocking(feed, _requests(spark, data_dir)), feed) as screened:
         write_table(screened.where("NOT is_blocked").drop("is_blocked"), out or work_folder(spark, "passed-rows"))
         return materialize(blocking_summary(screened), "blocked-rows")

@@ -9,11 +9,13 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterdock.session import work_folder
+from rosterdock.session import cached, estimated_bytes, work_folder
 from rosterdock.sources.files import Folder, escape_glob, file_stream
 
 # Writes rows down and returns them as read from there.
 Hold = Callable[[DataFrame], DataFrame]
+# A cache is uncompressed and takes several times the size of its input files.
+MAX_CACHED_INPUT_BYTES = 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,6 +51,21 @@ def scratch_tables(spark: SparkSession) -> Iterator[Hold]:
         yield lambda rows: write_table(rows, f"{folder}/{next(numbers)}")
 
 
+@contextmanager
+def reused(rows: DataFrame, source: DataFrame) -> Iterator[DataFrame]:
+    """Rows that derive from ``source``, computed once for all their uses inside the block.
+
+    Those of a small source are cached. Those of a large one go to a scratch table, which is compressed, is read by
+    column, takes no memory from the executors and is not lost with one.
+    """
+    if estimated_bytes(source) <= MAX_CACHED_INPUT_BYTES:
+        with cached(rows):
+            yield rows
+    else:
+        with scratch_tables(rows.sparkSession) as hold:
+            yield hold(rows)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The whole table as a stream, read where it lies."""
     # A file stream refuses the path of a single file but takes a pattern that matches it.

@@ -17,14 +17,29 @@ from rosterdock.jobs.load import LoadSettings, run_load
 from rosterdock.jobs.migrations import add_member_columns
 from rosterdock.jobs.repairs import replay_quarantine
 from rosterdock.schema import ERASURE_REQUEST_SCHEMA, RULE_SCHEMA
+from rosterdock.sources import tables
 from rosterdock.sources.warehouse import AUDIT, MEMBERS, QUARANTINE, RELEASED
 from rosterdock.streaming.drills import CrashingWarehouse, DrillCrash, crashing
 from rosterdock.streaming.ingest import ingest_folder
-from tests.helpers import HEADER, csv_text, frame, raw_rows, stored_text, values
+from tests.helpers import HEADER, counting_reads, csv_text, frame, raw_rows, stored_text, values
 
 REJECTED = {"member_id": "abc"}
 
 
+@pytest.fixture(params=["cached", "written down"])
+def any_batch_size(request, monkeypatch):
+    if request.param == "written down":
+        monkeypatch.setattr(tables, "MAX_CACHED_INPUT_BYTES", -1)
+
+
+def test_a_batch_is_read_once_and_leaves_no_copy_behind(spark, warehouse, any_batch_size, tmp_path):
+    reads, shared = spark.sparkContext.accumulator(0), Path(spark.conf.get("spark.checkpoint.dir"))
+    raw, before = tables.write_table(raw_rows(spark, {}, {}, REJECTED), f"{tmp_path}/raw"), set(shared.iterdir())
+    run_load(warehouse, counting_reads(raw, reads))
+    assert reads.value == 3 and set(shared.iterdir()) == before
+    assert [warehouse.read(table).count() for table in (MEMBERS, QUARANTINE, AUDIT)] == [1, 1, 1]
+
+
 def test_the_stream_takes_each_name_once_and_a_late_file_overwrites_nothing(warehouse, landing, checkpoint):
     (landing / "acme_2026-03-02.csv").write_text(csv_text({}, {}, REJECTED))
     (landing / "header_2026-03-02.csv").write_text(csv_text())
@@ -143,7 +158,7 @@ def test_no_line_and_no_name_stops_a_job(warehouse, landing, checkpoint, job):
     assert values(warehouse.read(AUDIT), "file_name", "total_rows", "valid_count") == expected
 
 
-def test_added_columns_are_checked_and_survive_a_replay(warehouse, landing, checkpoint):
+def test_added_columns_are_checked_and_survive_a_replay(warehouse, landing, checkpoint, any_batch_size):
     add_member_columns(warehouse, {"dependents": "int"})
     _, valid, repairable = csv_text({}, {"member_id": "502.0"}).splitlines()
     (landing / "acme_2026-03-01.csv").write_text(f"{HEADER},dependents\n{valid},2\n{repairable},3")
@@ -188,7 +203,7 @@ def test_a_gate_keeps_the_whole_delivery_out_until_it_is_put_right(warehouse, la
     assert values(warehouse.read(MEMBERS), "member_id") == [501, 502]
 
 
-def test_erased_members_are_audited_but_stored_nowhere(spark, warehouse):
+def test_erased_members_are_audited_but_stored_nowhere(spark, warehouse, any_batch_size):
     requests = frame(spark, ERASURE_REQUEST_SCHEMA, [(1, 502, None, datetime(2026, 1, 1, tzinfo=UTC))])
     rules = [(1, "acme", "plan_id", "upper", None, True), (2, "acme", "email", "required", None, True)]
     erased = {"member_id": "502", "last_name": "Gone"}
