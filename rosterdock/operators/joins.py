@@ -7,10 +7,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rosterdock.session import estimated_bytes
+from rosterdock.session import auto_broadcast_bytes, estimated_bytes
 from rosterdock.sources.tables import materialize
 
-# The largest table that is broadcast after measuring it, and the estimate up to which that is left to Spark.
+# The largest table that is broadcast after measuring it, and the estimate up to which that may be left to Spark.
 MAX_BROADCAST_BYTES = 128 * 2**20
 UNMEASURED_BYTES = 10 * 2**20
 # At eight bytes a hash, the largest key filter that is broadcast holds 32 MB.
@@ -40,7 +40,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     Spark takes a summary of a large table for large too, and starts to shuffle the other side before it learns better.
     Such a summary is therefore written down first, and measured on the way by the length of its rows as JSON.
     """
-    if estimated_bytes(table) <= UNMEASURED_BYTES:
+    if estimated_bytes(table) <= min(UNMEASURED_BYTES, auto_broadcast_bytes(table.sparkSession)):
         return table
     seen, size = Observation(), F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
     written = materialize(table.observe(seen, size.alias("bytes")), "join-side")

@@ -91,6 +91,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def auto_broadcast_bytes(spark: SparkSession) -> int:
+    """The estimated size up to which the session broadcasts a join side unasked; negative if it never does."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame, by: str = "member_id") -> DataFrame:
     """The rows of a few small files dealt out to more tasks, ahead of costly work on each. Others are not shuffled."""
     if estimated_bytes(rows) > MAX_SPREAD_BYTES:

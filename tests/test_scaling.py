@@ -27,8 +27,7 @@ AS_IF_LARGE = {
 
 
 @pytest.fixture
-def large(spark, monkeypatch):
-    monkeypatch.setattr(joins, "UNMEASURED_BYTES", 0)
+def large(spark):
     with configured(spark, AS_IF_LARGE):
         yield
 
@@ -65,6 +64,12 @@ def test_small_summaries_of_large_tables_are_broadcast(spark, small_dir, large):
     assert executed_plan(valid_members(read_table(spark, small_dir, "member_feed"))).count("hashpartitioning") == 1
 
 
+def test_a_side_that_the_session_would_not_broadcast_is_measured(spark):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        joined = spark.range(ROWS).join(joins.broadcast_if_small(spark.range(1000)), "id", "left_anti")
+        assert "hashpartitioning" not in executed_plan(joined)
+
+
 def test_a_summary_beyond_the_limit_is_shuffled_instead(spark, small_dir, large, monkeypatch):
     drops = read_table(spark, small_dir, "landing_files")
     broadcast = latest_drops(drops)
