@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rosterdock.llm import token_groups
@@ -16,7 +16,7 @@ from rosterdock.llm.batches import lists_from, plain_text, with_computed
 from rosterdock.llm.private_shingles import count_private_shingles, set_digests
 from rosterdock.llm.words import SHINGLE_WORDS, shingle_sets
 from rosterdock.operators.components import connected_components
-from rosterdock.operators.joins import key_filter, lookup
+from rosterdock.operators.joins import broadcast_if_small, key_filter, lookup
 from rosterdock.session import session_defaults
 from rosterdock.sources.tables import Hold, materialize, scratch_tables
 
@@ -71,13 +71,17 @@ def jaccard_join(
 def drop_near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
     """One row of each component of ``jaccard_join``, that with its smallest id, with exactly its own columns.
 
-    Rows without an id stay, as do all documents without words.
+    Rows without an id stay, as do all documents without words. While the ids to drop are few enough to broadcast, no
+    text is shuffled but one per task of each id that several rows share.
     """
-    firsts = jaccard_join(docs, min_percent, width, count_links=False).where("doc_id = component_id").select("doc_id")
+    copies = jaccard_join(docs, min_percent, width, count_links=False).where("doc_id != component_id").select("doc_id")
+    shared = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    shared = materialize(shared.join(copies, "doc_id", "left_anti"), "shared-ids")
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(plain_text("text")).alias("variant"))
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("variant")))
-    kept = rows.join(firsts, "doc_id", "left_semi").withColumn("rank", rank).where("rank = 1")
-    return kept.select("row.*").union(docs.where("doc_id IS NULL"))
+    single = rows.join(broadcast_if_small(copies.union(shared)), "doc_id", "left_anti")
+    repeated = rows.join(broadcast_if_small(shared), "doc_id", "left_semi")
+    chosen = repeated.groupBy("doc_id").agg(F.max_by("row", "variant").alias("row"))
+    return single.select("row.*").union(chosen.select("row.*"))
 
 
 def _describe(texts: DataFrame, width: int) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from rosterdock.llm import token_groups
 from rosterdock.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from rosterdock.llm.private_shingles import count_private_shingles
+from tests.helpers import executed_plan
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, long_text, prose, shingles_of, table, with_clashes
 
 
@@ -98,5 +99,13 @@ def test_one_row_of_each_group_stays(spark):
     assert [(row["doc_id"], row["rank"]) for row in by_id(kept)] == [(n, "mine") for n in (-3, 4, 7, 8, 9, None, None)]
 
 
+def test_copies_are_dropped_without_shuffling_the_texts(spark, tmp_path):
+    documents(spark, ["a b", "c", "A B", None]).write.parquet(f"{tmp_path}/docs")
+    kept = drop_near_duplicates(spark.read.parquet(f"{tmp_path}/docs"))
+    plan = executed_plan(kept)
+    assert "hashpartitioning" not in plan and plan.count("text:string") == 1
+    assert [row["doc_id"] for row in by_id(kept)] == [0, 1, 3]
+
+
 def test_no_rows(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
