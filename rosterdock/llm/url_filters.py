@@ -1,7 +1,8 @@
 """Allow or block URLs by a list of hosts and paths and, where it is silent, by association rules mined from labels.
 
-FP-growth finds the combinations of tokens that are frequent among blocked URLs and rarely seen elsewhere. Rules are
-matched through an inverted index, in which each is filed under its rarest token. All of it runs inside the JVM.
+FP-growth finds the combinations of tokens that are frequent among blocked URLs and rarely seen elsewhere; those that
+occur in long URLs are grown token by token instead. Rules are matched through an inverted index, in which each is filed
+under its rarest token. All of it runs inside the JVM.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rosterdock.operators.joins import broadcast_if_small, lookup
-from rosterdock.sources.tables import materialize, scratch_tables
+from rosterdock.sources.tables import Hold, materialize, scratch_tables
 
 MIN_SUPPORT = 0.002
 MIN_EXAMPLES = 5
 MIN_CONFIDENCE = 0.9
 # FP-growth lists every subset of a frequent combination, so its cost doubles with each token of a repeated URL.
-MINED_TOKENS = 10
+# Longer baskets are searched level by level, which finds the same rules.
+SHORT_BASKET = 10
 
 _BLOCKED = "=blocked"
 _URL = r"(?s)://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
@@ -55,52 +57,124 @@ def tokens_of(url: Column) -> Column:
 
 
 def mine_rules(
-    labelled: DataFrame,
-    min_support: float = MIN_SUPPORT,
-    min_confidence: float = MIN_CONFIDENCE,
-    mined_tokens: int = MINED_TOKENS,
+    labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """The smallest combinations of ``tokens`` that mean a block, with ``support``, ``confidence`` and ``anchor``.
 
-    All rows of ``labelled`` with a ``url`` and a boolean ``blocked`` count, repeated ones once. A rule's support is
-    the share of them that it rightly blocks, at least five rows. Candidates come from the ``mined_tokens`` frequent
-    tokens of each URL that are most often blocked; their figures are then counted on whole URLs.
+    All rows of ``labelled`` with a ``url`` and a boolean ``blocked`` count, repeated ones once, and with all their
+    tokens. A rule's support is the share of them that it rightly blocks, at least five rows.
     """
     with scratch_tables(labelled.sparkSession) as hold:
         seen = Observation()
-        baskets = labelled.select("url", "blocked").dropna().distinct().observe(seen, F.count("*").alias("urls"))
-        baskets = hold(baskets.withColumn("url_tokens", tokens_of(F.col("url"))))
+        urls = labelled.select("url", "blocked").dropna().distinct().observe(seen, F.count("*").alias("urls"))
+        urls = hold(urls.withColumn("url_tokens", tokens_of(F.col("url"))))
         n_urls = max(seen.get["urls"], MIN_EXAMPLES)
         needed = max(math.ceil(min_support * n_urls), MIN_EXAMPLES)
-        tokens = baskets.select(F.explode("url_tokens").alias("token"), "blocked").groupBy("token").agg(*_tallies())
+        held = urls.select("url", "blocked", F.explode("url_tokens").alias("token"))
+        tokens = held.groupBy("token").agg(*_tallies(), F.bit_xor(F.xxhash64("url", "blocked")).alias("urls_hash"))
         tokens = hold(tokens.where(F.col("n_blocked") >= needed))
-        miner = FPGrowth(minSupport=(needed - 0.5) / n_urls, minConfidence=min_confidence)
-        miner.setNumPartitions(int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        mined = miner.fit(hold(_transactions(baskets, tokens, mined_tokens))).associationRules
-        candidates = mined.where(F.col("consequent")[0] == _BLOCKED).select(F.sort_array("antecedent").alias("tokens"))
-        index = hold(_anchored(_smallest(hold(candidates)), tokens))
-        counted = _matches(baskets, index).groupBy("tokens", "anchor").agg(*_tallies())
+        # Tokens of the very same URLs are interchangeable, so one of them stands for all during the search.
+        twins = tokens.groupBy("n", "n_blocked", "urls_hash").agg(F.collect_list("token").alias("twins"))
+        twins = hold(twins.select(F.array_min("twins").alias("token"), "twins"))
+        baskets = held.join(broadcast_if_small(twins.select("token")), "token").groupBy("url", "blocked")
+        baskets = baskets.agg(F.sort_array(F.collect_list("token")).alias("url_tokens"))
+        smallest = hold(_smallest(hold(_search(baskets, tokens, needed, min_confidence, hold)), tokens, hold))
+        index = hold(_anchored(_spelled_out(smallest, twins), tokens))
+        counted = _matches(urls, index).groupBy("tokens", "anchor").agg(*_tallies())
         figures = f"n_blocked / {n_urls} AS support", "n_blocked / n AS confidence"
-        rules = counted.selectExpr("tokens", "anchor", *figures)
-        return materialize(rules.where(F.col("confidence") >= min_confidence), "url-rules")
+        return materialize(counted.selectExpr("tokens", "anchor", *figures), "url-rules")
 
 
 def _tallies() -> tuple[Column, Column]:
     return F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked")
 
 
-def _transactions(baskets: DataFrame, tokens: DataFrame, mined_tokens: int) -> DataFrame:
-    held = baskets.select("url", "blocked", F.explode("url_tokens").alias("token"))
-    ranked = F.sort_array(F.collect_list(F.struct((F.col("n") / F.col("n_blocked")).alias("rank"), "token")))
+def _search(baskets: DataFrame, tokens: DataFrame, needed: int, min_confidence: float, hold: Hold) -> DataFrame:
+    """Combinations that have the support and confidence of a rule, among them all the smallest."""
+    baskets = hold(baskets.withColumn("is_long", F.size("url_tokens") > SHORT_BASKET))
+    n_short, n_long = baskets.selectExpr("count_if(NOT is_long)", "count_if(is_long)").first()
+    mined = _fp_growth(baskets.where("NOT is_long"), n_short, needed, min_confidence)
+    if not n_long:
+        return mined
+    mined, baskets = hold(mined), hold(baskets.groupBy("url_tokens", "is_long").agg(*_tallies()))
+    # FP-growth has counted a combination in full only if no long basket holds it.
+    partly_counted = _matches(baskets.where("is_long"), _anchored(mined, tokens)).select("tokens").distinct()
+    return mined.join(partly_counted, "tokens", "left_anti").union(_grown(baskets, needed, min_confidence, hold))
+
+
+def _fp_growth(baskets: DataFrame, n_baskets: int, needed: int, min_confidence: float) -> DataFrame:
+    """All combinations that are rules by the given baskets alone."""
+    if n_baskets < needed:
+        return baskets.selectExpr("url_tokens AS tokens").limit(0)
     label = F.when(F.col("blocked"), F.array(F.lit(_BLOCKED))).otherwise(F.array())
-    items = F.concat(F.slice(ranked["token"], 1, mined_tokens), label).alias("items")
-    return held.join(broadcast_if_small(tokens), "token").groupBy("url", "blocked").agg(items).select("items")
+    miner = FPGrowth(minSupport=(needed - 0.5) / n_baskets, minConfidence=min_confidence)
+    miner.setNumPartitions(_shuffle_partitions(baskets))
+    mined = miner.fit(baskets.select(F.concat("url_tokens", label).alias("items"))).associationRules
+    return mined.where(F.col("consequent")[0] == _BLOCKED).select(F.sort_array("antecedent").alias("tokens"))
 
 
-def _smallest(candidates: DataFrame) -> DataFrame:
-    """The candidates that are none any more without any one of their tokens."""
-    shorter = candidates.selectExpr("tokens", "explode(transform(tokens, one -> array_remove(tokens, one))) AS shorter")
-    return candidates.join(shorter.join(candidates.toDF("shorter"), "shorter", "left_semi"), "tokens", "left_anti")
+def _grown(baskets: DataFrame, needed: int, min_confidence: float, hold: Hold) -> DataFrame:
+    """The smallest rules that occur in a long basket, counted on all the distinct baskets, one token more each level.
+
+    A combination is given up only where no smallest rule can contain it: it is too rare, a part of it is a rule, none
+    of its baskets reaches the confidence, or one of its tokens shuts out no allowed URL and so can be left out.
+    """
+    rules = baskets.selectExpr("url_tokens AS tokens").limit(0)
+    # Few baskets can hold very many combinations, so their size says nothing about the tasks that they need.
+    places = baskets.repartition(_shuffle_partitions(baskets), "url_tokens")
+    places = places.withColumns({"tokens": F.array().cast("array<string>"), "rest": F.col("url_tokens")})
+    confidence, tallies = F.col("n_blocked") / F.col("n"), ("n", "n_blocked", "is_long")
+    growing, is_open = None, F.col("confidence") < min_confidence
+    while True:
+        places = places.select(*tallies, "tokens", "rest", F.posexplode("rest")).selectExpr(
+            *tallies, "concat(tokens, array(col)) AS tokens", "slice(rest, pos + 2, size(rest)) AS rest"
+        )
+        counted = places.groupBy("tokens").agg(
+            F.sum("n").alias("n"),
+            F.sum("n_blocked").alias("n_blocked"),
+            (F.bool_or("is_long") & F.bool_or(confidence >= min_confidence)).alias("is_promising"),
+        )
+        counted = counted.where(F.col("is_promising") & (F.col("n_blocked") >= needed))
+        counted = counted.select("tokens", F.expr("n - n_blocked AS n_allowed"), confidence.alias("confidence"))
+        level = hold(counted if growing is None else _narrowing(counted, growing))
+        rules = rules.union(level.where(~is_open).select("tokens"))
+        growing = level.where(is_open).select("tokens", "n_allowed")
+        if growing.isEmpty():
+            return rules
+        places = places.join(broadcast_if_small(growing.select("tokens")), "tokens")
+
+
+def _narrowing(counted: DataFrame, growing: DataFrame) -> DataFrame:
+    """The combinations that, without any one of their tokens, are still growing and match more allowed URLs."""
+    parts = _with_shorter(counted).join(growing.toDF("shorter", "allowed_without"), "shorter")
+    parts = parts.where("n_allowed < allowed_without").groupBy(*counted.columns).count()
+    return parts.where(F.col("count") == F.size("tokens")).drop("count")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _with_shorter(combinations: DataFrame) -> DataFrame:
+    return combinations.selectExpr("*", "explode(transform(tokens, one -> array_remove(tokens, one))) AS shorter")
+
+
+def _smallest(rules: DataFrame, tokens: DataFrame, hold: Hold) -> DataFrame:
+    """The rules that contain no other. A plain join first drops the many that are just one token longer than one."""
+    longer = _with_shorter(rules).join(rules.toDF("shorter"), "shorter", "left_semi")
+    rules = hold(rules.join(longer, "tokens", "left_anti"))
+    longer = _matches(rules.toDF("url_tokens"), _anchored(rules, tokens)).where("size(tokens) < size(url_tokens)")
+    return rules.join(longer.selectExpr("url_tokens AS tokens"), "tokens", "left_anti")
+
+
+def _spelled_out(rules: DataFrame, twins: DataFrame) -> DataFrame:
+    """Each rule once for every choice among the twins of its tokens."""
+    held = rules.withColumn("token", F.explode("tokens")).join(twins, "token")
+    choices = held.groupBy("tokens").agg(F.collect_list("twins").alias("choices"))
+    names = [f"choice_{place}" for place in range(rules.agg(F.max(F.size("tokens"))).first()[0] or 1)]
+    for place, name in enumerate(names):
+        choices = choices.withColumn(name, F.explode_outer(F.get("choices", place)))
+    return choices.select(F.sort_array(F.array_compact(F.array(*names))).alias("tokens"))
 
 
 def _anchored(rules: DataFrame, tokens: DataFrame) -> DataFrame:

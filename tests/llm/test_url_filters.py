@@ -84,3 +84,46 @@ def test_family_of_very_long_urls_is_mined_quickly(spark):
     path = "/".join(map("".join, itertools.product("abcdefgh", repeat=2)))
     rules = mine_rules(table(spark, [(f"http://long.test/{path}/{n}", True) for n in range(30)], LABELLED))
     assert {len(row.tokens) for row in rules.collect()} == {1}
+    assert rules.count() == 66
+
+
+def labelled_paths(spark, baskets):
+    return table(spark, [(f"x:///{'/'.join(words)}/{n}", bad) for n, (words, bad) in enumerate(baskets)], LABELLED)
+
+
+def test_pair_is_found_behind_a_long_template(spark):
+    template = list("abcdefghijkl")
+    baskets = [([*template, "free", "spins"], True)] * 20
+    baskets += [([*template, "free"], False), ([*template, "spins"], False)] * 10
+    baskets += [(["free"], False), (["spins"], False)] * 60
+    rules = mine_rules(labelled_paths(spark, baskets))
+    assert [(row.tokens, row.confidence) for row in rules.collect()] == [(["path:free", "path:spins"], 1.0)]
+    judged = judge_urls(labelled_paths(spark, baskets), table(spark, [], LISTED), rules).collect()
+    assert {(row.blocked, row.verdict) for row in judged} == {(True, "block"), (False, "allow")}
+
+
+@pytest.mark.parametrize("sizes", [(11, 12), (2, 3, 4, 5, 11, 12)], ids=["all long", "long and short"])
+def test_rules_of_long_urls_equal_a_count_of_all_combinations(spark, sizes):
+    rng, baskets, seen, blocked = random.Random(5), [], Counter(), Counter()
+    for _ in range(150):
+        words = set(rng.sample("abcdefghijklmno", rng.choice(sizes)))
+        is_bad = {*"abcd"} <= words or ("e" in words and len(words) < 6) or rng.random() < 0.1
+        baskets.append((sorted(words | {word * 2 for word in words & {*"ab"}}), is_bad))
+    if min(sizes) < 6:
+        baskets += [("xy", True), ("x", False), ("y", False)] * 6
+        # "p" and "pqr" both mean a block, although no pair in between does.
+        baskets += [("p", True)] * 40 + [("pqr", True)] * 5 + [(pair, False) for pair in ("pq", "pr", "qr")]
+    for words, is_bad in baskets:
+        combinations = [c for size in range(len(words)) for c in itertools.combinations(words, size + 1)]
+        seen.update(combinations)
+        blocked.update(combinations * is_bad)
+    smallest = []
+    for rule in sorted(blocked, key=len):
+        if blocked[rule] >= 5 and blocked[rule] / seen[rule] >= 0.9 and not any({*r} < {*rule} for r in smallest):
+            smallest.append(rule)
+    rules = mine_rules(labelled_paths(spark, baskets)).collect()
+    assert max(map(len, smallest)) >= 4
+    assert sorted((row.tokens, row.support, row.confidence) for row in rules) == sorted(
+        ([f"path:{word}" for word in rule], blocked[rule] / len(baskets), blocked[rule] / seen[rule])
+        for rule in smallest
+    )
