@@ -7,6 +7,7 @@ factors to the margin, so a pair can mean something that neither of them means a
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,12 +23,17 @@ class SparseRows(NamedTuple):
     values: np.ndarray
     offsets: np.ndarray
 
-    def dense(self, rows: np.ndarray, width: int) -> np.ndarray:
+    def entries(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each entry of the given rows: its row's place among them, its column and its value."""
         picked = offsets_of(self.offsets[rows + 1] - self.offsets[rows])
         owners = owners_of(picked)
         entries = np.arange(picked[-1]) + (self.offsets[rows] - picked[:-1])[owners]
+        return owners, self.columns[entries].astype(np.intp), self.values[entries]
+
+    def dense(self, rows: np.ndarray, width: int) -> np.ndarray:
+        owners, columns, values = self.entries(rows)
         matrix = np.zeros((len(rows), width), np.float32)
-        matrix[owners, self.columns[entries]] = self.values[entries]
+        matrix[owners, columns] = values
         return matrix
 
 
@@ -80,10 +86,13 @@ class _Adam:
         self.values -= pace * self.rate * self.mean / (1 - 0.9**self.steps) / spread
 
 
-def fit_machine(rows: SparseRows, labels: np.ndarray, width: int, settings: Descent = Descent()) -> Machine:
+def fit_machine(
+    rows: SparseRows, labels: np.ndarray, width: int, settings: Descent = Descent(), n_late: int = 0
+) -> Machine:
     """Minimize the logistic loss on labels of 0 and 1. Without rows, every probability is one third.
 
     Pairs could learn a small sample by heart, so the factors only join in half-way, for what weights cannot explain.
+    So could a multitude of faint features; the weights of the last ``n_late`` therefore wait as long.
     """
     random = np.random.default_rng(settings.seed)
     bias = np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 2)], dtype=np.float32)
@@ -91,25 +100,38 @@ def fit_machine(rows: SparseRows, labels: np.ndarray, width: int, settings: Desc
     factors = random.normal(0, 0.001, (width, settings.factors)).astype(np.float32)
     on_bias, on_weights = _Adam(bias, settings.weight_rate, 1e-8), _Adam(weights, settings.weight_rate * evidence, 1e-8)
     on_factors = _Adam(factors, settings.factor_rate, 1e-2)
+    is_early = np.arange(width) < width - n_late
     for step in range(settings.steps if len(labels) else 0):
         batch = random.choice(len(labels), min(settings.batch_rows, len(labels)), replace=False)
-        values = rows.dense(batch, width)
-        squares, sums = values**2, values @ factors
-        pairs = ((sums**2).sum(axis=1) - squares @ (factors**2).sum(axis=1)) / 2
-        errors = ((sigmoid(bias + values @ weights + pairs) - labels[batch]) / len(batch)).astype(np.float32)
+        owners, columns, values = rows.entries(batch)
+        per_row, per_column = partial(_totals, owners, len(batch)), partial(_totals, columns, width)
+        sums = [per_row(values * factor[columns]) for factor in factors.T]
+        squares = per_row(values**2 * (factors**2).sum(axis=1)[columns])
+        pairs = (sum(total**2 for total in sums) - squares) / 2
+        margins = bias + per_row(values * weights[columns]) + pairs
+        errors = ((sigmoid(margins) - labels[batch]) / len(batch)).astype(np.float32)
+        slopes = errors[owners] * values
         pace = min(1, 3 - 3 * step / settings.steps)
         on_bias.step(errors.sum(keepdims=True), pace)
-        on_weights.step(errors @ values + settings.lasso / evidence * np.sign(weights), pace)
-        if 2 * step >= settings.steps:
-            shrinkage = (settings.ridge - errors @ squares)[:, None]
-            on_factors.step(values.T @ (errors[:, None] * sums) + shrinkage * factors, pace)
+        is_late = 2 * step >= settings.steps
+        on_weights.step(per_column(slopes) * (is_early | is_late) + settings.lasso / evidence * np.sign(weights), pace)
+        if is_late:
+            gradient = (settings.ridge - per_column(slopes * values))[:, None] * factors
+            for number, total in enumerate(sums):
+                gradient[:, number] += per_column(slopes * total[owners])
+            on_factors.step(gradient, pace)
     return Machine(float(bias[0]), weights.astype(float), factors.astype(float))
 
 
+def _totals(places: np.ndarray, size: int, values: np.ndarray) -> np.ndarray:
+    return np.bincount(places, values, size).astype(np.float32)
+
+
 def _evidence(rows: SparseRows, labels: np.ndarray, width: int) -> np.ndarray:
     """How much each feature's mere presence speaks for label 1, up to 1. The less, the more its weight is held back."""
     share = (labels.sum() + 1) / (len(labels) + 2)
-    with_one = np.bincount(rows.columns, labels[owners_of(rows.offsets)], width)
-    with_zero = np.bincount(rows.columns, minlength=width) - with_one
+    with_zero, with_one = counts = np.zeros((2, width))
+    for label, start, end in zip(labels, rows.offsets, rows.offsets[1:]):
+        counts[label, rows.columns[start:end]] += 1
     log_ratio = np.log((with_one / share + 3) / (with_zero / (1 - share) + 3))
     return np.clip(log_ratio / 4, 0.1, 1).astype(np.float32) ** 2

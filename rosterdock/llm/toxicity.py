@@ -2,7 +2,8 @@
 
 A text's terms are its words, in lower case and without punctuation, and their stems, which carry what is learnt over
 to other forms of a word. Besides a weight per term the machine learns pairs of terms, such as a harsh word together
-with the mention of a group.
+with the mention of a group. The most telling terms each have a feature of their own, and all others share features by
+their hash, so every term has a weight and factors.
 """
 
 from __future__ import annotations
@@ -16,13 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rosterdock.llm.batches import flat_lists, lists_from, plain_text, texts_from, utf8_bytes, with_computed
+from rosterdock.llm.batches import flat_lists, lists_from, offsets_of, plain_text, texts_from, utf8_bytes, with_computed
 from rosterdock.llm.factorization import Descent, Machine, SparseRows, fit_machine
 from rosterdock.llm.samples import MAX_EXAMPLES, labelled_sample
 from rosterdock.llm.words import hash_strings, split_words
 from rosterdock.sources.tables import scratch_tables
 
 MAX_TERMS = 2048
+SHARED_FEATURES = 2**16
 STEM_LENGTHS = (4, 6)
 # What a term counts for at least, so that a toxic passage does not drown in a long text.
 MIN_TERM_VALUE = 0.4
@@ -31,7 +33,7 @@ _TYPOGRAPHIC_MARKS = "«»‹›“”„‘’‚–—…¡¿"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine, and in ascending order the hashes of the terms that its features stand for."""
+    """A machine, and in ascending order the hashes of the terms that own its first features. The rest are shared."""
 
     terms: np.ndarray
     machine: Machine
@@ -46,7 +48,7 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn the ``toxic`` flag of ``labels`` from the whole texts of at most ``max_examples`` documents.
 
-    Spark counts all their terms and keeps the ``max_terms`` most telling; only the values of those are fetched. The
+    Spark counts all their terms; the ``max_terms`` most telling get a feature each, and the others shared ones. The
     same rows give the same model, however they are partitioned. Without any labelled document it flags nothing.
     """
     with scratch_tables(docs.sparkSession) as hold:
@@ -54,10 +56,8 @@ def fit_toxicity_model(
         sample = hold(sample.observe(seen, F.zeroifnull(F.avg("label")).alias("toxic_share")))
         terms = _telling_terms(sample, seen.get["toxic_share"], max_terms)
         examples = _with_terms(sample, terms).select("label", F.xxhash64("text").alias("place"), "columns", "values")
-        examples = examples.toArrow().sort_by([("place", "ascending"), ("label", "ascending")])
-    (columns, offsets), (values, _) = (flat_lists(examples[name].combine_chunks()) for name in ("columns", "values"))
-    rows = SparseRows(columns, values, offsets)
-    return ToxicityModel(terms, fit_machine(rows, examples["label"].to_numpy(), len(terms), settings))
+        rows, flags = _fetch(hold(examples))
+    return ToxicityModel(terms, fit_machine(rows, flags, len(terms) + SHARED_FEATURES, settings, SHARED_FEATURES))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -74,6 +74,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_computed(docs, score, "score double, predicted int", plain_text("text"))
 
 
+def _fetch(examples: DataFrame) -> tuple[SparseRows, np.ndarray]:
+    """All rows and labels in the order of their ``place``, an eighth at a time so that memory holds them only once."""
+    order = [("place", "ascending"), ("label", "ascending")]
+    index = examples.select("place", "label", F.size("columns").alias("size")).toArrow().sort_by(order)
+    offsets, filled = offsets_of(index["size"].to_numpy()), 0
+    rows = SparseRows(np.empty(offsets[-1], np.int32), np.empty(offsets[-1], np.float32), offsets)
+    for eighth in np.unique(index["place"].to_numpy() >> 61).tolist():
+        part = examples.where(F.shiftright("place", 61) == eighth).toArrow().sort_by(order)
+        entries = slice(offsets[filled], offsets[filled + len(part)])
+        rows.columns[entries] = flat_lists(part["columns"].combine_chunks())[0]
+        rows.values[entries] = flat_lists(part["values"].combine_chunks())[0]
+        filled += len(part)
+    return rows, index["label"].to_numpy()
+
+
 def _telling_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> np.ndarray:
     """The terms of two or more texts that depart most from the overall share of toxic ones, by chi-square.
 
@@ -96,7 +111,7 @@ def _telling_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> np.
 def _with_terms(sample: DataFrame, known: np.ndarray | None = None) -> DataFrame:
     def compute(texts: pa.Array) -> dict:
         terms, rows = _term_values(texts, known)
-        flat = {"terms": terms[rows.columns], "columns": rows.columns, "values": rows.values}
+        flat = {"terms": terms[rows.columns]} if known is None else {"columns": rows.columns, "values": rows.values}
         return {name: lists_from(values, rows.offsets) for name, values in flat.items()}
 
     schema = "terms array<bigint>" if known is None else "columns array<int>, values array<float>"
@@ -104,7 +119,7 @@ def _with_terms(sample: DataFrame, known: np.ndarray | None = None) -> DataFrame
 
 
 def _term_values(texts: pa.Array, terms: np.ndarray | None) -> tuple[np.ndarray, SparseRows]:
-    """The given term hashes, or else all that occur, and a row per text with a value for each of them."""
+    """The given term hashes, or else all that occur, and a row per text with their values and the shared ones."""
     spaced = np.arange(256, dtype=np.uint8)
     spaced[list(string.punctuation.encode())] = ord(" ")
     data, offsets = utf8_bytes(texts)
@@ -113,9 +128,10 @@ def _term_values(texts: pa.Array, terms: np.ndarray | None) -> tuple[np.ndarray,
     stems = [hash_strings(pc.utf8_slice_codeunits(spelled, 0, length)) + length for length in STEM_LENGTHS]
     hashes = np.concatenate([hash_strings(spelled), *stems]).view(np.int64)
     terms = np.unique(hashes) if terms is None else terms
-    columns = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy().reshape(len(stems) + 1, -1)[:, words.codes]
-    width = max(len(terms), 1)
-    cells, counts = np.unique((words.owners * width + columns)[columns >= 0], return_counts=True)
+    own = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()
+    columns = np.where(own >= 0, own, len(terms) + hashes % SHARED_FEATURES).reshape(len(stems) + 1, -1)[:, words.codes]
+    width = len(terms) + SHARED_FEATURES
+    cells, counts = np.unique(words.owners * width + columns, return_counts=True)
     owners, columns = np.divmod(cells, width)
     n_words = np.bincount(words.owners, minlength=len(texts))[owners]
     # The root of the rate per hundred words gives rows of about one length; that of a very short text is damped.

@@ -44,6 +44,16 @@ def test_pairs_are_learnt_where_weights_alone_fail(spark):
     assert accuracy(Descent(factors=0)) <= 0.8
 
 
+def test_pairs_are_learnt_among_terms_without_a_feature_of_their_own(spark):
+    # Made up for the test. The 2,100 terms of the filler are in every text, and so take all the unshared features.
+    filler = " ".join(f"w{number}" for number in range(700))
+    cases = [("rusty Zorgs", 1), ("rusty Blims", 0), ("soggy Zorgs", 0), ("soggy Blims", 1)] * 200
+    docs = documents(spark, [f"{filler} {f'{phrase} ' * 30}{number}" for number, (phrase, _) in enumerate(cases)])
+    labels = table(spark, [(number, label) for number, (_, label) in enumerate(cases[:600])], LABELS)
+    rows = by_id(score_toxicity(docs, fit_toxicity_model(docs, labels)))
+    assert [row["predicted"] for row in rows[600:]] == [label for _, label in cases[600:]]
+
+
 def test_held_out_documents_are_scored_rightly(spark, medium_dir):
     rows = plans.toxicity_scores(spark, medium_dir).join(read_table(spark, medium_dir, "labels"), "doc_id").collect()
     held_out = [row for row in rows if row.held_out]
