@@ -16,12 +16,15 @@ from rosterdock.operators.deliveries import with_astray_flag
 from rosterdock.operators.joins import lookup
 from rosterdock.operators.merge import (
     INSERTED_BY,
+    PACKED_KEY,
     REFRESHED_BY,
     STANDARD_RULE,
     MergeRule,
     as_inserts,
+    has_crowded_key,
     match_stored,
     merge_changes,
+    merge_whole,
     reduce_batch,
 )
 from rosterdock.operators.validation import (
@@ -174,16 +177,32 @@ def check_rows(rows: DataFrame, settings: LoadSettings, added: Mapping[str, str]
 def merge_into(transaction: Transaction, rows: DataFrame, rule: MergeRule = STANDARD_RULE) -> None:
     """Upsert accepted rows into the serving table. Only the rows that change are stamped."""
     rule = rule.also_refreshing(*_added_in(rows, transaction))
-    upsert(transaction, reduce_batch(rows, rule), rule)
+    upsert(transaction, reduce_batch(rows, rule, packed=True), rule)
 
 
 def upsert(transaction: Transaction, reduced: DataFrame, rule: MergeRule) -> DataFrame:
     """Merge one row per key into the serving table, which is searched in one scan. Returns the change rows."""
     if rule.arrival:
         transaction.add_columns(MEMBERS, reduced.select(INSERTED_BY, REFRESHED_BY).schema)
+    plain = reduced.drop(*PACKED_KEY)
     if not transaction.has_rows(MEMBERS):
-        return transaction.change(MEMBERS, as_inserts(reduced, transaction.time))
-    with cached(reduced):
-        stored = transaction.read_for_update(MEMBERS, reduced, rule.key)
-        with cached(match_stored(stored, reduced, transaction.time, rule)) as matched:
-            return transaction.change(MEMBERS, merge_changes(matched, reduced, transaction.time, rule))
+        return transaction.change(MEMBERS, as_inserts(plain, transaction.time))
+    if _suits_one_join(transaction, plain, rule):
+        merged = merge_whole(transaction.read_for_update(MEMBERS), reduced, transaction.time, rule)
+        with reused(merged, merged) as rows:
+            unchanged = rows.where("change_type IS NULL").drop("change_type")
+            return transaction.change(MEMBERS, rows.where("change_type IS NOT NULL"), unchanged=unchanged)
+    with cached(plain):
+        stored = transaction.read_for_update(MEMBERS, plain, rule.key)
+        with cached(match_stored(stored, plain, transaction.time, rule)) as matched:
+            return transaction.change(MEMBERS, merge_changes(matched, plain, transaction.time, rule))
+
+
+def _suits_one_join(transaction: Transaction, reduced: DataFrame, rule: MergeRule) -> bool:
+    """Not so a batch whose types need widening or that touches little of a large table, nor a lopsided table."""
+    table = transaction.tables[MEMBERS]
+    return (
+        {column.simpleString() for column in reduced.schema} <= {column.simpleString() for column in table.schema}
+        and not transaction.dwarfs(MEMBERS, reduced)
+        and not has_crowded_key(transaction.read(MEMBERS), table.n_rows, rule)
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterdock.functions import lineage
@@ -15,16 +15,22 @@ from rosterdock.schema import MEMBER_FIELDS
 _LONG_NUMBER = r"\d{6,}"
 
 
+def _row_digest() -> Column:
+    """Each field stands behind its length, so that no two different rows are hashed as the same text."""
+    parts = [f"string(coalesce(octet_length(string({field})), -1)), string({field})" for field in MEMBER_FIELDS]
+    return F.expr(f"unhex(left(sha2(concat_ws(':', {', '.join(parts)}), 256), 32))")
+
+
 def audit_files(checked: DataFrame) -> DataFrame:
     """One row per file of the validated rows, also for files without an accepted row.
 
     ``valid_count`` is the number of distinct accepted rows. All others are invalid: the quarantined ones and the
-    repeats of accepted ones.
+    repeats of accepted ones. A file's rows are told apart by 128 bits of their SHA-256, so no row is shuffled whole.
     """
     file = ["file_path", "client_id"]
     # A file's rejected rows need not be told apart, so they collapse into one group before the shuffle.
-    identity = [F.expr(f"if(is_accepted, {field}, NULL) AS {field}") for field in MEMBER_FIELDS]
-    distinct = checked.groupBy(*file, "is_accepted", *identity).agg(F.count("*").alias("copies"))
+    identity = F.when(F.col("is_accepted"), _row_digest()).alias("identity")
+    distinct = checked.groupBy(*file, "is_accepted", identity).agg(F.count("*").alias("copies"))
     counts = distinct.groupBy(*file).agg(
         F.sum("copies").alias("total_rows"),
         F.count_if("is_accepted").alias("valid_count"),

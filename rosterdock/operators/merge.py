@@ -20,6 +20,10 @@ from rosterdock.schema import INSERT, MEMBER_KEY, POSTIMAGE, PREIMAGE, RECORD_CO
 # With an arrival clock, stored rows remember the rank of the rows that their values came from.
 INSERTED_BY = "_inserted_by"
 REFRESHED_BY = "_refreshed_by"
+# A key as one struct, in which null equals null, behind a number that makes it quick to sort.
+PACKED_KEY = ("_key_number", "_key")
+# The stored rows of one key that a single task may get.
+MAX_KEY_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -69,18 +73,24 @@ class MergeRule:
 STANDARD_RULE = MergeRule()
 
 
-def reduce_batch(rows: DataFrame, rule: MergeRule = STANDARD_RULE, count_as: str | None = None) -> DataFrame:
-    """One row per key: what merging ``rows`` into an empty table leaves. ``count_as`` adds the key's row count."""
+def reduce_batch(
+    rows: DataFrame, rule: MergeRule = STANDARD_RULE, count_as: str | None = None, packed: bool = False
+) -> DataFrame:
+    """One row per key: what merging ``rows`` into an empty table leaves. ``count_as`` adds the key's row count.
+
+    ``packed`` adds the ``PACKED_KEY`` that the result is dealt out by, so that a join on it needs no second shuffle.
+    """
     rank = [*(["_arrival"] if rule.arrival else []), "creation_date", *rule.deciding]
     newest = ["-unix_date(creation_date) AS _age", *rank, *rule.order[len(rule.deciding) :]]
-    ranked = (rows.withColumn("_arrival", F.col(rule.arrival)) if rule.arrival else rows).groupBy(*rule.key)
+    ranked = rows.withColumn("_arrival", F.col(rule.arrival)) if rule.arrival else rows
+    ranked = _with_packed_key(ranked, rule.key).groupBy(*PACKED_KEY) if packed else ranked.groupBy(*rule.key)
     ranked = ranked.agg(
         F.expr(f"min({_struct(rank)}) AS {INSERTED_BY}"),
         F.expr(f"min({_struct(newest)}) AS _newest"),
         F.expr("count(*) AS _rows"),
     )
     return ranked.selectExpr(
-        *rule.key,
+        *(("_key.*", *PACKED_KEY) if packed else rule.key),
         *[f"{INSERTED_BY}.{column}" for column in rule.frozen],
         *[f"_newest.{column}" for column in (*rule.refreshed, "creation_date")],
         *([INSERTED_BY, f"{_struct(rank, '_newest.')} AS {REFRESHED_BY}"] if rule.arrival else []),
@@ -88,6 +98,12 @@ def reduce_batch(rows: DataFrame, rule: MergeRule = STANDARD_RULE, count_as: str
     )
 
 
+def _with_packed_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    # Rows in the order of their ids compress better than in that of a hash.
+    number = F.zeroifnull(key[0]) if dict(rows.dtypes)[key[0]] == "bigint" else F.hash(*key)
+    return rows.withColumns(dict(zip(PACKED_KEY, (number, F.struct(*key)), strict=True)))
+
+
 def _struct(columns: Sequence[str], prefix: str = "") -> str:
     return f"struct({', '.join(prefix + column for column in columns)})"
 
@@ -97,6 +113,45 @@ def as_inserts(reduced: DataFrame, at: datetime) -> DataFrame:
     return reduced.withColumns({"ingestion_time": F.lit(at), "change_type": F.lit(INSERT)})
 
 
+def has_crowded_key(stored: DataFrame, n_rows: int, rule: MergeRule = STANDARD_RULE) -> bool:
+    """Whether a key may have more than ``MAX_KEY_ROWS`` of the stored rows. Only counts per bucket are shuffled."""
+    if n_rows <= MAX_KEY_ROWS:
+        return False
+    bucket = F.pmod(F.hash(*rule.key), F.lit(10 * n_rows // MAX_KEY_ROWS))
+    return not stored.groupBy(bucket).count().where(F.col("count") > MAX_KEY_ROWS).isEmpty()
+
+
+def merge_whole(stored: DataFrame, reduced: DataFrame, at: datetime, rule: MergeRule = STANDARD_RULE) -> DataFrame:
+    """The change rows that merge a reduced batch, and with a null ``change_type`` the stored rows that stay.
+
+    One outer join finds both, and shuffles either side once. It cannot split a key; see ``has_crowded_key``.
+    The batch's columns have to be among the stored ones, with the same types.
+    """
+    sent = reduced if "_key" in reduced.columns else _with_packed_key(reduced, rule.key)
+    sent = sent.withColumn("ingestion_time", F.lit(at))
+    details = [name for name in sent.columns if name not in (*rule.key, *PACKED_KEY)]
+    own = _with_packed_key(stored, rule.key).withColumn("_is_stored", F.lit(True)).drop(*rule.key)
+    overwrites = _overwrites(rule)
+    kinds = f"""
+        CASE WHEN _is_stored IS NULL THEN array('{INSERT}')
+             WHEN {" OR ".join(dict.fromkeys(overwrites.values()))} THEN array('{PREIMAGE}', '{POSTIMAGE}') END
+    """
+
+    def value(name: str) -> str:
+        if name in rule.key:
+            return f"_key.{name}"
+        if name in details:
+            is_sent = f"change_type = '{INSERT}' OR change_type = '{POSTIMAGE}' AND ({overwrites.get(name, 'false')})"
+            return f"if({is_sent}, sent.{name}, {name}) AS {name}"
+        return f"if(change_type IS NULL, {name}, NULL) AS {name}" if name in (INSERTED_BY, REFRESHED_BY) else name
+
+    return (
+        own.join(sent.selectExpr(*PACKED_KEY, f"{_struct(details)} AS sent"), list(PACKED_KEY), "full")
+        .withColumn("change_type", F.explode_outer(F.expr(kinds)))
+        .selectExpr(*map(value, stored.columns), "change_type")
+    )
+
+
 def match_stored(stored: DataFrame, reduced: DataFrame, at: datetime, rule: MergeRule = STANDARD_RULE) -> DataFrame:
     """The stored rows whose key a reduced batch has, each with the batch's values as ``sent``.
 

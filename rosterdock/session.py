@@ -25,6 +25,8 @@ SESSION_SETTINGS = {
 }
 # Up to this size a file may well be one row group or one gzip stream, which only a single task can read.
 MAX_SPREAD_BYTES = 256 * 2**20
+# Spark's default, Snappy, cannot shorten digits and hexadecimal tokens, which are most of a roster.
+PARQUET_CODEC = "zstd"
 
 _CACHE_SETTINGS = {
     # Compressing a cache that is read two or three times costs more than computing its rows that often.
@@ -91,6 +93,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that the rows are computed from. Unlike ``estimated_bytes``, a join does not multiply it."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+
+
 def auto_broadcast_bytes(spark: SparkSession) -> int:
     """The estimated size up to which the session broadcasts a join side unasked; negative if it never does."""
     return spark._jconf.autoBroadcastJoinThreshold()

@@ -24,11 +24,13 @@ from pyspark.sql.types import StructField, StructType
 
 from rosterdock.operators.joins import key_filter
 from rosterdock.schema import ADDING_CHANGES, DELETE, INSERT, POSTIMAGE, REMOVING_CHANGES
-from rosterdock.session import concurrently, estimated_bytes
+from rosterdock.session import PARQUET_CODEC, concurrently, estimated_bytes, input_bytes
 from rosterdock.sources.files import Folder, escape_glob
 
 # Below this size, shuffling a whole table costs less than finding out which of its rows a batch touches.
 LARGE_TABLE_BYTES = 256 * 2**20
+# Nor does finding that out pay for a batch of more than this share of the table's size.
+LARGE_BATCH_SHARE = 0.2
 
 _PARTITION = "_partition"
 # What change rows hold besides a table's own columns. Rows without a change type were plainly appended.
@@ -99,15 +101,20 @@ class Snapshot:
         """The rows of a table."""
         return self._read_partitions(name, self.tables[name].partitions).selectExpr(*self.tables[name].shown_columns)
 
-    def read_for_update(self, name: str, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def dwarfs(self, name: str, batch: DataFrame) -> bool:
+        """Whether a table is large, and far larger than all that a batch is computed from. No data is read."""
+        size = estimated_bytes(self._read_partitions(name, self.tables[name].partitions))
+        return size > LARGE_TABLE_BYTES and input_bytes(batch) < LARGE_BATCH_SHARE * size
+
+    def read_for_update(self, name: str, incoming: DataFrame | None = None, keys: Sequence[str] = ()) -> DataFrame:
         """With all their columns, at least those rows of a table whose keys occur in ``incoming``, best a cached batch.
 
         A large table is thinned out during its scan, so that a small batch does not shuffle all of it. If it is
-        partitioned by one of the keys, only the batch's partitions are opened.
+        partitioned by one of the keys, only the batch's partitions are opened. Without a batch, all rows are read.
         """
         table = self.tables[name]
         rows = self._read_partitions(name, table.partitions)
-        if estimated_bytes(rows) <= LARGE_TABLE_BYTES:
+        if incoming is None or estimated_bytes(rows) <= LARGE_TABLE_BYTES:
             return rows
         if table.partitioned_by in keys:
             rows = self._read_partitions(name, table.partitions_of(incoming))
@@ -153,13 +160,20 @@ class Transaction(Snapshot):
             self.tables[name].appended.append(written["folder"])
 
     def change(
-        self, name: str, changes: DataFrame, partition_by: str = "client_id", key: Sequence[str] = ()
+        self,
+        name: str,
+        changes: DataFrame,
+        partition_by: str = "client_id",
+        key: Sequence[str] = (),
+        unchanged: DataFrame | None = None,
     ) -> DataFrame:
         """Apply rows that have a ``change_type``, and return them as written.
 
         A before image or a delete removes all stored rows that equal it, or that have its ``key`` if one is given, so
         there has to be one for each of them. The first change of a table fixes its partitions: as many as the session
         shuffles into, by a hash of the column ``partition_by``.
+
+        A caller that knows all stored rows which stay passes them as ``unchanged``, and spares the join for them.
         """
         changes = changes.withColumnRenamed("change_type", "_change_type")
         table = self._table_for(name, changes)
@@ -170,7 +184,7 @@ class Transaction(Snapshot):
         columns = [column for column in table.schema.names if column in changes.columns]
         images, touched = self.read_changes(name, [written["folder"]], columns), set(written.pop("partitions"))
         if written["updated"] or written["deleted"]:
-            self._rewrite(name, images, key or columns, touched)
+            self._rewrite(name, images, key or columns, touched, unchanged)
         elif written["inserted"]:
             table.appended.append(written["folder"])
         return images
@@ -245,16 +259,21 @@ class Transaction(Snapshot):
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"{name}/v{self.version}-{uuid.uuid4().hex[:12]}"
         writer = rows.withColumnsRenamed(self.tables[name].stored_as).write
-        writer.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        writer.partitionBy(*partition_by).parquet(f"{self.root}/{folder}", compression=PARQUET_CODEC)
         return folder
 
-    def _rewrite(self, name: str, changes: DataFrame, key: Sequence[str], touched: set[str]) -> None:
+    def _rewrite(
+        self, name: str, changes: DataFrame, key: Sequence[str], touched: set[str], unchanged: DataFrame | None
+    ) -> None:
         """Write the partitions that the changes have ``touched`` anew. The appended rows move into theirs."""
         table, kind, image = self.tables[name], F.col("change_type"), F.expr(f"struct({', '.join(key)})")
         if table.appended and table.partitions.keys() - touched:
             touched = touched.union(table.partitions_of(self._read_partitions(name, ())))
-        removed = changes.where(kind.isin(*REMOVING_CHANGES)).select(image.alias("_removed"))
-        rows = self._read_partitions(name, touched).join(removed, image == F.col("_removed"), "left_anti")
+        if unchanged is None:
+            removed = changes.where(kind.isin(*REMOVING_CHANGES)).select(image.alias("_removed"))
+            rows = self._read_partitions(name, touched).join(removed, image == F.col("_removed"), "left_anti")
+        else:
+            rows = unchanged.where(~table.partition().isin(list(table.partitions.keys() - touched)))
         added = changes.where(kind.isin(*ADDING_CHANGES)).drop("commit_version", "commit_time", "change_type")
         rows = rows.unionByName(added, allowMissingColumns=True).withColumn(_PARTITION, table.partition())
         folder, table.appended = self._write(name, rows.hint("rebalance", _PARTITION), [_PARTITION]), []

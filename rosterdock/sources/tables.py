@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterdock.session import cached, estimated_bytes, work_folder
+from rosterdock.session import PARQUET_CODEC, cached, input_bytes, work_folder
 from rosterdock.sources.files import Folder, escape_glob, file_stream
 
 # Writes rows down and returns them as read from there.
@@ -32,9 +32,9 @@ def read_configuration(spark: SparkSession, path: str, schema: str) -> DataFrame
     return reader.json(path, multiLine=True, mode="FAILFAST") if path.endswith(".json") else reader.parquet(path)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, codec: str | None = None) -> DataFrame:
     """Write the rows to a folder that does not exist yet, and return them as read from there."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
@@ -44,11 +44,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Hold]:
+def scratch_tables(spark: SparkSession, codec: str | None = None) -> Iterator[Hold]:
     """A function like ``materialize`` for intermediate results, whose files are removed when the block ends."""
     with Folder.temporary(spark, "scratch") as folder:
         numbers = count()
-        yield lambda rows: write_table(rows, f"{folder}/{next(numbers)}")
+        yield lambda rows: write_table(rows, f"{folder}/{next(numbers)}", codec)
 
 
 @contextmanager
@@ -58,11 +58,11 @@ def reused(rows: DataFrame, source: DataFrame) -> Iterator[DataFrame]:
     Those of a small source are cached. Those of a large one go to a scratch table, which is compressed, is read by
     column, takes no memory from the executors and is not lost with one.
     """
-    if estimated_bytes(source) <= MAX_CACHED_INPUT_BYTES:
+    if input_bytes(source) <= MAX_CACHED_INPUT_BYTES:
         with cached(rows):
             yield rows
     else:
-        with scratch_tables(rows.sparkSession) as hold:
+        with scratch_tables(rows.sparkSession, PARQUET_CODEC) as hold:
             yield hold(rows)
 
 
@@ -90,5 +90,5 @@ def replay(rows: DataFrame, clock: str, cuts: Sequence) -> Iterator[DataFrame]:
     """
     inbox = work_folder(rows.sparkSession, "inbox")
     for period in periods(rows, clock, cuts):
-        period.write.mode("append").parquet(inbox)
+        period.write.mode("append").parquet(inbox, compression=PARQUET_CODEC)
         yield file_stream(rows.sparkSession).schema(rows.schema).parquet(escape_glob(inbox))

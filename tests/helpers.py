@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rosterdock.schema import MEMBER_FIELDS, RAW_SCHEMA, SERVING_SCHEMA
+from rosterdock.sources.store import Transaction
 
 HEADER = ",".join(MEMBER_FIELDS)
 VALID_ROW = {
@@ -101,6 +102,19 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def written_plans(monkeypatch, table):
+    """A list that gains the text of the logical plan of each later write to a store's table."""
+    plans, write = [], Transaction._write
+
+    def noting(transaction, name, rows, *others):
+        if name == table:
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return write(transaction, name, rows, *others)
+
+    monkeypatch.setattr(Transaction, "_write", noting)
+    return plans
+
+
 def counting_reads(rows, counter):
     """The same rows, each of which adds one to an accumulator whenever it is computed."""
 
