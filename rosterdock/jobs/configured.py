@@ -43,7 +43,7 @@ class Clients:
 
     def read_rows(self, lines: DataFrame, added: Sequence[str]) -> DataFrame:
         """The raw rows of their files, with every column found by the header and the client's registered layout."""
-        pieces = with_registered_names(pieces_of_lines(lines), self.sources, self.registry)
+        pieces = pieces_of_lines(lines, lambda headers: with_registered_names(headers, self.sources, self.registry))
         return read_columns(pieces, [*MEMBER_FIELDS, *added])
 
 

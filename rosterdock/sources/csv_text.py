@@ -7,7 +7,7 @@ file ``is_first``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from rosterdock.functions import csv_lines
 from rosterdock.functions.evaluation import computed_once
 from rosterdock.operators.joins import broadcast_if_small, lookup
 from rosterdock.schema import MEMBER_FIELDS
-from rosterdock.sources.files import escape_glob, few_listing_tasks, file_stream
+from rosterdock.sources.files import escape_glob, few_listing_tasks, file_stream, packed_files
 from rosterdock.sources.landing import with_source_path
 
 
@@ -34,7 +34,9 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """As ``read_lines``, for the files that appear under a folder. A path is read once, even if it is rewritten."""
-    return _marked_lines(file_stream(spark, files_per_batch).text(escape_glob(folder)))
+    with few_listing_tasks(spark):
+        scan = file_stream(spark, files_per_batch).text(escape_glob(folder))
+    return _marked_lines(scan)
 
 
 def _marked_lines(scan: DataFrame) -> DataFrame:
@@ -82,17 +84,18 @@ def pieces_of_files(files: DataFrame, path_column: str = "file_path") -> DataFra
     return _with_names(split.selectExpr("file_path", "header", body, "true AS is_first"))
 
 
-def pieces_of_lines(lines: DataFrame) -> DataFrame:
-    """One piece for each line."""
+def pieces_of_lines(lines: DataFrame, rename: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """One piece for each line. ``rename`` may change the ``names`` of each ``file_path``, once for all its lines."""
     headers = _with_names(lines.where("is_header").selectExpr("file_path", "line AS header"))
-    return lookup(lines, broadcast_if_small(headers), ["file_path"]).selectExpr(
+    return lookup(lines, broadcast_if_small(rename(headers) if rename else headers), ["file_path"]).selectExpr(
         "file_path", "header", "names", "is_header AS is_first", "if(is_header, array(), array(line)) AS body"
     )
 
 
 def read_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of the files with content under a folder."""
-    return pieces_of_lines(read_lines(spark, [folder]))
+    with packed_files(spark):
+        return pieces_of_lines(read_lines(spark, [folder]))
 
 
 def read_columns(pieces: DataFrame, by_name: Sequence[str], by_position: Sequence[str] = ()) -> DataFrame:

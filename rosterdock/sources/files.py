@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, closing, contextmanager
+from copy import copy
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -24,6 +25,11 @@ def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return session_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
+def packed_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, a task reads up to 512 small files instead of 32; starting it costs more than opening one."""
+    return session_defaults(spark, {"spark.sql.files.openCostInBytes": "256k"})
+
+
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes every file under a folder exactly once, whatever its age."""
     limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
@@ -85,11 +91,23 @@ class Folder:
     def find(self, pattern: str) -> Iterator[tuple[Folder, str]]:
         """The folder and name of each file that matches a glob pattern, here and in the subfolders that match it."""
         matching = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-        for entry in self._system.listStatus(self._to_path(self._path), matching):
-            if entry.isDirectory():
-                yield from Folder(self._spark, entry.getPath().toString()).find(pattern)
-            else:
-                yield self, entry.getPath().getName()
+        paths_of = self._spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths
+        entries = self._system.listStatus(self._to_path(self._path), matching)
+        # Calls to the JVM cost more than the listing, so all folders of one depth are listed in a single call.
+        while n_entries := len(entries):
+            folders = []
+            for entry in entries:
+                if entry.isDirectory():
+                    folders.append(entry)
+                else:
+                    place, path = copy(self), entry.getPath()
+                    place._path = path.getParent().toString()
+                    yield place, path.getName()
+            if len(folders) < n_entries:
+                entries = entries[: len(folders)]
+                for index, folder in enumerate(folders):
+                    entries[index] = folder
+            entries = self._system.listStatus(paths_of(entries), matching)
 
     def read(self, name: str) -> str:
         with closing(self._system.open(self._child(name))) as stream:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rosterdock.jobs.load import STANDARD_LOAD, LoadSettings, columns_by_header, load_batch
 from rosterdock.sources.csv_text import read_rows, stream_lines
-from rosterdock.sources.files import Folder
+from rosterdock.sources.files import Folder, packed_files
 from rosterdock.sources.landing import with_admitted_files
 from rosterdock.sources.store import Transaction, new_run_id
 from rosterdock.sources.warehouse import Warehouse
@@ -56,7 +56,8 @@ def ingest_folder(
         load_batch(transaction, raw, settings.by_arrival())
 
     def take_backlog() -> None:
-        run_stream("ingest", stream_lines(spark, landing, files_per_batch), warehouse, checkpoint, load, run_id)
+        with packed_files(spark):
+            run_stream("ingest", stream_lines(spark, landing, files_per_batch), warehouse, checkpoint, load, run_id)
         if started := open_backlog(warehouse.snapshot().marks):
             finished.publish(str(started), run_id)
 
