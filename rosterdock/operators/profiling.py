@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +12,13 @@ from rosterdock.functions import cleaning, lineage
 from rosterdock.operators.joins import lookup
 from rosterdock.operators.validation import file_row_counts, with_lineage
 from rosterdock.schema import LINEAGE_COLUMNS, MEMBER_FIELDS
+from rosterdock.session import input_bytes
 
 MAX_AGE_YEARS = 120
+# The input whose distinct values one task counts. In a hash table they take some thirty times their size in files.
+PROFILED_BYTES_PER_TASK = 4 * 2**20
+# From here on a size is no measure, but Spark's way to say that it knows none.
+_UNKNOWN_BYTES = 2**60
 
 
 def file_lineage(raw: DataFrame) -> DataFrame:
@@ -33,14 +41,34 @@ def misnamed_files(raw: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
+def _value_counts(raw: DataFrame) -> DataFrame:
+    """The ``copies`` of each ``value`` per client and field, counted in tasks that do not grow with the input.
+
+    Ahead of the shuffle Spark would keep all values of a task's files in one table. Counting per Arrow batch instead
+    is enough to keep a frequent value from flooding one task.
+    """
+    fields, key = MEMBER_FIELDS, ["client_id", "field_name", "value"]
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for field in fields:
+                cells = pa.table({"client_id": batch["client_id"], "value": batch[field]})
+                counts = cells.group_by(cells.column_names, use_threads=False).aggregate([([], "count_all")])
+                name = pa.repeat(pa.scalar(field, batch[field].type), len(counts))
+                columns = [counts["client_id"], name, counts["value"], counts["count_all"]]
+                yield from pa.table(columns, [*key, "copies"]).to_batches()
+
+    size, cores = input_bytes(raw), raw.sparkSession.sparkContext.defaultParallelism
+    counts = raw.select(lineage.client_of_path(F.col("file_path")).alias("client_id"), *fields).mapInArrow(
+        count_batches, "client_id string, field_name string, value string, copies bigint"
+    )
+    tasks = [max(cores, size // PROFILED_BYTES_PER_TASK)] if size < _UNKNOWN_BYTES else []
+    return counts.repartition(*tasks, *key).groupBy(*key).agg(F.sum("copies").alias("copies"))
+
+
 def field_profile(raw: DataFrame) -> DataFrame:
     """Per client and raw field: its rows, nulls and blanks, exact number of distinct values and greatest length."""
-    values = (
-        raw.withColumn("client_id", lineage.client_of_path(F.col("file_path")))
-        .unpivot("client_id", list(MEMBER_FIELDS), "field_name", "value")
-        .groupBy("client_id", "field_name", "value")
-        .agg(F.count("*").alias("copies"))
-    )
+    values = _value_counts(raw)
     return values.groupBy("client_id", "field_name").agg(
         F.sum("copies").alias("total_rows"),
         F.expr("sum(if(value IS NULL, copies, 0))").alias("null_rows"),
