@@ -5,17 +5,19 @@ The vault is a store of its own, which few may read. The quarantine table still
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterdock.functions.masking import token
 from rosterdock.jobs.load import screen_batch, upsert
-from rosterdock.operators.joins import lookup
+from rosterdock.operators.joins import broadcast_if_small, lookup
 from rosterdock.operators.merge import MergeRule, reduce_batch
 from rosterdock.operators.privacy import TOKEN_COLUMNS, pseudonymize
 from rosterdock.schema import ADDING_CHANGES, AUDIT_SCHEMA, QUARANTINE_SCHEMA
-from rosterdock.session import cached
 from rosterdock.sources.store import TableStore
+from rosterdock.sources.tables import reused
 from rosterdock.sources.warehouse import AUDIT, MEMBERS, QUARANTINE
 
 TOKENS = "tokens"
@@ -30,6 +32,13 @@ _TOKEN_RULE = MergeRule(
     order=(),
     refreshed=("phone_token", "email_token", "zip3", "plan_id"),
 )
+# The fields whose values many members share.
+_NAMES = ("first_name", "last_name")
+
+
+def _digests(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Each token in the columns once, as its bytes, which are half as long to shuffle as its text."""
+    return rows.select(F.explode(F.array(*map(F.unhex, columns))).alias("digest")).distinct()
 
 
 class TokenizedWarehouse(TableStore):
@@ -44,7 +53,7 @@ class TokenizedWarehouse(TableStore):
         with self.transaction("tokenized load", run_id) as transaction:
 
             def merge(accepted: DataFrame) -> None:
-                with cached(reduce_batch(accepted)) as clear:
+                with reused(reduce_batch(accepted), accepted) as clear:
                     changes = upsert(transaction, pseudonymize(clear, salt, ["creation_date"]), _TOKEN_RULE)
                     self._remember(changes.where(F.col("change_type").isin(*ADDING_CHANGES)), clear, salt)
 
@@ -52,18 +61,26 @@ class TokenizedWarehouse(TableStore):
 
     def reveal(self, rows: DataFrame) -> DataFrame:
         """Rows of the serving table with the clear value of each of their tokens."""
-        tokens = self.vault.read(TOKENS)
-        for field, column in TOKEN_COLUMNS.items():
-            rows = lookup(rows, tokens.toDF(column, field), [column])
-        return rows.withColumn("member_id", F.col("member_id").try_cast("bigint"))
+        tokens = self.vault.read(TOKENS).select(F.unhex("token").alias("digest"), "value")
+        used_names = broadcast_if_small(_digests(rows, [TOKEN_COLUMNS[field] for field in _NAMES]))
+        names = broadcast_if_small(tokens.join(used_names, "digest", "left_semi"))
+        found = rows.withColumns({column: F.unhex(column) for column in TOKEN_COLUMNS.values()})
+        for field in sorted(TOKEN_COLUMNS, key=lambda field: field in _NAMES):
+            column = TOKEN_COLUMNS[field]
+            found = lookup(found, (names if field in _NAMES else tokens).toDF(column, field), [column])
+        texts = {column: F.lower(F.hex(column)) for column in TOKEN_COLUMNS.values()}
+        found = found.withColumns(texts | {"member_id": F.col("member_id").try_cast("bigint")})
+        return found.select(*rows.columns, *TOKEN_COLUMNS)
 
     def _remember(self, stored: DataFrame, clear: DataFrame, salt: str) -> None:
         """Add the tokens of newly stored rows that the vault lacks."""
         pairs = [
-            F.struct(token(field, salt).alias("token"), F.col(field).cast("string").alias("value"))
+            F.struct(F.unhex(token(field, salt)).alias("digest"), F.col(field).cast("string").alias("value"))
             for field in TOKEN_COLUMNS
         ]
-        used = stored.select(F.explode(F.array(*TOKEN_COLUMNS.values())).alias("token")).distinct()
-        entries = clear.select(F.inline(F.array(*pairs))).distinct().join(used, "token", "left_semi")
+        entries = clear.select(F.inline(F.array(*pairs))).dropDuplicates(["digest"])
         with self.vault.transaction("extend vault") as transaction:
-            transaction.append(TOKENS, entries.join(transaction.read(TOKENS), "token", "left_anti"))
+            known = transaction.read(TOKENS).select(F.unhex("token").alias("digest"))
+            lacking = _digests(stored, TOKEN_COLUMNS.values()).join(known, "digest", "left_anti")
+            new = entries.join(lacking, "digest", "left_semi")
+            transaction.append(TOKENS, new.select(F.lower(F.hex("digest")).alias("token"), "value"))
