@@ -41,8 +41,8 @@ def erase_members(warehouse: Warehouse, requests: DataFrame) -> int:
     with warehouse.transaction("erase") as transaction:
 
         def erase_from(table: str) -> None:
-            erased = covered(transaction.read(table), requests)
-            transaction.change(table, erased.withColumn("change_type", F.lit(DELETE)))
+            erased = covered(transaction.read(table), requests).withColumn("change_type", F.lit(DELETE))
+            transaction.change(table, erased, unchanged=spared(transaction.read_for_update(table), requests))
 
         deletions = [partial(erase_from, table) for table in PERSONAL_TABLES if transaction.has_rows(table)]
         concurrently(warehouse.spark, *deletions, partial(_remember, transaction, requests))

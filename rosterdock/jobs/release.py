@@ -58,7 +58,7 @@ def release_warehouse(
     keyed = lookup(members, release.vault.read(MAPPING).select("member_id", "surrogate_key"), ["member_id"])
     shown = rows_by_role(keyed, policies, salt, ("surrogate_key", "client_id"))
     with release.tables.transaction("release") as transaction:
-        transaction.replace(VIEWS, shown.withColumn("role", folder_label(F.col("role_name"))), ["role"])
+        transaction.replace(VIEWS, shown.withColumn("role", folder_label(F.col("role_name"))), ["role"], gather=False)
         if feed is not None:
             transaction.append(DUMMY_FEED, with_dummy_identities(feed, secret))
     return release.register_views(policies)

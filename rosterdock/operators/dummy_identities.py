@@ -13,10 +13,11 @@ from rosterdock.functions.invented_names import FIRST_NAME_ENDINGS, LAST_NAME_EN
 from rosterdock.functions.lineage import file_name
 from rosterdock.functions.scrambling import scramble
 from rosterdock.functions.text import matches
-from rosterdock.operators.joins import lookup
+from rosterdock.operators.joins import key_filter, lookup
 from rosterdock.operators.merge import STANDARD_RULE
 from rosterdock.operators.validation import accepted, validate
 from rosterdock.schema import MEMBER_KEY, PLACEHOLDER_DOB
+from rosterdock.sources.tables import materialize
 
 MAX_DOB_SHIFT_DAYS = 365
 # Longer text in a name's field is a pasted note, and stays as long.
@@ -76,12 +77,22 @@ def with_dummy_identities(raw: DataFrame, secret: str | None = None) -> DataFram
     return rows.withColumns(details | {"dob": _dummy_dob()}).select(*raw.columns)
 
 
+def _possible_ties(raw: DataFrame) -> DataFrame:
+    """At least the rows whose member comes twice in a file. Few do, and finding them shuffles only a hash per row."""
+    person, file = cleaning.member_id(F.col("member_id")), file_name(F.col("file_path"))
+    place = F.xxhash64(person, "first_name", "last_name", file)
+    # The hashes are written down, so they are drawn from a secret that is forgotten.
+    placed = raw.withColumn("_place", F.xxhash64(F.sha2(F.concat(F.lit(secrets.token_hex()), F.hex(place)), 256)))
+    repeated = materialize(placed.groupBy("_place").count().where("count > 1").drop("count"), "repeated-members")
+    return key_filter(repeated)(placed).drop("_place")
+
+
 def _tie_winners(raw: DataFrame) -> DataFrame:
     """For each member with contradictory rows in a file, the ``_winner`` among them and any placeholders they have."""
     row = F.struct(*STANDARD_RULE.order)
     placeholders = [F.min(F.when(matches(F.col(name), _NO_CONTACT), F.col(name))).alias(name) for name in _CONTACTS]
     return (
-        accepted(validate(raw))
+        accepted(validate(_possible_ties(raw)))
         .groupBy(*MEMBER_KEY, "file_name")
         .agg(F.min(row).alias("_winner"), F.max(row).alias("_last"), F.struct(*placeholders).alias("_placeholders"))
         .where("_winner != _last")

@@ -189,12 +189,13 @@ class Transaction(Snapshot):
             table.appended.append(written["folder"])
         return images
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), gather: bool = True) -> None:
         """Make ``rows`` the table's whole content, in one folder per value of the ``partition_by`` columns.
 
-        The change feed does not lead across a replacement.
+        The change feed does not lead across a replacement. There is no need to ``gather`` the rows by those values
+        first if every task has many of each.
         """
-        if partition_by:
+        if partition_by and gather:
             # Gathers each value's rows into few files, yet splits a value that is too large for one task.
             rows = rows.hint("rebalance", *partition_by)
         written, table = self._log(name, rows, partition_by), self.tables[name]
