@@ -14,8 +14,9 @@ from rosterdock.sources.files import Folder, escape_glob, file_stream
 
 # Writes rows down and returns them as read from there.
 Hold = Callable[[DataFrame], DataFrame]
-# A cache is uncompressed and takes several times the size of its input files.
-MAX_CACHED_INPUT_BYTES = 2**30
+# A task's cached rows are one uncompressed block, about eight times its input files, which every use fetches whole.
+# So only as much is cached as a single task could hold.
+MAX_CACHED_INPUT_BYTES = 16 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
