@@ -11,6 +11,7 @@ from rosterdock.jobs.load import LoadSettings, columns_by_header, load_batch
 from rosterdock.operators.deliveries import unprocessed_files
 from rosterdock.operators.validation import LENIENT_CHECKS
 from rosterdock.sources.csv_text import read_lines, read_rows
+from rosterdock.sources.files import few_listing_tasks, packed_files
 from rosterdock.sources.landing import folder_manifest, with_admitted_files
 from rosterdock.sources.store import new_run_id
 from rosterdock.sources.tables import scratch_tables
@@ -36,7 +37,7 @@ def run_batch(
     run_id, settings = run_id or new_run_id(), settings.by_arrival() if files_per_batch else settings
 
     def load_new_files() -> None:
-        with scratch_tables(spark) as hold:
+        with few_listing_tasks(spark), packed_files(spark), scratch_tables(spark) as hold:
             # Written down, so that the audit gets the checksums that were compared even if a file changes meanwhile.
             new_files = hold(unprocessed_files(folder_manifest(spark, landing), warehouse.read(AUDIT)))
             paths = new_files.select("stored_path").toArrow()["stored_path"].to_pylist()

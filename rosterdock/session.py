@@ -108,8 +108,8 @@ def spread(rows: DataFrame, by: str = "member_id") -> DataFrame:
     """The rows of a few small files dealt out to more tasks, ahead of costly work on each. Others are not shuffled."""
     if estimated_bytes(rows) > MAX_SPREAD_BYTES:
         return rows
-    # A micro-batch does not tell its files.
-    sources = len(rows.inputFiles()) or rows.rdd.getNumPartitions()
+    # A micro-batch does not tell its files. Counting them in the JVM spares fetching their names one by one.
+    sources = len(rows._jdf.inputFiles()) or rows.rdd.getNumPartitions()
     return rows.hint("rebalance", by) if 2 * sources < rows.sparkSession.sparkContext.defaultParallelism else rows
 
 
