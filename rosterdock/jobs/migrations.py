@@ -11,8 +11,10 @@ from pyspark.sql.types import StructType
 
 from rosterdock.functions.text import TYPE_TESTS
 from rosterdock.operators.layouts import registered_columns, sent_columns
-from rosterdock.schema import SERVING_COLUMNS, WORKING_COLUMNS
+from rosterdock.schema import MEMBER_FIELDS, SERVING_COLUMNS, WORKING_COLUMNS
+from rosterdock.sources.files import packed_files
 from rosterdock.sources.store import TableStore
+from rosterdock.sources.tables import reused
 from rosterdock.sources.warehouse import MEMBERS, Warehouse, added_columns
 
 # A header with more names than this is junk, and names no columns.
@@ -66,9 +68,12 @@ def add_sent_columns(warehouse: Warehouse, pieces: DataFrame) -> dict[str, str]:
     with a junk header is refused on its own, under its path.
     """
     is_junk = F.size("names") > MAX_HEADER_NAMES
-    junk = pieces.where(F.col("is_first") & is_junk).select("file_path", F.size("names")).collect()
-    refused = {path: f"its header has {n_names:,} names" for path, n_names in junk}
-    return refused | _add_unobjectionable(warehouse, sent_columns(pieces.where(~is_junk)))
+    brings_columns = F.size(F.array_except("names", F.lit(list(MEMBER_FIELDS)))) > 0
+    telling = pieces.where(F.when(is_junk, F.col("is_first")).otherwise(brings_columns))
+    with packed_files(warehouse.spark), reused(telling, pieces) as unusual:
+        junk = unusual.where(is_junk).select("file_path", F.size("names")).collect()
+        refused = {path: f"its header has {n_names:,} names" for path, n_names in junk}
+        return refused | _add_unobjectionable(warehouse, sent_columns(unusual.where(~is_junk)))
 
 
 def retype_column(
