@@ -38,7 +38,7 @@ from rosterdock.operators.validation import (
     with_lineage,
     with_raw_text,
 )
-from rosterdock.session import cached, concurrently, spread
+from rosterdock.session import cached, concurrently, sized_shuffles, spread
 from rosterdock.sources.store import Transaction
 from rosterdock.sources.tables import reused
 from rosterdock.sources.warehouse import AUDIT, MEMBERS, QUARANTINE, Warehouse, added_columns
@@ -134,7 +134,8 @@ def screen_batch(
             checked.count()
         members = accepted(storable).select(*settings.merge_rule.columns, *added)
         audit = partial(append_audit, transaction, checked, manifest)
-        concurrently(transaction.spark, partial(store_accepted, members), audit)
+        with sized_shuffles(checked):
+            concurrently(transaction.spark, partial(store_accepted, members), audit)
 
 
 def _added_in(rows: DataFrame, transaction: Transaction) -> dict[str, str]:

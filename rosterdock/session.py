@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -27,7 +28,12 @@ SESSION_SETTINGS = {
 MAX_SPREAD_BYTES = 256 * 2**20
 # Spark's default, Snappy, cannot shorten digits and hexadecimal tokens, which are most of a roster.
 PARQUET_CODEC = "zstd"
+# The compressed input for which a shuffle gets one partition. Its task reads about four times as much.
+FILE_BYTES_PER_PARTITION = 32 * 2**20
+# What Spark reports for a source that cannot tell its size, such as a database.
+_UNKNOWN_BYTES = 2**63 - 1
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _CACHE_SETTINGS = {
     # Compressing a cache that is read two or three times costs more than computing its rows that often.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
@@ -95,8 +101,17 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of all that the rows are computed from. Unlike ``estimated_bytes``, a join does not multiply it."""
+    return sum(size for _, size in _inputs(rows))
+
+
+def file_bytes(rows: DataFrame) -> int:
+    """As ``input_bytes``, for files alone. The sizes of other inputs are guesses, which can be far too high."""
+    return sum(size for kind, size in _inputs(rows) if kind == "LogicalRelation" and size < _UNKNOWN_BYTES)
+
+
+def _inputs(rows: DataFrame) -> list[tuple[str, int]]:
     leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    return [(leaf.nodeName(), int(str(leaf.stats().sizeInBytes()))) for leaf in map(leaves.apply, range(leaves.size()))]
 
 
 def auto_broadcast_bytes(spark: SparkSession) -> int:
@@ -124,6 +139,19 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+@contextmanager
+def sized_shuffles(*inputs: DataFrame) -> Iterator[None]:
+    """Inside the block, shuffles get more partitions as the inputs' files grow, so that a task's share does not.
+
+    They never get fewer than the session asks for, and adaptive execution joins those that turn out small.
+    """
+    needed = math.ceil(sum(map(file_bytes, inputs)) / FILE_BYTES_PER_PARTITION)
+    spark = inputs[0].sparkSession
+    partitions = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    with session_defaults(spark, {_INITIAL_PARTITIONS: str(partitions)}):
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside the block. Blocks lost with an executor are computed again from their source."""
