@@ -97,7 +97,7 @@ def run_load(
 
 def run_merge(warehouse: Warehouse, rows: DataFrame, rule: MergeRule = STANDARD_RULE) -> int:
     """Merge rows that are already accepted into the serving table, in one commit. Returns its version."""
-    with warehouse.transaction("merge") as transaction:
+    with warehouse.transaction("merge") as transaction, sized_shuffles(rows, transaction.read(MEMBERS)):
         merge_into(transaction, rows, rule)
     return transaction.version
 
@@ -134,7 +134,7 @@ def screen_batch(
             checked.count()
         members = accepted(storable).select(*settings.merge_rule.columns, *added)
         audit = partial(append_audit, transaction, checked, manifest)
-        with sized_shuffles(checked):
+        with sized_shuffles(checked, transaction.read(MEMBERS)):
             concurrently(transaction.spark, partial(store_accepted, members), audit)
 
 

@@ -8,7 +8,7 @@ from rosterdock import session
 from rosterdock.jobs import load
 from rosterdock.sources import tables
 from rosterdock.sources.warehouse import AUDIT, MEMBERS
-from tests.helpers import configured, raw_rows, values
+from tests.helpers import configured, raw_rows, stored_rows, values
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 PARTITION_BYTES = 200
@@ -62,3 +62,12 @@ def test_rows_of_unknown_size_keep_the_partitions_of_the_session(spark):
 def test_initial_partitions_that_the_session_was_given_stay(spark):
     with configured(spark, {INITIAL_PARTITIONS: "3"}), session.sized_shuffles(spark.range(1)):
         assert spark.conf.get(INITIAL_PARTITIONS) == "3"
+
+
+@pytest.mark.parametrize(("run", "batch"), [(load.run_load, raw_rows), (load.run_merge, stored_rows)])
+def test_a_large_table_is_joined_in_more_partitions(spark, warehouse, plans, run, batch):
+    warehouse.import_tables(members=stored_rows(spark, *[{"member_id": number**3} for number in range(5000)]))
+    needed = partitions_for(warehouse.read(MEMBERS))
+    run(warehouse, batch(spark, {}))
+    assert fewest_partitions(plans, "_key_number") >= needed > 8
+    assert values(warehouse.read(MEMBERS), "member_id") == sorted([501, *(number**3 for number in range(5000))])
