@@ -14,7 +14,8 @@ from rosterdock.operators.joins import broadcast_if_small, lookup
 from rosterdock.operators.merge import collapse_repeated_keys
 from rosterdock.operators.validation import accepted, repair_common_faults
 from rosterdock.schema import DELETE, INSERT, LINEAGE_COLUMNS, MEMBER_KEY, RECORD_COLUMNS
-from rosterdock.session import cached, concurrently
+from rosterdock.session import concurrently, sized_shuffles
+from rosterdock.sources.tables import reused
 from rosterdock.sources.warehouse import MEMBERS, QUARANTINE, RELEASED, Warehouse, added_columns
 
 
@@ -32,7 +33,10 @@ def replay_quarantine(
         texts = [F.try_element_at(F.map_from_entries("raw_added"), F.lit(name)).alias(name) for name in added]
         raw = held.select("raw.*", *texts, "file_path", *LINEAGE_COLUMNS, F.struct(*held.columns).alias("_held"))
         passing = accepted(check_rows(repair(raw), replace(settings, enforce_types=True), added))
-        with cached(without_erased(passing, transaction, settings.erasure_requests)) as released:
+        with (
+            reused(without_erased(passing, transaction, settings.erasure_requests), held) as released,
+            sized_shuffles(held, released, transaction.read(MEMBERS)),
+        ):
             record = released.selectExpr(*RECORD_COLUMNS, "file_path", "_held.quarantine_reason AS former_reason")
             concurrently(
                 warehouse.spark,

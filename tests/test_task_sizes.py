@@ -6,8 +6,9 @@ import pytest
 
 from rosterdock import session
 from rosterdock.jobs import load
+from rosterdock.jobs.repairs import replay_quarantine
 from rosterdock.sources import tables
-from rosterdock.sources.warehouse import AUDIT, MEMBERS
+from rosterdock.sources.warehouse import AUDIT, MEMBERS, QUARANTINE, RELEASED
 from tests.helpers import configured, raw_rows, stored_rows, values
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -71,3 +72,16 @@ def test_a_large_table_is_joined_in_more_partitions(spark, warehouse, plans, run
     run(warehouse, batch(spark, {}))
     assert fewest_partitions(plans, "_key_number") >= needed > 8
     assert values(warehouse.read(MEMBERS), "member_id") == sorted([501, *(number**3 for number in range(5000))])
+
+
+def test_a_large_quarantine_is_replayed_uncached_and_in_more_partitions(spark, warehouse, plans):
+    sent = ["1", "2.0", "2.0", "3.0", "x"]
+    load.run_load(warehouse, raw_rows(spark, *[{"member_id": text, "email": None} for text in sent]))
+    needed = partitions_for(warehouse.read(QUARANTINE))
+    plans.clear()
+    replay_quarantine(warehouse)
+    assert "InMemoryTableScan" not in "".join(plans)
+    assert fewest_partitions(plans, "_key_number") >= needed > 8
+    assert values(warehouse.read(RELEASED), "member_id") == [2, 2, 3]
+    assert values(warehouse.read(MEMBERS), "member_id") == [1, 2, 3]
+    assert values(warehouse.read(QUARANTINE), "raw.member_id") == ["x"]
