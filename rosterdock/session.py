@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -146,9 +146,11 @@ def sized_shuffles(*inputs: DataFrame) -> Iterator[None]:
     They never get fewer than the session asks for, and adaptive execution joins those that turn out small.
     """
     needed = math.ceil(sum(map(file_bytes, inputs)) / FILE_BYTES_PER_PARTITION)
-    spark = inputs[0].sparkSession
-    partitions = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    with session_defaults(spark, {_INITIAL_PARTITIONS: str(partitions)}):
+    with ExitStack() as settings:
+        # A micro-batch has a session of its own, and a join runs in that of its left side.
+        for spark in (rows.sparkSession for rows in inputs):
+            partitions = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+            settings.enter_context(session_defaults(spark, {_INITIAL_PARTITIONS: str(partitions)}))
         yield
 
 

@@ -9,6 +9,7 @@ from rosterdock.jobs import load
 from rosterdock.jobs.repairs import replay_quarantine
 from rosterdock.sources import tables
 from rosterdock.sources.warehouse import AUDIT, MEMBERS, QUARANTINE, RELEASED
+from rosterdock.streaming.ingest import ingest_rows
 from tests.helpers import configured, raw_rows, stored_rows, values
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -85,3 +86,14 @@ def test_a_large_quarantine_is_replayed_uncached_and_in_more_partitions(spark, w
     assert values(warehouse.read(RELEASED), "member_id") == [2, 2, 3]
     assert values(warehouse.read(MEMBERS), "member_id") == [1, 2, 3]
     assert values(warehouse.read(QUARANTINE), "raw.member_id") == ["x"]
+
+
+def test_a_stream_that_is_delivered_again_is_joined_in_more_partitions(spark, warehouse, plans, tmp_path):
+    feed = feed_file(spark, tmp_path / "feed.parquet", 500)
+    for checkpoint in ("lost", "new"):
+        ingest_rows(warehouse, tables.stream_table(spark, str(tmp_path), "feed"), str(tmp_path / checkpoint))
+    assert "FullOuter" in "".join(plans)
+    assert fewest_partitions(plans, "_key_number") >= partitions_for(feed) > 8
+    assert values(warehouse.read(MEMBERS), "member_id") == list(range(1, 501))
+    assert values(warehouse.read(AUDIT), "total_rows") == [500, 500]
+    assert spark.conf.get(INITIAL_PARTITIONS, None) is None
