@@ -38,7 +38,7 @@ from rosterdock.operators.validation import (
     with_lineage,
     with_raw_text,
 )
-from rosterdock.session import cached, concurrently, sized_shuffles, spread
+from rosterdock.session import concurrently, sized_shuffles, spread
 from rosterdock.sources.store import Transaction
 from rosterdock.sources.tables import reused
 from rosterdock.sources.warehouse import AUDIT, MEMBERS, QUARANTINE, Warehouse, added_columns
@@ -193,10 +193,11 @@ def upsert(transaction: Transaction, reduced: DataFrame, rule: MergeRule) -> Dat
         with reused(merged, merged) as rows:
             unchanged = rows.where("change_type IS NULL").drop("change_type")
             return transaction.change(MEMBERS, rows.where("change_type IS NOT NULL"), unchanged=unchanged)
-    with cached(plain):
-        stored = transaction.read_for_update(MEMBERS, plain, rule.key)
-        with cached(match_stored(stored, plain, transaction.time, rule)) as matched:
-            return transaction.change(MEMBERS, merge_changes(matched, plain, transaction.time, rule))
+    with reused(plain, plain) as sent:
+        stored = transaction.read_for_update(MEMBERS, sent, rule.key)
+        matches = match_stored(stored, sent, transaction.time, rule)
+        with reused(matches, matches) as matched:
+            return transaction.change(MEMBERS, merge_changes(matched, sent, transaction.time, rule))
 
 
 def _suits_one_join(transaction: Transaction, reduced: DataFrame, rule: MergeRule) -> bool:

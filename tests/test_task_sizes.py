@@ -7,10 +7,12 @@ import pytest
 from rosterdock import session
 from rosterdock.jobs import load
 from rosterdock.jobs.repairs import replay_quarantine
-from rosterdock.sources import tables
+from rosterdock.operators import merge
+from rosterdock.sources import store, tables
 from rosterdock.sources.warehouse import AUDIT, MEMBERS, QUARANTINE, RELEASED
 from rosterdock.streaming.ingest import ingest_rows
 from tests.helpers import configured, raw_rows, stored_rows, values
+from tests.test_merge import merged_one_by_one, random_rows, records, served
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 PARTITION_BYTES = 200
@@ -57,7 +59,7 @@ def test_a_large_batch_is_merged_and_audited_in_more_partitions(spark, warehouse
 
 
 def test_rows_of_unknown_size_keep_the_partitions_of_the_session(spark):
-    with session.sized_shuffles(spark.sparkContext.parallelize([(1,)]).toDF("id int")):
+    with session.sized_shuffles(spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "id int")):
         assert spark.conf.get(INITIAL_PARTITIONS) == spark.conf.get("spark.sql.shuffle.partitions")
 
 
@@ -97,3 +99,17 @@ def test_a_stream_that_is_delivered_again_is_joined_in_more_partitions(spark, wa
     assert values(warehouse.read(MEMBERS), "member_id") == list(range(1, 501))
     assert values(warehouse.read(AUDIT), "total_rows") == [500, 500]
     assert spark.conf.get(INITIAL_PARTITIONS, None) is None
+
+
+@pytest.mark.parametrize("table_is", ["lopsided", "far larger"])
+def test_a_large_batch_that_is_looked_up_in_the_table_is_not_cached(spark, warehouse, plans, monkeypatch, table_is):
+    if table_is == "lopsided":
+        monkeypatch.setattr(merge, "MAX_KEY_ROWS", 20)
+    else:
+        monkeypatch.setattr(store, "LARGE_TABLE_BYTES", 0)
+        monkeypatch.setattr(store, "LARGE_BATCH_SHARE", float("inf"))
+    table, batch = random_rows(0, 60) + 21 * random_rows(3, 1), random_rows(1, 40)
+    warehouse.import_tables(members=stored_rows(spark, *table))
+    load.run_merge(warehouse, stored_rows(spark, *batch))
+    assert not re.search("FullOuter|InMemoryTableScan", "".join(plans))
+    assert served(warehouse) == records(merged_one_by_one(table, batch))
